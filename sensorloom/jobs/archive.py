@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import DAY, minute_label, shifted, utc_day
-from sensorloom.operators.readings import archive_clock, distinct_messages, history_of
+from sensorloom.operators.readings import (
+    archive_clock,
+    distinct_messages,
+    history_of,
+    without_copies,
+)
 from sensorloom.operators.summaries import summarize
 from sensorloom.schemas import ARCHIVE, DETAIL, READING_COLUMNS, STRING, SUMMARY, TableSpec
 from sensorloom.sources import folders
@@ -34,7 +39,7 @@ def compact_archive(spark: SparkSession, archive: str, target: str) -> DataFrame
     event_day = F.coalesce(utc_day("ts").cast("string"), F.lit("undated"))
     source = read_parquet(spark, archive, ARCHIVE).withColumn("event_day", event_day)
     # Rebalancing gathers a day's rows into few files, yet splits a day too large for one task.
-    writer = source.distinct().hint("rebalance", "event_day").write.partitionBy("event_day")
+    writer = without_copies(source).hint("rebalance", "event_day").write.partitionBy("event_day")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
     return check_compaction(source, read_parquet(spark, target, DAILY_ARCHIVE))
 

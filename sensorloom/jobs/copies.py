@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.schemas import FULL_SUMMARY, META, META_COPY, NARROW_SUMMARY, TABLES
+from sensorloom.catalog import tables
+from sensorloom.schemas import FULL_SUMMARY, META, META_COPY, NARROW_SUMMARY
 from sensorloom.sources.datasets import location_of
 from sensorloom.sources.tables import KeyedTable, open_table
 
@@ -19,8 +20,8 @@ def copy_table(
     """Replace all rows of the target with the source's, in the columns declared for ``table``."""
     if not confirm:
         raise ConfirmationRequired(f"Copying discards all rows of {target}; confirm to go ahead.")
-    rows = open_table(spark, source, TABLES[table]).read_checked()
-    open_table(spark, target, TABLES[table]).replace(rows)
+    spec = tables()[table]
+    open_table(spark, target, spec).replace(open_table(spark, source, spec).read_checked())
 
 
 def meta_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def narrow_summary_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def some_rows(spark: SparkSession, table: str, location: str, rows: int = 20) -> DataFrame:
-    return open_table(spark, location, TABLES[table]).read_checked().limit(rows)
+    return open_table(spark, location, tables()[table]).read_checked().limit(rows)
 
 
 def preview_table(spark: SparkSession, table: str, location: str, rows: int = 20) -> None:
@@ -53,6 +54,6 @@ def meta_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, table: str, location: str) -> list[str]:
     """Fold a table's pending changes into one snapshot, and list the folders no longer needed."""
-    stored = KeyedTable(spark, location, TABLES[table])
+    stored = KeyedTable(spark, location, tables()[table])
     stored.compact()
     return stored.superseded()

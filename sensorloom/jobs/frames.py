@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.frames import Dialect, decode, fault, is_encodable, payload
-from sensorloom.operators.readings import is_valid
+from sensorloom.operators.readings import is_valid, without_copies
 from sensorloom.schemas import ARCHIVE, FRAMES, READING_COLUMNS, STORED_READING_COLUMNS
 from sensorloom.sources.datasets import load, location_of, read_parquet
 from sensorloom.sources.scratch import materialize, scratch_location
@@ -46,8 +46,8 @@ def replay_archive(
     Messages that the format cannot hold go to the quarantine.
     """
     rows = read_parquet(spark, archive, ARCHIVE)
-    rows.where(~is_encodable()).distinct().write.parquet(quarantine)
-    frames = rows.where(is_encodable()).distinct().select(
+    without_copies(rows.where(~is_encodable())).write.parquet(quarantine)
+    frames = without_copies(rows.where(is_encodable())).select(
         "seq",
         F.lit(0).alias("topic_partition"),
         F.col("seq").alias("topic_offset"),

@@ -24,10 +24,11 @@ def _phase(ts: str) -> Column:
     return F.unix_micros(ts) % DAY * (math.tau / DAY)
 
 
-def with_terms(rows: DataFrame, ts: str, value: Column, weight: Column) -> DataFrame:
-    """Add each row's contribution to every one of the ``SUMS``."""
-    factors = rows.withColumns({"w": weight, "s": F.sin(_phase(ts)), "c": F.cos(_phase(ts)), "y": value})
-    return factors.select(*rows.columns, *(F.expr(" * ".join(name)).alias(name) for name in SUMS))
+def with_terms(rows: DataFrame, ts: str = "ts", value: str = "value") -> DataFrame:
+    """Add each row's contribution to every one of the ``SUMS``, at a weight of 1."""
+    factors = {"w": F.lit(1.0), "s": F.sin(_phase(ts)), "c": F.cos(_phase(ts)), "y": F.col(value)}
+    products = (f"{' * '.join(name)} AS {name}" for name in SUMS)
+    return rows.withColumns(factors).selectExpr(*rows.columns, *products)
 
 
 def totals(scale: str = "1") -> list[Column]:

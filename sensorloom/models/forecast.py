@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import DAY, HOUR, elapsed, period_start
 from sensorloom.functions.measures import is_normal
-from sensorloom.models import daily_cycle
+from sensorloom.models.daily_cycle import predict, solve, totals, with_terms
 from sensorloom.models.evaluation import held_out_day, report
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE
@@ -34,15 +34,16 @@ def forecast_day(
     age = elapsed("hour_start", day_start)
     weight = F.greatest(F.pow(0.5, age / half_life), F.lit(_LEAST_WEIGHT))
     sums = (
-        daily_cycle.with_terms(hours.where(age > 0), "hour_start", F.col("actual"), weight)
+        with_terms(hours.where(age > 0), "hour_start", "actual")
+        .withColumn("weight", weight)
         .groupBy("serial_number")
-        .agg(F.count("*").alias("hours"), F.avg("actual").alias("baseline"), *daily_cycle.totals())
+        .agg(F.count("*").alias("hours"), F.avg("actual").alias("baseline"), *totals("weight"))
         .where(F.col("hours") >= min_hours)
     )
     return (
         hours.where((age <= 0) & (age > -DAY))
-        .join(daily_cycle.solve(sums), "serial_number")
-        .select(*hours.columns, "baseline", daily_cycle.predict("hour_start").alias("forecast"))
+        .join(solve(sums), "serial_number")
+        .select(*hours.columns, "baseline", predict("hour_start").alias("forecast"))
     )
 
 

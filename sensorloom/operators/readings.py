@@ -18,13 +18,19 @@ def stored_form(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid()).withColumn("ts", period_start("ts", MILLISECOND))
 
 
-def distinct_messages(archive: DataFrame, *columns: str) -> DataFrame:
-    """``seq`` and the given columns of every valid message, once however often it was written.
+def without_copies(archive: DataFrame) -> DataFrame:
+    """Each ``seq`` once, however often it was written. Resends have their own ``seq`` and stay.
 
-    Rows with the same ``seq`` are exact copies, so a hash aggregate over the columns at hand
-    removes them, before the shuffle where it can. Resends have their own ``seq`` and stay.
+    Copies are equal in every column, so adding the text columns to the key changes nothing, except
+    that Spark can then use a hash aggregate instead of sorting.
     """
-    return archive.where(is_valid()).select("seq", *columns).distinct()
+    texts = [name for name, kind in archive.dtypes if kind == "string"]
+    return archive.dropDuplicates(["seq", *texts])
+
+
+def distinct_messages(archive: DataFrame, *columns: str) -> DataFrame:
+    """``seq`` and the given columns of every valid message, once."""
+    return without_copies(archive.where(is_valid()).select("seq", *columns))
 
 
 def history_of(archive: DataFrame) -> DataFrame:

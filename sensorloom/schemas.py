@@ -185,19 +185,3 @@ INGEST_COUNT = TableSpec(
     key=("pk", "ts"),
     compact_after=32,
 )
-
-TABLES = {
-    spec.name: spec
-    for spec in (
-        DETAIL,
-        LAST,
-        ALARM,
-        REJECTED_FRAMES,
-        META,
-        META_COPY,
-        SUMMARY,
-        FULL_SUMMARY,
-        NARROW_SUMMARY,
-        INGEST_COUNT,
-    )
-}

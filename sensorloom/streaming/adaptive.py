@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import utc_day
 from sensorloom.functions.measures import is_finite, is_normal
 from sensorloom.functions.text import folded
-from sensorloom.models import daily_cycle
+from sensorloom.models.daily_cycle import SUMS, predict, solve, totals, with_terms
 from sensorloom.operators.frames import valid_readings
 from sensorloom.operators.readings import is_valid
 from sensorloom.operators.skew import lookup_join
@@ -37,8 +37,8 @@ from sensorloom.streaming.app import StreamApp
 
 EXPERIENCE = TableSpec(
     "anomaly_model",
-    {"serial_number": STRING, "day": DATE, **dict.fromkeys(daily_cycle.SUMS, DOUBLE)},
-    key=("serial_number", "day"),
+    {"serial_number": STRING, "day": DATE, "is_anomaly": BOOLEAN, **dict.fromkeys(SUMS, DOUBLE)},
+    key=("serial_number", "day", "is_anomaly"),
     newest_first=("day",),
     compact_after=64,
 )
@@ -65,30 +65,35 @@ _LEAST_SPREAD = 1e-3
 
 
 def fit_model(experience: DataFrame, sensors: DataFrame, meta: DataFrame, day: date) -> DataFrame:
-    """The model for ``day``, for the given sensors and all that were heard in the days before."""
-    age = F.datediff(F.lit(day), "day")
-    remembered = experience.where(age.between(1, _MEMORY_DAYS))
+    """The model for ``day``, for the given sensors and all that were heard in the days before.
+
+    Anomalies are not learned, unless they were most of a sensor's day. So spikes do not move the
+    model, while a lasting shift becomes the new normal.
+    """
+    remembered = experience.withColumn("age", F.datediff(F.lit(day), "day"))
+    same_day = Window.partitionBy("serial_number").orderBy("age").rangeBetween(0, 0)
+    is_learned = ~F.col("is_anomaly") | (2 * F.col("w") > F.sum("w").over(same_day))
+    kinds = meta.select("serial_number", folded("sensor_type").alias("kind"))
     own = (
-        remembered.withColumn("fading", F.pow(0.5, age / _HALF_LIFE_DAYS))
+        remembered.where(F.col("age").between(1, _MEMORY_DAYS))
         .unionByName(sensors, allowMissingColumns=True)
+        .withColumn("fading", F.when(is_learned, F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)))
         .groupBy("serial_number")
-        .agg(*daily_cycle.totals("fading"))
-        .join(meta.select("serial_number", folded("sensor_type").alias("kind")), "serial_number", "left")
+        .agg(*totals("fading"))
+        .join(kinds, "serial_number", "left")
         .fillna({"kind": "unknown"})
     )
-    typical = (F.expr(f"sum({name}) / sum(w) AS typical_{name}") for name in daily_cycle.SUMS)
-    kinds = own.groupBy("kind").agg(*typical)
-    blended = (
-        f"zeroifnull({name}) + {_TYPE_WEIGHT} * typical_{name} AS {name}" for name in daily_cycle.SUMS
-    )
-    return daily_cycle.solve(lookup_join(own, kinds, ["kind"]).selectExpr("serial_number", *blended))
+    typical = (F.expr(f"sum({name}) / sum(w) AS typical_{name}") for name in SUMS)
+    blended = (f"zeroifnull({name}) + {_TYPE_WEIGHT} * typical_{name} AS {name}" for name in SUMS)
+    with_type = lookup_join(own, own.groupBy("kind").agg(*typical), ["kind"])
+    return solve(with_type.selectExpr("serial_number", *blended))
 
 
 def score(readings: DataFrame, model: DataFrame, max_score: float) -> DataFrame:
     """Add how many spreads each value lies from the expected one; null if nothing is known yet."""
     return (
         lookup_join(readings, model, ["serial_number"], "left")
-        .withColumn("expected", daily_cycle.predict("ts"))
+        .withColumn("expected", predict("ts"))
         .withColumn("score", F.expr(f"(value - expected) / greatest(spread, {_LEAST_SPREAD})"))
         .withColumn("is_anomaly", (F.abs("score") > max_score).eqNullSafe(True))
     )
@@ -97,28 +102,22 @@ def score(readings: DataFrame, model: DataFrame, max_score: float) -> DataFrame:
 def score_adaptively(
     app: StreamApp, frames: DataFrame, archive: str, registry: str, max_score: float = 5.0
 ) -> BatchFolder:
-    """Append a score for every finite reading, starting from what the archive teaches.
-
-    An anomaly is learned only as far as ``max_score`` spreads from the expected value. So a spike
-    barely moves the model, while a lasting shift is adopted within days.
-    """
+    """Append a score for every finite reading, starting from the archive's normal values."""
     experience, key = app.table(EXPERIENCE), list(EXPERIENCE.key)
     scores = BatchFolder(app.spark, app.location(SCORES.name))
     meta = open_table(app.spark, registry, META)
     if not experience.exists():
         archived = read_parquet(app.spark, archive, ARCHIVE).where(is_valid() & is_normal())
-        lessons = daily_cycle.with_terms(_by_arrival(archived), "ts", F.col("value"), F.lit(1.0))
-        experience.replace(lessons.groupBy(key).agg(*daily_cycle.totals()))
+        lessons = with_terms(_by_arrival(archived).withColumn("is_anomaly", F.lit(False)))
+        experience.replace(lessons.groupBy(key).agg(*totals()))
 
     def score_and_learn(readings: DataFrame, day: date, tag: str) -> None:
-        known = experience.read()
-        model = fit_model(known, readings.select("serial_number"), meta.read(), day)
-        scored = score(readings, model, max_score)
+        known, sensors = experience.read(), readings.select("serial_number").distinct()
+        scored = score(readings, fit_model(known, sensors, meta.read(), day), max_score)
         scores.add(scored.select(*SCORES.columns), tag)
-        tamed = F.expr(f"if(is_anomaly, expected + (value - expected) * {max_score} / abs(score), value)")
-        lessons = daily_cycle.with_terms(scored, "ts", tamed, F.lit(1.0)).select(known.columns)
-        earlier = known.join(readings.select(key).distinct(), key, "left_semi")
-        experience.upsert(lessons.union(earlier).groupBy(key).agg(*daily_cycle.totals()), tag)
+        earlier = known.where(F.col("day") == day).join(sensors, "serial_number", "left_semi")
+        lessons = with_terms(scored).select(known.columns).union(earlier)
+        experience.upsert(lessons.groupBy(key).agg(*totals()), tag)
 
     def handle(batch: DataFrame, tag: str) -> None:
         for day in batch.agg(F.sort_array(F.collect_set("day"))).first()[0]:

@@ -10,11 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensorloom.schemas import ARCHIVE, FRAMES, FULL_SUMMARY, META, META_LINES, SUMMARY
 from sensorloom.sources.datasets import location_of
 from sensorloom.sqltext import statement
-
-INPUTS = (FRAMES, ARCHIVE, META, META_LINES, SUMMARY, FULL_SUMMARY)
+from tests.fleets import INPUTS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -26,7 +24,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
