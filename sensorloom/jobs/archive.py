@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import DAY, minute_label, shifted, utc_day
-from sensorloom.operators.readings import (
-    archive_clock,
-    distinct_messages,
-    history_of,
-    without_copies,
-)
+from sensorloom.operators.readings import archive_clock, history_of, hourly_messages, without_copies
 from sensorloom.operators.summaries import summarize
 from sensorloom.schemas import ARCHIVE, DETAIL, READING_COLUMNS, STRING, SUMMARY, TableSpec
 from sensorloom.sources import folders
@@ -46,22 +41,23 @@ def compact_archive(spark: SparkSession, archive: str, target: str) -> DataFrame
 
 def check_compaction(source: DataFrame, compacted: DataFrame) -> DataFrame:
     """Report the source's days, or raise if one of them lacks, repeats or adds a ``seq``."""
-    message = ("event_day", "seq", "serial_number")
-    both = source.selectExpr(*message, "1 AS before", "0 AS after").union(
-        compacted.selectExpr(*message, "0", "1")
+    both = source.selectExpr("event_day", "seq", "1 AS before", "0 AS after").union(
+        compacted.selectExpr("event_day", "seq", "0", "1")
     )
-    copies = both.groupBy(*message).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    sensors = F.count_distinct(F.nullif("serial_number", F.lit(""))).alias("sensors")
     report = materialize(
-        copies.groupBy("event_day")
+        both.groupBy("event_day", "seq")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .groupBy("event_day")
         .agg(
             F.sum("before").alias("rows_before"),
             F.sum("after").alias("rows_after"),
             F.min("seq").alias("min_seq"),
             F.max("seq").alias("max_seq"),
-            F.count_distinct(F.nullif("serial_number", F.lit(""))).alias("sensors"),
             F.count_if(F.expr("before = 0 OR after != 1")).alias("faults"),
         )
         .where("rows_before > 0")
+        .join(compacted.groupBy("event_day").agg(sensors), "event_day", "left")
     )
     if faulty := report.where("faults > 0").first():
         raise CompactionError(f"{faulty.faults} messages are wrong on {faulty.event_day}")
@@ -76,8 +72,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_summary(spark: SparkSession, archive: str, summary: str) -> None:
     """Recompute the archive's minutes and let them replace the stored ones. Other minutes stay."""
-    rows = read_parquet(spark, archive, ARCHIVE)
-    readings = distinct_messages(rows, "serial_number", "ts", "depth", "value")
+    readings = hourly_messages(read_parquet(spark, archive, ARCHIVE))
     open_table(spark, summary, SUMMARY).upsert(summarize(readings))
 
 

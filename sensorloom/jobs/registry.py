@@ -54,8 +54,9 @@ def versions(states: DataFrame) -> DataFrame:
 
     A null ``valid_from`` marks the state from before the first delivery.
     """
-    series = Series(("serial_number",), "since", floor_div(F.col("since"), HOUR))
-    dated = materialize(states.withColumns({"since": since(), "state": F.struct(META.attributes)}))
+    series = Series(("serial_number",), "since", "hour")
+    added = {"since": since(), "hour": floor_div(since(), HOUR), "state": F.struct(META.attributes)}
+    dated = materialize(states).withColumns(added)
     changes = with_previous(dated, series, "state").where(~F.equal_null("state", "previous_state"))
     numbered = running(
         materialize(changes.drop("state", "previous_state")),

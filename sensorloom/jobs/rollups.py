@@ -74,11 +74,11 @@ def count_minutes(messages: DataFrame, periods: int = 5) -> DataFrame:
     """Messages per minute over the whole fleet, with their mean over the last ``periods`` rows."""
     counts = messages.groupBy(period_start("ts", MINUTE).alias("ts")).count()
     return look_back(
-        counts.withColumn("pk", F.lit(0)),
-        Series(("pk",), "ts", period_index("ts", DAY)),
+        counts.withColumns({"pk": F.lit(0), "day": period_index("ts", DAY)}),
+        Series(("pk",), "ts", "day"),
         periods - 1,
         lambda window: {"count_ma": F.avg("count").over(window.rowsBetween(1 - periods, 0))},
-    )
+    ).drop("day")
 
 
 def count_ingest(spark: SparkSession, archive: str, counts: str, periods: int = 5) -> None:

@@ -28,8 +28,9 @@ def forecast_day(
     """
     hours = (
         history.where(is_normal())
-        .groupBy("serial_number", period_start("ts", HOUR).alias("hour_start"))
+        .groupBy("serial_number", "hour", period_start("ts", HOUR).alias("hour_start"))
         .agg(F.avg("value").alias("actual"))
+        .drop("hour")
     )
     age = elapsed("hour_start", day_start)
     weight = F.greatest(F.pow(0.5, age / half_life), F.lit(_LEAST_WEIGHT))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.measures import is_finite, is_normal
 from sensorloom.operators.readings import history_of
+from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import ARCHIVE, DOUBLE, LONG, MEASURES, STRING, TableSpec
 from sensorloom.sources.datasets import location_of, read_parquet
 from sensorloom.sources.scratch import materialize, scratch_location
@@ -51,7 +52,7 @@ def score_jointly(readings: DataFrame, models: DataFrame) -> DataFrame:
     depth, value = (F.expr(f"({name} - avg_{name}) / stddev_{name}") for name in MEASURES)
     r = F.col("correlation")
     score = (depth * depth - 2 * r * depth * value + value * value) / (1 - r * r)
-    return readings.join(models, "serial_number").select(*readings.columns, score.alias("score"))
+    return skew_join(readings, models, JOINT_MODELS.key).select(*readings.columns, score.alias("score"))
 
 
 def find_joint_anomalies(

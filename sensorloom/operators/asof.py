@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import HOUR, floor_div
 from sensorloom.operators.ordered import Series, running
-from sensorloom.operators.skew import lookup_join, oversized_groups
+from sensorloom.operators.skew import lookup_join, oversized_groups, skew_join, split_off
 from sensorloom.sources.scratch import materialize
 
 _BEFORE_ALL_TIME = -(2**62)
@@ -30,29 +30,29 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, few: int = 64)
     busy = oversized_groups(versions, [key], few)
     if busy is None:
         return _by_comparison(*sides, key)
-    calm_sides = (side.join(busy, key, "left_anti") for side in sides)
-    busy_sides = (side.join(busy, key, "left_semi") for side in sides)
+    calm_sides, busy_sides = zip(*(split_off(side, busy) for side in sides))
     return _by_comparison(*calm_sides, key).unionByName(_by_merging(*busy_sides, key))
 
 
 def _by_comparison(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    successor = F.lead("_since").over(Window.partitionBy(key).orderBy("_since"))
-    periods = materialize(versions.withColumn("_until", successor).withColumnRenamed(key, "_key"))
-    in_force = F.expr("_since <= _at AND (_until IS NULL OR _at < _until)")
-    joined = events.join(periods, (F.col(key) == F.col("_key")) & in_force, "left")
-    return joined.drop("_key", "_at", "_since", "_until")
+    version = F.struct("_since", *versions.drop(key, "_since").columns)
+    newest_first = F.sort_array(F.collect_list(version), asc=False).alias("_versions")
+    in_force = F.expr("get(filter(_versions, version -> version._since <= _at), 0)")
+    joined = lookup_join(events, versions.groupBy(key).agg(newest_first), [key], "left")
+    return joined.select("*", F.inline(F.array(in_force))).drop("_versions", "_at", "_since")
 
 
 def _by_merging(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    changes = versions.selectExpr(key, "_since AS _at", "_since AS change")
+    events, changes = materialize(events), versions.selectExpr(key, "_since AS _at", "_since AS change")
     instants = (
         events.select(key, "_at")
         .unionByName(changes, allowMissingColumns=True)
         .groupBy(key, "_at")
         .agg(F.max("change").alias("change"))
+        .withColumn("hour", floor_div(F.col("_at"), HOUR))
     )
-    timeline = Series((key,), "_at", floor_div(F.col("_at"), HOUR))
+    timeline = Series((key,), "_at", "hour")
     carried = running(instants, timeline, before={"earlier_change": (F.max, "change")})
     in_force = carried.selectExpr(key, "_at", "coalesce(change, earlier_change) AS _since")
     dated = lookup_join(events, in_force, [key, "_at"], "left")
-    return dated.join(versions, [key, "_since"], "left").drop("_at", "_since")
+    return skew_join(dated, versions, [key, "_since"], "left").drop("_at", "_since")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size
+from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, skew_join
 from sensorloom.sources.scratch import materialize
 
 _BASELINE = pa.schema(
@@ -77,6 +77,6 @@ def _clip_by_passes(readings: DataFrame, sigmas: float, max_passes: int) -> Data
         settled.append(current.where(~goes_on))
         if current.where(goes_on).isEmpty():
             break
-        left = readings.join(current.where(goes_on), "serial_number").where(survives)
+        left = skew_join(readings, current.where(goes_on), ["serial_number"]).where(survives)
         current = left.groupBy("serial_number", "readings").agg(*statistics)
     return reduce(DataFrame.unionByName, settled).select(_BASELINE.names)

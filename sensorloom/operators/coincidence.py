@@ -56,8 +56,9 @@ def link_sensors(marks: DataFrame) -> DataFrame:
 
 def _seat(patterns: DataFrame) -> DataFrame:
     """Give each pattern its own ``bit`` in one ``word`` of its hive."""
-    by_digest = Series(("hive_num",), "pattern", F.substring("pattern", 1, 3))
-    numbered = running(patterns, by_digest, before={"seat": (F.sum, F.lit(1))})
+    blocks = patterns.withColumn("prefix", F.substring("pattern", 1, 3))
+    by_digest = Series(("hive_num",), "pattern", "prefix")
+    numbered = running(blocks, by_digest, before={"seat": (F.sum, F.lit(1))})
     return numbered.selectExpr(
         "*", f"seat div {_WORD_BITS} AS word", f"shiftleft(1L, int(seat % {_WORD_BITS})) AS bit"
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.skew import skew_join
 from sensorloom.sources.scratch import materialize
 
 
@@ -61,5 +62,5 @@ def _merge_along(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     renamed = moves.select(F.col("node").alias(column), F.col("component").alias("_moved"))
-    moved = rows.join(renamed, column, "left").withColumn(column, F.coalesce("_moved", column))
-    return moved.select(rows.columns)
+    moved = skew_join(rows, renamed, [column], "left")
+    return moved.withColumn(column, F.coalesce("_moved", column)).select(rows.columns)

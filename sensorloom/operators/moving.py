@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import floor_div
-from sensorloom.operators.ordered import Series, running, with_overlap
+from sensorloom.operators.ordered import running, with_overlap
+from sensorloom.operators.readings import SENSOR_HOURS
 
 # A weight below which a value cannot show in a double, short of being 1e34 times the others.
 _NEGLIGIBLE_WEIGHT = 1e-50
 
 
-def with_span_statistics(history: DataFrame, name: str, span: int) -> DataFrame:
+def with_span_statistics(rows: DataFrame, keys: Sequence[str], name: str, span: int) -> DataFrame:
     """Add a struct ``name`` with ``count``, ``avg``, ``stddev``, ``min`` and ``max`` of values.
 
-    It covers the sensor's other rows from ``ts`` to ``ts + span``, the far end included; a
+    It covers the key's other rows from ``ts`` to ``ts + span``, the far end included; a
     negative span looks back. A sliding frame would aggregate all of them anew for every row.
     Instead time is cut into blocks as long as the span, so that each range is the start of the
     row's own block plus the end of the adjacent one, and both are plain running aggregates.
     """
     position = F.unix_micros("ts") * (1 if span < 0 else -1)
-    copies = history.withColumn("_lent", F.explode(F.lit([0, 1]))).withColumns(
+    copies = rows.withColumn("_lent", F.explode(F.lit([0, 1]))).withColumns(
         {
             "_span_block": floor_div(position, abs(span)) + F.col("_lent"),
             "_phase": F.pmod(position, F.lit(abs(span))) * 2 + F.col("_lent"),
         }
     )
-    block = Window.partitionBy("_span_block", "serial_number")
+    block = Window.partitionBy("_span_block", *keys)
     so_far = block.rowsBetween(Window.unboundedPreceding, -1)
     is_own = F.col("_lent") == 0
     parts = copies.withColumns(
@@ -39,7 +41,7 @@ def with_span_statistics(history: DataFrame, name: str, span: int) -> DataFrame:
         }
     )
     statistics = _pooled(F.col("_near"), F.col("_far"))
-    return parts.where(is_own).select(*history.columns, statistics.alias(name))
+    return parts.where(is_own).select(*rows.columns, statistics.alias(name))
 
 
 def _moments(value: Column, window: WindowSpec) -> Column:
@@ -82,9 +84,7 @@ def with_smoothing(history: DataFrame, points: int, alpha: float) -> DataFrame:
         raise ValueError(f"with this alpha, points must lie between 1 and {memory}")
     page = 4 * memory
     position, value = F.col("position"), F.col("value")
-    numbered = running(
-        history, Series.hourly("serial_number"), before={"position": (F.sum, F.lit(1))}
-    )
+    numbered = running(history, SENSOR_HOURS, before={"position": (F.sum, F.lit(1))})
     window = Window.partitionBy("serial_number", "block").orderBy("position")
     weight = F.pow(1 - alpha, (F.col("block") + 1) * page - position)
     weighted = F.when(position == 0, value).otherwise(alpha * value) * weight

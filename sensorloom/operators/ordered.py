@@ -15,13 +15,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, floor_div, period_index
-
-BLOCK = "_block"
+from sensorloom.functions.clock import floor_div
+from sensorloom.operators.skew import shuffle_width
 
 # One of ``F.sum``, ``F.min`` and ``F.max``, and what it is applied to.
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
+_MAX_QUANTILE_BLOCKS = 4_096
+
 _COMBINE = {
     F.sum: lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
     F.min: F.least,
@@ -36,20 +37,19 @@ class Series:
     Attributes:
         keys: The columns that name a series. They are never null.
         order: The column that orders a series. It has no ties within a series.
-        block: An expression that never falls as ``order`` rises, and bounds the rows of a block.
+        block: A column that never falls as ``order`` rises, and bounds the rows of a block.
     """
 
     keys: tuple[str, ...]
     order: str
-    block: Column
+    block: str
 
-    @classmethod
-    def hourly(cls, *keys: str, order: str = "ts") -> Series:
-        """Time series cut into hours."""
-        return cls(keys, order, period_index(order, HOUR))
+    @property
+    def block_key(self) -> list[str]:
+        return [self.block, *self.keys]
 
     def within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(self.order)
+        return Window.partitionBy(self.block_key).orderBy(self.order)
 
     def across_blocks(self) -> WindowSpec:
         """A window over a whole series, meant for a few rows of each block."""
@@ -68,7 +68,7 @@ def look_back(
     second window that holds just the first and last ``depth`` rows of every block.
     """
     inside = series.within_block()
-    marked = rows.withColumn(BLOCK, series.block).withColumns(
+    marked = rows.withColumns(
         {
             **columns(inside),
             "_head": F.lag(series.order, depth).over(inside).isNull(),
@@ -76,7 +76,7 @@ def look_back(
         }
     )
     seams = marked.where("_head OR _tail").withColumns(columns(series.across_blocks()))
-    return marked.where("NOT _head").unionByName(seams.where("_head")).drop(BLOCK, "_head", "_tail")
+    return marked.where("NOT _head").unionByName(seams.where("_head")).drop("_head", "_tail")
 
 
 def with_previous(rows: DataFrame, series: Series, *names: str) -> DataFrame:
@@ -99,43 +99,42 @@ def running(
     """
     wanted = [(name, *aggregate, F.asc) for name, aggregate in (before or {}).items()]
     wanted += [(name, *aggregate, F.desc) for name, aggregate in (after or {}).items()]
-    block_key = [*series.keys, BLOCK]
+    block_key = series.block_key
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
 
     totals, carried, results = [], [], {}
     for name, function, argument, direction in wanted:
-        across = so_far.partitionBy(*series.keys).orderBy(direction(BLOCK))
+        across = so_far.partitionBy(*series.keys).orderBy(direction(series.block))
         inside = so_far.partitionBy(block_key).orderBy(direction(series.order))
         totals.append(function(argument).alias(name))
         carried.append(function(name).over(across).alias(f"_outside_{name}"))
         results[name] = _COMBINE[function](function(argument).over(inside), f"_outside_{name}")
 
-    blocks = rows.withColumn(BLOCK, series.block)
-    outside = blocks.groupBy(block_key).agg(*totals).select(*block_key, *carried)
-    joined = blocks.join(outside, block_key, "left")
+    outside = rows.groupBy(block_key).agg(*totals).select(*block_key, *carried)
+    joined = rows.join(outside, block_key, "left")
     return joined.select(*rows.columns, *(result.alias(name) for name, result in results.items()))
 
 
-def with_overlap(rows: DataFrame, position: Column, size: int, margin: int) -> DataFrame:
+def with_overlap(
+    rows: DataFrame, position: Column, size: int, margin: int, block: str = "block"
+) -> DataFrame:
     """Cut rows into blocks of ``size``, and lend the last ``margin`` of each to the next one.
 
-    This adds ``block`` and ``borrowed``. A window over one block then sees everything up to
-    ``margin`` before its own rows.
+    This adds the columns ``block`` and ``borrowed``. A window over one block then sees everything
+    up to ``margin`` before its own rows.
     """
-    placed = rows.withColumn("_position", position)
-    home = floor_div(F.col("_position"), size)
-    blocks = F.sequence(home, floor_div(F.col("_position") + margin, size))
-    copies = placed.withColumn("block", F.explode(blocks))
-    return copies.withColumn("borrowed", F.col("block") != home).drop("_position")
+    home = floor_div(position, size)
+    copies = rows.withColumn(block, F.explode(F.sequence(home, floor_div(position + margin, size))))
+    return copies.withColumn("borrowed", F.col(block) != home)
 
 
 def with_quantile_blocks(rows: DataFrame, order: str, like: DataFrame) -> DataFrame:
     """Add ``block`` for a numeric order that has no natural unit, such as a sparse counter.
 
-    The blocks are ranges with equally many rows of ``like``, several per shuffle partition. They
+    The blocks are ranges with equally many rows of ``like``, one per shuffle partition. They
     only spread the work, so any cheap table with a similar distribution will do for ``like``.
     """
-    count = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(max(shuffle_width(rows), 2), _MAX_QUANTILE_BLOCKS)
     shares = [index / count for index in range(1, count)]
     cuts = like.approxQuantile(order, shares, 0.25 / count) or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, lookup_join
+from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, lookup_join, skew_join
 from sensorloom.sources.scratch import materialize
 
 _SLICES = 64
@@ -36,7 +36,7 @@ def exact_percentiles(
     def by_narrowing(groups: DataFrame) -> DataFrame:
         sizes = materialize(groups.groupBy(*keys).agg(*totals, F.count("*").alias("_size")))
         values = groups.groupBy(*keys, F.col(column).alias("_value")).count()
-        candidates = values.join(sizes.select(*keys, "_size"), list(keys))
+        candidates = skew_join(values, sizes.select(*keys, "_size"), keys)
         return sizes.join(_select_ranks(candidates, keys, shares, limit), list(keys)).drop("_size")
 
     return by_group_size(rows, keys, in_memory, by_narrowing, limit)

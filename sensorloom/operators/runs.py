@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import elapsed, period_index
-from sensorloom.operators.ordered import BLOCK, Series
+from sensorloom.operators.readings import SENSOR_HOURS
 
 
 def label_runs(history: DataFrame, label: str) -> DataFrame:
@@ -18,21 +18,14 @@ def label_runs(history: DataFrame, label: str) -> DataFrame:
     ``following`` label. Runs are found hour by hour; only the first and last of an hour can
     continue outside it, so only those meet in a window over the whole sensor.
     """
-    series = Series.hourly("serial_number", order="start_ts")
     unknown = F.lit(None).cast(history.schema[label].dataType)
-    single_rows = history.select(
-        "serial_number",
-        label,
-        F.col("ts").alias("start_ts"),
-        F.col("ts").alias("end_ts"),
-        F.lit(1).alias("readings"),
-        unknown.alias("previous"),
-        unknown.alias("following"),
-    ).withColumn(BLOCK, series.block)
-    hourly = _join_pieces(single_rows, label, series.within_block()).drop(BLOCK)
+    single_rows = history.select(*SENSOR_HOURS.block_key, "ts", label).withColumns(
+        {"end_ts": F.col("ts"), "readings": F.lit(1), "previous": unknown, "following": unknown}
+    )
+    hourly = _join_pieces(single_rows, label, SENSOR_HOURS.within_block()).drop("hour")
     at_seam = F.isnull("previous") | F.isnull("following")
-    joined = _join_pieces(hourly.where(at_seam), label, series.across_blocks())
-    return hourly.where(~at_seam).unionByName(joined)
+    joined = _join_pieces(hourly.where(at_seam), label, SENSOR_HOURS.across_blocks())
+    return hourly.where(~at_seam).unionByName(joined).withColumnRenamed("ts", "start_ts")
 
 
 def _join_pieces(pieces: DataFrame, label: str, window: WindowSpec) -> DataFrame:

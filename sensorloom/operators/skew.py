@@ -12,15 +12,57 @@ from sensorloom.sources.scratch import materialize
 # The most rows of one group that a task may hold in memory: some tens of megabytes.
 GROUP_ROW_LIMIT = 1_000_000
 
+# The session setting for the most uncompressed bytes that a join may broadcast, and its default.
+BROADCAST_SETTING = "spark.sensorloom.broadcastBytes"
+BROADCAST_BYTES = 32 * 2**20
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows in which one key may dominate with a stored table that has few rows per key.
+
+    The table is measured, and broadcast if it is small. Otherwise the hot keys are salted: their
+    rows spread over as many tasks as their share calls for, each with a copy of their part of the
+    table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if _size_in_bytes(table) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    hot, ways = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_ways", F.lit(1))
+    # The partition spreads even exact copies, and unlike a random number it is the same in a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_ways", "_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``skew_join`` with a table that has yet to be computed."""
+    return skew_join(rows, materialize(lookup), keys, how)
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that have more than ``limit`` rows, or ``None`` if there are none."""
     oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     return None if oversized.isEmpty() else materialize(oversized)
 
 
+def split_off(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside and the rows inside the given groups."""
+    marked = skew_join(rows, groups.withColumn("_inside", F.lit(True)), groups.columns, "left")
+    outside, inside = marked.where("_inside IS NULL"), marked.where("_inside")
+    return outside.select(rows.columns), inside.select(rows.columns)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform, limit: int
 ) -> DataFrame:
@@ -33,16 +75,22 @@ def by_group_size(
     oversized = oversized_groups(rows, keys, limit)
     if oversized is None:
         return small(rows)
-    in_task = small(rows.join(oversized, list(keys), "left_anti"))
-    return in_task.unionByName(large(rows.join(oversized, list(keys), "left_semi")))
+    fitting, too_large = split_off(rows, oversized)
+    return small(fitting).unionByName(large(too_large))
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a computed table with one row per key to rows in which one key may dominate.
+def _size_in_bytes(table: DataFrame) -> int:
+    variable = (name for name, kind in table.dtypes if kind == "string" or kind.endswith(">"))
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
+    return table.agg(F.sum(F.octet_length(as_text) + 8 * (len(table.columns) + 2))).first()[0] or 0
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows, and how many ``_ways`` to split them.
 
-    The lookup is written first. Spark then broadcasts it only if its measured size allows, and
-    otherwise sees two plain shuffles, the one shape in which it splits a hot key's partition.
+    There are fewer of those than shuffle partitions, whatever the size of the data.
     """
-    return rows.join(materialize(lookup), list(keys), how)
+    width = shuffle_width(rows)
+    counts = rows.groupBy(*keys).count()
+    ways = F.ceil(F.col("count") * width / counts.agg(F.sum("count")).scalar()).cast("int")
+    return materialize(counts.select(*keys, ways.alias("_ways")).where("_ways > 1"))

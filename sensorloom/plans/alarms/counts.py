@@ -14,6 +14,7 @@ from sensorloom.operators.ordered import Series, with_previous
 from sensorloom.operators.readings import distinct_messages
 from sensorloom.schemas import ARCHIVE, MEASURES, META, READING_COLUMNS
 from sensorloom.sources.datasets import load, load_history
+from sensorloom.sources.scratch import materialize
 
 
 def alarm_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def alarm_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_alarms(history: DataFrame, meta: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` sensors of each hive with the most alarms, and their share of the hive's."""
-    sensors = (
+    sensors = materialize(
         history.where(is_alarm())
         .groupBy("serial_number")
         .agg(F.count("*").alias("alarms"), F.count_distinct(utc_day("ts")).alias("alarm_days"))
@@ -55,8 +56,8 @@ def backtest(history: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     An onset is an alarm whose sensor's previous finite reading was none.
     """
     threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
-    readings = history.unpivot(["serial_number", "ts"], list(MEASURES), "measure", "level")
-    series = Series.hourly("serial_number", "measure")
+    series = Series(("serial_number", "measure"), "ts", "hour")
+    readings = history.select("*", F.expr("stack(2, 'depth', depth, 'value', value) AS (measure, level)"))
     counts = (
         with_previous(readings.where(is_finite("level")), series, "level")
         .select("*", threshold)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import MINUTE, period_index
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.operators.moving import with_span_statistics
-from sensorloom.operators.ordered import Series, running, with_previous
+from sensorloom.operators.ordered import running, with_previous
+from sensorloom.operators.readings import SENSOR_HOURS
 from sensorloom.operators.runs import as_spans, merge_spans
 from sensorloom.operators.skew import lookup_join
 from sensorloom.sources.datasets import load_history
@@ -22,8 +23,7 @@ def find_episodes(history: DataFrame, max_pause: int = 5 * MINUTE) -> DataFrame:
     exactly if they share it, so everything after that lookup works on the alarms alone.
     """
     next_normal = {"cleared_ts": (F.min, F.when(~is_alarm(), F.col("ts")))}
-    readings = history.where(is_finite()).select("serial_number", "ts", "value")
-    alarms = running(readings, Series.hourly("serial_number"), after=next_normal).where(is_alarm())
+    alarms = running(history.where(is_finite()), SENSOR_HOURS, after=next_normal).where(is_alarm())
     peak = F.struct((-F.col("value")).alias("negated"), "ts")
     episodes = merge_spans(
         as_spans(alarms).withColumn("peak", peak).withColumn("readings", F.lit(1)),
@@ -50,24 +50,25 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def around_onsets(history: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
     """For each alarm that follows no alarm, the sensor's values within ``span`` on either side."""
-    finite = history.where(is_finite()).select("serial_number", "ts", "value")
+    reading, sensor = ["serial_number", "ts", "value"], ["serial_number"]
     is_onset = is_alarm() & ~is_alarm("previous_value").eqNullSafe(True)
     readings = materialize(
-        with_previous(finite, Series.hourly("serial_number"), "value").select(
-            *finite.columns, is_onset.alias("is_onset"), period_index("ts", span).alias("period")
+        with_previous(history.where(is_finite()), SENSOR_HOURS, "value").select(
+            *reading, is_onset.alias("is_onset"), period_index("ts", span).alias("period")
         )
     )
     periods = readings.where("is_onset").selectExpr(
         "serial_number", "explode(sequence(period - 1, period + 1)) AS period"
     )
     nearby = lookup_join(readings, periods.distinct(), periods.columns)
-    described = with_span_statistics(with_span_statistics(nearby, "before", -span), "after", span)
+    looking_back = with_span_statistics(nearby, sensor, "before", -span)
+    described = with_span_statistics(looking_back, sensor, "after", span)
     sides = (
         F.col(f"{side}.{statistic}").alias(f"{name}_{side}")
         for side in ("before", "after")
         for statistic, name in {"count": "readings", "avg": "avg", "max": "max"}.items()
     )
-    return described.where("is_onset").select(*finite.columns, *sides)
+    return described.where("is_onset").select(*reading, *sides)
 
 
 def alarm_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:

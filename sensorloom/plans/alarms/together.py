@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import MINUTE, SLOT, period_index, period_start
+from sensorloom.functions.clock import MINUTE, period_index
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.functions.text import folded
 from sensorloom.operators.coincidence import link_sensors
+from sensorloom.operators.readings import by_slot
 from sensorloom.operators.skew import lookup_join
 from sensorloom.schemas import META
 from sensorloom.sources.datasets import load, load_history
@@ -24,8 +25,7 @@ def find_storms(
     first_alarm = F.min(F.when(F.isnotnull("alarm_ts"), F.struct("alarm_ts", "serial_number")))
     alarming = F.col("alarming_sensors")
     return (
-        history.where(is_finite())
-        .groupBy("serial_number", period_start("ts", SLOT).alias("slot_start"))
+        by_slot(history.where(is_finite()))
         .agg(F.min(F.when(is_alarm(), F.col("ts"))).alias("alarm_ts"), F.max("value").alias("peak"))
         .join(meta.where(F.isnotnull("hive_num")), "serial_number")
         .groupBy("hive_num", "slot_start")
@@ -49,7 +49,7 @@ def group_co_alarms(history: DataFrame, meta: DataFrame) -> DataFrame:
     """Chain the sensors of a hive that alarm in the same minute in two or more different hours."""
     marks = (
         history.where(is_alarm())
-        .select("serial_number", period_index("ts", MINUTE).alias("minute"))
+        .select("serial_number", "hour", period_index("ts", MINUTE).alias("minute"))
         .distinct()
         .join(meta.where(F.isnotnull("hive_num")), "serial_number")
     )
@@ -81,8 +81,7 @@ def rank_causes(
     """
     burst, scope = ["serial_number", "slot_start"], ["cause", "suspect", "slot_start"]
     slots = materialize(
-        history.where(is_finite())
-        .groupBy("serial_number", period_start("ts", SLOT).alias("slot_start"))
+        by_slot(history.where(is_finite()))
         .agg(F.count_if(is_alarm()).alias("alarms"), F.max_by("edge_id", "ts").alias("edge_id"))
         .join(meta, "serial_number", "left")
         .select(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import SLOT, period_start
 from sensorloom.functions.measures import is_finite, is_normal
 from sensorloom.operators.calibration import PEER_GROUP, fit_offsets
 from sensorloom.operators.percentiles import exact_percentiles
+from sensorloom.operators.readings import by_slot
 from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, lookup_join
 from sensorloom.plans.geo.places import find_stand_ins
 from sensorloom.schemas import META
@@ -20,8 +20,7 @@ _FLAT = 1e-6
 
 
 def slot_means(readings: DataFrame) -> DataFrame:
-    slots = readings.groupBy("serial_number", period_start("ts", SLOT).alias("slot_start"))
-    return slots.agg(F.avg("value").alias("sensor_avg"))
+    return by_slot(readings).agg(F.avg("value").alias("sensor_avg")).drop("hour")
 
 
 def peer_cells(readings: DataFrame, meta: DataFrame) -> DataFrame:

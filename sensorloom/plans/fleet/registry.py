@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.geo import degrees
 from sensorloom.operators.asof import as_of_join
-from sensorloom.operators.readings import distinct_messages
+from sensorloom.operators.readings import distinct_messages, is_valid
+from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import ARCHIVE, META, META_LINES
 from sensorloom.sources.datasets import load
 from sensorloom.sources.deliveries import delivered_states
@@ -35,7 +36,8 @@ def meta_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_mismatches(archive: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per sensor and finding, with the number and time range of the messages concerned."""
-    dated = archive.join(meta.select("serial_number", "deploy_date"), "serial_number", "left")
+    deployments = meta.select("serial_number", "deploy_date")
+    dated = skew_join(archive.where(is_valid()), deployments, META.key, "left")
     early = F.when(F.col("ts") < F.col("deploy_date"), F.col("ts"))
     traffic = (
         distinct_messages(dated, "serial_number", "ts", "deploy_date")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, MINUTE, SECOND, elapsed
+from sensorloom.functions.clock import MINUTE, SECOND, elapsed
 from sensorloom.functions.measures import is_finite
 from sensorloom.operators.moving import with_span_statistics
-from sensorloom.operators.ordered import with_overlap
+from sensorloom.operators.readings import SENSOR_HOURS, history_of
 from sensorloom.operators.runs import label_runs
-from sensorloom.sources.datasets import load_history
+from sensorloom.schemas import ARCHIVE
+from sensorloom.sources.datasets import load, load_history
 
 
-def find_jumps(history: DataFrame, min_delta: float = 20.0, within: int = MINUTE) -> DataFrame:
+def find_jumps(archive: DataFrame, min_delta: float = 20.0, within: int = MINUTE) -> DataFrame:
     """Readings that differ by more than ``min_delta`` from the one at most ``within`` before."""
-    window = Window.partitionBy("block", "serial_number").orderBy("ts")
+    window = SENSOR_HOURS.within_block()
     pause, delta = elapsed(F.lag("ts").over(window), "ts"), F.col("value") - F.col("previous_value")
     seconds = F.col("pause") / SECOND
     return (
-        with_overlap(history.where(is_finite()), F.unix_micros("ts"), HOUR, within)
+        history_of(archive, overlap=within)
+        .where(is_finite())
         .withColumns({"previous_value": F.lag("value").over(window), "pause": pause})
         .where(~F.col("borrowed") & (F.col("pause") <= within) & (F.abs(delta) > min_delta))
         .select(
@@ -36,19 +38,22 @@ def find_jumps(history: DataFrame, min_delta: float = 20.0, within: int = MINUTE
 
 def value_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate-of-change alarms: rises or falls of more than 20 within a minute."""
-    return find_jumps(load_history(spark, data_dir))
+    return find_jumps(load(spark, data_dir, ARCHIVE))
 
 
 def find_local_outliers(
-    history: DataFrame, span: int = 10 * MINUTE, min_baseline: int = 5, max_z: float = 4.0
+    archive: DataFrame, span: int = 10 * MINUTE, min_baseline: int = 5, max_z: float = 4.0
 ) -> DataFrame:
     """Readings more than ``max_z`` deviations from the sensor's values in the ``span`` before."""
-    readings = history.where(is_finite()).select("serial_number", "ts", "value")
+    readings = history_of(archive, overlap=span).where(is_finite())
     return (
-        with_span_statistics(readings, "baseline", -span)
-        .where((F.col("baseline.count") >= min_baseline) & F.expr("baseline.min < baseline.max"))
+        with_span_statistics(readings, SENSOR_HOURS.block_key, "baseline", -span)
+        .where("NOT borrowed AND baseline.min < baseline.max")
+        .where(F.col("baseline.count") >= min_baseline)
         .selectExpr(
-            *readings.columns,
+            "serial_number",
+            "ts",
+            "value",
             "baseline.count AS baseline_count",
             "baseline.avg AS baseline_avg",
             "baseline.stddev AS baseline_stddev",
@@ -60,7 +65,7 @@ def find_local_outliers(
 
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their own sensor's last ten minutes."""
-    return find_local_outliers(load_history(spark, data_dir))
+    return find_local_outliers(load(spark, data_dir, ARCHIVE))
 
 
 def find_stuck_runs(history: DataFrame, min_readings: int = 6) -> DataFrame:

@@ -13,6 +13,7 @@ from sensorloom.operators.clipping import sigma_clip
 from sensorloom.operators.keyed import top_rows
 from sensorloom.operators.percentiles import exact_percentiles
 from sensorloom.operators.readings import distinct_messages, is_valid
+from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import ARCHIVE, MEASURES, META
 from sensorloom.sources.datasets import load, load_history
 
@@ -35,10 +36,10 @@ def value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_quantiles(archive: DataFrame, meta: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Quantiles of all finite values per sensor type and day, from sketches of a fixed size."""
     shares = [percent / 100 for percent in percents]
+    readings = archive.where(is_valid() & is_finite()).select("serial_number", "ts", "value")
     types = meta.select("serial_number", F.lower("sensor_type").alias("sensor_type"))
     return (
-        archive.where(is_valid() & is_finite())
-        .join(types, "serial_number", "left")
+        skew_join(readings, types, META.key, "left")
         .fillna({"sensor_type": "unknown"})
         .groupBy("sensor_type", utc_day("ts").alias("day"))
         .agg(

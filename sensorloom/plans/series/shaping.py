@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, MILLISECOND, MINUTE, floor_div, period_start
+from sensorloom.functions.clock import HOUR, MILLISECOND, MINUTE, floor_div
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.operators.moving import with_smoothing
-from sensorloom.operators.ordered import with_overlap
-from sensorloom.sources.datasets import load_history
+from sensorloom.operators.readings import SENSOR_HOURS, history_of
+from sensorloom.schemas import ARCHIVE
+from sensorloom.sources.datasets import load, load_history
 
 
 def downsample(history: DataFrame) -> DataFrame:
@@ -18,8 +19,9 @@ def downsample(history: DataFrame) -> DataFrame:
     highest = F.min(F.struct(-F.col("value"), "ts"))
     return (
         history.where(is_finite())
-        .groupBy("serial_number", period_start("ts", HOUR).alias("hour_start"))
+        .groupBy("serial_number", "hour")
         .agg(
+            F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
             F.count("*").alias("readings"),
             F.min("ts").alias("first_ts"),
             F.min_by("value", "ts").alias("first_value"),
@@ -30,6 +32,7 @@ def downsample(history: DataFrame) -> DataFrame:
             highest["ts"].alias("max_ts"),
             F.max("value").alias("max_value"),
         )
+        .drop("hour")
     )
 
 
@@ -38,19 +41,18 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return downsample(load_history(spark, data_dir))
 
 
-def resample(history: DataFrame, step: int = MINUTE, max_pause: int = 10 * MINUTE) -> DataFrame:
+def resample(archive: DataFrame, step: int = MINUTE, max_pause: int = 10 * MINUTE) -> DataFrame:
     """Values at the multiples of ``step``, interpolated over pauses of at most ``max_pause``.
 
     Each reading supplies the grid points after the previous reading, up to and including itself.
     """
-    at, before, value, point = (F.col(name) for name in ("at", "before", "value", "point"))
-    window = Window.partitionBy("block", "serial_number").orderBy("at")
+    at, window = F.unix_micros("ts"), SENSOR_HOURS.within_block()
+    before, earlier, value, point = map(F.col, ("before", "earlier", "value", "point"))
     first = floor_div(F.when(at - before <= max_pause, before).otherwise(at - 1), step) + 1
-    earlier = F.col("earlier")
     between = earlier + (value - earlier) * (point - before) / (at - before)
-    readings = history.where(is_finite()).withColumn("at", F.unix_micros("ts"))
     return (
-        with_overlap(readings, at, HOUR, max_pause)
+        history_of(archive, overlap=max_pause)
+        .where(is_finite())
         .withColumns({"before": F.lag(at).over(window), "earlier": F.lag(value).over(window)})
         .where(~F.col("borrowed") & (first * step <= at))
         .withColumn("point", F.explode(F.sequence(first * step, at, F.lit(step))))
@@ -65,39 +67,41 @@ def resample(history: DataFrame, step: int = MINUTE, max_pause: int = 10 * MINUT
 
 def resample_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings on a one-minute grid, with pauses of up to ten minutes filled linearly."""
-    return resample(load_history(spark, data_dir))
+    return resample(load(spark, data_dir, ARCHIVE))
 
 
-def weigh_by_time(history: DataFrame, max_hold: int = MINUTE) -> DataFrame:
+def weigh_by_time(archive: DataFrame, max_hold: int = MINUTE) -> DataFrame:
     """Hourly mean and time in alarm, where a value holds until the next but ``max_hold`` at most.
 
     Each hour borrows the readings that can still hold at its start, and so needs no other hour.
     """
-    at, hour_start = F.unix_micros("ts"), F.col("block") * HOUR
-    following = F.lead(at).over(Window.partitionBy("block", "serial_number").orderBy("ts"))
+    at, hour_start = F.unix_micros("ts"), F.col("hour") * HOUR
+    following = F.lead(at).over(SENSOR_HOURS.within_block())
     held = F.least(following, at + max_hold, hour_start + HOUR) - F.greatest(at, hour_start)
     held_ms = F.col("held_ms")
     return (
-        with_overlap(history.where(is_finite()), at, HOUR, max_hold)
+        history_of(archive, overlap=max_hold)
+        .where(is_finite())
         .withColumn("held_ms", (held / MILLISECOND).cast("long"))
         .where(held_ms > 0)
-        .groupBy("serial_number", "block")
+        .groupBy("serial_number", "hour")
         .agg(
             F.timestamp_micros(hour_start).alias("hour_start"),
             F.sum(held_ms).alias("covered_ms"),
             F.sum(F.when(is_alarm(), held_ms).otherwise(0)).alias("alarm_ms"),
             (F.sum(held_ms * F.col("value")) / F.sum(held_ms)).alias("weighted_avg"),
         )
-        .drop("block")
+        .drop("hour")
     )
 
 
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means and time in alarm that are fair to irregular reporting."""
-    return weigh_by_time(load_history(spark, data_dir))
+    return weigh_by_time(load(spark, data_dir, ARCHIVE))
 
 
 def smoothed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite reading with the mean of the last six and an exponentially weighted mean."""
     readings = load_history(spark, data_dir).where(is_finite())
-    return with_smoothing(readings.select("serial_number", "ts", "value"), points=6, alpha=0.2)
+    smoothed = with_smoothing(readings, points=6, alpha=0.2)
+    return smoothed.select("serial_number", "ts", "value", "moving_avg", "ewma")

@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import DAY, HOUR, elapsed
 from sensorloom.functions.measures import is_alarm, is_finite, is_normal
-from sensorloom.operators.ordered import Series, running
-from sensorloom.operators.readings import history_of, stored_form
+from sensorloom.operators.ordered import running
+from sensorloom.operators.readings import (
+    SENSOR_HOURS,
+    archive_clock,
+    history_of,
+    last_writes,
+    stored_form,
+)
+from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import ARCHIVE, META
 from sensorloom.sources.datasets import load, load_history
 
 
-def fit_trends(history: DataFrame, min_readings: int = 10, max_skew: int = 72 * HOUR) -> DataFrame:
+def fit_trends(archive: DataFrame, min_readings: int = 10, max_skew: int = 72 * HOUR) -> DataFrame:
     """A least-squares line through each sensor's normal values.
 
     Readings more than ``max_skew`` from their arrival are left out, as their clocks are wrong.
     """
-    time = F.unix_micros("ts").cast("double")
+    # Counting from a nearby instant keeps the sums accurate.
+    time = elapsed(archive_clock(archive), "ts").cast("double")
     varies = F.min("value") < F.max("value")
     slope = F.when(varies, F.regr_slope("value", time)).otherwise(0.0)
     explained = F.try_divide(slope * slope * F.var_pop(time), F.var_pop("value"))
     return (
-        history.where(is_normal() & (F.abs(elapsed("ts", "written_at")) <= max_skew))
+        history_of(archive)
+        .where(is_normal() & (F.abs(elapsed("ts", "written_at")) <= max_skew))
         .groupBy("serial_number")
         .agg(
             F.count("*").alias("readings"),
@@ -37,7 +46,7 @@ def fit_trends(history: DataFrame, min_readings: int = 10, max_skew: int = 72 *
 
 def drift_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every sensor's normal values, to find those that need calibration."""
-    return fit_trends(load_history(spark, data_dir))
+    return fit_trends(load(spark, data_dir, ARCHIVE))
 
 
 def find_level_shifts(history: DataFrame, min_stretch: int = 10) -> DataFrame:
@@ -47,10 +56,9 @@ def find_level_shifts(history: DataFrame, min_stretch: int = 10) -> DataFrame:
     running sum scores them all. Gains that agree to 36 bits count as a tie, which the earliest
     split wins; otherwise the order of summation would decide between equal splits.
     """
-    readings = history.where(is_normal()).select("serial_number", "ts", "value")
     sides = running(
-        readings,
-        Series.hourly("serial_number"),
+        history.where(is_normal()),
+        SENSOR_HOURS,
         before={"rows_before": (F.sum, F.lit(1)), "sum_before": (F.sum, "value")},
         after={"rows_later": (F.sum, F.lit(1)), "sum_later": (F.sum, "value")},
     ).selectExpr(
@@ -102,9 +110,9 @@ def compare_maintenance(archive: DataFrame, meta: DataFrame, span: int = 2 * DAY
             F.count_if(is_on_side & is_alarm()).alias(f"alarms_{side}"),
             F.avg(F.when(is_on_side & ~is_alarm(), F.col("value"))).alias(f"normal_avg_{side}"),
         ]
-    dated = stored_form(archive).join(meta.select("serial_number", "main_date"), "serial_number")
+    dated = skew_join(stored_form(archive), meta.select("serial_number", "main_date"), META.key)
     return (
-        history_of(dated.where((offset >= -span) & (offset < span)))
+        last_writes(dated.where((offset >= -span) & (offset < span)))
         .where(is_finite())
         .groupBy("serial_number", "main_date")
         .agg(*totals)

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import MINUTE, SECOND, elapsed, minute_label, period_start, utc_day
+from sensorloom.functions.clock import (
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    elapsed,
+    minute_label,
+    period_start,
+    utc_day,
+)
 from sensorloom.operators.ordered import Series, running, with_previous, with_quantile_blocks
 from sensorloom.operators.percentiles import exact_percentiles
-from sensorloom.operators.readings import distinct_messages, stored_form
+from sensorloom.operators.readings import distinct_messages, hourly_messages
 from sensorloom.schemas import ARCHIVE, FRAMES, MEASURES
 from sensorloom.sources.datasets import load
 
@@ -18,10 +26,10 @@ _OFFSET_BLOCK_BITS = 16
 
 def find_lost_ranges(frames: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
-    block = F.shiftright("topic_offset", _OFFSET_BLOCK_BITS)
-    partitions = Series(("topic_partition",), "topic_offset", block)
+    blocks = frames.withColumn("block", F.shiftright("topic_offset", _OFFSET_BLOCK_BITS))
+    partitions = Series(("topic_partition",), "topic_offset", "block")
     return (
-        with_previous(frames, partitions, "topic_offset", "broker_ts")
+        with_previous(blocks, partitions, "topic_offset", "broker_ts")
         .selectExpr(
             "topic_partition",
             "previous_topic_offset + 1 AS first_lost",
@@ -48,10 +56,10 @@ def reconcile(archive: DataFrame) -> DataFrame:
         f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in MEASURES
     )
     return (
-        distinct_messages(stored_form(archive), "serial_number", "ts", *MEASURES)
-        .groupBy("serial_number", "ts")
+        hourly_messages(archive)
+        .groupBy("serial_number", "hour", period_start("ts", MILLISECOND).alias("ts"))
         .agg(F.count("*").alias("messages"), F.expr(disagree).alias("disagree"))
-        .groupBy("serial_number", period_start("ts", MINUTE).alias("time_bucket"))
+        .groupBy("serial_number", "hour", period_start("ts", MINUTE).alias("time_bucket"))
         .agg(
             F.sum("messages").alias("summary_count"),
             F.count("*").alias("detail_count"),
@@ -59,6 +67,7 @@ def reconcile(archive: DataFrame) -> DataFrame:
         )
         .where("summary_count > detail_count")
         .withColumn("time_bucket", minute_label("time_bucket"))
+        .drop("hour")
     )
 
 
@@ -73,7 +82,7 @@ def measure_lateness(archive: DataFrame, late_seconds: float = 60.0) -> DataFram
     A message is out of order if its sensor sent a later ``ts`` before, through any gateway.
     """
     messages = distinct_messages(archive, "edge_id", "serial_number", "ts", "written_at")
-    arrivals = Series(("serial_number",), "seq", F.col("block"))
+    arrivals = Series(("serial_number",), "seq", "block")
     blocks = with_quantile_blocks(messages, "seq", like=archive)
     delays = (
         running(blocks, arrivals, before={"newest": (F.max, "ts")})

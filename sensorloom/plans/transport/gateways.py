@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import SECOND, elapsed
+from sensorloom.functions.clock import HOUR, SECOND, elapsed, period_index
 from sensorloom.operators.ordered import Series, running, with_previous
+from sensorloom.operators.readings import SENSOR_HOURS
 from sensorloom.operators.runs import label_runs
 from sensorloom.sources.datasets import load_history
 from sensorloom.sources.scratch import materialize
@@ -35,8 +36,8 @@ def find_gaps(history: DataFrame, longer_than: int = 30 * SECOND) -> DataFrame:
     That number is the difference of the gateway's running count at the two ends of the pause, so
     no pause is joined with the readings inside it.
     """
-    readings = history.select("serial_number", "ts", "edge_id")
-    steps = materialize(with_previous(readings, Series.hourly("serial_number"), "ts", "edge_id"))
+    readings = history.select("serial_number", "hour", "ts", "edge_id")
+    steps = materialize(with_previous(readings, SENSOR_HOURS, "ts", "edge_id"))
     gaps = steps.where(elapsed("previous_ts", "ts") > longer_than).selectExpr(
         "serial_number", "previous_ts AS gap_start", "ts AS gap_end", "previous_edge_id AS edge_id"
     )
@@ -46,10 +47,10 @@ def find_gaps(history: DataFrame, longer_than: int = 30 * SECOND) -> DataFrame:
         .where("edge_id != ''")
         .groupBy("edge_id", "ts")
         .agg(F.sum("readings").alias("readings"))
+        .withColumn("hour", period_index("ts", HOUR))
     )
-    counter = materialize(
-        running(instants, Series.hourly("edge_id"), before={"earlier": (F.sum, "readings")})
-    )
+    timeline = Series(("edge_id",), "ts", "hour")
+    counter = materialize(running(instants, timeline, before={"earlier": (F.sum, "readings")}))
     at_start = counter.selectExpr("edge_id", "ts AS gap_start", "earlier + readings AS by_start")
     at_end = counter.selectExpr("edge_id", "ts AS gap_end", "earlier AS before_end")
     return (

@@ -14,7 +14,7 @@ from sensorloom.operators.messages import parse_json, to_messages
 from sensorloom.operators.ordered import Series, look_back, running, with_quantile_blocks
 from sensorloom.operators.readings import instant_of
 from sensorloom.operators.runs import as_spans, merge_spans
-from sensorloom.operators.skew import lookup_join
+from sensorloom.operators.skew import lookup_join, skew_join
 from sensorloom.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -79,7 +79,7 @@ def publish_alarms(app: StreamApp, frames: DataFrame, registry: str, topic: str)
 
     def send(alarms: DataFrame, tag: str) -> None:
         sensors = meta.read_checked().withColumn("known", F.lit(True))
-        located = alarms.join(sensors, "serial_number", "left").fillna({"known": False})
+        located = skew_join(alarms, sensors, META.key, "left").fillna({"known": False})
         publish(to_messages(located.select(*ALARM_MESSAGE.columns), "json"), topic, tag)
 
     alarms = valid_readings(frames).where(is_alarm()).select(*_ALARM_COLUMNS, "value")
@@ -105,7 +105,7 @@ def track_transitions(app: StreamApp, frames: DataFrame, clear_after: int = 3) -
     """
     state = app.table(ALARM_STATE)
     transitions = BatchFolder(app.spark, app.location(TRANSITIONS.name))
-    sensor, block = ("serial_number",), F.col("block")
+    sensor = ("serial_number",)
 
     def raised(window: WindowSpec) -> dict[str, Column]:
         alarms = F.count_if(is_alarm())
@@ -125,12 +125,12 @@ def track_transitions(app: StreamApp, frames: DataFrame, clear_after: int = 3) -
         )
         arrivals = with_quantile_blocks(batch, "seq", batch).unionByName(remembered)
         accepted = materialize(
-            running(arrivals, Series(sensor, "seq", block), before={"newest": (F.max, "ts")})
+            running(arrivals, Series(sensor, "seq", "block"), before={"newest": (F.max, "ts")})
             .where("newest IS NULL OR ts > newest")
             .drop("newest")
         )
         changes = (
-            look_back(accepted, Series(sensor, "ts", block), clear_after, raised)
+            look_back(accepted, Series(sensor, "ts", "block"), clear_after, raised)
             .where("block >= 0 AND was_raised != is_raised")
             .withColumn("transition", F.expr("if(is_raised, 'raised', 'cleared')"))
         )
@@ -168,8 +168,9 @@ def count_confirming(alarms: DataFrame, within: int) -> DataFrame:
         .union(alarms.select("edge_id", "ts", F.lit(0)))
         .groupBy("edge_id", "ts")
         .agg(F.sum("step").alias("step"))
+        .withColumn("second", period_index("ts", SECOND))
     )
-    timeline = Series(("edge_id",), "ts", period_index("ts", 10 * SECOND))
+    timeline = Series(("edge_id",), "ts", "second")
     counter = running(steps, timeline, before={"open": (F.sum, "step")})
     others = counter.selectExpr("edge_id", "ts", "open + step - 1 AS confirming_sensors")
     return lookup_join(alarms, others, ["edge_id", "ts"])
