@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StructField, TimestampType
 
 from sensorloom.functions.clock import utc_text
 
@@ -24,34 +24,35 @@ def folded(label: str) -> Column:
     return F.nullif(F.lower(F.trim(label)), F.lit(""))
 
 
-def timestamp_text(ts: Column) -> Column:
+def timestamp_text(name: str) -> Column:
     """UTC time with the fraction's trailing zeros removed, but at least one digit of it."""
-    whole_second = F.unix_micros(ts) % 1_000_000 == 0
-    return F.concat(utc_text(ts), F.when(whole_second, ".0").otherwise(""))
+    return F.concat(utc_text(name), F.expr(f"if(unix_micros({name}) % 1000000 = 0, '.0', '')"))
 
 
-def double_text(number: Column) -> Column:
+def double_text(name: str) -> Column:
     """The fewest digits that read back exactly, as ``12.5`` or ``5.0E-4``.
 
     Before Java 19 a cast spells some very large or small numbers with surplus digits, such as
     ``1.9999999999999998E23`` for ``2.0E23``, so shorter spellings are tried for those.
     """
-    plain = number.cast("string")
-    spellings = [
-        F.format_string("%.14E", number),
-        F.format_string("%.15E", number),
-        F.regexp_replace(plain, r"(\.\d{15})\d+", "$1"),
-        F.format_string("%.16E", number),
-    ]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in spellings))
-    trimmed = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    return F.coalesce(F.when(plain.contains("E"), trimmed), plain)
-
-
-def value_text(value: Column, kind: DataType) -> Column:
-    """The spelling of a value of any scalar type; null stays null."""
-    if isinstance(kind, TimestampType):
-        return timestamp_text(value)
-    if isinstance(kind, DoubleType):
-        return double_text(value)
-    return value.cast("string")
+    plain = f"string({name})"
+    spellings = (
+        f"format_string('%.14E', {name})",
+        f"format_string('%.15E', {name})",
+        rf"regexp_replace({plain}, r'(\.\d{{15}})\d+', '$1')",
+        f"format_string('%.16E', {name})",
+    )
+    exact = ", ".join(
+        f"if(try_cast({spelling} AS double) = {name}, {spelling}, NULL)" for spelling in spellings
+    )
+    shortest = rf"regexp_replace(coalesce({exact}, {plain}), r'(\.\d+?)0*E\+?(-?)0*', '$1E$2')"
+    return F.expr(f"if(contains({plain}, 'E'), {shortest}, {plain})")
+
+
+def value_text(field: StructField) -> Column:
+    """The spelling of a column of any scalar type; null stays null."""
+    if isinstance(field.dataType, TimestampType):
+        return timestamp_text(field.name)
+    if isinstance(field.dataType, DoubleType):
+        return double_text(field.name)
+    return F.col(field.name).cast("string")

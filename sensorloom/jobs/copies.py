@@ -15,7 +15,11 @@ class ConfirmationRequired(RuntimeError):
 
 
 def copy_table(
-    spark: SparkSession, source: str, target: str, table: str = META_COPY.name, confirm: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    table: str = META_COPY.name,
+    confirm: bool = False,
 ) -> None:
     """Replace all rows of the target with the source's, in the columns declared for ``table``."""
     if not confirm:
@@ -33,7 +37,8 @@ def meta_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_summary_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slim duplicate of the full summary, without averages, means and deviations."""
-    source, target = location_of(data_dir, FULL_SUMMARY), KeyedTable.temporary(spark, NARROW_SUMMARY)
+    source = location_of(data_dir, FULL_SUMMARY)
+    target = KeyedTable.temporary(spark, NARROW_SUMMARY)
     copy_table(spark, source, target.location, NARROW_SUMMARY.name, confirm=True)
     return target.read()
 

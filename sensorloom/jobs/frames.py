@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.frames import Dialect, decode, fault, is_encodable, payload
 from sensorloom.operators.readings import is_valid, without_copies
-from sensorloom.schemas import ARCHIVE, FRAMES, READING_COLUMNS, STORED_READING_COLUMNS
+from sensorloom.schemas import ARCHIVE, FRAMES, READING_COLUMNS
 from sensorloom.sources.datasets import load, location_of, read_parquet
-from sensorloom.sources.scratch import materialize, scratch_location
+from sensorloom.sources.scratch import scratch_location
 
 
 def frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,25 +17,27 @@ def frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(load(spark, data_dir, FRAMES)).select("seq", "broker_ts", *READING_COLUMNS)
 
 
-def validate_frames(spark: SparkSession, frames: str, readings: str, quarantine: str) -> DataFrame:
-    """Write each frame either as a typed reading or to the quarantine, and report the faults.
+def validate_frames(spark: SparkSession, frames: str, output: str) -> DataFrame:
+    """Sort frames into the folders ``outcome=readings`` and ``outcome=quarantine``.
 
-    A frame that has only lost a measure is reported, but not ``rejected``. Both targets must be
-    new folders.
+    One write fills both under the new folder ``output``, so each frame lands in exactly one. The
+    faults are returned; a frame that has only lost a measure is among them, but not ``rejected``.
     """
-    decoded = decode(read_parquet(spark, frames, FRAMES))
-    checked = decoded.withColumns({"reason": fault(), "rejected": ~is_valid()})
-    faulty_payload = F.when(F.isnotnull("reason"), F.col("payload"))
-    checked = materialize(checked.withColumn("payload", faulty_payload))
-    checked.where("rejected").select(*FRAMES.columns, "reason").write.parquet(quarantine)
-    checked.where("NOT rejected").select(*STORED_READING_COLUMNS).write.parquet(readings)
-    return checked.where(F.isnotnull("reason")).select("seq", "reason", "rejected", "payload")
+    checked = decode(read_parquet(spark, frames, FRAMES)).withColumn("reason", fault())
+    sorted_out = checked.withColumns(
+        {
+            "payload": F.when(F.isnotnull("reason"), F.col("payload")),
+            "outcome": F.when(is_valid(), "readings").otherwise("quarantine"),
+        }
+    )
+    sorted_out.write.partitionBy("outcome").parquet(output)
+    faults = spark.read.schema(sorted_out.schema).parquet(output).where(F.isnotnull("reason"))
+    return faults.selectExpr("seq", "reason", "outcome = 'quarantine' AS rejected", "payload")
 
 
 def frames_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty frames, each with the first reason that applies."""
-    targets = (scratch_location(spark, name) for name in ("readings", "quarantine"))
-    return validate_frames(spark, location_of(data_dir, FRAMES), *targets)
+    return validate_frames(spark, location_of(data_dir, FRAMES), scratch_location(spark, "frames"))
 
 
 def replay_archive(

@@ -69,7 +69,7 @@ def versions(states: DataFrame) -> DataFrame:
 
 def extend_history(history: KeyedTable, original: DataFrame, lines: DataFrame) -> None:
     """Add deliveries, oldest first, to a history that starts from the ``original`` registry."""
-    known = history.read() if history.exists() else original
+    known = history.read() if history.is_written() else original
     states = delivered_states(lines).withColumn("is_new", F.lit(True))
     both = states.unionByName(known.drop("version", "valid_to"), allowMissingColumns=True)
     history.replace(versions(keep_latest(both, ["serial_number", "valid_from"], "is_new")))
@@ -78,7 +78,8 @@ def extend_history(history: KeyedTable, original: DataFrame, lines: DataFrame) -
 def record_history(spark: SparkSession, csv_folder: str, registry: str, history: str) -> None:
     """Add delivered CSV files to the metadata history; run this before loading the same files."""
     original = open_table(spark, registry, META).read()
-    extend_history(KeyedTable(spark, history, META_HISTORY), original, read_lines(spark, csv_folder))
+    lines = read_lines(spark, csv_folder)
+    extend_history(KeyedTable(spark, history, META_HISTORY), original, lines)
 
 
 def meta_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,9 +156,9 @@ def sketch_sensors(spark: SparkSession, archive: str, sketches: str) -> None:
 
 def estimate_sensors(sketches: DataFrame) -> DataFrame:
     """Distinct sensors per hour, per day and overall, from the hourly sketches alone."""
-    periods = F.expr("stack(3, 'hour', hour, 'day', left(hour, 8), 'all', 'all') AS (grain, period)")
+    periods = "stack(3, 'hour', hour, 'day', left(hour, 8), 'all', 'all') AS (grain, period)"
     return (
-        sketches.select(periods, "archive_rows", "sketch")
+        sketches.selectExpr(periods, "archive_rows", "sketch")
         .groupBy("grain", "period")
         .agg(
             F.sum("archive_rows").alias("archive_rows"),

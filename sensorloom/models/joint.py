@@ -52,7 +52,8 @@ def score_jointly(readings: DataFrame, models: DataFrame) -> DataFrame:
     depth, value = (F.expr(f"({name} - avg_{name}) / stddev_{name}") for name in MEASURES)
     r = F.col("correlation")
     score = (depth * depth - 2 * r * depth * value + value * value) / (1 - r * r)
-    return skew_join(readings, models, JOINT_MODELS.key).select(*readings.columns, score.alias("score"))
+    modelled = skew_join(readings, models, JOINT_MODELS.key)
+    return modelled.select(*readings.columns, score.alias("score"))
 
 
 def find_joint_anomalies(

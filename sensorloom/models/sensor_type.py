@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -15,6 +15,7 @@ from sensorloom.functions.text import folded
 from sensorloom.models.evaluation import report
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE, META
+from sensorloom.session import concurrently
 from sensorloom.sources.datasets import location_of, read_parquet
 from sensorloom.sources.scratch import materialize, scratch_location
 from sensorloom.sources.tables import open_table
@@ -66,10 +67,12 @@ def cross_predict(sensors: DataFrame, folds: int = 3) -> DataFrame:
     name = F.col("serial_number")
     first, last = sensors.where(F.isnotnull("recorded_type")).agg(F.min(name), F.max(name)).first()
     # Two labelled sensors are kept apart, so that even in a tiny fleet each fold has a teacher.
-    fold = F.when(name == first, 0).when(name == last, 1).otherwise(F.pmod(F.hash(name), F.lit(folds)))
+    hashed = F.pmod(F.hash(name), F.lit(folds))
+    fold = F.when(name == first, 0).when(name == last, 1).otherwise(hashed)
+    fits = (partial(fit_classifier, sensors.where(fold != number)) for number in range(folds))
     parts = []
-    for number in range(folds):
-        held_out, model = sensors.where(fold == number), fit_classifier(sensors.where(fold != number))
+    for number, model in enumerate(concurrently(sensors.sparkSession, fits)):
+        held_out = sensors.where(fold == number)
         if model is None:
             parts.append(held_out.withColumn("predicted_type", F.lit(None).cast("string")))
         else:

@@ -43,7 +43,8 @@ def _by_comparison(events: DataFrame, versions: DataFrame, key: str) -> DataFram
 
 
 def _by_merging(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    events, changes = materialize(events), versions.selectExpr(key, "_since AS _at", "_since AS change")
+    events = materialize(events)
+    changes = versions.selectExpr(key, "_since AS _at", "_since AS change")
     instants = (
         events.select(key, "_at")
         .unionByName(changes, allowMissingColumns=True)

@@ -79,12 +79,11 @@ def payload(dialect: Dialect = "epoch_hour") -> Column:
     Gateways fill the unused field with the hours since 1970, or they repeat the value there and
     end the frame with a newline.
     """
-    value = double_text(F.col("value"))
+    value = double_text("value")
     unused, ending = {
         "epoch_hour": (period_index("ts", HOUR).cast("string"), ""),
         "repeat_value": (value, "\n"),
     }[dialect]
-    time, depth = timestamp_text(F.col("ts")), double_text(F.col("depth"))
-    fields = ("edge_id", "serial_number", unused, time, depth, value)
+    fields = ("edge_id", "serial_number", unused, timestamp_text("ts"), double_text("depth"), value)
     joined = F.concat_ws(SEPARATOR, *(F.coalesce(field, F.lit("")) for field in fields))
     return F.concat(joined, F.lit(ending))

@@ -23,24 +23,35 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Measure the table as it would lie in memory; the size of its files can be far smaller."""
+    variable = (name for name, kind in table.dtypes if kind == "string" or kind.endswith(">"))
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
+    size = table.agg(F.sum(F.octet_length(as_text) + 8 * (len(table.columns) + 2))).first()[0]
+    return (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def skew_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows in which one key may dominate with a stored table that has few rows per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the hot keys are salted: their
-    rows spread over as many tasks as their share calls for, each with a copy of their part of the
-    table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is broadcast if it is small. Otherwise the hot keys are salted: their rows spread over
+    as many tasks as their share calls for, each with a copy of their part of the table. ``how`` is
+    ``inner`` or ``left``.
     """
-    if _size_in_bytes(table) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
-        return rows.join(F.broadcast(table), list(keys), how)
+    keys = list(keys)
+    if fits_in_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
 
-    hot, ways = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_ways", F.lit(1))
+    rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    hot, ways = F.broadcast(_hot_keys(rows)), F.coalesce("_ways", F.lit(1))
     # The partition spreads even exact copies, and unlike a random number it is the same in a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_ways", "_salt")
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    salted = rows.join(hot, "_key", "left").withColumn("_salt", one_salt)
+    copied = table.join(hot, "_key", "left").withColumn("_salt", every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_key", "_ways", "_salt")
 
 
 def lookup_join(
@@ -79,18 +90,12 @@ def by_group_size(
     return small(fitting).unionByName(large(too_large))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    variable = (name for name, kind in table.dtypes if kind == "string" or kind.endswith(">"))
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
-    return table.agg(F.sum(F.octet_length(as_text) + 8 * (len(table.columns) + 2))).first()[0] or 0
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows, and how many ``_ways`` to split them.
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    """Each ``_key`` with more than one task's share of the rows, and the ``_ways`` to split it.
 
     There are fewer of those than shuffle partitions, whatever the size of the data.
     """
-    width = shuffle_width(rows)
-    counts = rows.groupBy(*keys).count()
-    ways = F.ceil(F.col("count") * width / counts.agg(F.sum("count")).scalar()).cast("int")
-    return materialize(counts.select(*keys, ways.alias("_ways")).where("_ways > 1"))
+    counts = rows.groupBy("_key").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    ways = F.ceil(share * shuffle_width(rows)).cast("int")
+    return materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1"))

@@ -51,8 +51,7 @@ def nearest_neighbours(points: DataFrame, kind: str, count: int, within_m: float
     radius = F.col("radius")
     fitting_level = F.floor(F.log(float(_ZOOM), within_m / radius)).cast("int")
     searches = (
-        placed.where("turn = 1")
-        .join(boxes, cell_key, "left")
+        lookup_join(placed.where("turn = 1"), boxes, cell_key, "left")
         .groupBy(*site, *_AXES)
         .agg((F.least(F.min(far_corner), F.lit(within_m)) + _ROUNDING_M).alias("radius"))
         .withColumn("level", F.least(F.greatest(fitting_level, F.lit(0)), F.lit(_LEVELS - 1)))
@@ -61,8 +60,7 @@ def nearest_neighbours(points: DataFrame, kind: str, count: int, within_m: float
     others = placed.select(*cell_key, F.struct("id", "lat", "lon", *_AXES).alias("other"))
     distance = great_circle_m(*map(F.col, ("lat", "lon", "other.lat", "other.lon")))
     candidates = (
-        _with_cells_between(searches, spans, "cell")
-        .join(others, cell_key)
+        lookup_join(others, _with_cells_between(searches, spans, "cell"), cell_key)
         .where(_length(F.expr(f"{axis} - other.{axis}") for axis in _AXES) <= radius)
         .select(*site, distance.alias("distance_m"), F.col("other.id").alias("neighbour"))
         .where(F.col("distance_m") <= within_m)

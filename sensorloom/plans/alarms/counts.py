@@ -34,7 +34,8 @@ def rank_by_alarms(history: DataFrame, meta: DataFrame, count: int = 3) -> DataF
         .select("hive_num", "serial_number", "alarms", "alarm_days")
     )
     hives = sensors.groupBy("hive_num").agg(F.sum("alarms").alias("hive_alarms"))
-    worst = top_rows(sensors, ["hive_num"], [F.desc("alarms"), "serial_number"], count, "alarm_rank")
+    worst_first = [F.desc("alarms"), "serial_number"]
+    worst = top_rows(sensors, ["hive_num"], worst_first, count, "alarm_rank")
     return worst.join(hives, "hive_num").selectExpr(
         "hive_num",
         "alarm_rank",
@@ -57,7 +58,8 @@ def backtest(history: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """
     threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
     series = Series(("serial_number", "measure"), "ts", "hour")
-    readings = history.select("*", F.expr("stack(2, 'depth', depth, 'value', value) AS (measure, level)"))
+    both = "stack(2, 'depth', depth, 'value', value) AS (measure, level)"
+    readings = history.selectExpr("*", both)
     counts = (
         with_previous(readings.where(is_finite("level")), series, "level")
         .select("*", threshold)
@@ -69,8 +71,9 @@ def backtest(history: DataFrame, thresholds: Sequence[int]) -> DataFrame:
             F.expr("count_if(previous_level IS NULL OR previous_level <= threshold) AS onsets"),
         )
     )
-    measures = history.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
-    return measures.select("*", threshold).join(counts, ["measure", "threshold"], "left").fillna(0)
+    measure = F.explode(F.lit(list(MEASURES))).alias("measure")
+    settings = history.sparkSession.range(1).select(measure).select("*", threshold)
+    return settings.join(counts, ["measure", "threshold"], "left").fillna(0)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def compare_with_peers(
         return centred.withColumn("peer_mad", F.median(F.abs(deviation)).over(peers))
 
     def by_joins(cells: DataFrame) -> DataFrame:
-        count = F.count("*").alias("peers")
-        centres = exact_percentiles(cells, slot, "sensor_avg", {"peer_median": 0.5}, count, limit=limit)
+        median, count = {"peer_median": 0.5}, F.count("*").alias("peers")
+        centres = exact_percentiles(cells, slot, "sensor_avg", median, count, limit=limit)
         centred = lookup_join(cells, centres, slot)
         distances = centred.select(*slot, F.abs(deviation).alias("distance"))
         spreads = exact_percentiles(distances, slot, "distance", {"peer_mad": 0.5}, limit=limit)
@@ -111,7 +111,8 @@ def correlate_pairs(history: DataFrame, pairs: DataFrame, min_slots: int = 10) -
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each sensor follows its three nearest stand-ins, to find redundant sensors."""
-    return correlate_pairs(load_history(spark, data_dir), find_stand_ins(load(spark, data_dir, META)))
+    stand_ins = find_stand_ins(load(spark, data_dir, META))
+    return correlate_pairs(load_history(spark, data_dir), stand_ins)
 
 
 def _correlation(a: Column, b: Column) -> Column:

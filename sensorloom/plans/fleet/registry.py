@@ -68,7 +68,7 @@ def attach_placement(archive: DataFrame, meta: DataFrame, lines: DataFrame) -> D
     """Give each message the placement last delivered before its ``ts``, or else the stored one."""
     placement = F.struct("hive_num", "floor", "wing", "retired")
     messages = distinct_messages(archive, "serial_number", "ts", "value")
-    delivered = delivered_states(lines).select("serial_number", "valid_from", placement.alias("csv"))
+    delivered = delivered_states(lines).select(*META.key, "valid_from", placement.alias("csv"))
     stored = meta.select("serial_number", placement.alias("stored"))
     versions = delivered.unionByName(stored, allowMissingColumns=True)
     source = F.when(F.isnotnull("csv"), "csv").when(F.isnotnull("stored"), "stored")

@@ -68,7 +68,8 @@ def find_level_shifts(history: DataFrame, min_stretch: int = 10) -> DataFrame:
         "(sum_later + value) / (rows_later + 1) AS avg_after",
     )
     gain = F.expr("pow(avg_after - avg_before, 2) / (1 / rows_before + 1 / rows_after)")
-    splits = sides.withColumn("gain", F.when(F.least("rows_before", "rows_after") >= min_stretch, gain))
+    is_allowed = F.least("rows_before", "rows_after") >= min_stretch
+    splits = sides.withColumn("gain", F.when(is_allowed, gain))
     unit = F.expr("pow(2, floor(log2(gain)) - 36)")
     loss = -F.zeroifnull(F.rint(F.try_divide("gain", unit)) * unit)
     split = F.struct(loss, "ts", "avg_before", "avg_after", "gain")

@@ -1,21 +1,51 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session: its settings, and running independent actions on it side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller says otherwise.
 DEFAULT_SETTINGS = {
     # Results never depend on the session's zone; this only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding, this one has statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    # Streams that accept any lateness keep more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "sensorloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in DEFAULT_SETTINGS.items():
+        if setting not in chosen and not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the actions at the same time. All have ended when this returns or raises."""
+    # Inheriting the job group lets a stopping stream cancel these jobs too.
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheriting(action)) for action in actions]
+    return [outcome.result() for outcome in pending]

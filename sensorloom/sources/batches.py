@@ -63,12 +63,15 @@ class BatchFolder:
         names = folders.children(self.spark, self.location)
         return bool(names) and not any(name.startswith(f"{BATCH}=") for name in names)
 
+    def require_writable(self) -> None:
+        if self.holds_other_data():
+            raise ValueError(f"{self.location} holds other data and can only be read.")
+
     def add(
         self, rows: DataFrame, tag: str | None = None, kind: str = CHANGE, number: int | None = None
     ) -> None:
         """Write one more batch, unless one with the same tag is there already."""
-        if self.holds_other_data():
-            raise ValueError(f"{self.location} holds other data and can only be read.")
+        self.require_writable()
         if tag is not None and self.has(tag):
             return
         taken = [batch.number for batch in self.attempts()]

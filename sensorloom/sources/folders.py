@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _open(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -27,7 +32,11 @@ def children(spark: SparkSession, location: str) -> list[str]:
     store, path = _open(spark, location)
     if not store.exists(path):
         return []
-    names = (entry.getPath().getName() for entry in store.listStatus(path))
+    # The listing crosses from the JVM as one string; entry by entry would be far slower.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(store.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    entries = listing.split(f",{store.getUri().getScheme()}:")
+    names = (entry.rpartition("/")[2] for entry in entries if entry)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -38,10 +47,29 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return inner.startswith(outer)
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that is removed again when the application ends."""
-    location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+def read_text(spark: SparkSession, location: str) -> str:
     store, path = _open(spark, location)
-    store.mkdirs(path)
-    store.deleteOnExit(path)
-    return location
+    with closing(store.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    store, draft = _open(spark, f"{location}.{uuid4().hex}")
+    with closing(store.create(draft, False)) as stream:
+        stream.write(text.encode())
+    store.rename(draft, _open(spark, location)[1])
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._store, self._path = _open(spark, self.location)
+        self._store.mkdirs(self._path)
+        self._store.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._store.cancelDeleteOnExit(self._path)
+        self._store.delete(self._path, True)

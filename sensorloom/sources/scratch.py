@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.sources import folders
+from sensorloom.sources.folders import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -22,12 +26,29 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location inside this application's own folder, which goes when it ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application, root = spark.sparkContext.applicationId, _shared_root(spark)
     if (application, root) not in _application_folders:
-        _application_folders[application, root] = folders.make_temporary(spark, root, "sensorloom")
-    return f"{_application_folders[application, root]}/{purpose}-{uuid4().hex}"
+        _application_folders[application, root] = TemporaryFolder(spark, root, "sensorloom")
+    return _application_folders[application, root]
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location that lasts until the application, or the ``scratch_scope``, ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.location}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block on leaving it, as an endless stream must."""
+    folder = TemporaryFolder(spark, _application_folder(spark).location, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

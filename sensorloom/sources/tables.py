@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.keyed import DELETED, as_changes, compare, keep_latest
-from sensorloom.schemas import BOOLEAN, TableSpec
+from sensorloom.schemas import BOOLEAN, SchemaMismatch, TableSpec
+from sensorloom.sources import folders
 from sensorloom.sources.batches import BATCH, CHANGE, SNAPSHOT, Batch, BatchFolder
 from sensorloom.sources.cassandra import CassandraTable
 from sensorloom.sources.scratch import scratch_location
@@ -24,6 +27,7 @@ class KeyedTable:
         self.location = location
         self.spec = spec
         self._batches = BatchFolder(spark, location)
+        self._declaration = f"{location}/_table.json"
 
     @classmethod
     def temporary(
@@ -35,12 +39,21 @@ class KeyedTable:
             table.replace(rows)
         return table
 
-    def exists(self) -> bool:
-        return any(self._batches.finished()) or self._batches.holds_other_data()
+    def create(self) -> None:
+        """Record the table's columns and key at its location, or check those recorded there.
+
+        Every write does this first, so no job can rewrite a table under the wrong key.
+        """
+        self._batches.require_writable()
+        declared = json.dumps({"schema": self.spec.schema.simpleString(), "key": self.spec.key})
+        if not folders.exists(self.spark, self._declaration):
+            folders.create_text(self.spark, self._declaration, declared)
+        elif (recorded := folders.read_text(self.spark, self._declaration)) != declared:
+            raise SchemaMismatch(f"{self.location} holds {recorded}, not {self.spec.name}")
 
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            self.replace(self.read())
+    def is_written(self) -> bool:
+        """Whether any write has completed."""
+        return any(self._batches.finished())
 
     def has(self, tag: str) -> bool:
         """Whether the upsert with this tag has been stored."""
@@ -54,11 +67,12 @@ class KeyedTable:
 
     def read_checked(self) -> DataFrame:
         """Like ``read``, but the table must exist and be stored with the declared columns."""
-        if not self.exists():
+        if newest := next(self._batches.finished(), None):
+            self.spec.check(self.spark.read.parquet(self._batches.path(newest)).schema)
+        elif self._batches.holds_other_data():
+            self.spec.check(self.spark.read.parquet(self.location).schema)
+        elif not folders.exists(self.spark, self._declaration):
             raise FileNotFoundError(f"No table {self.spec.name} at {self.location}")
-        newest = next(self._batches.finished(), None)
-        stored = self._batches.path(newest) if newest else self.location
-        self.spec.check(self.spark.read.parquet(stored).schema)
         return self.read()
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -67,7 +81,8 @@ class KeyedTable:
         Rows whose optional ``deleted`` column is true remove their key. Unless the table has a
         precedence column, no key may come twice. An upsert with a known ``tag`` is skipped.
         """
-        self._batches.add(self._arranged(self._one_per_key(rows)), tag)
+        precedence = self.spec.precedence
+        self._write(keep_latest(rows, self.spec.key, precedence) if precedence else rows, tag=tag)
         if self.spec.compact_after and len(self._current()) > self.spec.compact_after:
             self.compact()
 
@@ -77,7 +92,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table. If that fails, the old rows remain."""
-        self._batches.add(self._arranged(rows), kind=SNAPSHOT)
+        self._write(rows, kind=SNAPSHOT)
 
     def compact(self, keep: Column | None = None) -> None:
         """Fold the pending changes into a new snapshot, of the rows that satisfy ``keep``.
@@ -89,7 +104,7 @@ class KeyedTable:
         if current:
             rows = self._resolve(current)
             kept = rows if keep is None else rows.where(keep)
-            self._batches.add(self._arranged(kept), kind=SNAPSHOT, number=current[0].number)
+            self._write(kept, kind=SNAPSHOT, number=current[0].number)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read, for a retention policy to delete.
@@ -123,15 +138,12 @@ class KeyedTable:
             rows = rows.join(changed_keys, key, "left_anti").unionByName(changes)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.spec.columns)
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        precedence = self.spec.precedence
-        return keep_latest(rows, self.spec.key, precedence) if precedence else rows
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, **batch) -> None:
         self.spec.check(rows.schema)
+        self.create()
         stored = rows.select(*self.spec.columns, *({DELETED} & set(rows.columns)))
         order = [F.desc(name) for name in self.spec.newest_first]
-        return stored.sortWithinPartitions(order) if order else stored
+        self._batches.add(stored.sortWithinPartitions(order) if order else stored, **batch)
 
 
 def open_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedTable | CassandraTable:

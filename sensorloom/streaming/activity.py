@@ -39,7 +39,12 @@ PRESENCE = TableSpec(
 
 SILENCES = TableSpec(
     "silence_alerts",
-    {"serial_number": STRING, "last_seen": TIMESTAMP, "alert_at": TIMESTAMP, "resumed_at": TIMESTAMP},
+    {
+        "serial_number": STRING,
+        "last_seen": TIMESTAMP,
+        "alert_at": TIMESTAMP,
+        "resumed_at": TIMESTAMP,
+    },
     key=("serial_number", "last_seen"),
     compact_after=32,
 )

@@ -7,7 +7,8 @@ of arrival from the days before, so no reading is scored by a model that has see
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from sensorloom.functions.text import folded
 from sensorloom.models.daily_cycle import SUMS, predict, solve, totals, with_terms
 from sensorloom.operators.frames import valid_readings
 from sensorloom.operators.readings import is_valid
-from sensorloom.operators.skew import lookup_join
+from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import (
     ARCHIVE,
     BOOLEAN,
@@ -30,17 +31,22 @@ from sensorloom.schemas import (
     TIMESTAMP,
     TableSpec,
 )
+from sensorloom.sources import folders
 from sensorloom.sources.batches import BATCH, BatchFolder
 from sensorloom.sources.datasets import location_of, read_parquet, stream_frames
-from sensorloom.sources.tables import open_table
+from sensorloom.sources.scratch import materialize
+from sensorloom.sources.tables import KeyedTable, open_table
 from sensorloom.streaming.app import StreamApp
 
-EXPERIENCE = TableSpec(
-    "anomaly_model",
+LESSONS = TableSpec(
+    "anomaly_lessons",
     {"serial_number": STRING, "day": DATE, "is_anomaly": BOOLEAN, **dict.fromkeys(SUMS, DOUBLE)},
-    key=("serial_number", "day", "is_anomaly"),
-    newest_first=("day",),
-    compact_after=64,
+)
+
+MODEL = TableSpec(
+    "anomaly_model",
+    {"serial_number": STRING, "level": DOUBLE, "sine": DOUBLE, "cosine": DOUBLE, "spread": DOUBLE},
+    key=("serial_number",),
 )
 
 SCORES = TableSpec(
@@ -64,35 +70,35 @@ _TYPE_WEIGHT = 1.0
 _LEAST_SPREAD = 1e-3
 
 
-def fit_model(experience: DataFrame, sensors: DataFrame, meta: DataFrame, day: date) -> DataFrame:
-    """The model for ``day``, for the given sensors and all that were heard in the days before.
+def fit_model(lessons: DataFrame, meta: DataFrame, day: date) -> DataFrame:
+    """The model for ``day``, of the sensors that are registered or were heard in the days before.
 
     Anomalies are not learned, unless they were most of a sensor's day. So spikes do not move the
     model, while a lasting shift becomes the new normal.
     """
-    remembered = experience.withColumn("age", F.datediff(F.lit(day), "day"))
     same_day = Window.partitionBy("serial_number").orderBy("age").rangeBetween(0, 0)
     is_learned = ~F.col("is_anomaly") | (2 * F.col("w") > F.sum("w").over(same_day))
     kinds = meta.select("serial_number", folded("sensor_type").alias("kind"))
-    own = (
-        remembered.where(F.col("age").between(1, _MEMORY_DAYS))
-        .unionByName(sensors, allowMissingColumns=True)
+    own = materialize(
+        lessons.groupBy("serial_number", F.datediff(F.lit(day), "day").alias("age"), "is_anomaly")
+        .agg(*totals())
+        .where(F.col("age").between(1, _MEMORY_DAYS))
         .withColumn("fading", F.when(is_learned, F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)))
         .groupBy("serial_number")
         .agg(*totals("fading"))
-        .join(kinds, "serial_number", "left")
+        .join(kinds, "serial_number", "full")
         .fillna({"kind": "unknown"})
     )
     typical = (F.expr(f"sum({name}) / sum(w) AS typical_{name}") for name in SUMS)
     blended = (f"zeroifnull({name}) + {_TYPE_WEIGHT} * typical_{name} AS {name}" for name in SUMS)
-    with_type = lookup_join(own, own.groupBy("kind").agg(*typical), ["kind"])
+    with_type = skew_join(own, own.groupBy("kind").agg(*typical), ["kind"])
     return solve(with_type.selectExpr("serial_number", *blended))
 
 
 def score(readings: DataFrame, model: DataFrame, max_score: float) -> DataFrame:
     """Add how many spreads each value lies from the expected one; null if nothing is known yet."""
     return (
-        lookup_join(readings, model, ["serial_number"], "left")
+        skew_join(readings, model, MODEL.key, "left")
         .withColumn("expected", predict("ts"))
         .withColumn("score", F.expr(f"(value - expected) / greatest(spread, {_LEAST_SPREAD})"))
         .withColumn("is_anomaly", (F.abs("score") > max_score).eqNullSafe(True))
@@ -102,33 +108,45 @@ def score(readings: DataFrame, model: DataFrame, max_score: float) -> DataFrame:
 def score_adaptively(
     app: StreamApp, frames: DataFrame, archive: str, registry: str, max_score: float = 5.0
 ) -> BatchFolder:
-    """Append a score for every finite reading, starting from the archive's normal values."""
-    experience, key = app.table(EXPERIENCE), list(EXPERIENCE.key)
-    scores = BatchFolder(app.spark, app.location(SCORES.name))
-    meta = open_table(app.spark, registry, META)
-    if not experience.exists():
-        archived = read_parquet(app.spark, archive, ARCHIVE).where(is_valid() & is_normal())
-        lessons = with_terms(_by_arrival(archived).withColumn("is_anomaly", F.lit(False)))
-        experience.replace(lessons.groupBy(key).agg(*totals()))
-
-    def score_and_learn(readings: DataFrame, day: date, tag: str) -> None:
-        known, sensors = experience.read(), readings.select("serial_number").distinct()
-        scored = score(readings, fit_model(known, sensors, meta.read(), day), max_score)
-        scores.add(scored.select(*SCORES.columns), tag)
-        earlier = known.where(F.col("day") == day).join(sensors, "serial_number", "left_semi")
-        lessons = with_terms(scored).select(known.columns).union(earlier)
-        experience.upsert(lessons.groupBy(key).agg(*totals()), tag)
-
-    def handle(batch: DataFrame, tag: str) -> None:
+    """Append a score for every finite reading, starting from the archive's normal values.
+
+    A batch only looks up its day's model and appends the sums that later models learn from.
+    """
+    spark, lessons = app.spark, app.location(LESSONS.name)
+    scores = BatchFolder(spark, app.location(SCORES.name))
+    archived = read_parquet(spark, archive, ARCHIVE).where(is_valid() & is_normal())
+    unscored = _by_arrival(archived).withColumn("is_anomaly", F.lit(False))
+    BatchFolder(spark, f"{lessons}/archive").add(_lessons(unscored), tag="once")
+
+    def model_for(day: date) -> DataFrame:
+        model = KeyedTable(spark, app.location(f"{MODEL.name}/{day}"), MODEL)
+        if not model.is_written():
+            recent = (str(day - timedelta(age)) for age in range(1, _MEMORY_DAYS + 1))
+            names = {"archive", *recent}.intersection(folders.children(spark, lessons))
+            stores = (BatchFolder(spark, f"{lessons}/{name}") for name in sorted(names))
+            learned = reduce(DataFrame.union, (store.read(LESSONS.columns) for store in stores))
+            meta = open_table(spark, registry, META).read_checked()
+            model.replace(fit_model(learned, meta, day))
+        return model.read()
+
+    def score_and_learn(batch: DataFrame, tag: str) -> None:
         for day in batch.agg(F.sort_array(F.collect_set("day"))).first()[0]:
-            score_and_learn(batch.where(F.col("day") == day), day, f"{tag}-{day}")
+            scored = score(batch.where(F.col("day") == day), model_for(day), max_score)
+            scores.add(scored.select(*SCORES.columns), f"{tag}-{day}")
+            BatchFolder(spark, f"{lessons}/{day}").add(_lessons(scored), tag)
 
-    app.for_each_batch(SCORES.name, _by_arrival(valid_readings(frames).where(is_finite())), handle)
+    readings = _by_arrival(valid_readings(frames).where(is_finite()))
+    app.for_each_batch(SCORES.name, readings, score_and_learn)
     return scores
 
 
+def _lessons(scored: DataFrame) -> DataFrame:
+    return with_terms(scored).groupBy("serial_number", "day", "is_anomaly").agg(*totals())
+
+
 def _by_arrival(readings: DataFrame) -> DataFrame:
-    return readings.select("seq", "serial_number", "ts", "value", utc_day("written_at").alias("day"))
+    day = utc_day("written_at").alias("day")
+    return readings.select("seq", "serial_number", "ts", "value", day)
 
 
 def stream_adaptive_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,7 +192,8 @@ def confirm_alarms(app: StreamApp, frames: DataFrame, within_seconds: int = 60)
             .groupBy("edge_id", F.expr("period + step AS period"))
             .agg(F.expr("min(abs(step)) <= 1 AS is_affected"))
         )
-        recent = seen.read().where(F.col("ts") >= instant_of(batch, shifted(F.min("ts"), -3 * within)))
+        horizon = instant_of(batch, shifted(F.min("ts"), -3 * within))
+        recent = seen.read().where(F.col("ts") >= horizon)
         nearby = materialize(lookup_join(recent.select("*", period), around, ["edge_id", "period"]))
         counted = count_confirming(nearby, within)
         confirmations.upsert(counted.where("is_affected AND confirming_sensors > 0"), tag)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorloom.schemas import TableSpec
-from sensorloom.sources.scratch import scratch_location
+from sensorloom.sources.scratch import scratch_location, scratch_scope
 from sensorloom.sources.tables import KeyedTable
 
 # Takes a micro-batch and its tag, which is the same whenever that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
+AT_ONCE = "0 seconds"
+
 
 class StreamApp:
     """Queries that write under one ``output`` folder, and stand or fall together.
@@ -29,6 +31,7 @@ class StreamApp:
         self.checkpoints = checkpoints
         self.live = live
         self.queries: list[StreamingQuery] = []
+        self._errors: dict[str, Exception] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> StreamApp:
@@ -43,7 +46,7 @@ class StreamApp:
         try:
             running = self.queries if error is None else []
             while running:
-                running = [query for query in running if not query.awaitTermination(0.5)]
+                running = [query for query in running if not self._has_ended(query)]
         finally:
             for query in self.queries:
                 query.stop()
@@ -54,9 +57,10 @@ class StreamApp:
     def table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.location(spec.name), spec)
 
-    def append(self, name: str, stream: DataFrame, every: str = "0 seconds") -> str:
+    def append(self, name: str, stream: DataFrame, every: str = AT_ONCE) -> str:
         """Append the stream to a Parquet folder, exactly once, and return the folder's location."""
-        self._start(name, stream.writeStream.format("parquet").option("path", self.location(name)), every)
+        writer = stream.writeStream.format("parquet").option("path", self.location(name))
+        self._start(name, writer, every)
         return self.location(name)
 
     def upsert(self, table: KeyedTable, stream: DataFrame) -> KeyedTable:
@@ -65,8 +69,7 @@ class StreamApp:
         A replayed batch is written again, to the same effect. It cannot be skipped, because an
         aggregate saves its state only while its batch is being read.
         """
-        writer = stream.writeStream.outputMode("update")
-        self._start(table.spec.name, writer.foreachBatch(lambda batch, _: table.upsert(batch)))
+        self._start_handler(table.spec.name, stream, lambda batch, _: table.upsert(batch))
         return table
 
     def for_each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
@@ -75,20 +78,39 @@ class StreamApp:
         Counting reads the batch in full, so an aggregate saves its state even if ``handle`` finds
         that it has nothing left to write.
         """
-        query_id: Future[str] = Future()
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        def handle_cached(batch: DataFrame, tag: str) -> None:
             try:
                 if batch.persist().count():
-                    handle(batch, f"{query_id.result()}-{batch_id}")
+                    with scratch_scope(self.spark):
+                        handle(batch, tag)
             finally:
                 batch.unpersist()
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
-        query_id.set_result(self._start(name, writer).id)
+        self._start_handler(name, stream, handle_cached)
+
+    def _start_handler(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        query_id: Future[str] = Future()
+
+        def handle_tagged(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle(batch, f"{query_id.result()}-{batch_id}")
+            except Exception as error:
+                self._errors[query_id.result()] = error
+                raise
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_tagged)
+        query_id.set_result(self._start(name, writer, AT_ONCE).id)
 
-    def _start(self, name: str, writer: DataStreamWriter, every: str = "0 seconds") -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter, every: str) -> StreamingQuery:
         trigger = {"processingTime": every} if self.live else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoints}/{name}")
-        self.queries.append(writer.start())
-        return self.queries[-1]
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
+        self.queries.append(query)
+        return query
+
+    def _has_ended(self, query: StreamingQuery) -> bool:
+        ended = query.awaitTermination(0.5)
+        # Spark can overflow its stack on a long Python error, and then reports a normal end.
+        if ended and query.id in self._errors:
+            raise self._errors[query.id]
+        return ended

@@ -1,4 +1,4 @@
-"""Further running totals per sensor: with bounded state, sliding, enriched, and after a backfill."""
+"""Running totals per sensor: with bounded state, sliding, enriched, and after a backfill."""
 
 from __future__ import annotations
 
@@ -86,7 +86,8 @@ def summarize_timely(
     delay = elapsed("ts", "broker_ts")
     is_timely = F.abs(delay) <= tolerance_minutes * MINUTE
     reason = F.when(delay > 0, "too_late").otherwise("too_early").alias("reason")
-    app.append(UNTIMELY_READINGS, readings.where(~is_timely).select(*STORED_READING_COLUMNS, reason))
+    untimely = readings.where(~is_timely).select(*STORED_READING_COLUMNS, reason)
+    app.append(UNTIMELY_READINGS, untimely)
 
     timely = readings.where(is_timely).withColumns({name: finite(name) for name in MEASURES})
     watermark = f"{2 * tolerance_minutes + lag_minutes} minutes"
@@ -149,8 +150,16 @@ def stream_full_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame
         topic = app.location(SUMMARY_TOPIC)
         publish_summaries(app, stream_frames(spark, data_dir), location_of(data_dir, META), topic)
     sent = parse_json(read_published(spark, topic), FULL_SUMMARY.schema)
-    totals, place = ("row_count", "max_value", "avg_value"), ("hive_num", "floor", "wing")
-    return keep_latest(sent, SUMMARY.key, BATCH).select(*SUMMARY.key, *totals, *place, "sensor_type")
+    return keep_latest(sent, SUMMARY.key, BATCH).select(
+        *SUMMARY.key,
+        "row_count",
+        "max_value",
+        "avg_value",
+        "hive_num",
+        "floor",
+        "wing",
+        "sensor_type",
+    )
 
 
 def continue_totals(app: StreamApp, frames: DataFrame, archive: str) -> KeyedTable:
@@ -160,7 +169,7 @@ def continue_totals(app: StreamApp, frames: DataFrame, archive: str) -> KeyedTab
     with its tag, so none is added twice.
     """
     totals, key = app.table(DAILY_TOTALS), list(DAILY_TOTALS.key)
-    if not totals.exists():
+    if not totals.is_written():
         rows = read_parquet(app.spark, archive, ARCHIVE)
         archived = distinct_messages(rows, "serial_number", "ts", "value")
         totals.replace(_add_up(_as_totals(archived, archived=True)))
@@ -198,5 +207,6 @@ def _add_up(totals: DataFrame) -> DataFrame:
 def stream_backfill_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per sensor over the archive and the stream, without a gap or a double count."""
     with StreamApp.temporary(spark) as app:
-        totals = continue_totals(app, stream_frames(spark, data_dir), location_of(data_dir, ARCHIVE))
+        frames = stream_frames(spark, data_dir)
+        totals = continue_totals(app, frames, location_of(data_dir, ARCHIVE))
     return totals.read().drop("value_count", "value_sum")

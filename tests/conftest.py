@@ -34,12 +34,15 @@ def set_option(spark):
     original = {}
 
     def change(name: str, value: str) -> None:
-        original.setdefault(name, spark.conf.get(name))
+        original.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in original.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,7 @@ START = datetime(2024, 12, 30, 22, tzinfo=timezone.utc)
 SENSORS = [f"s{number:02d}" for number in range(18)]
 
 # Pauses and values sit on, and just beside, the limits that the queries test.
-PAUSES = [0.001, 1, 10, 10, 10, 10, 10, 10, 30, 30.001, 59.999, 60, 60.001, 299.999, 300, 600, 600.001]
+PAUSES = [0.001, 1, *[10] * 6, 30, 30.001, 59.999, 60, 60.001, 299.999, 300, 600, 600.001]
 ODD_MEASURES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 101.0, 101.001, 5e-4, -3e7]
 WRONG_CLOCKS = [
     datetime(1969, 12, 31, 23, 59, 59, 999500, tzinfo=timezone.utc),

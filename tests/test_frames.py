@@ -51,7 +51,8 @@ def test_frames_decode_or_name_their_fault(spark):
 @pytest.mark.parametrize("dialect", ["epoch_hour", "repeat_value"])
 def test_decoding_undoes_encoding(spark, awkward, dialect):
     rows = load(spark, awkward, ARCHIVE).where(is_encodable())
-    frames = rows.select("seq", F.col("written_at").alias("broker_ts"), payload(dialect).alias("payload"))
+    arrival = F.col("written_at").alias("broker_ts")
+    frames = rows.select("seq", arrival, payload(dialect).alias("payload"))
     decoded = decode(frames).select(rows.columns)
     assert sorted(map(repr, tuples(decoded))) == sorted(map(repr, tuples(rows.fillna(""))))
 
@@ -64,7 +65,7 @@ def test_times_are_spelled_in_utc_by_calendar_year(spark):
         (None, None, None),
     ]
     times = frame_of(spark, [row[:1] for row in expected], "ts timestamp")
-    assert tuples(times.select("ts", minute_label("ts"), timestamp_text(F.col("ts")))) == expected
+    assert tuples(times.select("ts", minute_label("ts"), timestamp_text("ts"))) == expected
 
 
 def test_doubles_are_spelled_with_the_fewest_digits(spark):
@@ -72,7 +73,7 @@ def test_doubles_are_spelled_with_the_fewest_digits(spark):
     rng = random.Random(1)
     numbers = [x for x in struct.unpack("5000d", rng.randbytes(40_000)) if 1e-300 < abs(x) < 1e300]
     rows = frame_of(spark, [(number,) for number in (*known, *numbers)], "number double")
-    spelled = dict(tuples(rows.select("number", double_text(F.col("number")))))
+    spelled = dict(tuples(rows.select("number", double_text("number"))))
 
     def digits(text: str) -> int:
         return len(Decimal(text).normalize().as_tuple().digits)
@@ -104,7 +105,8 @@ def test_csv_fields_keep_their_text(spark):
     line = f'#s ,2023-05-01 08:00:00-0130,-1,"2", 1,"",,,fAlSe,\\,"A, ""B""",{quoted_wing},null'
     parsed = parse_lines(frame_of(spark, [(0, "f", START, 2, line)], META_LINES.schema))
     typed = (utc(2023, 5, 1, 9, 30), -1, 2, " 1", None, None, None, False)
-    assert tuples(parsed.select(*META.columns)) == [("#s ", *typed, "\\", 'A, "B"', long_wing, "null")]
+    texts = ("\\", 'A, "B"', long_wing, "null")
+    assert tuples(parsed.select(*META.columns)) == [("#s ", *typed, *texts)]
 
 
 def test_json_messages_read_back_exactly(spark, data_dir):

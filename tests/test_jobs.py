@@ -111,7 +111,8 @@ def test_copying_needs_confirmation_and_then_discards_the_old_rows(spark, fleet,
 
 
 def test_the_preview_has_up_to_twenty_different_stored_rows(spark, data_dir):
-    shown, stored = tuples(copies.meta_preview_job(spark, data_dir)), tuples(load(spark, data_dir, META))
+    shown = tuples(copies.meta_preview_job(spark, data_dir))
+    stored = tuples(load(spark, data_dir, META))
     assert len(shown) == len(set(shown) & set(stored)) == min(20, len(stored))
 
 
@@ -122,13 +123,13 @@ def test_a_failed_send_fails_the_write_back(spark, awkward, tmp_path):
 
 
 def test_validation_puts_each_frame_in_exactly_one_output(spark, awkward, tmp_path):
-    readings, quarantine = f"{tmp_path}/readings", f"{tmp_path}/quarantine"
-    frames.validate_frames(spark, location_of(awkward, FRAMES), readings, quarantine)
+    frames.validate_frames(spark, location_of(awkward, FRAMES), f"{tmp_path}/out")
+    readings, quarantine = (f"{tmp_path}/out/outcome={name}" for name in ("readings", "quarantine"))
     stored = spark.read.parquet(readings).select("seq")
     valid = run_sql(f"SELECT seq FROM ({statement('valid_readings')})", awkward)
     assert_same_rows(tuples(stored), tuples(valid))
     others = load(spark, awkward, FRAMES).join(stored, "seq", "left_anti")
-    assert_same_rows(tuples(spark.read.parquet(quarantine).drop("reason")), tuples(others))
+    assert_same_rows(tuples(spark.read.parquet(quarantine).select(others.columns)), tuples(others))
 
 
 def test_a_replayed_archive_can_be_ingested(spark, awkward, tmp_path):
@@ -198,10 +199,11 @@ def test_the_whole_sequence_can_be_rerun_after_a_stop(
         end_to_end.run_all(spark, *arguments)
     end_to_end.run_all(spark, *arguments)
     full = KeyedTable(spark, f"{output}/{FULL_SUMMARY.name}", FULL_SUMMARY).read()
-    assert assert_matches_sql(full, "end_to_end_job", awkward) == read_published(spark, topic).count()
+    rows = assert_matches_sql(full, "end_to_end_job", awkward)
+    assert read_published(spark, topic).count() == rows
 
 
-def test_the_command_line_runs_jobs_streams_and_queries(spark, awkward, tmp_path, monkeypatch, capsys):
+def test_commands_run_jobs_streams_and_queries(spark, awkward, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(f"preview-table --table sensor_meta --location {location_of(awkward, META)}".split())
     assert 'Say "Hi", Ltd' in capsys.readouterr().out
@@ -209,7 +211,8 @@ def test_the_command_line_runs_jobs_streams_and_queries(spark, awkward, tmp_path
     cli.main(f"run-query --name fleet_status --data-dir {awkward} --output {tmp_path}/out".split())
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "fleet_status", awkward)
 
-    places = f"--source {location_of(awkward, FRAMES)} --output {tmp_path} --checkpoints {tmp_path}/c"
+    source = location_of(awkward, FRAMES)
+    places = f"--source {source} --output {tmp_path} --checkpoints {tmp_path}/checkpoints"
     cli.main(f"summarize-sliding {places}".split())
     written = KeyedTable(spark, f"{tmp_path}/{SLIDING_SUMMARY.name}", SLIDING_SUMMARY)
     assert_matches_sql(written.read(), "stream_sliding_summary", awkward)

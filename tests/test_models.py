@@ -48,7 +48,8 @@ def test_behaviour_clusters_are_tight_and_saved(spark, fleet, tmp_path):
     quarters = rows * 4 // len(points)
     assert set(clusters) == {0, 1, 2, 3}
     assert (distances(clusters).argmin(axis=1) == clusters).mean() >= 0.95
-    assert distances(clusters)[rows, clusters].sum() <= 0.8 * distances(quarters)[rows, quarters].sum()
+    cost, plain_cost = (distances(labels)[rows, labels].sum() for labels in (clusters, quarters))
+    assert cost <= 0.8 * plain_cost
     assigned = PipelineModel.load(f"{tmp_path}/model").transform(found.drop("cluster"))
     assert_same_rows(tuples(assigned.select(found.columns)), tuples(found))
 
@@ -65,7 +66,8 @@ def test_types_are_predicted_far_better_than_by_guessing(spark, fleet, tmp_path)
     found = sensor_type.classify_sensors(spark, *inputs(fleet), str(tmp_path)).toPandas().dropna()
     accuracy = (found.recorded_type == found.predicted_type).mean()
     assert accuracy >= found.recorded_type.value_counts(normalize=True).max() + 0.2
-    assert spark.read.json(f"{tmp_path}/metrics").first().held_out_accuracy == pytest.approx(accuracy)
+    reported = spark.read.json(f"{tmp_path}/metrics").first()
+    assert reported.held_out_accuracy == pytest.approx(accuracy)
     saved = PipelineModel.load(f"{tmp_path}/model")
     labelled = saved.transform(sensor_type.type_features(load_history(spark, fleet)))
     assert {row.predicted_type for row in labelled.collect()} == set(found.recorded_type)
@@ -74,7 +76,8 @@ def test_types_are_predicted_far_better_than_by_guessing(spark, fleet, tmp_path)
 def test_every_sensor_with_enough_readings_gets_a_recorded_type(spark, awkward):
     sql = f"""
         SELECT serial_number, count(*), nullif(lower(trim(sensor_type)), '')
-        FROM {FINITE} LEFT JOIN sensor_meta USING (serial_number) GROUP BY ALL HAVING count(*) >= 20"""
+        FROM {FINITE} LEFT JOIN sensor_meta USING (serial_number)
+        GROUP BY ALL HAVING count(*) >= 20"""
     found = tuples(sensor_type.sensor_type_classifier(spark, awkward))
     assert_same_rows([row[:3] for row in found], tuples(run_sql(sql, awkward)))
     assert {row[3] for row in found} <= {row[2] for row in found} - {None}
@@ -111,7 +114,8 @@ def test_alarm_risk_beats_the_base_rate_without_seeing_the_day(spark, fleet, tmp
 def test_alarm_outcomes_and_base_rate_equal_the_sql(spark, awkward):
     sql = f"""
         WITH days AS (
-            SELECT serial_number, ts::DATE AS day, max(value) > 101 AS alarmed FROM {FINITE} GROUP BY ALL
+            SELECT serial_number, ts::DATE AS day, max(value) > 101 AS alarmed
+            FROM {FINITE} GROUP BY ALL
         )
         SELECT serial_number, alarmed, (SELECT avg(alarmed::INT) FROM days WHERE day < {LAST_DAY})
         FROM days WHERE day = {LAST_DAY}"""
@@ -160,7 +164,8 @@ def test_actual_and_baseline_equal_the_sql(spark, awkward):
 def test_stored_joint_models_score_new_readings(spark, fleet, tmp_path):
     anomalies = joint.find_joint_anomalies(spark, inputs(fleet)[0], str(tmp_path))
     models = KeyedTable(spark, str(tmp_path), joint.JOINT_MODELS).read()
-    assert_same_rows(tuples(joint.score_jointly(anomalies.drop("score"), models)), tuples(anomalies))
+    scored_again = joint.score_jointly(anomalies.drop("score"), models)
+    assert_same_rows(tuples(scored_again), tuples(anomalies))
 
 
 def test_root_cause_finds_the_planted_causes(spark, tmp_path):

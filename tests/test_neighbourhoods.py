@@ -36,7 +36,11 @@ def crowded(tmp_path_factory) -> str:
         # Dense clouds that only their outermost points link, and others that just fail to.
         *cloud(150, 0, 60, 2),
         *cloud(150, 51.9 * METRE, 60, 2),
-        *[(step * 0.02 * METRE, 70 + (gap - step * 0.02) * METRE) for step in range(90) for gap in (0, 70.8)],
+        *[
+            (step * 0.02 * METRE, 70 + (gap - step * 0.02) * METRE)
+            for step in range(90)
+            for gap in (0, 70.8)
+        ],
     ]
     meta = [
         registry_row(
@@ -65,7 +69,8 @@ def test_components_that_span_many_batches(spark, set_option):
     edges += [("star", f"star{number}") for number in range(100)] + [("loop", "loop")]
     random.Random(7).shuffle(edges)
     members = defaultdict(list)
-    for node, component in tuples(connected_components(frame_of(spark, edges, "a string, b string"))):
+    found = connected_components(frame_of(spark, edges, "a string, b string"))
+    for node, component in tuples(found):
         members[component].append(node[:4])
     assert sorted(members.values()) == [["chai"] * 201, ["loop"], ["star"] * 101]
 
@@ -76,9 +81,10 @@ def test_co_alarm_groups_in_a_large_hive(spark, tmp_path):
     minutes |= {f"twin{number}": [1_000, 1_100] for number in range(40)}
     minutes |= {f"same_hour{number}": [2_040, 2_041, 3_000 + 60 * number] for number in range(5)}
     alarms = [(sensor, at(60 * minute)) for sensor in minutes for minute in minutes[sensor]]
+    hives = [1] * 6 + [2, None]
     tables = {
-        ARCHIVE.name: [(seq, "g", name, ts, 0.0, 200.0, ts) for seq, (name, ts) in enumerate(alarms)],
-        META.name: [registry_row(name, hive_num=rng.choice([1] * 6 + [2, None])) for name in minutes],
+        ARCHIVE.name: [(seq, "g", *alarm, 0.0, 200.0, at(0)) for seq, alarm in enumerate(alarms)],
+        META.name: [registry_row(name, hive_num=rng.choice(hives)) for name in minutes],
     }
     data_dir = write_tables(tmp_path, tables)
     assert assert_matches_sql(co_alarm_groups(spark, data_dir), "co_alarm_groups", data_dir) > 200

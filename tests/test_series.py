@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 from statistics import fmean, stdev
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import MINUTE
+from sensorloom.functions.clock import HOUR, MINUTE, period_index
 from sensorloom.functions.measures import is_finite, is_normal
 from sensorloom.jobs.rollups import deadband_compression
 from sensorloom.operators.asof import as_of_join
@@ -30,6 +31,7 @@ from sensorloom.sqltext import statement
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.fleets import at, frame_of
 
+HEARTBEAT = timedelta(minutes=10)
 HISTORY = "serial_number string, ts timestamp, value double"
 
 
@@ -43,14 +45,14 @@ def finite_series(data_dir: str) -> dict[str, list[tuple]]:
 
 def history_frame(spark, series: dict[str, list[tuple]]):
     rows = [(sensor, *point) for sensor, points in series.items() for point in points]
-    return frame_of(spark, rows, HISTORY)
+    return frame_of(spark, rows, HISTORY).withColumn("hour", period_index("ts", HOUR))
 
 
 def deadband_by_loop(series: dict[str, list[tuple]]) -> list[tuple]:
     kept = []
     for sensor, points in series.items():
         for index, (ts, value) in enumerate(points):
-            if not index or abs(value - kept[-1][2]) > 2 or (ts - kept[-1][1]).total_seconds() >= 600:
+            if not index or abs(value - kept[-1][2]) > 2 or ts - kept[-1][1] >= HEARTBEAT:
                 kept.append([sensor, ts, value, 0])
             kept[-1][3] += 1
     return [tuple(row) for row in kept]
@@ -95,7 +97,8 @@ def test_blocked_windows_equal_one_window(spark, block_size):
         for position in rng.sample(range(-100, 100), count)
     ]
     frame = frame_of(spark, rows, "key int, position long, number long")
-    series = Series(("key",), "position", F.floor(F.col("position") / block_size))
+    frame = frame.withColumn("block", F.floor(F.col("position") / block_size))
+    series = Series(("key",), "position", "block")
     blocked = running(
         look_back(frame, series, 3, lambda window: {"third_last": F.lag("number", 3).over(window)}),
         series,

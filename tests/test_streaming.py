@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
 
 from sensorloom.operators.keyed import keep_latest
@@ -27,6 +28,7 @@ from sensorloom.schemas import (
 )
 from sensorloom.sources.batches import BATCH
 from sensorloom.sources.datasets import load, location_of
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.topics import read_frames, read_published
 from sensorloom.sqltext import statement
 from sensorloom.streaming import activity, adaptive, alarms, ingest, traffic, windows
@@ -85,7 +87,8 @@ def frames_of(*payloads: str, first_seq: int = 0, arrival: float = 0) -> list[tu
 
 
 def run_ingest(deployment: Deployment) -> Callable:
-    return lambda app, _: ingest.ingest(app.spark, str(deployment.topic), app.output, app.checkpoints)
+    source = str(deployment.topic)
+    return lambda app, _: ingest.ingest(app.spark, source, app.output, app.checkpoints)
 
 
 def test_ingestion_of_a_worked_example(deployment):
@@ -112,12 +115,14 @@ def test_ingestion_of_a_worked_example(deployment):
         deployment.drain(run_ingest(deployment))
 
     table = deployment.app().table
-    stored = [sorted(row.seq for row in table(spec).read().collect()) for spec in (DETAIL, LAST, ALARM)]
+    tables = (table(spec).read() for spec in (DETAIL, LAST, ALARM))
+    stored = [sorted(row.seq for row in rows.collect()) for rows in tables]
     assert stored == [[1, 3, 4, 5, 6, 7, 10, 11], [7, 10, 11], [11]]
     rejected = table(REJECTED_FRAMES).read().select("seq", "reason")
     assert sorted(tuples(rejected)) == [(8, "bad_ts"), (9, "too_short")]
+    summary = table(SUMMARY).read()
     assert_same_rows(
-        tuples(table(SUMMARY).read().select(*SUMMARY.key, "row_count", "sum_depth", "stddev_value")),
+        tuples(summary.select(*SUMMARY.key, "row_count", "sum_depth", "stddev_value")),
         [
             ("s1", "202403011000", 4, 12.0, 8.16496581),
             ("s1", "202403011001", 1, 7.0, None),
@@ -163,9 +168,11 @@ def test_resends_are_dropped_across_batches(awkward, deployment):
 
 
 def test_each_alarm_is_published_once(spark, awkward, deployment):
-    deployment.feed(SHUFFLED, alarms.publish_alarms, location_of(awkward, META), deployment.outbound)
+    registry = location_of(awkward, META)
+    deployment.feed(SHUFFLED, alarms.publish_alarms, registry, deployment.outbound)
     sent = parse_json(read_published(spark, deployment.outbound), alarms.ALARM_MESSAGE.schema)
-    assert_matches_sql(sent.select(*alarms.ALARM_MESSAGE.columns), "stream_enriched_alarms", awkward)
+    rows = sent.select(*alarms.ALARM_MESSAGE.columns)
+    assert_matches_sql(rows, "stream_enriched_alarms", awkward)
 
 
 def test_only_changed_summaries_are_published(spark, awkward, deployment):
@@ -230,9 +237,11 @@ def test_a_restart_does_not_skip_to_the_newest_offsets(spark, awkward, deploymen
     at_each_start = [everything.where("broker_ts < '2025-01-01 00:00:00Z'"), everything, everything]
 
     def consume(app, frames):
-        return traffic.track_consumption(app, traffic.skip_backlog(app, frames, at_each_start.pop(0)))
+        new_frames = traffic.skip_backlog(app, frames, at_each_start.pop(0))
+        return traffic.track_consumption(app, new_frames)
 
-    assert_matches_sql(deployment.feed(IN_ORDER, consume).read(), "stream_start_from_latest", awkward)
+    consumption = deployment.feed(IN_ORDER, consume)
+    assert_matches_sql(consumption.read(), "stream_start_from_latest", awkward)
 
 
 def test_chatter_counts_stay_within_their_bound_with_few_counters(deployment):
@@ -286,3 +295,23 @@ def test_one_failing_output_stops_a_live_application(spark, deployment):
             app.append("healthy", frames)
             app.for_each_batch("failing", frames, fail)
     assert not any(query.isActive for query in app.queries)
+
+
+def test_a_failure_with_a_long_message_is_not_mistaken_for_success(deployment):
+    def fail(batch, tag):
+        raise Py4JError("An error occurred while calling the sink, " + "and then\n" * 5_000)
+
+    deployment.deliver(frames_of("PING"))
+    with pytest.raises(Exception, match="calling the sink"):
+        deployment.drain(lambda app, frames: app.for_each_batch("failing", frames, fail))
+
+
+def test_scratch_space_is_freed_after_each_batch(deployment):
+    files = []
+
+    def handle(batch, tag):
+        files.extend(materialize(batch).inputFiles())
+
+    deployment.deliver(frames_of("PING"))
+    deployment.drain(lambda app, frames: app.for_each_batch("scratch", frames, handle))
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)

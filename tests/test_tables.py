@@ -33,7 +33,7 @@ def content(table: KeyedTable) -> list[tuple]:
 
 
 def test_an_upsert_replaces_whole_rows_and_leaves_the_others(table, notes):
-    assert not table.exists() and content(table) == []
+    assert not table.is_written() and content(table) == []
     table.upsert(notes((1, "a"), (2, "b")))
     table.upsert(notes((2, None), (3, "c")))
     assert content(table) == [(1, "a"), (2, None), (3, "c")]
@@ -93,6 +93,14 @@ def test_compaction_keeps_the_content_and_frees_old_folders(spark, tmp_path, not
     assert content(table) == [(3, "new"), (4, "old")]
 
 
+def test_a_table_cannot_be_rewritten_under_another_key(table, notes):
+    table.create()
+    assert table.read_checked().isEmpty()
+    table.upsert(notes((1, "a"), (2, "a")))
+    with pytest.raises(SchemaMismatch):
+        KeyedTable(table.spark, table.location, replace(NOTES, key=("note",))).compact()
+
+
 def test_plain_parquet_is_read_and_checked_but_never_written(table, notes):
     with pytest.raises(FileNotFoundError):
         table.read_checked()
@@ -115,7 +123,8 @@ def test_kafka_locations_become_connector_options():
     location = "kafka://one:9092,two:9092/stream_ts"
     servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
     tolerant = {"startingOffsets": "latest", "failOnDataLoss": "false"}
-    assert topics.kafka_source_options(location) == {**servers, "subscribe": "stream_ts", **tolerant}
+    subscription = {**servers, "subscribe": "stream_ts", **tolerant}
+    assert topics.kafka_source_options(location) == subscription
     assert topics.kafka_sink_options(location) == {**servers, "topic": "stream_ts"}
     assert topics.kafka_source_options("hdfs://namenode/topic") is None
 
