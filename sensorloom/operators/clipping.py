@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +34,18 @@ def sigma_clip(
     ``rounds`` counts the passes that removed something. A sensor of up to ``limit`` rows does all
     its passes in one task; a larger one takes a distributed aggregate per pass.
     """
+    if sigmas < 1:
+        raise ValueError("Below one deviation, a pass could remove every value.")
 
-    def clip(readings: pa.Table) -> pa.Table:
-        values, passes = readings["value"].to_numpy(), 0
-        while passes < max_passes and values.min() < values.max():
-            outliers = abs(values - values.mean()) > sigmas * values.std(ddof=1)
-            if not outliers.any():
-                break
-            values, passes = values[~outliers], passes + 1
-        deviation = values.std(ddof=1) if len(values) > 1 else None
-        sensor = readings["serial_number"][0].as_py()
-        row = (sensor, len(readings), passes, len(values), values.mean(), deviation)
-        return pa.table([[field] for field in row], schema=_BASELINE)
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = (values.values.to_numpy() for values in batch["values"])
+            columns = zip(*(_clip_in_memory(values, sigmas, max_passes) for values in series))
+            yield pa.record_batch([batch["serial_number"], *columns], schema=_BASELINE)
 
     def in_memory(sensors: DataFrame) -> DataFrame:
-        return sensors.groupBy("serial_number").applyInArrow(clip, from_arrow_schema(_BASELINE))
+        series = sensors.groupBy("serial_number").agg(F.collect_list("value").alias("values"))
+        return series.mapInArrow(clip, from_arrow_schema(_BASELINE))
 
     def by_passes(sensors: DataFrame) -> DataFrame:
         return _clip_by_passes(sensors, sigmas, max_passes)
@@ -55,6 +54,16 @@ def sigma_clip(
     return by_group_size(readings, ["serial_number"], in_memory, by_passes, limit)
 
 
+def _clip_in_memory(values: np.ndarray, sigmas: float, max_passes: int) -> tuple:
+    left, passes = values, 0
+    while passes < max_passes and left.min() < left.max():
+        outliers = abs(left - left.mean()) > sigmas * left.std(ddof=1)
+        if not outliers.any():
+            break
+        left, passes = left[~outliers], passes + 1
+    return len(values), passes, len(left), left.mean(), left.std(ddof=1) if len(left) > 1 else None
+
+
 def _clip_by_passes(readings: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """What is left is always a range of values, so one small row per sensor carries a pass on."""
     statistics = (

@@ -8,7 +8,7 @@ reading, and a chain can be followed in many blocks at once.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +37,17 @@ def compress(
     least ``heartbeat`` after it. Sensors with more than ``limit`` rows are split into blocks.
     """
 
-    def sensor_kept(readings: pa.Table) -> pa.Table:
-        readings = readings.sort_by("at")
-        kept, level, due = [], 0.0, -math.inf
-        pairs = zip(readings["at"].to_numpy().tolist(), readings["value"].to_numpy().tolist())
-        for index, (at, value) in enumerate(pairs):
-            if at >= due or abs(value - level) > band:
-                kept.append(index)
-                level, due = value, at + heartbeat
-        represents = pa.array(np.diff(kept, append=len(readings)))
-        return readings.take(kept).append_column("represents", represents)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_keep_in_one_pass(batch, band, heartbeat) for batch in batches)
 
     def block_hops(readings: pa.Table) -> pa.Table:
         hops = _with_hops(readings.sort_by("at"), band, heartbeat)
         return hops.filter(pc.invert(hops["borrowed"])).drop_columns(["block", "borrowed"])
 
     def in_one_pass(sensors: DataFrame) -> DataFrame:
+        points = F.collect_list(F.struct("at", "value")).alias("points")
         schema = "serial_number string, at long, value double, represents long"
-        return sensors.groupBy("serial_number").applyInArrow(sensor_kept, schema)
+        return sensors.groupBy("serial_number").agg(points).mapInArrow(keep, schema)
 
     def in_blocks(sensors: DataFrame) -> DataFrame:
         span = _FAN_OUT * heartbeat
@@ -68,6 +61,28 @@ def compress(
     return kept.select("serial_number", F.timestamp_micros("at").alias("ts"), "value", "represents")
 
 
+def _keep_in_one_pass(sensors: pa.RecordBatch, band: float, heartbeat: int) -> pa.RecordBatch:
+    """Step through the ``points`` of whole sensors in time order."""
+    owner = sensors["points"].value_parent_indices().to_numpy()
+    at, value = (field.to_numpy() for field in sensors["points"].flatten().flatten())
+    order = np.lexsort((at, owner))
+    kept, current, level, due = [], None, 0.0, 0
+    points = zip(*(field[order].tolist() for field in (owner, at, value)))
+    for position, (sensor, time, reading) in enumerate(points):
+        if sensor != current or time >= due or abs(reading - level) > band:
+            kept.append(position)
+            current, level, due = sensor, reading, time + heartbeat
+    rows = order[kept]
+    return pa.record_batch(
+        {
+            "serial_number": sensors["serial_number"].take(owner[rows]),
+            "at": at[rows],
+            "value": value[rows],
+            "represents": np.diff(kept, append=len(order)),
+        }
+    )
+
+
 def _chain(hops: DataFrame, span: int, heartbeat: int, limit: int) -> DataFrame:
     """The rows that are reached by hopping from each sensor's first row.
 

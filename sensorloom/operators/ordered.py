@@ -91,8 +91,9 @@ def running(
     series: Series,
     before: Mapping[str, Aggregate] | None = None,
     after: Mapping[str, Aggregate] | None = None,
+    whole: Mapping[str, Aggregate] | None = None,
 ) -> DataFrame:
-    """Add aggregates over all rows of the series strictly ``before`` or ``after`` each row.
+    """Add aggregates over the rows strictly ``before`` or ``after`` each, or its ``whole`` series.
 
     A sum of no rows is 0; their minimum and maximum are null. Each row combines its own block's
     part with the totals of the other blocks.
@@ -109,6 +110,10 @@ def running(
         totals.append(function(argument).alias(name))
         carried.append(function(name).over(across).alias(f"_outside_{name}"))
         results[name] = _COMBINE[function](function(argument).over(inside), f"_outside_{name}")
+    for name, (function, argument) in (whole or {}).items():
+        totals.append(function(argument).alias(name))
+        carried.append(function(name).over(Window.partitionBy(*series.keys)).alias(name))
+        results[name] = F.col(name)
 
     outside = rows.groupBy(block_key).agg(*totals).select(*block_key, *carried)
     joined = rows.join(outside, block_key, "left")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import minute_label, utc_day
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.operators.keyed import top_rows
-from sensorloom.operators.ordered import Series, with_previous
-from sensorloom.operators.readings import distinct_messages
+from sensorloom.operators.ordered import running
+from sensorloom.operators.readings import SENSOR_HOURS, distinct_messages
 from sensorloom.schemas import ARCHIVE, MEASURES, META, READING_COLUMNS
 from sensorloom.sources.datasets import load, load_history
 from sensorloom.sources.scratch import materialize
@@ -57,11 +57,14 @@ def backtest(history: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     An onset is an alarm whose sensor's previous finite reading was none.
     """
     threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
-    series = Series(("serial_number", "measure"), "ts", "hour")
-    both = "stack(2, 'depth', depth, 'value', value) AS (measure, level)"
-    readings = history.selectExpr("*", both)
+    last_finite = {
+        f"last_{name}": (F.max, F.when(is_finite(name), F.struct("ts", name))) for name in MEASURES
+    }
+    both = ", ".join(f"'{name}', {name}, last_{name}.{name}" for name in MEASURES)
     counts = (
-        with_previous(readings.where(is_finite("level")), series, "level")
+        running(history, SENSOR_HOURS, before=last_finite)
+        .selectExpr("serial_number", f"stack(2, {both}) AS (measure, level, previous_level)")
+        .where(is_finite("level"))
         .select("*", threshold)
         .where("level > threshold")
         .groupBy("measure", "threshold")

@@ -12,7 +12,7 @@ from sensorloom.functions.measures import is_finite
 from sensorloom.operators.clipping import sigma_clip
 from sensorloom.operators.keyed import top_rows
 from sensorloom.operators.percentiles import exact_percentiles
-from sensorloom.operators.readings import distinct_messages, is_valid
+from sensorloom.operators.readings import is_valid
 from sensorloom.operators.skew import skew_join
 from sensorloom.schemas import ARCHIVE, MEASURES, META
 from sensorloom.sources.datasets import load, load_history
@@ -67,7 +67,8 @@ def draw_sample(archive: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
 
     The draw is by a hash of ``seq``, so neither row order nor a retried task changes it.
     """
-    messages = distinct_messages(archive, "serial_number", "ts", *MEASURES)
+    # With every column in its key, one shuffle serves both the count and the draw.
+    messages = archive.where(is_valid()).select("seq", "serial_number", "ts", *MEASURES).distinct()
     populations = messages.groupBy("serial_number").agg(F.count("*").alias("population"))
     drawn = top_rows(messages, ["serial_number"], [F.xxhash64(F.lit(seed), "seq")], size, "draw")
     pick = F.row_number().over(Window.partitionBy("serial_number").orderBy("seq"))

@@ -60,12 +60,12 @@ def find_level_shifts(history: DataFrame, min_stretch: int = 10) -> DataFrame:
         history.where(is_normal()),
         SENSOR_HOURS,
         before={"rows_before": (F.sum, F.lit(1)), "sum_before": (F.sum, "value")},
-        after={"rows_later": (F.sum, F.lit(1)), "sum_later": (F.sum, "value")},
+        whole={"all_rows": (F.sum, F.lit(1)), "sum_of_all": (F.sum, "value")},
     ).selectExpr(
         "*",
-        "rows_later + 1 AS rows_after",
+        "all_rows - rows_before AS rows_after",
         "try_divide(sum_before, rows_before) AS avg_before",
-        "(sum_later + value) / (rows_later + 1) AS avg_after",
+        "(sum_of_all - sum_before) / (all_rows - rows_before) AS avg_after",
     )
     gain = F.expr("pow(avg_after - avg_before, 2) / (1 / rows_before + 1 / rows_after)")
     is_allowed = F.least("rows_before", "rows_after") >= min_stretch
