@@ -99,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--output", required=True, help="folder for the written tables")
             command.add_argument("--checkpoints", required=True, help="folder to resume from")
             command.add_argument("--live", action="store_true", help="keep running when drained")
+            command.add_argument("--batch-limit", type=int, default=0, help="messages or files")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name not in ("spark", "app") and parameter.annotation != "DataFrame":
                 _add_option(command, parameter)
@@ -119,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, function: Callable, options: dict) -> None:
     if function in STREAMS:
-        inbound = read_frames(spark, options.pop("source"))
+        inbound = read_frames(spark, options.pop("source"), options.pop("batch_limit"))
         settings = {name: options.pop(name) for name in ("output", "checkpoints", "live")}
         with StreamApp(spark, **settings) as app:
             function(app, inbound, **options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.measures import is_finite, is_normal
@@ -19,7 +19,7 @@ FEATURES = ["avg_value", "stddev_value", "avg_depth", "stddev_depth"]
 
 def behaviour_features(history: DataFrame, min_readings: int = 20) -> DataFrame:
     """Mean and deviation of both measures, over each sensor's normal readings."""
-    statistics = (F.call_function(*feature.split("_")).alias(feature) for feature in FEATURES)
+    statistics = (_capped(F.call_function(*name.split("_"))).alias(name) for name in FEATURES)
     return (
         history.where(is_normal() & is_finite("depth"))
         .groupBy("serial_number")
@@ -52,3 +52,8 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's behaviour, and which of four clusters it belongs to."""
     output = scratch_location(spark, "behaviour")
     return cluster_sensors(spark, location_of(data_dir, ARCHIVE), output)
+
+
+def _capped(statistic: Column) -> Column:
+    """Keep a sensor whose statistics overflow from failing the scaling of all others."""
+    return F.least(F.greatest(statistic, F.lit(-1e140)), F.lit(1e140))

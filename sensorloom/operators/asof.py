@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, floor_div
+from sensorloom.functions.clock import MINUTE, floor_div
 from sensorloom.operators.ordered import Series, running
 from sensorloom.operators.skew import lookup_join, oversized_groups, skew_join, split_off
 from sensorloom.sources.scratch import materialize
@@ -50,9 +50,9 @@ def _by_merging(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:
         .unionByName(changes, allowMissingColumns=True)
         .groupBy(key, "_at")
         .agg(F.max("change").alias("change"))
-        .withColumn("hour", floor_div(F.col("_at"), HOUR))
+        .withColumn("minute", floor_div(F.col("_at"), MINUTE))
     )
-    timeline = Series((key,), "_at", "hour")
+    timeline = Series((key,), "_at", "minute")
     carried = running(instants, timeline, before={"earlier_change": (F.max, "change")})
     in_force = carried.selectExpr(key, "_at", "coalesce(change, earlier_change) AS _since")
     dated = lookup_join(events, in_force, [key, "_at"], "left")

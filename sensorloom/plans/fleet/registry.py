@@ -37,7 +37,8 @@ def meta_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_mismatches(archive: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per sensor and finding, with the number and time range of the messages concerned."""
     deployments = meta.select("serial_number", "deploy_date")
-    dated = skew_join(archive.where(is_valid()), deployments, META.key, "left")
+    sent = archive.where(is_valid()).select("seq", "serial_number", "ts")
+    dated = skew_join(sent, deployments, META.key, "left")
     early = F.when(F.col("ts") < F.col("deploy_date"), F.col("ts"))
     traffic = (
         distinct_messages(dated, "serial_number", "ts", "deploy_date")

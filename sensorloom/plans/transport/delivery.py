@@ -20,14 +20,15 @@ from sensorloom.operators.readings import distinct_messages, hourly_messages
 from sensorloom.schemas import ARCHIVE, FRAMES, MEASURES
 from sensorloom.sources.datasets import load
 
-# Offsets are unique, so a block of a partition holds at most 2^16 messages.
+# A block of a partition spans 2^16 offsets.
 _OFFSET_BLOCK_BITS = 16
 
 
 def find_lost_ranges(frames: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
-    blocks = frames.withColumn("block", F.shiftright("topic_offset", _OFFSET_BLOCK_BITS))
-    partitions = Series(("topic_partition",), "topic_offset", "block")
+    block = F.shiftright("topic_offset", _OFFSET_BLOCK_BITS)
+    blocks = frames.withColumns({"block": block, "place": F.struct("topic_offset", "seq")})
+    partitions = Series(("topic_partition",), "place", "block")
     return (
         with_previous(blocks, partitions, "topic_offset", "broker_ts")
         .selectExpr(

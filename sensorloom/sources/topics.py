@@ -18,6 +18,8 @@ from sensorloom.sources.batches import BatchFolder
 SUMMARY_TOPIC = "full_summary"
 ALARM_TOPIC = "alarms"
 
+KAFKA_FORMAT = "kafka"
+
 _KAFKA = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<topic>[^/]+)")
 _PARTITION_BITS = 16
 
@@ -57,14 +59,21 @@ def envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def read_frames(spark: SparkSession, location: str, **options: str | int) -> DataFrame:
-    """The inbound topic as a stream. ``options``, such as ``maxFilesPerTrigger``, go to Spark."""
-    if kafka := kafka_source_options(location):
-        return envelope(spark.readStream.format("kafka").options(**{**kafka, **options}).load())
+def read_frames(spark: SparkSession, location: str, batch_limit: int = 0) -> DataFrame:
+    """The inbound topic as a stream.
+
+    A ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files.
+    """
+    kafka, reader = kafka_source_options(location), spark.readStream
+    if batch_limit:
+        setting = "maxOffsetsPerTrigger" if kafka else "maxFilesPerTrigger"
+        reader = reader.option(setting, batch_limit)
+    if kafka:
+        return envelope(reader.format(KAFKA_FORMAT).options(**kafka).load())
     if folders.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return spark.readStream.schema(FRAMES.schema).options(**options).parquet(location)
+    return reader.schema(FRAMES.schema).parquet(location)
 
 
 def publish(messages: DataFrame, location: str, tag: str | None = None) -> None:
@@ -75,7 +84,7 @@ def publish(messages: DataFrame, location: str, tag: str | None = None) -> None:
     """
     if kafka := kafka_sink_options(location):
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-        records.write.format("kafka").options(**kafka).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**kafka).mode("append").save()
     else:
         BatchFolder(messages.sparkSession, location).add(messages, tag)
 
