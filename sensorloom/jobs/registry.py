@@ -17,7 +17,13 @@ from sensorloom.sources.tables import KeyedTable, open_table
 
 REJECTED_LINES = TableSpec(
     "rejected_lines",
-    {**META_LINES.columns, "reason": STRING},
+    {
+        "file_name": STRING,
+        "delivered_at": TIMESTAMP,
+        "line_no": INT,
+        "line_text": STRING,
+        "reason": STRING,
+    },
     key=("file_name", "delivered_at", "line_no"),
     compact_after=32,
 )

@@ -71,7 +71,10 @@ _SKETCH_BITS = 14
 
 
 def count_minutes(messages: DataFrame, periods: int = 5) -> DataFrame:
-    """Messages per minute over the whole fleet, with their mean over the last ``periods`` rows."""
+    """Messages per minute over the whole fleet, with their mean over the last ``periods`` rows.
+
+    The fleet is a single series, so it is cut into days, of which only the edges meet in one task.
+    """
     counts = messages.groupBy(period_start("ts", MINUTE).alias("ts")).count()
     return look_back(
         counts.withColumns({"pk": F.lit(0), "day": period_index("ts", DAY)}),

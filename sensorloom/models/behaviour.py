@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +31,10 @@ def behaviour_features(history: DataFrame, min_readings: int = 20) -> DataFrame:
     )
 
 
-def cluster_sensors(spark: SparkSession, archive: str, output: str, clusters: int = 4) -> DataFrame:
-    """Group sensors by k-means on standardized features.
+def cluster_sensors(
+    spark: SparkSession, archive: str, output: str, clusters: int = 4, starts: int = 4
+) -> DataFrame:
+    """Group sensors by k-means on standardized features, keeping the best of several starts.
 
     Scaling and centres are saved as a ``PipelineModel`` in ``output/model``, which assigns new
     sensors from their ``behaviour_features``.
@@ -38,12 +42,16 @@ def cluster_sensors(spark: SparkSession, archive: str, output: str, clusters: in
     sensors = materialize(behaviour_features(history_of(read_parquet(spark, archive, ARCHIVE))))
     if sensors.isEmpty():
         return sensors.withColumn("cluster", F.lit(0))
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=0),
-    ]
-    model = Pipeline(stages=stages).fit(sensors)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(sensors)
+    points = scaling.transform(sensors)
+    attempts = (
+        partial(KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=seed).fit, points)
+        for seed in range(starts)
+    )
+    best = min(concurrently(spark, attempts), key=lambda fitted: fitted.summary.trainingCost)
+    model = PipelineModel([*scaling.stages, best])
     model.save(f"{output}/model")
     return model.transform(sensors).select(*sensors.columns, "cluster")
 

@@ -52,7 +52,7 @@ def copy_of(spark, awkward):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, csv_folder, set_option):
     set_option("spark.sql.files.maxPartitionBytes", "400")
-    found = sorted(tuples(read_lines(spark, csv_folder)))
+    found = tuples(read_lines(spark, csv_folder).orderBy("line_id"))
     assert [row[1:] for row in found] == [row[1:] for row in LINES]
 
 
