@@ -46,7 +46,8 @@ def double_text(name: str) -> Column:
         f"if(try_cast({spelling} AS double) = {name}, {spelling}, NULL)" for spelling in spellings
     )
     shortest = rf"regexp_replace(coalesce({exact}, {plain}), r'(\.\d+?)0*E\+?(-?)0*', '$1E$2')"
-    return F.expr(f"if(contains({plain}, 'E'), {shortest}, {plain})")
+    has_exponent = f"abs({name}) NOT BETWEEN 0.01 AND 1e6 AND contains({plain}, 'E')"
+    return F.expr(f"if({has_exponent}, {shortest}, {plain})")
 
 
 def value_text(field: StructField) -> Column:

@@ -103,9 +103,9 @@ def proximity_groups(points: DataFrame, within_m: float, witnesses: int = 16) ->
     )
     links = []
     for level in itertools.count(1):
-        judged = materialize(_judge(pairs, reach, witnesses))
-        links.append(judged.where("linked").select("a", "b"))
-        in_doubt = judged.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
+        compared = materialize(_compare_boxes(pairs, reach, witnesses))
+        links.append(compared.where("linked").select("a", "b"))
+        in_doubt = compared.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         if in_doubt.isEmpty():
             break
         cells = in_doubt.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
@@ -137,7 +137,7 @@ def _as_side(boxes: DataFrame, side: str) -> DataFrame:
     return boxes.select(F.col("parent").alias(f"{side}_parent"), F.struct("*").alias(side))
 
 
-def _judge(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
+def _compare_boxes(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
     """Of the pairs of boxes ``a`` and ``b``, those that are ``linked`` or still might be."""
     gap = _length(
         F.expr(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)")

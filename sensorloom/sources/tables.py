@@ -101,10 +101,13 @@ class KeyedTable:
         upserting meanwhile.
         """
         current = self._current()
-        if current:
-            rows = self._resolve(current)
-            kept = rows if keep is None else rows.where(keep)
-            self._write(kept, kind=SNAPSHOT, number=current[0].number)
+        if not current:
+            return
+        rows = self._resolve(current).where(F.lit(True) if keep is None else keep)
+        if len(current) > 1 and self.spec.newest_first:
+            # Each file then covers its own stretch of time, and a scan of one slot opens few.
+            rows = rows.repartitionByRange(*dict.fromkeys(self.spec.newest_first + self.spec.key))
+        self._write(rows, kind=SNAPSHOT, number=current[0].number)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read, for a retention policy to delete.

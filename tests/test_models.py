@@ -1,4 +1,4 @@
-"""Models judged on data that they have not seen, and on made-up fleets with a known answer."""
+"""Models measured on data that they have not seen, and on made-up fleets with a known answer."""
 
 from __future__ import annotations
 
