@@ -14,7 +14,8 @@ def location_of(data_dir: str, spec: TableSpec) -> str:
 
 
 def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(location).select(*spec.columns)
+    """The declared columns, without any others that partition folders would add."""
+    return spark.read.schema(spec.schema).parquet(location).selectExpr(*spec.columns)
 
 
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

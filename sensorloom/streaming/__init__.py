@@ -1 +1 @@
-"""Structured Streaming jobs. Neither batch boundaries nor restarts change their results."""
+"""Structured Streaming jobs. All resume from their checkpoints, losing and doubling nothing."""

@@ -16,7 +16,12 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # A zone with a half-hour offset and daylight saving, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # On such small inputs, planning and compiling take most of the time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -74,6 +74,12 @@ def test_history_loaded_in_several_runs_equals_one_run(spark, awkward):
     assert_matches_sql(history.read(), "meta_history", awkward)
 
 
+def test_history_can_be_recorded_from_csv_files(spark, awkward, csv_folder):
+    history = KeyedTable.temporary(spark, registry.META_HISTORY)
+    registry.record_history(spark, csv_folder, location_of(awkward, META), history.location)
+    assert_matches_sql(history.read(), "meta_history", awkward)
+
+
 def test_enriching_twice_equals_enriching_once(spark, awkward, copy_of):
     inputs, full = [location_of(awkward, spec) for spec in (SUMMARY, META)], copy_of(FULL_SUMMARY)
     with pytest.raises(SchemaMismatch):

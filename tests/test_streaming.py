@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
 
+from sensorloom.jobs.copies import compact_table
 from sensorloom.operators.keyed import keep_latest
 from sensorloom.operators.messages import parse_json
 from sensorloom.schemas import (
@@ -147,6 +148,19 @@ def test_all_ingestion_outputs_survive_restarts(spark, awkward, deployment):
     assert app.table(REJECTED_FRAMES).read().count() == messages - valid
 
 
+def test_a_backlog_is_worked_off_in_batches_that_compaction_folds(spark, awkward, deployment):
+    for part in range(3):
+        deployment.deliver(SHUFFLED[part::3])
+    app = deployment.app()
+    ingest.ingest(spark, str(deployment.topic), app.output, app.checkpoints, batch_limit=1)
+    for spec, name in [(SUMMARY, "stream_summary_upsert"), (DETAIL, "stream_detail_upsert")]:
+        superseded = compact_table(spark, spec.name, app.location(spec.name))
+        assert len(superseded) == 2
+        rows = app.table(spec).read().drop("seq", "written_at")
+        assert all("-snapshot-" in file for file in rows.inputFiles())
+        assert_matches_sql(rows, name, awkward)
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [
