@@ -46,8 +46,10 @@ def skew_join(
 
     rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
     hot, ways = F.broadcast(_hot_keys(rows)), F.coalesce("_ways", F.lit(1))
-    # The partition spreads even exact copies, and unlike a random number it is the same in a retry.
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+    # A retried task must salt each row as before. That rules out random numbers, and doubles, whose
+    # last bits depend on the order of summation. The partition spreads even exact copies.
+    exact_columns = (name for name, kind in rows.dtypes if "double" not in kind)
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = rows.join(hot, "_key", "left").withColumn("_salt", one_salt)
     copied = table.join(hot, "_key", "left").withColumn("_salt", every_salt)

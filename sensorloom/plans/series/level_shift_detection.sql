@@ -14,4 +14,6 @@ WITH splits AS (
         AND min(value) OVER whole < max(value) OVER whole
 )
 SELECT * FROM splits
-QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY round(explained, 12) DESC, shift_ts) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY serial_number ORDER BY round(explained, 12) DESC, shift_ts
+) = 1

@@ -1,6 +1,7 @@
 -- uses: finite_history
 WITH grid AS (
-    SELECT DISTINCT serial_number, date_trunc('minute', ts) + to_minutes(unnest(range(12))) AS grid_ts
+    SELECT DISTINCT serial_number,
+        date_trunc('minute', ts) + to_minutes(unnest(range(12))) AS grid_ts
     FROM finite_history
 )
 SELECT g.serial_number, grid_ts,

@@ -8,12 +8,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _hadoop(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _open(spark: SparkSession, location: str):
-    path = _hadoop(spark, "fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -33,10 +33,10 @@ def children(spark: SparkSession, location: str) -> list[str]:
     if not store.exists(path):
         return []
     # The listing crosses from the JVM as one string; entry by entry would be far slower.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(store.listStatus(path))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-    entries = listing.split(f",{store.getUri().getScheme()}:")
-    names = (entry.rpartition("/")[2] for entry in entries if entry)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(path))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    scheme = listing.partition(":")[0]
+    names = (entry.rpartition("/")[2] for entry in listing.split(f",{scheme}:") if entry)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

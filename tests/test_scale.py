@@ -44,6 +44,17 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, nothing_is_small, s
     assert max(count for _, count in tuples(tasks)) < 5_000
 
 
+def test_rounding_differences_of_a_retry_move_no_row(spark, nothing_is_small, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    table = spark.range(10).toDF("key")
+
+    def placement(total: float) -> list[tuple]:
+        rows = spark.range(1_000).selectExpr("id", "id % 2 AS key", f"{total}D AS total")
+        return tuples(skew_join(rows, table, ["key"]).select("id", F.spark_partition_id()))
+
+    assert_same_rows(placement(0.1 + 0.2), placement(0.3))
+
+
 @pytest.mark.parametrize(
     "name",
     [
