@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 
@@ -17,6 +19,11 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 AT_ONCE = "0 seconds"
 
+# Spark remembers the last 100 batches, so a look at them this often misses none.
+_PROGRESS_CHECK_SECONDS = 20
+
+log = logging.getLogger(__name__)
+
 
 class StreamApp:
     """Queries that write under one ``output`` folder, and stand or fall together.
@@ -32,6 +39,7 @@ class StreamApp:
         self.live = live
         self.queries: list[StreamingQuery] = []
         self._errors: dict[str, Exception] = {}
+        self._warned_batches: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> StreamApp:
@@ -46,7 +54,10 @@ class StreamApp:
         try:
             running = self.queries if error is None else []
             while running:
-                running = [query for query in running if not self._has_ended(query)]
+                next_check = time.monotonic() + _PROGRESS_CHECK_SECONDS
+                while running and time.monotonic() < next_check:
+                    running = [query for query in running if not self._has_ended(query)]
+                self._warn_of_dropped_rows()
         finally:
             for query in self.queries:
                 query.stop()
@@ -114,3 +125,12 @@ class StreamApp:
         if ended and query.id in self._errors:
             raise self._errors[query.id]
         return ended
+
+    def _warn_of_dropped_rows(self) -> None:
+        """Spark drops rows that fall behind a watermark in silence."""
+        for query in self.queries:
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and progress.batchId > self._warned_batches.get(query.id, -1):
+                    self._warned_batches[query.id] = progress.batchId
+                    log.warning("Batch %d came too late for %d windows.", progress.batchId, dropped)

@@ -81,7 +81,7 @@ def summarize_timely(
     side output, so that no wrong clock moves the watermark. Two timely readings that arrive
     together can differ by twice the tolerance. The watermark waits that long, plus
     ``lag_minutes`` for partitions of the topic that are read behind the others. Rows that lag
-    further find their minute closed; Spark counts them as ``numRowsDroppedByWatermark``.
+    further find their minute closed, which the application logs as a warning.
     """
     readings = valid_readings(frames)
     delay = elapsed("ts", "broker_ts")

@@ -246,6 +246,16 @@ def test_timely_summary_frees_state_and_sets_the_rest_aside(spark, awkward, depl
     assert set(tuples(untimely.select("reason"))) == {("too_late",), ("too_early",)}
 
 
+@pytest.mark.parametrize(("lag_minutes", "is_lost"), [(10, True), (120, False)])
+def test_a_lagging_partition_is_waited_for_or_reported(deployment, caplog, lag_minutes, is_lost):
+    for seq, arrival in enumerate([7_200, 0]):
+        frame = f"g;s;0;{at(arrival):%F %T};1;2"
+        deployment.deliver(frames_of(frame, first_seq=seq, arrival=arrival))
+        summary = deployment.drain(windows.summarize_timely, 10, lag_minutes)
+    assert summary.read().count() == 2 - is_lost
+    assert ("too late for 1 windows" in caplog.text) == is_lost
+
+
 def test_a_restart_does_not_skip_to_the_newest_offsets(spark, awkward, deployment):
     everything = load(spark, awkward, FRAMES)
     at_each_start = [everything.where("broker_ts < '2025-01-01 00:00:00Z'"), everything, everything]
