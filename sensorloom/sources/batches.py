@@ -74,10 +74,12 @@ class BatchFolder:
         self.require_writable()
         if tag is not None and self.has(tag):
             return
-        taken = [batch.number for batch in self.attempts()]
+        attempts = self.attempts()
         if number is None:
-            number = max(taken, default=-1) + 1
-        batch = Batch(number, kind, tag or f"{taken.count(number):06d}")
+            number = attempts[0].number + 1 if attempts else 0
+        # Without a tag, batches of the same number and kind are told apart by counting up.
+        twins = [int(batch.tag) for batch in attempts if batch[:2] == (number, kind)]
+        batch = Batch(number, kind, tag or f"{max(twins, default=-1) + 1:06d}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.path(batch))
 

@@ -115,8 +115,12 @@ class KeyedTable:
         The newest change is never among them: a restarted stream recognises it by its tag.
         """
         finished = list(self._batches.finished())
-        needed = self._current() + [batch for batch in finished if batch.kind == CHANGE][:1]
-        return [self._batches.path(batch) for batch in finished if batch not in needed]
+        newest_change = [batch for batch in finished if batch.kind == CHANGE][:1]
+        needed = {*self._current(), *newest_change}
+        # An unfinished snapshot may still be in the making; an overtaken change has failed.
+        changes = (batch for batch in self._batches.attempts() if batch.kind == CHANGE)
+        overtaken = {batch for batch in changes if finished and batch < finished[0]}
+        return [self._batches.path(batch) for batch in sorted(overtaken.union(finished) - needed)]
 
     def _current(self) -> list[Batch]:
         """The newest snapshot and the changes after it, newest first."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -81,6 +82,7 @@ def test_files_without_a_success_marker_do_not_count(table, notes):
     assert content(table) == [(1, "a")]
     table.upsert(notes((1, "whole")), tag="query-0")
     assert content(table) == [(1, "whole")]
+    assert table.superseded() == [f"{table.location}/batch=0000000001-change-query-0"]
 
 
 def test_compaction_keeps_the_content_and_frees_old_folders(spark, tmp_path, notes):
@@ -93,6 +95,15 @@ def test_compaction_keeps_the_content_and_frees_old_folders(spark, tmp_path, not
     assert content(table) == [(3, "new"), (4, "old")]
 
 
+def test_a_table_works_on_after_its_superseded_folders_are_deleted(table, notes):
+    table.replace(notes(*((number, "a") for number in range(5))))
+    for least in range(1, 5):
+        table.compact(keep=F.col("id") >= least)
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        assert content(table) == [(number, "a") for number in range(least, 5)]
+
+
 def test_a_table_cannot_be_rewritten_under_another_key(table, notes):
     table.create()
     assert table.read_checked().isEmpty()
