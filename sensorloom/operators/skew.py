@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Measure the table as it would lie in memory; the size of its files can be far smaller."""
-    variable = (name for name, kind in table.dtypes if kind == "string" or kind.endswith(">"))
+    variable = (name for name, kind in table.dtypes if kind.endswith(("string", "binary", ">")))
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
     size = table.agg(F.sum(F.octet_length(as_text) + 8 * (len(table.columns) + 2))).first()[0]
     return (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
@@ -48,8 +49,9 @@ def skew_join(
     hot, ways = F.broadcast(_hot_keys(rows)), F.coalesce("_ways", F.lit(1))
     # A retried task must salt each row as before. That rules out random numbers, and doubles, whose
     # last bits depend on the order of summation. The partition spreads even exact copies.
-    exact_columns = (name for name, kind in rows.dtypes if "double" not in kind)
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), ways)
+    # Maps and variants cannot be hashed at all.
+    exact = (name for name, kind in rows.dtypes if not re.search("double|map<|variant", kind))
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *exact), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = rows.join(hot, "_key", "left").withColumn("_salt", one_salt)
     copied = table.join(hot, "_key", "left").withColumn("_salt", every_salt)
