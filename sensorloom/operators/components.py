@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from sensorloom.operators.skew import skew_join
 from sensorloom.sources.scratch import materialize
 
+# About the most edges that a task solves at once.
+BATCH_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the strings ``a`` and ``b``, give every ``node`` its ``component``.
+    """For edges between the strings or integers ``a`` and ``b``, find each ``node``'s ``component``.
 
     Each batch of edges is first solved where it lies, which settles most of a graph whose related
     edges are stored together. What still spans batches is contracted with joins, in a number of
     steps that grows with the logarithm of the nodes, however long the chains are.
     """
-    solved = edges.select("a", "b").mapInArrow(_solve_batches, "node string, root string")
+    kind = dict(edges.dtypes)["a"]
+    solved = edges.select("a", "b").mapInArrow(_solve_batches, f"node {kind}, root {kind}")
     stars = materialize(solved)
     labels = stars.groupBy("node").agg(F.min("root").alias("component"))
     bridges = stars.join(labels, "node").selectExpr("root AS a", "component AS b")
@@ -28,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _gathered(batches):
         ends = pa.concat_arrays(batch.columns).dictionary_encode()
         a, b = ends.indices.to_numpy().reshape(2, batch.num_rows)
         root = np.arange(len(ends.dictionary))
@@ -39,6 +43,17 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(root)})
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BATCH_EDGES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _merge_along(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Relabel so that components joined by ``edges`` become one.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.sources.folders import TemporaryFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
@@ -56,6 +58,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins choose their strategy by the measured size.
     """
-    location = scratch_location(rows.sparkSession, "step")
+    return _stored(rows, scratch_location(rows.sparkSession, "step"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``steps``, and free the tables and shuffle files they took.
+
+    Spark would otherwise keep the shuffle files of every step until a garbage collection.
+    """
+    location, before = scratch_location(spark, "steps"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _stored(steps(), location)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
