@@ -41,3 +41,33 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(indexes(F.lit(0), passes), known, widen)
 
     return let(values, all_passes)
+
+
+def span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def reach_before(spans: Column) -> Column:
+    """For each span, and for one more, the greatest ``end`` of the spans before it, or 0."""
+    ends = F.transform(spans, lambda each: each.end)
+    return running(F.concat(F.array(F.lit(0)), ends), F.greatest)
+
+
+def merge_spans(spans: Column) -> Column:
+    """The spans (start, end) in order, with those that overlap or touch made into one."""
+
+    def merge(ordered: Column, reach: Column) -> Column:
+        def from_first(firsts: Column) -> Column:
+            def whole(first: Column, i: Column) -> Column:
+                following = F.coalesce(F.get(firsts, i + 1), F.size(ordered))
+                return span(ordered[first].start, reach[following])
+
+            return F.transform(firsts, whole)
+
+        every = indexes(F.lit(0), F.size(ordered))
+        return let(F.filter(every, lambda i: (i == 0) | (ordered[i].start > reach[i])), from_first)
+
+    return let(
+        F.sort_array(spans),
+        lambda ordered: let(reach_before(ordered), lambda reach: merge(ordered, reach)),
+    )

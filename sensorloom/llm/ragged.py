@@ -76,6 +76,13 @@ class Ragged:
     def where(self, chosen: np.ndarray) -> Ragged:
         return Ragged(self.values[chosen], bounds_of(self.count(chosen)))
 
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the longest stretches of one text for which ``inside`` is true."""
+        padded = np.concatenate([[False], inside, [False]])
+        edge = padded[1:] != padded[:-1]
+        edge[self.bounds] = True
+        return np.flatnonzero(edge & padded[1:]), np.flatnonzero(edge & padded[:-1])
+
     def repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes occur more than once in their text, and which are spare copies of these."""
         keys = self.values + np.repeat(mix(np.arange(len(self))), self.sizes)
@@ -139,14 +146,12 @@ class Texts(Ragged):
         return (self.values != 0x20) & ((self.values < 0x09) | (self.values > 0x0D))
 
     def words(self, inside: np.ndarray) -> Words:
-        """The longest runs of bytes of one text for which ``inside`` is true."""
-        padded = np.concatenate([[False], inside, [False]])
-        edge = padded[1:] != padded[:-1]
-        edge[self.bounds] = True
-        starts, ends = np.flatnonzero(edge & padded[1:]), np.flatnonzero(edge & padded[:-1])
-        return Words(self._hashes(starts, ends), np.searchsorted(starts, self.bounds), starts, ends)
+        """The runs of bytes for which ``inside`` is true."""
+        starts, ends = self.runs(inside)
+        return Words(self.hashes(starts, ends), np.searchsorted(starts, self.bounds), starts, ends)
 
-    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each range of bytes. None may be empty."""
         sizes = ends - starts
         n_parts = (sizes + 7) >> 3
         parts, steps = bounds_of(n_parts), ramps(n_parts)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import between, let, running
+from sensorloom.llm.arrays import between, let, reach_before, running
 from sensorloom.llm.tables import load, whole_text
 
 
@@ -107,7 +107,7 @@ def find_secrets(
 
     def without_covered(spans: Column) -> Column:
         return let(
-            _reach_before(spans),
+            reach_before(spans),
             lambda reach: F.filter(spans, lambda s, i: (s.rank < len(rules)) | (s.end > reach[i])),
         )
 
@@ -138,7 +138,7 @@ def redact_secrets(scanned: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 
     redacted = let(
         F.split(text, ""),
-        lambda characters: let(_reach_before(spans), lambda reach: rewrite(characters, reach)),
+        lambda characters: let(reach_before(spans), lambda reach: rewrite(characters, reach)),
     )
     return scanned.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
 
@@ -225,9 +225,3 @@ def _ranked(matches: Column, rank: int) -> Column:
     """The matches as spans that sort by start and then by ``rank``."""
     order = F.lit(rank).alias("rank")
     return F.transform(matches, lambda m: F.struct(m.start.alias("start"), order, m.end.alias("end")))
-
-
-def _reach_before(spans: Column) -> Column:
-    """For each span, and for one more, the greatest end of the spans before it."""
-    ends = F.transform(spans, lambda span: span.end)
-    return running(F.concat(F.array(F.lit(0)), ends), F.greatest)

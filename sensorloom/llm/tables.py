@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """128 bits of the text's SHA-256, to stand for it in joins. Ids may be null or repeat."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
+
+
 def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add the named fields of the struct ``result`` as columns, computing it only once."""
     holder = names[0]
