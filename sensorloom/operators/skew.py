@@ -37,14 +37,22 @@ def skew_join(
 ) -> DataFrame:
     """Join rows in which one key may dominate with a stored table that has few rows per key.
 
-    The table is broadcast if it is small. Otherwise the hot keys are salted: their rows spread over
-    as many tasks as their share calls for, each with a copy of their part of the table. ``how`` is
+    The table is broadcast if it is small, and otherwise the hot keys are salted. ``how`` is
     ``inner`` or ``left``.
     """
-    keys = list(keys)
     if fits_in_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``skew_join`` for a table that grows with the rows, so that no broadcast is worth trying.
+
+    The rows of a hot key spread over as many tasks as their share calls for, each with a copy of
+    their part of the table.
+    """
     rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
     hot, ways = F.broadcast(_hot_keys(rows)), F.coalesce("_ways", F.lit(1))
     # A retried task must salt each row as before. That rules out random numbers, and doubles, whose
