@@ -17,6 +17,8 @@ GROUP_ROW_LIMIT = 1_000_000
 BROADCAST_SETTING = "spark.sensorloom.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
+_HOT_KEY_SAMPLE = 0.05
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -105,9 +107,10 @@ def by_group_size(
 def _hot_keys(rows: DataFrame) -> DataFrame:
     """Each ``_key`` with more than one task's share of the rows, and the ``_ways`` to split it.
 
-    There are fewer of those than shuffle partitions, whatever the size of the data.
+    There are fewer of those than shuffle partitions, whatever the size of the data. They only
+    spread the work, so a sample of the rows suffices to find them.
     """
-    counts = rows.groupBy("_key").count()
+    counts = rows.select("_key").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     ways = F.ceil(share * shuffle_width(rows)).cast("int")
     return materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1"))
