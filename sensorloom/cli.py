@@ -13,17 +13,28 @@ from sensorloom import catalog
 from sensorloom.jobs import (
     archive,
     copies,
+    decommission,
     end_to_end,
     enrichment,
     frames,
     registry,
+    repair,
     rollups,
     write_back,
 )
-from sensorloom.models import alarm_risk, behaviour, forecast, joint, sensor_type
+from sensorloom.models import alarm_risk, behaviour, forecast, joint, sensor_type, virtual_sensor
 from sensorloom.session import build_session
 from sensorloom.sources.topics import read_frames
-from sensorloom.streaming import activity, adaptive, alarms, ingest, traffic, windows
+from sensorloom.streaming import (
+    activity,
+    adaptive,
+    alarms,
+    fleet,
+    ingest,
+    retention,
+    traffic,
+    windows,
+)
 from sensorloom.streaming.app import StreamApp
 
 
@@ -41,6 +52,7 @@ JOBS = (
     ingest.ingest,
     registry.load_registry,
     registry.record_history,
+    fleet.apply_deliveries,
     enrichment.enrich_summaries,
     enrichment.enrich_slot,
     enrichment.sync_summaries,
@@ -54,6 +66,8 @@ JOBS = (
     archive.backfill_summary,
     archive.rebuild_detail,
     archive.expire_detail,
+    repair.repair_archive,
+    decommission.decommission_sensors,
     rollups.count_ingest,
     rollups.roll_up_summary,
     rollups.sketch_sensors,
@@ -63,6 +77,8 @@ JOBS = (
     behaviour.cluster_sensors,
     sensor_type.classify_sensors,
     alarm_risk.train_alarm_risk,
+    alarm_risk.score_alarm_risk,
+    virtual_sensor.backtest_virtual_sensors,
     run_query,
 )
 
@@ -72,6 +88,8 @@ STREAMS = (
     windows.summarize_sliding,
     windows.publish_summaries,
     windows.continue_totals,
+    retention.continue_detail,
+    fleet.keep_dashboard,
     alarms.publish_alarms,
     alarms.track_transitions,
     alarms.confirm_alarms,

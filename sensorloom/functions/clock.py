@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MILLISECOND = 1_000
@@ -15,6 +17,11 @@ DAY = 24 * HOUR
 SLOT = 10 * MINUTE
 
 
+def clock_at(now: Column | str | None) -> Column:
+    """The given moment, or else the present one, fixed so that several queries agree on it."""
+    return F.lit(datetime.now(timezone.utc) if now is None else now).cast("timestamp")
+
+
 def floor_div(number: Column, size: int) -> Column:
     """Integer division that rounds down, exact for every ``bigint``."""
     return F.call_function("div", number - F.pmod(number, F.lit(size)), F.lit(size))
@@ -44,6 +51,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_index(ts, DAY).cast("int"))
 
 
+def days_around(rows: DataFrame, ts: str, reach: int) -> set[int]:
+    """The days since 1970 that come within ``reach`` of the ``ts`` of any of the rows."""
+    days = F.sequence(*(period_index(shifted(ts, by), DAY) for by in (-reach, reach)))
+    return set(rows.select(F.explode(days).alias("day")).agg(F.collect_set("day")).first()[0])
+
+
 def utc_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, followed by the fraction of a second if there is one."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import DAY, minute_label, shifted, utc_day
-from sensorloom.operators.readings import archive_clock, history_of, hourly_messages, without_copies
+from sensorloom.functions.clock import clock_at, minute_label, shifted, utc_day
+from sensorloom.operators.readings import (
+    archive_clock,
+    distinct_messages,
+    history_of,
+    without_copies,
+)
 from sensorloom.operators.summaries import summarize
 from sensorloom.schemas import ARCHIVE, DETAIL, READING_COLUMNS, STRING, SUMMARY, TableSpec
 from sensorloom.sources import folders
@@ -14,8 +19,6 @@ from sensorloom.sources.datasets import load, location_of, read_parquet
 from sensorloom.sources.scratch import materialize, scratch_location
 from sensorloom.sources.tables import KeyedTable, open_table
 
-DETAIL_LIFETIME = 7 * DAY
-
 DAILY_ARCHIVE = TableSpec("daily_archive", {**ARCHIVE.columns, "event_day": STRING})
 
 
@@ -72,7 +75,8 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_summary(spark: SparkSession, archive: str, summary: str) -> None:
     """Recompute the archive's minutes and let them replace the stored ones. Other minutes stay."""
-    readings = hourly_messages(read_parquet(spark, archive, ARCHIVE))
+    rows = read_parquet(spark, archive, ARCHIVE)
+    readings = distinct_messages(rows, "serial_number", "ts", "depth", "value")
     open_table(spark, summary, SUMMARY).upsert(summarize(readings))
 
 
@@ -98,18 +102,22 @@ def detail_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.read().select(*READING_COLUMNS, F.row_number().over(minute).alias("recency"))
 
 
-def expiry(lifetime: int = DETAIL_LIFETIME) -> Column:
+def expiry() -> Column:
     """When a detail row expires. Its write counts, not its ``ts``, so a resend renews it."""
-    return shifted("written_at", lifetime)
+    return shifted("written_at", DETAIL.lifetime)
 
 
-def expire_detail(spark: SparkSession, detail: str, now: Column | str | None = None) -> None:
-    """Rewrite the detail table without the rows that have expired by ``now``.
+def expire_detail(
+    spark: SparkSession, detail: str, now: Column | str | None = None, confirm: bool = False
+) -> list[str]:
+    """Rewrite the days of the detail table that hold replaced rows, or rows expired by ``now``.
 
-    ``now`` defaults to the wall clock. If the rewrite fails, the earlier table stays readable.
+    ``now`` defaults to the wall clock. If the rewrite fails, the earlier table stays readable. The
+    folders that are no longer read are listed; with ``confirm``, those of this run are removed.
     """
-    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    KeyedTable(spark, detail, DETAIL).compact(keep=expiry() > clock)
+    table = KeyedTable(spark, detail, DETAIL)
+    table.expire(clock_at(now))
+    return table.clean_up() if confirm else table.superseded()
 
 
 def detail_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.catalog import tables
+from sensorloom.functions.clock import clock_at
 from sensorloom.schemas import FULL_SUMMARY, META, META_COPY, NARROW_SUMMARY
 from sensorloom.sources.datasets import location_of
 from sensorloom.sources.tables import KeyedTable, open_table
@@ -43,13 +44,17 @@ def narrow_summary_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def some_rows(spark: SparkSession, table: str, location: str, rows: int = 20) -> DataFrame:
-    return open_table(spark, location, tables()[table]).read_checked().limit(rows)
+def some_rows(
+    spark: SparkSession, table: str, location: str, rows: int = 20, now: str | None = None
+) -> DataFrame:
+    return open_table(spark, location, tables()[table]).read_checked(clock_at(now)).limit(rows)
 
 
-def preview_table(spark: SparkSession, table: str, location: str, rows: int = 20) -> None:
-    """Print some rows of the named table in full, to check that it can be read."""
-    some_rows(spark, table, location, rows).show(rows, truncate=False)
+def preview_table(
+    spark: SparkSession, table: str, location: str, rows: int = 20, now: str | None = None
+) -> None:
+    """Print some rows of the named table in full, without those that have expired by ``now``."""
+    some_rows(spark, table, location, rows, now).show(rows, truncate=False)
 
 
 def meta_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def meta_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, table: str, location: str) -> list[str]:
-    """Fold a table's pending changes into one snapshot, and list the folders no longer needed."""
+    """Rewrite the days of a table that have pending changes, and list the folders no longer needed."""
     stored = KeyedTable(spark, location, tables()[table])
     stored.compact()
     return stored.superseded()

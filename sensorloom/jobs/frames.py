@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sensorloom.operators.frames import Dialect, decode, fault, is_encodable, payload
 from sensorloom.operators.readings import is_valid, without_copies
 from sensorloom.schemas import ARCHIVE, FRAMES, READING_COLUMNS
-from sensorloom.sources.datasets import load, location_of, read_parquet
+from sensorloom.sources.batches import SNAPSHOT, BatchFolder
+from sensorloom.sources.datasets import append_missing, load, location_of, read_parquet
 from sensorloom.sources.scratch import scratch_location
 
 
@@ -20,8 +21,9 @@ def frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_frames(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Sort frames into the folders ``outcome=readings`` and ``outcome=quarantine``.
 
-    One write fills both under the new folder ``output``, so each frame lands in exactly one. The
-    faults are returned; a frame that has only lost a measure is among them, but not ``rejected``.
+    Each run fills both by one write, as a new batch under ``output``, so each frame lands in exactly
+    one. The faults are returned; a frame that has only lost a measure is among them, but not
+    ``rejected``.
     """
     checked = decode(read_parquet(spark, frames, FRAMES)).withColumn("reason", fault())
     sorted_out = checked.withColumns(
@@ -30,8 +32,9 @@ def validate_frames(spark: SparkSession, frames: str, output: str) -> DataFrame:
             "outcome": F.when(is_valid(), "readings").otherwise("quarantine"),
         }
     )
-    sorted_out.write.partitionBy("outcome").parquet(output)
-    faults = spark.read.schema(sorted_out.schema).parquet(output).where(F.isnotnull("reason"))
+    runs = BatchFolder(spark, output)
+    written = runs.path(runs.add(sorted_out, kind=SNAPSHOT, partition_by="outcome"))
+    faults = spark.read.schema(sorted_out.schema).parquet(written).where(F.isnotnull("reason"))
     return faults.selectExpr("seq", "reason", "outcome = 'quarantine' AS rejected", "payload")
 
 
@@ -43,12 +46,12 @@ def frames_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_archive(
     spark: SparkSession, archive: str, topic: str, quarantine: str, dialect: Dialect = "epoch_hour"
 ) -> None:
-    """Turn each archived message back into a frame, in a new folder that ingestion can stream.
+    """Turn each archived message back into a frame, in a folder that ingestion can stream.
 
-    Messages that the format cannot hold go to the quarantine.
+    Messages that the format cannot hold go to the quarantine. A rerun adds only what is missing.
     """
     rows = read_parquet(spark, archive, ARCHIVE)
-    without_copies(rows.where(~is_encodable())).write.parquet(quarantine)
+    append_missing(without_copies(rows.where(~is_encodable())), quarantine)
     frames = without_copies(rows.where(is_encodable())).select(
         "seq",
         F.lit(0).alias("topic_partition"),
@@ -57,7 +60,7 @@ def replay_archive(
         F.lit(None).cast("string").alias("msg_key"),
         payload(dialect).alias("payload"),
     )
-    frames.write.parquet(topic)
+    append_missing(frames, topic)
 
 
 def frames_replay_encode(spark: SparkSession, data_dir: str) -> DataFrame:

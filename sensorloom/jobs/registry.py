@@ -25,7 +25,6 @@ REJECTED_LINES = TableSpec(
         "reason": STRING,
     },
     key=("file_name", "delivered_at", "line_no"),
-    compact_after=32,
 )
 
 META_HISTORY = TableSpec(

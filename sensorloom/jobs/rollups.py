@@ -48,7 +48,7 @@ HOURLY_SUMMARY = TableSpec(
         "stddev_value": DOUBLE,
     },
     key=("serial_number", "period"),
-    compact_after=32,
+    by_day="period",
 )
 
 DAILY_SUMMARY = replace(HOURLY_SUMMARY, name="daily_summary")
@@ -57,7 +57,6 @@ SENSOR_SKETCHES = TableSpec(
     "sensor_sketches",
     {"hour": STRING, "archive_rows": LONG, "sketch": BinaryType()},
     key=("hour",),
-    compact_after=32,
 )
 
 COMPRESSED_HISTORY = TableSpec(

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import utc_day
 from sensorloom.functions.measures import is_alarm, is_finite
-from sensorloom.models.evaluation import held_out_day, report
+from sensorloom.models.evaluation import held_out_day, latest_run, new_run, report
 from sensorloom.operators.readings import history_of
-from sensorloom.schemas import ARCHIVE, META
+from sensorloom.schemas import ARCHIVE, DATE, DOUBLE, META, STRING, TableSpec
 from sensorloom.sources.datasets import location_of, read_parquet
 from sensorloom.sources.scratch import materialize, scratch_location
-from sensorloom.sources.tables import open_table
+from sensorloom.sources.tables import KeyedTable, open_table
 
 FEATURES = ["alarm_log_odds", "alarmed_last_time", "share_before_maintenance"]
 
+ALARM_RISKS = TableSpec(
+    "alarm_risks",
+    {"serial_number": STRING, "day": DATE, "risk": DOUBLE},
+    key=("serial_number", "day"),
+    by_day="day",
+)
+
 
 def sensor_days(history: DataFrame) -> DataFrame:
     """The days on which a sensor has a finite value; ``label`` is 1 if one of them is an alarm."""
@@ -60,7 +67,7 @@ def score_day(model: PipelineModel, history: DataFrame, meta: DataFrame, day: Co
 def train_alarm_risk(spark: SparkSession, archive: str, registry: str, output: str) -> DataFrame:
     """Learn from all days before the archive's last, and test on that one.
 
-    The logistic model is saved in ``output/model`` for ``score_day``, beside its error. Without
+    The logistic model is saved in a new run under ``output``, beside its error. Without
     earlier days there is no model, and every risk is one half.
     """
     rows, meta = read_parquet(spark, archive, ARCHIVE), open_table(spark, registry, META)
@@ -68,6 +75,7 @@ def train_alarm_risk(spark: SparkSession, archive: str, registry: str, output: s
     last_day = utc_day(held_out_day(rows))
     training, held_out = days.where(F.col("day") < last_day), days.where(F.col("day") == last_day)
 
+    run = new_run(spark, output)
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate is None:
         scored = held_out.withColumn("risk", F.lit(0.5))
@@ -75,13 +83,13 @@ def train_alarm_risk(spark: SparkSession, archive: str, registry: str, output: s
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
         model = Pipeline(stages=[assembler, regression]).fit(training)
-        model.save(f"{output}/model")
+        model.save(f"{run}/model")
         scored = _with_risk(model, held_out)
 
     scored = scored.withColumn("base_rate", F.lit(base_rate).cast("double"))
     report(
         scored,
-        output,
+        run,
         sensors=F.count("*"),
         risk_mean_squared_error=F.expr("avg(pow(risk - label, 2))"),
         base_rate_mean_squared_error=F.expr("avg(pow(base_rate - label, 2))"),
@@ -89,6 +97,18 @@ def train_alarm_risk(spark: SparkSession, archive: str, registry: str, output: s
     return scored.selectExpr("serial_number", "label = 1 AS alarmed", "base_rate", "risk")
 
 
+def score_alarm_risk(
+    spark: SparkSession, archive: str, registry: str, models: str, day: str, output: str
+) -> DataFrame:
+    """Store every sensor's risk on ``day``, such as 2025-01-31, by the newest of the ``models``."""
+    model = PipelineModel.load(f"{latest_run(spark, models)}/model")
+    history = history_of(read_parquet(spark, archive, ARCHIVE))
+    meta, scored_day = open_table(spark, registry, META).read_checked(), F.to_date(F.lit(day))
+    risks = KeyedTable(spark, output, ALARM_RISKS)
+    risks.upsert(score_day(model, history, meta, scored_day).withColumn("day", scored_day))
+    return risks.read().where(F.col("day") == scored_day)
+
+
 def alarm_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's predicted chance of an alarm on the last day, beside what happened."""
     inputs = (location_of(data_dir, spec) for spec in (ARCHIVE, META))

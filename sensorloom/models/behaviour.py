@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.measures import is_finite, is_normal
+from sensorloom.functions.measures import finite, is_finite, is_normal
+from sensorloom.models.evaluation import new_run, report
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE
 from sensorloom.session import concurrently
@@ -22,7 +23,7 @@ FEATURES = ["avg_value", "stddev_value", "avg_depth", "stddev_depth"]
 
 def behaviour_features(history: DataFrame, min_readings: int = 20) -> DataFrame:
     """Mean and deviation of both measures, over each sensor's normal readings."""
-    statistics = (_capped(F.call_function(*name.split("_"))).alias(name) for name in FEATURES)
+    statistics = (_statistic(*name.split("_")).alias(name) for name in FEATURES)
     return (
         history.where(is_normal() & is_finite("depth"))
         .groupBy("serial_number")
@@ -37,23 +38,26 @@ def cluster_sensors(
 ) -> DataFrame:
     """Group sensors by k-means on standardized features, keeping the best of several starts.
 
-    Scaling and centres are saved as a ``PipelineModel`` in ``output/model``, which assigns new
-    sensors from their ``behaviour_features``.
+    Scaling and centres are saved as a ``PipelineModel`` in a new run under ``output``. It assigns
+    new sensors from their ``behaviour_features``.
     """
     sensors = materialize(behaviour_features(history_of(read_parquet(spark, archive, ARCHIVE))))
     if sensors.isEmpty():
         return sensors.withColumn("cluster", F.lit(0))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-    scaling = Pipeline(stages=[assembler, scaler]).fit(sensors)
+    assembler = VectorAssembler(inputCols=[f"unit_{name}" for name in FEATURES], outputCol="unit")
+    scaler = StandardScaler(inputCol="unit", outputCol="features", withMean=True)
+    scaling = Pipeline(stages=[_to_unit_range(sensors), assembler, scaler]).fit(sensors)
     points = scaling.transform(sensors)
+    # Spark's k-means can fail if it is asked for more clusters than there are different points.
+    k = max(sensors.select(FEATURES).distinct().limit(clusters).count(), 2)
     attempts = (
-        partial(KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=seed).fit, points)
+        partial(KMeans(k=k, predictionCol="cluster", maxIter=100, seed=seed).fit, points)
         for seed in range(starts)
     )
     best = min(concurrently(spark, attempts), key=lambda fitted: fitted.summary.trainingCost)
-    model = PipelineModel([*scaling.stages, best])
-    model.save(f"{output}/model")
+    model, run = PipelineModel([*scaling.stages, best]), new_run(spark, output)
+    model.save(f"{run}/model")
+    report(sensors, run, sensors=F.count("*"), cost=F.lit(best.summary.trainingCost))
     return model.transform(sensors).select(*sensors.columns, "cluster")
 
 
@@ -63,6 +67,21 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_sensors(spark, location_of(data_dir, ARCHIVE), output)
 
 
-def _capped(statistic: Column) -> Column:
-    """Keep a sensor whose statistics overflow from failing the scaling of all others."""
-    return F.least(F.greatest(statistic, F.lit(-1e140)), F.lit(1e140))
+def _statistic(function: str, measure: str) -> Column:
+    """The aggregate. If its sums overflow, it is taken of values shrunk by a power of two."""
+    plain = F.call_function(function, measure)
+    shrunk = F.call_function(function, F.col(measure) / 2.0**600)
+    return F.when(is_finite(plain), plain).otherwise(shrunk * 2.0**600)
+
+
+def _to_unit_range(sensors: DataFrame) -> SQLTransformer:
+    """Divide each feature by its greatest finite magnitude, so that no variance can overflow.
+
+    This does not change the standardized features. An infinite deviation counts as the greatest.
+    """
+    sizes = sensors.agg(*(F.max(F.abs(finite(name))) for name in FEATURES)).first()
+    units = (
+        f"IF({name} = double('inf'), 1D, {name} / double('{size or 1.0!r}')) AS unit_{name}"
+        for name, size in zip(FEATURES, sizes)
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(units)} FROM __THIS__")

@@ -1,13 +1,14 @@
-"""Held-out evaluation that all models share."""
+"""Held-out evaluation, and the numbered runs in which all models are saved."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorloom.functions.clock import DAY, period_start
 from sensorloom.operators.readings import archive_clock
+from sensorloom.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,23 @@ def held_out_day(archive: DataFrame) -> Column:
     return period_start(archive_clock(archive), DAY)
 
 
-def report(predictions: DataFrame, output: str, **metrics: Column) -> dict[str, float | None]:
-    """Aggregate the metrics, save them as JSON in ``output/metrics``, and log and return them."""
-    location = f"{output}/metrics"
+def new_run(spark: SparkSession, output: str) -> str:
+    """The folder ``output/run=<number>`` for one more run, so that a rerun overwrites nothing."""
+    numbers = (int(name.partition("=")[2]) for (name,) in folders.matches(spark, output, "run=*"))
+    return f"{output}/run={max(numbers, default=-1) + 1:06d}"
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The folder of the newest run that got as far as saving its metrics."""
+    finished = folders.matches(spark, output, "run=*", "metrics", "_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"No finished run in {output}")
+    return f"{output}/{max(finished)[0]}"
+
+
+def report(predictions: DataFrame, run: str, **metrics: Column) -> dict[str, float | None]:
+    """Aggregate the metrics, save them as JSON in ``run/metrics``, and log and return them."""
+    location = f"{run}/metrics"
     totals = predictions.agg(*(metric.alias(name) for name, metric in metrics.items()))
     totals.write.json(location, ignoreNullFields=False)
     found = predictions.sparkSession.read.schema(totals.schema).json(location).first().asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import DAY, HOUR, elapsed, period_start
 from sensorloom.functions.measures import is_normal
 from sensorloom.models.daily_cycle import predict, solve, totals, with_terms
-from sensorloom.models.evaluation import held_out_day, report
+from sensorloom.models.evaluation import held_out_day, new_run, report
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE
 from sensorloom.sources.datasets import location_of, read_parquet
@@ -54,7 +54,7 @@ def backtest_forecast(spark: SparkSession, archive: str, output: str) -> DataFra
     forecasts = materialize(forecast_day(history_of(rows), held_out_day(rows)))
     report(
         forecasts,
-        output,
+        new_run(spark, output),
         hours=F.count("*"),
         forecast_mean_absolute_error=F.expr("avg(abs(forecast - actual))"),
         baseline_mean_absolute_error=F.expr("avg(abs(baseline - actual))"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.measures import finite, is_alarm, is_finite
 from sensorloom.functions.text import folded
-from sensorloom.models.evaluation import report
+from sensorloom.models.evaluation import new_run, report
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE, META
 from sensorloom.session import concurrently
@@ -83,19 +83,20 @@ def cross_predict(sensors: DataFrame, folds: int = 3) -> DataFrame:
 def classify_sensors(spark: SparkSession, archive: str, registry: str, output: str) -> DataFrame:
     """Predict every sensor's type without its own label, and save the held-out accuracy.
 
-    A ``PipelineModel`` trained on all labels is saved in ``output/model``. It labels new sensors
-    from their ``type_features``.
+    A ``PipelineModel`` trained on all labels is saved as ``model`` in a new run under ``output``.
+    It labels new sensors from their ``type_features``.
     """
     meta = open_table(spark, registry, META).read_checked()
     labels = meta.select("serial_number", folded("sensor_type").alias("recorded_type"))
     features = type_features(history_of(read_parquet(spark, archive, ARCHIVE)))
     sensors = materialize(features.join(labels, "serial_number", "left"))
+    run = new_run(spark, output)
     if model := fit_classifier(sensors):
-        model.save(f"{output}/model")
+        model.save(f"{run}/model")
     predictions = cross_predict(sensors).drop(*FEATURES)
     report(
         predictions,
-        output,
+        run,
         labelled_sensors=F.count("recorded_type"),
         held_out_accuracy=F.expr("avg(int(predicted_type = recorded_type))"),
     )

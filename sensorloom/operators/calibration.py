@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.groups import with_plain_types
 from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, lookup_join
 
 PEER_GROUP = ["hive_num", "sensor_type"]
@@ -33,7 +34,7 @@ def fit_offsets(cells: DataFrame, passes: int, limit: int = GROUP_ROW_LIMIT) ->
         for _ in range(passes):
             levels = np.bincount(slot, means - offsets[sensor], len(crowd)) / crowd
             offsets = np.bincount(sensor, means - levels[slot]) / slots
-        return pa.table(
+        fitted = pa.table(
             {
                 "serial_number": names.dictionary,
                 "hive_num": group["hive_num"][: len(slots)],
@@ -41,6 +42,7 @@ def fit_offsets(cells: DataFrame, passes: int, limit: int = GROUP_ROW_LIMIT) ->
                 "calibration_offset": offsets,
             }
         )
+        return with_plain_types(fitted)
 
     def in_memory(groups: DataFrame) -> DataFrame:
         return groups.groupBy(PEER_GROUP).applyInArrow(fit, _OFFSETS)

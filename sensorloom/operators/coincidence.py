@@ -1,39 +1,98 @@
-"""Which sensors of a hive are repeatedly active in the same minutes, without listing pairs."""
+"""Which sensors of a hive are repeatedly active in the same minutes, even if a storm hits them all."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.ordered import Series, running
-from sensorloom.operators.skew import lookup_join
+from sensorloom.operators.skew import lookup_join, skew_join
 from sensorloom.sources.scratch import materialize
 
 _WORD_BITS = 64
 # A crowded minute is matched in lanes of this many words, so that it spreads over many tasks.
 _LANE_WORDS = 16
 
+_MINUTE = ["hive_num", "minute"]
+# As a node of the graph, a sensor has a name that no pattern can have.
+_NODE = "concat(':', {})"
 _SET_KEY = ["hive_num", "word", "mask"]
 
 
-def link_sensors(marks: DataFrame) -> DataFrame:
+def link_sensors(marks: DataFrame, few: int = 8) -> DataFrame:
     """Link the sensors of a hive that share a ``minute`` in at least two different hours.
 
-    Gives every linked sensor its number of ``links`` and its ``component``. A storm would pair up
-    a whole hive, so two things stand in for pairs. Sensors with the same minutes count as one
-    *pattern*. And the patterns of a minute are kept as bits, 64 to a word, so that a pattern finds
-    its partners by combining words.
+    Gives every linked sensor its number of ``links`` and its ``component``. Sensors are paired only
+    in minutes that ``few`` of them share. A crowded minute would pair up a whole hive, so sensors
+    with the same crowded minutes count as one *pattern*, whatever else they do.
     """
-    sensors = materialize(
-        marks.groupBy("hive_num", "serial_number")
-        .agg(F.sort_array(F.collect_set("minute")).alias("minutes"))
-        .where("floor(array_min(minutes) / 60) < floor(array_max(minutes) / 60)")
-        .withColumn("pattern", F.sha2(F.to_json(F.struct("hive_num", "minutes")), 256))
+    marks = materialize(marks.select(*_MINUTE, "serial_number"))
+    crowds = marks.groupBy(_MINUTE).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = materialize(lookup_join(marks, crowds, _MINUTE))
+    crowded, sparse = shared.where(F.col("crowd") > few), shared.where(F.col("crowd") <= few)
+
+    # Sums of hashes name a set of minutes in 128 bits without ever holding it in one place.
+    digest = (F.bit_xor(F.xxhash64(F.lit(seed), *_MINUTE)) for seed in range(2))
+    pattern = F.sha2(F.concat_ws(",", *digest), 256).alias("pattern")
+    sensors = materialize(crowded.groupBy("hive_num", "serial_number").agg(pattern))
+    patterns = sensors.groupBy("hive_num", "pattern").agg(
+        F.count("*").alias("count"), F.min("serial_number").alias("serial_number")
+    )
+    seats = materialize(_seat(patterns))
+    present = materialize(lookup_join(crowded.drop("hive_num"), seats, ["serial_number"]))
+
+    pattern_links, pattern_edges = _link_patterns(seats, present)
+    in_crowds = materialize(lookup_join(sensors, pattern_links, ["pattern"]))
+    pairs = materialize(_further_links(sparse, crowded))
+    edges = (
+        pattern_edges.union(in_crowds.selectExpr("hive_num", "pattern", _NODE.format("serial_number")))
+        .union(pairs.selectExpr("hive_num", _NODE.format("a"), _NODE.format("b")))
+        .orderBy("hive_num", "a")
+    )
+    links = (
+        in_crowds.select("hive_num", "serial_number", "links")
+        .union(pairs.select("hive_num", F.explode(F.array("a", "b")), F.lit(1)))
+        .groupBy("hive_num", "serial_number")
+        .agg(F.sum("links").alias("links"))
+        .withColumn("node", F.expr(_NODE.format("serial_number")))
     )
-    seats = materialize(_seat(sensors.groupBy("hive_num", "pattern", "minutes").count()))
-    partners = materialize(_partner_sets(seats))
+    return links.join(connected_components(edges), "node").drop("node")
+
+
+def _further_links(sparse: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The linked pairs (a, b) that would not be linked without their sparse minutes."""
+
+    def hours(kind: str) -> list[Column]:
+        return [F.expr(f"{end}(floor(minute / 60)) AS {end}_{kind}") for end in ("min", "max")]
+
+    def named(marks: DataFrame, end: str) -> DataFrame:
+        return marks.selectExpr(*_MINUTE, f"serial_number AS {end}")
 
+    pair = ["hive_num", "a", "b"]
+    met = named(sparse, "a").join(named(sparse, "b"), _MINUTE).where("a < b")
+    pairs = materialize(met.groupBy(pair).agg(*hours("sparse")))
+    also_crowded = (
+        skew_join(pairs.select(pair), named(crowded, "a"), ["hive_num", "a"])
+        .join(named(crowded, "b"), [*_MINUTE, "b"])
+        .groupBy(pair)
+        .agg(*hours("crowded"))
+    )
+    return (
+        pairs.join(also_crowded, pair, "left")
+        .where("min_crowded <=> max_crowded")
+        .where("least(min_sparse, min_crowded) < greatest(max_sparse, max_crowded)")
+        .select(pair)
+    )
+
+
+def _link_patterns(seats: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``links`` that crowded minutes give a sensor of each pattern, and edges between patterns.
+
+    The patterns of a minute are kept as bits, 64 to a word, so that a pattern finds its partners
+    by combining words.
+    """
+    partners = materialize(_partner_sets(present))
     members = (
         partners.select(_SET_KEY)
         .distinct()
@@ -47,11 +106,9 @@ def link_sensors(marks: DataFrame) -> DataFrame:
     # A set's members are connected through whoever reaches it, so edges to its leader suffice.
     ends = ("hive_num", "pattern AS a", "leader AS b")
     edges = reached.selectExpr(*ends).union(members.selectExpr(*ends)).distinct()
-    labels = connected_components(edges.orderBy("hive_num", "a"))
     # Every pattern is among its own partners.
     links = reached.groupBy("pattern").agg((F.sum("sensors") - 1).alias("links"))
-    linked = links.where("links > 0").join(labels.withColumnRenamed("node", "pattern"), "pattern")
-    return lookup_join(sensors, linked, ["pattern"]).drop("pattern", "minutes")
+    return links.where("links > 0"), materialize(edges)
 
 
 def _seat(patterns: DataFrame) -> DataFrame:
@@ -64,18 +121,17 @@ def _seat(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _partner_sets(seats: DataFrame) -> DataFrame:
+def _partner_sets(present: DataFrame) -> DataFrame:
     """Per pattern and word, the ``mask`` of the patterns that it meets in two or more hours."""
-    minute = ["hive_num", "minute"]
-    present = seats.selectExpr("*", "explode(minutes) AS minute", f"word div {_LANE_WORDS} AS lane")
-    bitmaps = present.groupBy(*minute, "word").agg(F.bit_or("bit").alias("mask"))
-    per_lane = present.select(*minute, "lane").distinct().join(bitmaps, minute)
+    present = present.selectExpr("*", f"word div {_LANE_WORDS} AS lane")
+    bitmaps = present.groupBy(*_MINUTE, "word").agg(F.bit_or("bit").alias("mask"))
+    per_lane = present.select(*_MINUTE, "lane").distinct().join(bitmaps, _MINUTE)
 
     key = ["hive_num", "pattern", "word"]
     earlier = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        present.select(*minute, "lane", "pattern")
-        .join(per_lane, [*minute, "lane"])
+        present.select(*_MINUTE, "lane", "pattern")
+        .join(per_lane, [*_MINUTE, "lane"])
         .groupBy(*key, F.floor(F.col("minute") / 60).alias("hour"))
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("again", F.col("mask").bitwiseAND(F.bit_or("mask").over(earlier)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import floor_div
+from sensorloom.operators.groups import with_plain_types
 from sensorloom.operators.ordered import with_overlap
 from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size
 
@@ -41,7 +42,7 @@ def compress(
         return (_keep_in_one_pass(batch, band, heartbeat) for batch in batches)
 
     def block_hops(readings: pa.Table) -> pa.Table:
-        hops = _with_hops(readings.sort_by("at"), band, heartbeat)
+        hops = _with_hops(with_plain_types(readings).sort_by("at"), band, heartbeat)
         return hops.filter(pc.invert(hops["borrowed"])).drop_columns(["block", "borrowed"])
 
     def in_one_pass(sensors: DataFrame) -> DataFrame:
@@ -62,16 +63,17 @@ def compress(
 
 
 def _keep_in_one_pass(sensors: pa.RecordBatch, band: float, heartbeat: int) -> pa.RecordBatch:
-    """Step through the ``points`` of whole sensors in time order."""
+    """Follow the chain through the ``points`` of whole sensors.
+
+    The sensors are laid end to end on one clock, a heartbeat apart, so that one chain serves all.
+    """
     owner = sensors["points"].value_parent_indices().to_numpy()
     at, value = (field.to_numpy() for field in sensors["points"].flatten().flatten())
     order = np.lexsort((at, owner))
-    kept, current, level, due = [], None, 0.0, 0
-    points = zip(*(field[order].tolist() for field in (owner, at, value)))
-    for position, (sensor, time, reading) in enumerate(points):
-        if sensor != current or time >= due or abs(reading - level) > band:
-            kept.append(position)
-            current, level, due = sensor, reading, time + heartbeat
+    pauses = np.where(np.diff(owner[order]), heartbeat, np.minimum(np.diff(at[order]), heartbeat))
+    clock = np.append(0, np.cumsum(pauses))
+    due = np.searchsorted(clock, clock + heartbeat)
+    kept = _reached(np.minimum(due, _next_change(value[order], band)), 0)
     rows = order[kept]
     return pa.record_batch(
         {
@@ -83,6 +85,15 @@ def _keep_in_one_pass(sensors: pa.RecordBatch, band: float, heartbeat: int) -> p
     )
 
 
+def _reached(following: np.ndarray, first: int) -> np.ndarray:
+    """The indexes on the chain from ``first``. Each pass doubles the known part and the stride."""
+    end = len(following)
+    jump, chain = np.append(following, end), np.array([first])
+    while chain[-1] < end:
+        chain, jump = np.append(chain, jump[chain]), jump[jump]
+    return chain[chain < end]
+
+
 def _chain(hops: DataFrame, span: int, heartbeat: int, limit: int) -> DataFrame:
     """The rows that are reached by hopping from each sensor's first row.
 
@@ -95,7 +106,7 @@ def _chain(hops: DataFrame, span: int, heartbeat: int, limit: int) -> DataFrame:
         return _walk(rows, rows)
 
     def shortcuts(rows: pa.Table) -> pa.Table:
-        return _shortcuts(rows.sort_by("at"), span, heartbeat)
+        return _shortcuts(with_plain_types(rows).sort_by("at"), span, heartbeat)
 
     def whole_sensors(rows: DataFrame) -> DataFrame:
         return rows.groupBy("serial_number").applyInArrow(from_first_row, _HOP_SCHEMA)
@@ -119,11 +130,7 @@ def _walk(rows: pa.Table, entries: pa.Table) -> pa.Table:
     at = rows["at"].to_numpy()
     following = np.searchsorted(at, rows["due"].to_numpy())
     index = np.searchsorted(at, pc.min(entries["at"]).as_py()) if len(entries) else len(rows)
-    reached = []
-    while index < len(rows):
-        reached.append(index)
-        index = following[index]
-    return rows.take(np.array(reached, dtype=np.int64)).select(_HOP_COLUMNS)
+    return with_plain_types(rows.take(_reached(following, index)).select(_HOP_COLUMNS))
 
 
 def _shortcuts(rows: pa.Table, span: int, heartbeat: int) -> pa.Table:

@@ -23,8 +23,8 @@ def top_rows(
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
-    """Per key, the whole row that is greatest in the columns ``by``, nulls included."""
-    return top_rows(rows, keys, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
+    """Per key, the whole row that is greatest in the expressions ``by``, nulls included."""
+    return top_rows(rows, keys, [F.expr(order).desc() for order in by], 1, "_rank").drop("_rank")
 
 
 def compare(fresh: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

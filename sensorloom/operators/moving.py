@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,9 +12,14 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import floor_div
 from sensorloom.operators.ordered import running, with_overlap
 from sensorloom.operators.readings import SENSOR_HOURS
+from sensorloom.sources.scratch import materialize
 
-# A weight below which a value cannot show in a double, short of being 1e34 times the others.
-_NEGLIGIBLE_WEIGHT = 1e-50
+# What is left of a value after one page of rows; little enough for few pages, far from underflow.
+_PAGE_DECAY = 1e-25
+# After this many pages, even the largest double has decayed to exactly zero.
+_PAGES_TO_ZERO = math.ceil(
+    (math.log(math.ulp(0.0)) - math.log(sys.float_info.max)) / math.log(_PAGE_DECAY)
+)
 
 
 def with_span_statistics(rows: DataFrame, keys: Sequence[str], name: str, span: int) -> DataFrame:
@@ -73,26 +79,42 @@ def _pooled(near: Column, far: Column) -> Column:
 def with_smoothing(history: DataFrame, points: int, alpha: float) -> DataFrame:
     """Add ``moving_avg`` of the last ``points`` values, and ``ewma`` with weight ``alpha``.
 
-    The exponential average is a running sum of geometrically weighted values. Rows are numbered
-    and cut into pages, each of which borrows the earlier rows that still weigh enough to show in
-    a double. The page is kept so short that its weights cannot underflow.
+    Rows are numbered and cut into pages. Within a page, the exponential average is a running sum
+    of geometrically weighted values, plus what is left of the average with which the page began.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
-    memory = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, 1 - alpha))
-    if not 1 <= points <= memory:
-        raise ValueError(f"with this alpha, points must lie between 1 and {memory}")
-    page = 4 * memory
+    if points < 1:
+        raise ValueError("points must be positive")
+    page = math.ceil(math.log(_PAGE_DECAY, 1 - alpha))
     position, value = F.col("position"), F.col("value")
-    numbered = running(history, SENSOR_HOURS, before={"position": (F.sum, F.lit(1))})
-    window = Window.partitionBy("serial_number", "block").orderBy("position")
-    weight = F.pow(1 - alpha, (F.col("block") + 1) * page - position)
+    numbered = materialize(running(history, SENSOR_HOURS, before={"position": (F.sum, F.lit(1))}))
+    weight = F.pow(1 - alpha, page - 1 - position % page)
     weighted = F.when(position == 0, value).otherwise(alpha * value) * weight
-    ewma = F.sum(weighted).over(window.rowsBetween(Window.unboundedPreceding, 0)) / weight
+    totals = numbered.groupBy("serial_number", floor_div(position, page).alias("block"))
+    starts = _page_starts(totals.agg(F.sum(weighted).alias("total")), (1 - alpha) ** page)
+
+    window = Window.partitionBy("serial_number", "block").orderBy("position")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    own = F.sum(F.when(~F.col("borrowed"), weighted)).over(so_far) / weight
+    carried = F.zeroifnull("start") * F.pow(1 - alpha, position % page + 1)
     moving_avg = F.avg(value).over(window.rowsBetween(1 - points, 0))
     return (
-        with_overlap(numbered, position, page, memory)
-        .withColumns({"moving_avg": moving_avg, "ewma": ewma})
+        with_overlap(numbered, position, page, points - 1)
+        .join(starts, ["serial_number", "block"], "left")
+        .withColumns({"moving_avg": moving_avg, "ewma": own + carried})
         .where("NOT borrowed")
         .select(*history.columns, "moving_avg", "ewma")
     )
+
+
+def _page_starts(pages: DataFrame, decay: float) -> DataFrame:
+    """The average at the ``start`` of each page, folded from the ``total`` of the pages before."""
+    later = F.explode(F.sequence(F.col("block") + 1, F.col("block") + _PAGES_TO_ZERO + 1))
+    earlier = F.sort_array(F.collect_list("earlier"))
+    start = F.aggregate(earlier, F.lit(0.0), lambda average, page: decay * average + page.total)
+    return (
+        pages.select("serial_number", F.struct("block", "total").alias("earlier"), later.alias("block"))
+        .groupBy("serial_number", "block")
+        .agg(start.alias("start"))
+    )

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from sensorloom.functions.arrival import arrival
 from sensorloom.functions.clock import HOUR, MILLISECOND, SLOT, period_index, period_start
 from sensorloom.operators.ordered import Series, with_overlap
 
 # History has one row per sensor and millisecond, so no such block exceeds 3.6 million rows.
 SENSOR_HOURS = Series(("serial_number",), "ts", "hour")
 
-# An hour of one sensor is crowded if it has about this many archived rows, copies included.
-_CROWDED_ROWS = 50_000
-_SAMPLED_SHARE = 0.001
-
 
 def is_valid() -> Column:
     """Whether a reading has a time and a sensor. Never null."""
@@ -26,13 +23,6 @@ def stored_form(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid()).withColumn("ts", period_start("ts", MILLISECOND))
 
 
-def has_crowded_hour(archive: DataFrame) -> bool:
-    """Whether some sensor floods a single hour. This only chooses a plan, so a sample suffices."""
-    sample = archive.sample(_SAMPLED_SHARE, seed=0).where(is_valid())
-    hours = sample.groupBy("serial_number", period_index("ts", HOUR)).count()
-    return not hours.where(F.col("count") > _CROWDED_ROWS * _SAMPLED_SHARE).isEmpty()
-
-
 def without_copies(archive: DataFrame) -> DataFrame:
     """Each ``seq`` once, however often it was written. Resends have their own ``seq`` and stay.
 
@@ -47,48 +37,27 @@ def distinct_messages(archive: DataFrame, *columns: str) -> DataFrame:
     return without_copies(archive.where(is_valid()).select("seq", *columns))
 
 
-def hourly_messages(archive: DataFrame) -> DataFrame:
-    """Sensor, ``hour``, time and measures of every valid message, once.
-
-    Unless an hour is crowded, the one shuffle also gathers each sensor's hours, which serves the
-    grouping that follows.
-    """
-    rows = archive.where(is_valid()).withColumn("hour", period_index("ts", HOUR))
-    if not has_crowded_hour(archive):
-        rows = rows.repartition(*SENSOR_HOURS.block_key)
-    return without_copies(rows.select("seq", *SENSOR_HOURS.block_key, "ts", "depth", "value"))
-
-
-def last_writes(rows: DataFrame, *further_keys: str) -> DataFrame:
-    """Per sensor and ``ts``, the row with the highest ``seq``, chosen partly before the shuffle.
+def last_writes(rows: DataFrame) -> DataFrame:
+    """Per sensor and ``ts``, the row that arrived last, chosen partly before the shuffle.
 
     Each column has an aggregate of its own, so that Spark drops the unused ones and keeps to a hash
     aggregate while only numbers are left.
     """
-    key = ["serial_number", "ts", *further_keys]
-    winners = (F.max_by(name, "seq").alias(name) for name in rows.columns if name not in key)
-    return rows.groupBy(key).agg(*winners).select(rows.columns)
+    key = ["serial_number", "ts"]
+    winners = (F.max_by(name, "arrival").alias(name) for name in rows.columns if name not in key)
+    return rows.withColumn("arrival", arrival()).groupBy(key).agg(*winners).select(rows.columns)
 
 
 def history_of(archive: DataFrame, overlap: int = 0) -> DataFrame:
     """The last write of every sensor and millisecond, with its ``hour`` since 1970.
 
     With an ``overlap``, each hour also has the rows from that long before it, marked ``borrowed``.
-
-    Normally the rows are sorted by sensor and hour, so that one shuffle serves this and the windows
-    and aggregates that follow. If an hour is crowded, as when a clock is stuck, its copies are
-    instead combined before the shuffle and its milliseconds spread over all tasks.
+    Copies are combined before the shuffle, so a stuck clock crowds no task.
     """
-    rows = stored_form(archive)
+    rows = last_writes(stored_form(archive))
     if overlap:
-        rows = with_overlap(rows, F.unix_micros("ts"), HOUR, overlap, "hour")
-    else:
-        rows = rows.withColumn("hour", period_index("ts", HOUR))
-
-    if has_crowded_hour(archive):
-        return last_writes(rows, "hour")
-    following = F.lead("ts").over(SENSOR_HOURS.within_block().orderBy("ts", "seq"))
-    return rows.withColumn("_next", following).where("_next IS DISTINCT FROM ts").drop("_next")
+        return with_overlap(rows, F.unix_micros("ts"), HOUR, overlap, "hour")
+    return rows.withColumn("hour", period_index("ts", HOUR))
 
 
 def by_slot(history: DataFrame) -> GroupedData:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions.arrival import arrival
 from sensorloom.functions.clock import DAY, MINUTE, elapsed, period_start, utc_day
 from sensorloom.functions.measures import is_alarm
 from sensorloom.operators.keyed import top_rows
@@ -25,8 +26,8 @@ def newest_readings(archive: DataFrame) -> DataFrame:
         archive.where(is_valid())
         .groupBy("serial_number")
         .agg(
-            F.max_by(reading, F.struct("ts", "seq")).alias("newest"),
-            F.max_by("ts", "seq").alias("last_written_ts"),
+            F.max_by(reading, F.struct("ts", arrival())).alias("newest"),
+            F.max_by("ts", arrival()).alias("last_written_ts"),
         )
         .select("serial_number", "newest.*", "last_written_ts")
         .withColumn("displaced", F.col("last_written_ts") < F.col("ts"))
@@ -46,10 +47,10 @@ def newest_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_states(archive: DataFrame, meta: DataFrame, silent_after: int = DAY) -> DataFrame:
     """Every registered sensor with its last-written reading and alarm, and what they amount to."""
-    alarm_order = F.when(is_alarm(), F.col("seq"))
+    alarm_order = F.when(is_alarm(), arrival())
     latest = {
-        "last_ts": F.max_by("ts", "seq"),
-        "last_value": F.max_by("value", "seq"),
+        "last_ts": F.max_by("ts", arrival()),
+        "last_value": F.max_by("value", arrival()),
         "alarm_ts": F.max_by("ts", alarm_order),
         "alarm_value": F.max_by("value", alarm_order),
     }
@@ -57,7 +58,7 @@ def sensor_states(archive: DataFrame, meta: DataFrame, silent_after: int = DAY)
         archive.where(is_valid())
         .groupBy("serial_number")
         .agg(
-            F.max_by("written_at", "seq").alias("last_written"),
+            F.max_by("written_at", arrival()).alias("last_written"),
             *(column.alias(name) for name, column in latest.items()),
         )
     )

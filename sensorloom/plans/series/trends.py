@@ -111,7 +111,7 @@ def compare_maintenance(archive: DataFrame, meta: DataFrame, span: int = 2 * DAY
             F.count_if(is_on_side & is_alarm()).alias(f"alarms_{side}"),
             F.avg(F.when(is_on_side & ~is_alarm(), F.col("value"))).alias(f"normal_avg_{side}"),
         ]
-    readings = stored_form(archive).select("seq", "serial_number", "ts", "value")
+    readings = stored_form(archive).select("seq", "written_at", "serial_number", "ts", "value")
     dated = skew_join(readings, meta.select("serial_number", "main_date"), META.key)
     return (
         last_writes(dated.where((offset >= -span) & (offset < span)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions.arrival import arrival
 from sensorloom.functions.clock import (
     MILLISECOND,
     MINUTE,
@@ -16,7 +17,7 @@ from sensorloom.functions.clock import (
 )
 from sensorloom.operators.ordered import Series, running, with_previous, with_quantile_blocks
 from sensorloom.operators.percentiles import exact_percentiles
-from sensorloom.operators.readings import distinct_messages, hourly_messages
+from sensorloom.operators.readings import distinct_messages
 from sensorloom.schemas import ARCHIVE, FRAMES, MEASURES
 from sensorloom.sources.datasets import load
 
@@ -57,10 +58,10 @@ def reconcile(archive: DataFrame) -> DataFrame:
         f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in MEASURES
     )
     return (
-        hourly_messages(archive)
-        .groupBy("serial_number", "hour", period_start("ts", MILLISECOND).alias("ts"))
+        distinct_messages(archive, "serial_number", "ts", *MEASURES)
+        .groupBy("serial_number", period_start("ts", MILLISECOND).alias("ts"))
         .agg(F.count("*").alias("messages"), F.expr(disagree).alias("disagree"))
-        .groupBy("serial_number", "hour", period_start("ts", MINUTE).alias("time_bucket"))
+        .groupBy("serial_number", period_start("ts", MINUTE).alias("time_bucket"))
         .agg(
             F.sum("messages").alias("summary_count"),
             F.count("*").alias("detail_count"),
@@ -68,7 +69,6 @@ def reconcile(archive: DataFrame) -> DataFrame:
         )
         .where("summary_count > detail_count")
         .withColumn("time_bucket", minute_label("time_bucket"))
-        .drop("hour")
     )
 
 
@@ -83,8 +83,9 @@ def measure_lateness(archive: DataFrame, late_seconds: float = 60.0) -> DataFram
     A message is out of order if its sensor sent a later ``ts`` before, through any gateway.
     """
     messages = distinct_messages(archive, "edge_id", "serial_number", "ts", "written_at")
-    arrivals = Series(("serial_number",), "seq", "block")
-    blocks = with_quantile_blocks(messages, "seq", like=archive)
+    arrivals = Series(("serial_number",), "arrival", "block")
+    ordered, like = (rows.withColumn("arrival", arrival()) for rows in (messages, archive))
+    blocks = with_quantile_blocks(ordered, "arrival", like)
     delays = (
         running(blocks, arrivals, before={"newest": (F.max, "ts")})
         .where("edge_id != ''")

@@ -9,6 +9,7 @@ from sensorloom.functions.clock import HOUR, SECOND, elapsed, period_index
 from sensorloom.operators.ordered import Series, running, with_previous
 from sensorloom.operators.readings import SENSOR_HOURS
 from sensorloom.operators.runs import label_runs
+from sensorloom.operators.skew import skew_join
 from sensorloom.sources.datasets import load_history
 from sensorloom.sources.scratch import materialize
 
@@ -53,17 +54,15 @@ def find_gaps(history: DataFrame, longer_than: int = 30 * SECOND) -> DataFrame:
     counter = materialize(running(instants, timeline, before={"earlier": (F.sum, "readings")}))
     at_start = counter.selectExpr("edge_id", "ts AS gap_start", "earlier + readings AS by_start")
     at_end = counter.selectExpr("edge_id", "ts AS gap_end", "earlier AS before_end")
-    return (
-        gaps.join(at_start, ["edge_id", "gap_start"], "left")
-        .join(at_end, ["edge_id", "gap_end"], "left")
-        .select(
-            "serial_number",
-            "gap_start",
-            "gap_end",
-            (elapsed("gap_start", "gap_end") / SECOND).alias("gap_seconds"),
-            "edge_id",
-            F.expr("before_end - by_start AS gateway_readings"),
-        )
+    # A gateway polls its sensors at one instant, so they all meet on these keys.
+    started = materialize(skew_join(gaps, at_start, ["edge_id", "gap_start"], "left"))
+    return skew_join(started, at_end, ["edge_id", "gap_end"], "left").select(
+        "serial_number",
+        "gap_start",
+        "gap_end",
+        (elapsed("gap_start", "gap_end") / SECOND).alias("gap_seconds"),
+        "edge_id",
+        F.expr("before_end - by_start AS gateway_readings"),
     )
 
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
+from sensorloom.functions.arrival import ARRIVAL
+from sensorloom.functions.clock import DAY
+
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
@@ -29,10 +32,12 @@ class TableSpec:
 
     Attributes:
         key: Columns that identify a row. Writing a key again replaces its row.
-        precedence: If set, the row with the highest value here wins, whenever it was written.
+        precedence: An expression. If set, the row with its highest value wins, whenever written.
         newest_first: Columns by which files are sorted, descending, so that scans can skip.
-        compact_after: Number of pending change batches at which a write also compacts the table.
-            Tables that are too large for that leave it unset and are compacted on a schedule.
+        by_day: The column whose day partitions the table. A key must always have the same day, and
+            keys can be deleted only if this column is one of them.
+        lifetime: Microseconds after its ``written_at`` at which a row expires.
+        compact_after: Number of pending change batches beyond which a write also compacts.
     """
 
     name: str
@@ -40,7 +45,9 @@ class TableSpec:
     key: tuple[str, ...] = ()
     precedence: str | None = None
     newest_first: tuple[str, ...] = ()
-    compact_after: int | None = None
+    by_day: str | None = None
+    lifetime: int | None = None
+    compact_after: int = 32
 
     @property
     def schema(self) -> T.StructType:
@@ -79,7 +86,9 @@ FRAMES = TableSpec(
     },
 )
 
-REJECTED_FRAMES = TableSpec("rejected_frames", {**FRAMES.columns, "reason": STRING}, key=("seq",))
+REJECTED_FRAMES = TableSpec(
+    "rejected_frames", {**FRAMES.columns, "reason": STRING}, key=("seq",), by_day="broker_ts"
+)
 
 ARCHIVE = TableSpec(
     "sensor_archive",
@@ -109,13 +118,13 @@ DETAIL = TableSpec(
     "sensor_detail",
     STORED_READING_COLUMNS,
     key=("serial_number", "time_bucket", "ts"),
-    precedence="seq",
+    precedence=ARRIVAL,
     newest_first=("time_bucket", "serial_number", "ts"),
+    by_day="time_bucket",
+    lifetime=7 * DAY,
 )
 
-LAST = TableSpec(
-    "last", STORED_READING_COLUMNS, key=("serial_number",), precedence="seq", compact_after=32
-)
+LAST = TableSpec("last", STORED_READING_COLUMNS, key=("serial_number",), precedence=ARRIVAL)
 
 ALARM = replace(LAST, name="sensor_alarm")
 
@@ -137,7 +146,6 @@ META = TableSpec(
         "lat_long": STRING,
     },
     key=("serial_number",),
-    compact_after=32,
 )
 
 META_COPY = replace(META, name="dup_sensor_meta")
@@ -163,6 +171,7 @@ SUMMARY = TableSpec(
     },
     key=("serial_number", "time_bucket"),
     newest_first=("time_bucket",),
+    by_day="time_bucket",
 )
 
 FULL_SUMMARY = replace(
@@ -183,5 +192,4 @@ INGEST_COUNT = TableSpec(
     "count",
     {"pk": INT, "ts": TIMESTAMP, "count": LONG, "count_ma": DOUBLE},
     key=("pk", "ts"),
-    compact_after=32,
 )

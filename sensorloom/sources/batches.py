@@ -6,7 +6,8 @@ marker there. A failed write is therefore invisible, and nothing stored is ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,12 @@ from sensorloom.sources import folders
 # The partition column that names a row's batch. Later batches have greater names.
 BATCH = "batch"
 
+# The kinds of batch, in the order in which they apply if they have the same number.
 CHANGE = "change"
 SNAPSHOT = "snapshot"
+TIDIED = "tidied"
+
+_MARKER = "_SUCCESS"
 
 
 class Batch(NamedTuple):
@@ -28,6 +33,11 @@ class Batch(NamedTuple):
     kind: str
     tag: str
 
+    @classmethod
+    def of(cls, folder: str) -> Batch:
+        number, kind, tag = folder.removeprefix(f"{BATCH}=").split("-", 2)
+        return cls(int(number), kind, tag)
+
     @property
     def folder(self) -> str:
         return f"{BATCH}={self.number:010d}-{self.kind}-{self.tag}"
@@ -36,27 +46,33 @@ class Batch(NamedTuple):
 class BatchFolder:
     """The batches at one location. One writer at a time may add to them."""
 
+    _written_in_this_run: set[str] = set()
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def path(self, batch: Batch) -> str:
-        return f"{self.location}/{batch.folder}"
+    def path(self, batch: Batch, partition: str = "") -> str:
+        return f"{self.location}/{batch.folder}/{partition}".rstrip("/")
 
     def attempts(self) -> list[Batch]:
         """All batches, finished or not, newest first."""
         names = reversed(folders.children(self.spark, self.location))
-        labels = (name.partition("=") for name in names)
-        parts = (label.split("-", 2) for column, _, label in labels if column == BATCH)
-        return [Batch(int(number), kind, tag) for number, kind, tag in parts]
+        return [Batch.of(name) for name in names if name.startswith(f"{BATCH}=")]
 
-    def finished(self) -> Iterator[Batch]:
-        """The complete batches, newest first."""
-        return (batch for batch in self.attempts() if self._is_finished(batch))
+    def finished(self) -> dict[Batch, list[str]]:
+        """The complete batches, newest first, each with the names of its partition folders."""
+        entries = defaultdict(set)
+        for folder, name in folders.matches(self.spark, self.location, "*", f"{{{_MARKER},*=*}}"):
+            if folder.startswith(f"{BATCH}="):
+                entries[Batch.of(folder)].add(name)
+        complete = sorted((batch for batch in entries if _MARKER in entries[batch]), reverse=True)
+        return {batch: sorted(entries[batch] - {_MARKER}) for batch in complete}
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed; a replayed micro-batch asks this."""
-        return any(batch.tag == tag and self._is_finished(batch) for batch in self.attempts())
+        tagged = (batch for batch in self.attempts() if batch.tag == tag)
+        return any(folders.exists(self.spark, self.path(batch, _MARKER)) for batch in tagged)
 
     def holds_other_data(self) -> bool:
         """Whether the location is a file, or a folder that something else has filled."""
@@ -68,12 +84,17 @@ class BatchFolder:
             raise ValueError(f"{self.location} holds other data and can only be read.")
 
     def add(
-        self, rows: DataFrame, tag: str | None = None, kind: str = CHANGE, number: int | None = None
-    ) -> None:
-        """Write one more batch, unless one with the same tag is there already."""
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        kind: str = CHANGE,
+        number: int | None = None,
+        partition_by: str | None = None,
+    ) -> Batch | None:
+        """Write and return one more batch, unless one with the same tag is there already."""
         self.require_writable()
         if tag is not None and self.has(tag):
-            return
+            return None
         attempts = self.attempts()
         if number is None:
             number = attempts[0].number + 1 if attempts else 0
@@ -81,20 +102,24 @@ class BatchFolder:
         twins = [int(batch.tag) for batch in attempts if batch[:2] == (number, kind)]
         batch = Batch(number, kind, tag or f"{max(twins, default=-1) + 1:06d}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(batch))
+        writer.parquet(self.path(batch), partitionBy=partition_by)
+        self._written_in_this_run.add(self.path(batch))
+        return batch
 
-    def read(
-        self, columns: dict[str, DataType], batches: Sequence[Batch] | None = None
-    ) -> DataFrame:
-        """Rows of the given batches, or of all complete ones, with the ``batch`` column."""
+    def read(self, columns: dict[str, DataType], paths: Sequence[str] | None = None) -> DataFrame:
+        """Rows under the given ``paths``, or of all complete batches, with the ``batch`` column."""
         columns = {**columns, BATCH: STRING}
-        paths = [self.path(batch) for batch in (self.finished() if batches is None else batches)]
+        paths = list(map(self.path, self.finished()) if paths is None else paths)
         if not paths:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(struct_of(columns)).load(
-            paths, format="parquet", basePath=self.location
-        )
-
-    def _is_finished(self, batch: Batch) -> bool:
-        return folders.exists(self.spark, f"{self.path(batch)}/_SUCCESS")
+        reader = self.spark.read.schema(struct_of(columns))
+        return reader.load(paths, format="parquet", basePath=self.location).selectExpr(*columns)
+
+    def remove_if_own(self, batch: Batch, partition: str = "") -> bool:
+        """Remove a batch or one of its partitions, but only if this very process wrote it."""
+        if self.path(batch) not in self._written_in_this_run:
+            return False
+        folders.remove(self.spark, self.path(batch, partition))
+        self._written_in_this_run.discard(self.path(batch, partition))
+        return True

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from sensorloom.operators.keyed import keep_latest
 from sensorloom.schemas import TableSpec
+from sensorloom.sources.options import session_options, split_options
 
 
 class CassandraTable:
     """An existing table at ``cassandra://keyspace/table``, where every write is an upsert.
 
-    The connector must be on the class path, with ``spark.cassandra.connection.host`` set. Between
-    writes the store lets the later one win, so a precedence column orders only rows of one write.
+    The connector must be on the class path. Its options can follow the location after a ``?``, or
+    be set as ``spark.sensorloom.cassandra.<option>``. Between writes the store lets the later one
+    win, so a precedence orders only rows of one write.
     """
 
     SCHEME = "cassandra://"
@@ -22,15 +24,22 @@ class CassandraTable:
         self.spark = spark
         self.location = location
         self.spec = spec
-        keyspace, table = location.removeprefix(self.SCHEME).split("/")
-        self._options = {"keyspace": keyspace, "table": table}
+        address, given = split_options(location)
+        keyspace, table = address.removeprefix(self.SCHEME).split("/")
+        place = {"keyspace": keyspace, "table": table}
+        self._options = {**session_options(spark, "cassandra"), **given, **place}
+
+    def create(self) -> None:
+        """Fail unless the table exists; creating it is up to the store's administrator."""
+        self.read()
 
     def read(self) -> DataFrame:
         """The declared columns that the table has; it need not store ``seq`` or ``written_at``."""
         stored = self.spark.read.format(self.FORMAT).options(**self._options).load()
         return stored.select([name for name in self.spec.columns if name in stored.columns])
 
-    def read_checked(self) -> DataFrame:
+    def read_checked(self, now: Column | None = None) -> DataFrame:
+        """The store hides expired rows by its own clock, so ``now`` is not needed."""
         rows = self.read()
         self.spec.check(rows.schema)
         return rows

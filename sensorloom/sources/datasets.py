@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators.readings import history_of
 from sensorloom.schemas import ARCHIVE, FRAMES, TableSpec
+from sensorloom.sources import folders
 from sensorloom.sources.topics import read_frames
 
 
@@ -18,6 +19,15 @@ def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.schema).parquet(location).selectExpr(*spec.columns)
 
 
+def append_missing(messages: DataFrame, location: str) -> None:
+    """Append to a plain Parquet folder the rows whose ``seq`` it does not hold yet."""
+    spark = messages.sparkSession
+    if folders.exists(spark, location):
+        stored = spark.read.schema("seq long").parquet(location).select("seq")
+        messages = messages.join(stored, "seq", "left_anti")
+    messages.write.mode("append").parquet(location)
+
+
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_parquet(spark, location_of(data_dir, spec), spec)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -32,12 +33,31 @@ def children(spark: SparkSession, location: str) -> list[str]:
     store, path = _open(spark, location)
     if not store.exists(path):
         return []
+    names = (entry.rpartition("/")[2] for entry in _paths(spark, store.listStatus(path)))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def matches(spark: SparkSession, location: str, *patterns: str) -> list[list[str]]:
+    """What lies below a folder and fits one glob pattern per level, as one name per level."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+    store, path = _open(spark, "/".join([literal, *patterns]))
+    found = store.globStatus(path)
+    paths = [] if found is None else _paths(spark, found)
+    return [entry.split("/")[-len(patterns) :] for entry in paths]
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
     # The listing crosses from the JVM as one string; entry by entry would be far slower.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(path))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     scheme = listing.partition(":")[0]
-    names = (entry.rpartition("/")[2] for entry in listing.split(f",{scheme}:") if entry)
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [entry for entry in listing.split(f",{scheme}:") if entry]
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder. Callers must have made it themselves, in this run."""
+    store, path = _open(spark, location)
+    store.delete(path, True)
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

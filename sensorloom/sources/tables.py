@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions.clock import DAY, period_index, shifted
 from sensorloom.operators.keyed import DELETED, as_changes, compare, keep_latest
-from sensorloom.schemas import BOOLEAN, SchemaMismatch, TableSpec
+from sensorloom.schemas import BOOLEAN, DATE, INT, STRING, TIMESTAMP, SchemaMismatch, TableSpec
 from sensorloom.sources import folders
-from sensorloom.sources.batches import BATCH, CHANGE, SNAPSHOT, Batch, BatchFolder
+from sensorloom.sources.batches import BATCH, CHANGE, SNAPSHOT, TIDIED, Batch, BatchFolder
 from sensorloom.sources.cassandra import CassandraTable
 from sensorloom.sources.scratch import scratch_location
 
+# The partition column of tables that are laid out by day, in days since 1970.
+STORED_DAY = "stored_day"
+
+# Per day, the batches that make up its rows, newest first. Other tables have the one day None.
+_Parts = dict[int | None, list[Batch]]
+
 
 class KeyedTable:
     """A snapshot in Parquet, plus the batches of changes written since.
 
     An upsert writes only its own rows, however large the table is; reading applies the changes
-    with an ordinary join. A location with plain Parquet files can be read but not written.
+    with an ordinary join. Tables that grow over time are partitioned by day, and are read and
+    compacted day by day. A location with plain Parquet files can be read but not written.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
@@ -40,12 +50,15 @@ class KeyedTable:
         return table
 
     def create(self) -> None:
-        """Record the table's columns and key at its location, or check those recorded there.
+        """Record the table's columns, key and layout at its location, or check those recorded there.
 
         Every write does this first, so no job can rewrite a table under the wrong key.
         """
         self._batches.require_writable()
-        declared = json.dumps({"schema": self.spec.schema.simpleString(), "key": self.spec.key})
+        spec = self.spec
+        declared = json.dumps(
+            {"schema": spec.schema.simpleString(), "key": spec.key, "by_day": spec.by_day}
+        )
         if not folders.exists(self.spark, self._declaration):
             folders.create_text(self.spark, self._declaration, declared)
         elif (recorded := folders.read_text(self.spark, self._declaration)) != declared:
@@ -53,37 +66,53 @@ class KeyedTable:
 
     def is_written(self) -> bool:
         """Whether any write has completed."""
-        return any(self._batches.finished())
+        return bool(self._batches.finished())
 
     def has(self, tag: str) -> bool:
         """Whether the upsert with this tag has been stored."""
         return self._batches.has(tag)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key. A table that was never written is empty."""
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days under which these rows are, or would be, stored."""
+        return set(rows.agg(F.collect_set(self._day())).first()[0])
+
+    def read(self, days: Container[int] | None = None, now: Column | None = None) -> DataFrame:
+        """The current rows, one per key. A table that was never written is empty.
+
+        With ``days``, the files of other days are not opened. With a clock, rows that have expired
+        by ``now`` are hidden, whether or not they are still stored.
+        """
         if self._batches.holds_other_data():
-            return self.spark.read.schema(self.spec.schema).parquet(self.location)
-        return self._resolve(self._current())
+            rows = self.spark.read.schema(self.spec.schema).parquet(self.location)
+        else:
+            rows = self._resolve(self._parts(days))
+        return rows.where(self._is_alive(now))
 
-    def read_checked(self) -> DataFrame:
+    def read_checked(self, now: Column | None = None) -> DataFrame:
         """Like ``read``, but the table must exist and be stored with the declared columns."""
-        if newest := next(self._batches.finished(), None):
-            self.spec.check(self.spark.read.parquet(self._batches.path(newest)).schema)
-        elif self._batches.holds_other_data():
+        if self._batches.holds_other_data():
             self.spec.check(self.spark.read.parquet(self.location).schema)
-        elif not folders.exists(self.spark, self._declaration):
+        elif folders.exists(self.spark, self._declaration):
+            recorded = json.loads(folders.read_text(self.spark, self._declaration))
+            self.spec.check(self.spec.schema.fromDDL(recorded["schema"]))
+            if recorded.get("by_day") != self.spec.by_day:
+                raise SchemaMismatch(f"{self.location} is not laid out like {self.spec.name}")
+        else:
             raise FileNotFoundError(f"No table {self.spec.name} at {self.location}")
-        return self.read()
+        return self.read(now=now)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace whole rows, all or nothing.
 
         Rows whose optional ``deleted`` column is true remove their key. Unless the table has a
-        precedence column, no key may come twice. An upsert with a known ``tag`` is skipped.
+        precedence, no key may come twice. An upsert with a known ``tag`` is skipped.
         """
         precedence = self.spec.precedence
         self._write(keep_latest(rows, self.spec.key, precedence) if precedence else rows, tag=tag)
-        if self.spec.compact_after and len(self._current()) > self.spec.compact_after:
+        read_from = {batch for batches in self._parts().values() for batch in batches}
+        if sum(batch.kind == CHANGE for batch in read_from) > self.spec.compact_after:
+            # What this compaction supersedes stays until the next, for reads that are under way.
+            self.clean_up()
             self.compact()
 
     def revise(self, stored: DataFrame, fresh: DataFrame, tag: str | None = None) -> None:
@@ -95,65 +124,148 @@ class KeyedTable:
         self._write(rows, kind=SNAPSHOT)
 
     def compact(self, keep: Column | None = None) -> None:
-        """Fold the pending changes into a new snapshot, of the rows that satisfy ``keep``.
+        """Rewrite the days that have pending changes, or rows that do not satisfy ``keep``."""
+        parts = self._parts()
+        days = {day for day, batches in parts.items() if batches[0].kind == CHANGE}
+        self._rewrite(parts, days | self._days_without(parts, keep), keep)
 
-        The snapshot takes the number of the last batch it covers, so a stream may go on
-        upserting meanwhile.
-        """
-        current = self._current()
-        if not current:
-            return
-        rows = self._resolve(current).where(F.lit(True) if keep is None else keep)
-        if len(current) > 1 and self.spec.newest_first:
-            # Each file then covers its own stretch of time, and a scan of one slot opens few.
-            rows = rows.repartitionByRange(*dict.fromkeys(self.spec.newest_first + self.spec.key))
-        self._write(rows, kind=SNAPSHOT, number=current[0].number)
+    def expire(self, now: Column) -> None:
+        """Rewrite only the days that hold rows which have been replaced, or expired by ``now``."""
+        parts, is_alive = self._parts(), self._is_alive(now)
+        layered = self._stored({day: batches for day, batches in parts.items() if batches[1:]})
+        replaced = layered.groupBy(*{*self.spec.key, self.spec.by_day} - {None}).count()
+        days = self.days_of(replaced.where("count > 1")) if self.spec.by_day else set(parts)
+        self._rewrite(parts, days | self._days_without(parts, is_alive), is_alive)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read, for a retention policy to delete.
+        """Folders that are no longer read."""
+        return [self._batches.path(*part) for part in self._superseded()]
+
+    def clean_up(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return the others.
 
-        The newest change is never among them: a restarted stream recognises it by its tag.
+        What earlier runs have left is for a retention policy to delete.
         """
-        finished = list(self._batches.finished())
+        left = [part for part in self._superseded() if not self._batches.remove_if_own(*part)]
+        return [self._batches.path(*part) for part in left]
+
+    def _superseded(self) -> list[tuple[Batch, str]]:
+        """The newest change keeps its marker, by whose tag a restarted stream recognises it."""
+        finished = self._batches.finished()
+        parts = self._parts(finished=finished).items()
+        in_use = {(batch, _partition(day)) for day, batches in parts for batch in batches}
         newest_change = [batch for batch in finished if batch.kind == CHANGE][:1]
-        needed = {*self._current(), *newest_change}
+        needed = {*(batch for batch, _ in in_use), *newest_change, *self._base(finished)}
         # An unfinished snapshot may still be in the making; an overtaken change has failed.
         changes = (batch for batch in self._batches.attempts() if batch.kind == CHANGE)
-        overtaken = {batch for batch in changes if finished and batch < finished[0]}
-        return [self._batches.path(batch) for batch in sorted(overtaken.union(finished) - needed)]
-
-    def _current(self) -> list[Batch]:
-        """The newest snapshot and the changes after it, newest first."""
-        current = []
-        for batch in self._batches.finished():
-            current.append(batch)
+        overtaken = {batch for batch in changes if finished and batch < max(finished)}
+        whole = {(batch, "") for batch in overtaken.union(finished) - needed}
+        return sorted(whole | {(batch, day) for batch in needed for day in finished[batch]} - in_use)
+
+    @staticmethod
+    def _base(finished: dict[Batch, list[str]]) -> list[Batch]:
+        """The newest snapshot, if there is one. It hides all before it, even if it is empty."""
+        return [batch for batch in finished if batch.kind == SNAPSHOT][:1]
+
+    def _parts(
+        self, days: Container[int] | None = None, finished: dict[Batch, list[str]] | None = None
+    ) -> _Parts:
+        parts = defaultdict(list)
+        for batch, partitions in (finished or self._batches.finished()).items():
+            held = [int(name.partition("=")[2]) for name in partitions]
+            for day in held if self.spec.by_day else [None]:
+                is_complete = day in parts and parts[day][-1].kind != CHANGE
+                if not is_complete and (days is None or day in days):
+                    parts[day].append(batch)
             if batch.kind == SNAPSHOT:
                 break
-        return current
+        return dict(parts)
 
-    def _resolve(self, batches: list[Batch]) -> DataFrame:
-        columns, key = {**self.spec.columns, DELETED: BOOLEAN}, list(self.spec.key)
-        rows = self._batches.read(columns, batches[-1:])
-        if len(batches) > 1:
-            changes = self._batches.read(columns, batches[:-1])
+    def _stored(self, parts: _Parts) -> DataFrame:
+        paths = [self._batches.path(b, _partition(day)) for day in parts for b in parts[day]]
+        return self._batches.read({**self.spec.columns, DELETED: BOOLEAN}, paths)
+
+    def _resolve(self, parts: _Parts) -> DataFrame:
+        key, depth = list(self.spec.key), max(map(len, parts.values()), default=0)
+        rows = self._stored({day: batches[-1:] for day, batches in parts.items()})
+        if depth > 1:
+            changes = self._stored({day: batches[:-1] for day, batches in parts.items()})
             changed_keys = changes.select(key)
             if self.spec.precedence:
                 contested = changes.unionByName(rows.join(changed_keys, key, "left_semi"))
                 changes = keep_latest(contested, key, self.spec.precedence, BATCH)
-            elif len(batches) > 2:
+            elif depth > 2:
                 changes = keep_latest(changes, key, BATCH)
             rows = rows.join(changed_keys, key, "left_anti").unionByName(changes)
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.spec.columns)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).selectExpr(*self.spec.columns)
+
+    def _days_without(self, parts: _Parts, keep: Column | None) -> set[int | None]:
+        """The days with a stored row that does not satisfy ``keep``."""
+        if keep is None:
+            return set()
+        return self.days_of(self._stored(parts).where(~keep)) if self.spec.by_day else set(parts)
+
+    def _rewrite(self, parts: _Parts, days: set[int | None], keep: Column | None) -> None:
+        """The result takes the number of the last batch it covers, so upserts can go on meanwhile."""
+        if not days:
+            return
+        chosen = {day: parts[day] for day in days}
+        rows = self._resolve(chosen).where(F.lit(True) if keep is None else keep)
+        if self.spec.newest_first and any(batches[1:] for batches in chosen.values()):
+            # Each file then covers its own stretch of time, and a scan of one slot opens few.
+            rows = rows.repartitionByRange(*dict.fromkeys(self.spec.newest_first + self.spec.key))
+        number = max(batches[0].number for batches in parts.values())
+        if not self.spec.by_day:
+            self._write(rows, kind=SNAPSHOT, number=number)
+            return
+        # One deleted row per day gives a folder also to a day that is left without rows.
+        markers = self.spark.range(1).select(
+            F.explode(F.lit(sorted(days))).alias(STORED_DAY), F.lit(True).alias(DELETED)
+        )
+        dated = rows.withColumn(STORED_DAY, self._day()).unionByName(markers, True)
+        self._write(dated, kind=TIDIED, number=number)
 
     def _write(self, rows: DataFrame, **batch) -> None:
         self.spec.check(rows.schema)
         self.create()
-        stored = rows.select(*self.spec.columns, *({DELETED} & set(rows.columns)))
         order = [F.desc(name) for name in self.spec.newest_first]
+        if self.spec.by_day:
+            order, batch["partition_by"] = [STORED_DAY, *order], STORED_DAY
+            rows = rows if STORED_DAY in rows.columns else rows.withColumn(STORED_DAY, self._day())
+        stored = rows.selectExpr(*self.spec.columns, *({DELETED, STORED_DAY} & set(rows.columns)))
         self._batches.add(stored.sortWithinPartitions(order) if order else stored, **batch)
 
+    def _day(self) -> Column:
+        """A time is stored under its UTC day, and a label under the date it begins with, if any."""
+        name = self.spec.by_day
+        by_type = {
+            TIMESTAMP: lambda: period_index(name, DAY).cast("int"),
+            DATE: lambda: F.unix_date(name),
+            STRING: lambda: F.expr(
+                f"unix_date(try_cast(concat_ws('-', left({name}, 4), substr({name}, 5, 2),"
+                f" substr({name}, 7, 2)) AS date))"
+            ),
+            INT: lambda: F.col(name),
+        }
+        return F.coalesce(by_type[self.spec.columns[name]](), F.lit(0))
+
+    def _is_alive(self, now: Column | None) -> Column:
+        if now is None or self.spec.lifetime is None:
+            return F.lit(True)
+        return F.col("written_at") > shifted(now, -self.spec.lifetime)
+
+
+def _partition(day: int | None) -> str:
+    return "" if day is None else f"{STORED_DAY}={day}"
+
 
 def open_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedTable | CassandraTable:
     """The table at ``cassandra://keyspace/table``, or at any Parquet location."""
     kind = CassandraTable if location.startswith(CassandraTable.SCHEME) else KeyedTable
     return kind(spark, location, spec)
+
+
+def location_in(store: str, spec: TableSpec) -> str:
+    """Where a folder, or ``cassandra://keyspace`` with any options, keeps the table."""
+    home, mark, options = store.partition("?")
+    return f"{home}/{spec.name}{mark}{options}"

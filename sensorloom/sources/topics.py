@@ -1,7 +1,12 @@
 """Inbound and outbound topics.
 
 A topic's location is either ``kafka://host:port[,host:port]/name``, which needs Spark's Kafka
-connector on the class path, or a Parquet location that stands in for the broker.
+connector on the class path, or a Parquet location that stands in for the broker. Connector options,
+such as those for TLS and SASL, can follow a Kafka location after a ``?``, or be set for all topics
+as ``spark.sensorloom.kafka.<option>``.
+
+``kafka-dump:<location>`` reads stored frames as if they came from Kafka: by partition, offset and
+the broker's time, whatever their ``seq``.
 """
 
 from __future__ import annotations
@@ -11,46 +16,52 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.schemas import FRAMES, MESSAGES
+from sensorloom.functions.arrival import seq_of_offset
+from sensorloom.schemas import FRAMES, MESSAGES, TableSpec
 from sensorloom.sources import folders
 from sensorloom.sources.batches import BatchFolder
+from sensorloom.sources.options import session_options, split_options
 
 SUMMARY_TOPIC = "full_summary"
 ALARM_TOPIC = "alarms"
 
 KAFKA_FORMAT = "kafka"
+KAFKA_DUMP = "kafka-dump:"
 
 _KAFKA = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<topic>[^/]+)")
-_PARTITION_BITS = 16
 
 
-def kafka_source_options(location: str) -> dict[str, str] | None:
-    """Start at the latest offsets and carry on over lost ones; ``None`` if not a Kafka topic.
+def kafka_source_options(location: str, start: str = "latest") -> dict[str, str] | None:
+    """Subscribe from ``start`` and carry on over lost offsets; ``None`` if not a Kafka topic.
 
     The starting offsets hold for the first run only. A restart continues from its checkpoint.
     """
-    address = _KAFKA.fullmatch(location)
+    plain, given = split_options(location)
+    address = _KAFKA.fullmatch(plain)
     return address and {
         "kafka.bootstrap.servers": address["servers"],
         "subscribe": address["topic"],
-        "startingOffsets": "latest",
+        "startingOffsets": start,
         "failOnDataLoss": "false",
+        **given,
     }
 
 
 def kafka_sink_options(location: str) -> dict[str, str] | None:
-    address = _KAFKA.fullmatch(location)
-    return address and {"kafka.bootstrap.servers": address["servers"], "topic": address["topic"]}
+    plain, given = split_options(location)
+    if address := _KAFKA.fullmatch(plain):
+        return {"kafka.bootstrap.servers": address["servers"], "topic": address["topic"], **given}
+    return None
 
 
 def envelope(records: DataFrame) -> DataFrame:
     """Kafka records as frames.
 
-    ``seq`` is unique and follows the offsets, so it is the order of arrival within a partition.
-    With several partitions, producers should key their messages by sensor.
+    They count as arrived in the order of the broker's time, then offset, then partition, so that
+    producers need not key their messages.
     """
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        seq_of_offset("partition", "offset").alias("seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("broker_ts"),
@@ -59,21 +70,33 @@ def envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def read_frames(spark: SparkSession, location: str, batch_limit: int = 0) -> DataFrame:
+def read_frames(
+    spark: SparkSession, location: str, batch_limit: int = 0, start: str = "latest"
+) -> DataFrame:
     """The inbound topic as a stream.
 
-    A ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files.
+    A ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files. A first
+    subscription to Kafka begins at the ``earliest`` or ``latest`` offsets; files are read in full.
     """
-    kafka, reader = kafka_source_options(location), spark.readStream
-    if batch_limit:
-        setting = "maxOffsetsPerTrigger" if kafka else "maxFilesPerTrigger"
-        reader = reader.option(setting, batch_limit)
-    if kafka:
-        return envelope(reader.format(KAFKA_FORMAT).options(**kafka).load())
+    if location.startswith(KAFKA_DUMP):
+        stored = read_frames(spark, location.removeprefix(KAFKA_DUMP), batch_limit)
+        return stored.withColumn("seq", seq_of_offset("topic_partition", "topic_offset"))
+    if kafka := kafka_source_options(location, start):
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        options = session_options(spark, "kafka") | limit | kafka
+        return envelope(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
+    return stream_files(spark, location, FRAMES, batch_limit)
+
+
+def stream_files(
+    spark: SparkSession, location: str, spec: TableSpec, batch_limit: int = 0
+) -> DataFrame:
+    """A Parquet file, or a folder into which such files are delivered, as a stream."""
     if folders.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return reader.schema(FRAMES.schema).parquet(location)
+    limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+    return spark.readStream.options(**limit).schema(spec.schema).parquet(location)
 
 
 def publish(messages: DataFrame, location: str, tag: str | None = None) -> None:
@@ -84,7 +107,8 @@ def publish(messages: DataFrame, location: str, tag: str | None = None) -> None:
     """
     if kafka := kafka_sink_options(location):
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-        records.write.format(KAFKA_FORMAT).options(**kafka).mode("append").save()
+        options = session_options(messages.sparkSession, "kafka") | kafka
+        records.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
     else:
         BatchFolder(messages.sparkSession, location).add(messages, tag)
 

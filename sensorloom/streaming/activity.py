@@ -6,15 +6,15 @@ one task. Here each batch is instead merged with the stored spans that it can to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, SECOND, shifted
+from sensorloom.functions.clock import DAY, HOUR, SECOND, days_around, period_index, shifted
 from sensorloom.functions.measures import is_alarm
 from sensorloom.operators.frames import sender, valid_readings
 from sensorloom.operators.readings import instant_of
 from sensorloom.operators.runs import as_spans, merge_spans
-from sensorloom.schemas import LONG, STRING, TIMESTAMP, TableSpec
+from sensorloom.schemas import INT, LONG, STRING, TIMESTAMP, TableSpec
 from sensorloom.sources.datasets import stream_frames
 from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import KeyedTable
@@ -24,17 +24,16 @@ _SPAN_COLUMNS = {"serial_number": STRING, "start_ts": TIMESTAMP, "end_ts": TIMES
 
 SESSIONS = TableSpec(
     "reporting_sessions",
-    {**_SPAN_COLUMNS, "readings": LONG, "alarms": LONG},
-    key=("serial_number", "start_ts"),
-    newest_first=("end_ts",),
-    compact_after=128,
+    {**_SPAN_COLUMNS, "readings": LONG, "alarms": LONG, "shelf": INT},
+    key=("serial_number", "start_ts", "shelf"),
+    by_day="shelf",
 )
 
 PRESENCE = TableSpec(
     "presence",
-    {**_SPAN_COLUMNS, "resumed_at": TIMESTAMP},
-    key=("serial_number", "start_ts"),
-    compact_after=32,
+    {**_SPAN_COLUMNS, "resumed_at": TIMESTAMP, "resumed_on": INT},
+    key=("serial_number", "start_ts", "resumed_on"),
+    by_day="resumed_on",
 )
 
 SILENCES = TableSpec(
@@ -46,9 +45,12 @@ SILENCES = TableSpec(
         "resumed_at": TIMESTAMP,
     },
     key=("serial_number", "last_seen"),
-    compact_after=32,
+    by_day="last_seen",
 )
 
+# Days before the year 0 and after the year 9999, counted from 1970.
+_FIRST_DAY, _LAST_DAY = -(2**20), 2**22
+
 
 def track_sessions(app: StreamApp, frames: DataFrame, gap_seconds: int = 60) -> KeyedTable:
     """Keep each sensor's bursts of readings. A late reading can join two stored bursts into one."""
@@ -56,53 +58,79 @@ def track_sessions(app: StreamApp, frames: DataFrame, gap_seconds: int = 60) ->
     totals = [F.sum(name).alias(name) for name in ("readings", "alarms")]
 
     def merge(batch: DataFrame, tag: str) -> None:
+        days = days_around(batch, "start_ts", gap)
+        stored = sessions.read({shelf for day in days for shelf in _shelves_over(day)})
         reach = batch.groupBy("serial_number").agg(shifted(F.min("start_ts"), -gap).alias("since"))
-        touched = (
-            sessions.read()
-            .where(F.col("end_ts") >= instant_of(batch, shifted(F.min("start_ts"), -gap)))
-            .join(reach, "serial_number")
-            .where("end_ts >= since")
-            .drop("since")
-        )
-        merged = merge_spans(batch.unionByName(touched), ["serial_number"], gap, *totals)
-        sessions.revise(touched, merged, tag)
+        touched = stored.join(reach, "serial_number").where("end_ts >= since").drop("since")
+        spans = batch.unionByName(touched.drop("shelf"))
+        merged = merge_spans(spans, ["serial_number"], gap, *totals)
+        sessions.revise(touched, merged.withColumn("shelf", _shelf()), tag)
 
     single_readings = as_spans(valid_readings(frames)).withColumns(
         {"readings": F.lit(1), "alarms": F.when(is_alarm(), 1).otherwise(0)}
     )
-    app.for_each_batch(SESSIONS.name, single_readings.select(*SESSIONS.columns), merge)
+    spans = single_readings.select(*_SPAN_COLUMNS, "readings", "alarms")
+    app.for_each_batch(SESSIONS.name, spans, merge)
     return sessions
 
 
+def _shelf() -> Column:
+    """Where a session is stored, so that a reading finds it however many days ago it began.
+
+    Days have the odd numbers and the midnights between them the even ones. A session lies under
+    the number in its range that has the most trailing zero bits.
+    """
+    first, last = (2 * (period_index(ts, DAY) - _FIRST_DAY) + 1 for ts in ("start_ts", "end_ts"))
+    unit = F.pow(2, F.length(F.bin((first - 1).bitwiseXOR(last))) - 1).cast("long")
+    return (last - last % unit).cast("int")
+
+
+def _shelves_over(day: int) -> list[int]:
+    """The shelves of all sessions that can reach into a day: one for each number of zero bits."""
+    number = 2 * (day - _FIRST_DAY) + 1
+    return [(number >> zeros | 1) << zeros for zeros in range(_LAST_DAY.bit_length() + 1)]
+
+
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's bursts of readings that lie at most a minute apart."""
     with StreamApp.temporary(spark) as app:
         sessions = track_sessions(app, stream_frames(spark, data_dir))
-    return sessions.read()
+    return sessions.read().drop("shelf")
 
 
 def alert_on_silence(app: StreamApp, frames: DataFrame, silent_hours: int = 6) -> KeyedTable:
     """Open an alert when a sensor has sent nothing for too long, and close it on its return.
 
     The clock is the broker's time of the newest message. Messages without a sensor are kept under
-    the empty name, so that they move the clock too.
+    the empty name, so that they move the clock too. A batch merges only the spans of its own
+    sensors; of the others it looks only at the open spans that have just become overdue.
     """
     presence, silences, patience = app.table(PRESENCE), app.table(SILENCES), silent_hours * HOUR
     # Spans lie hours apart, so a sensor has only a few per day.
     next_start = F.lead("start_ts").over(Window.partitionBy("serial_number").orderBy("start_ts"))
 
+    def alerts(spans: DataFrame, clock: Column) -> DataFrame:
+        due = {"last_seen": F.col("end_ts"), "alert_at": shifted("end_ts", patience)}
+        is_overdue = (F.col("serial_number") != "") & (F.col("alert_at") < clock)
+        return spans.withColumns(due).where(is_overdue).select(*SILENCES.columns)
+
     def advance(batch: DataFrame, tag: str) -> None:
-        earliest = instant_of(batch, F.min("start_ts"))
-        may_change = F.isnull("resumed_at") | (F.col("resumed_at") >= earliest)
-        stored = presence.read().where(may_change)
+        arrived = F.unix_micros("start_ts")
+        earliest, latest = batch.agg(F.min(arrived), F.max(arrived)).first()
+        senders, still_open = batch.select("serial_number").distinct(), presence.read({_LAST_DAY})
+        before = instant_of(still_open, F.max("end_ts"))
+        clock = F.greatest(before, F.timestamp_micros(F.lit(latest)))
+
+        recent = presence.read(range(earliest // DAY, _LAST_DAY + 1))
+        stored = recent.join(senders, "serial_number", "left_semi")
         merged = merge_spans(batch.union(stored.select(batch.columns)), ["serial_number"], patience)
+        resumed_on = F.coalesce(period_index("resumed_at", DAY).cast("int"), F.lit(_LAST_DAY))
         spans = materialize(merged.withColumn("resumed_at", next_start))
-        clock = instant_of(spans, F.max("end_ts"))
-        alerts = spans.withColumns(
-            {"last_seen": F.col("end_ts"), "alert_at": shifted("end_ts", patience)}
-        ).where((F.col("serial_number") != "") & (F.col("alert_at") < clock))
-        silences.revise(silences.read().where(may_change), alerts, tag)
-        presence.revise(stored, spans, tag)
+        overdue = alerts(still_open, clock).where(F.col("alert_at") >= before)
+        fresh = alerts(spans, clock).union(overdue.join(senders, "serial_number", "left_anti"))
+        # The spans move last, so that a batch replayed half way finds them as they were.
+        silences.revise(alerts(stored, before), fresh, tag)
+        presence.revise(stored, spans.withColumn("resumed_on", resumed_on), tag)
 
     signs = as_spans(frames.withColumn("serial_number", sender()), "broker_ts")
     app.for_each_batch(SILENCES.name, signs.select(*_SPAN_COLUMNS), advance)

@@ -1,16 +1,18 @@
 """Scoring live readings with a model of the whole fleet that keeps learning from the stream.
 
-The model knows a level, a daily wave and a spread for every sensor type and every sensor. A sensor
-starts out as its type and grows into its own, and old days fade. The model is refitted for each day
-of arrival from the days before, so no reading is scored by a model that has seen it.
+The model knows a level, a daily wave and a spread for the fleet, every sensor type and every sensor.
+A sensor starts out as its type, or else as the fleet, and grows into its own. Old days fade but are
+never cut off. The model is refitted for each day of arrival from the days before, so no reading is
+scored by a model that has seen it.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import utc_day
@@ -43,6 +45,9 @@ LESSONS = TableSpec(
     {"serial_number": STRING, "day": DATE, "is_anomaly": BOOLEAN, **dict.fromkeys(SUMS, DOUBLE)},
 )
 
+# All that has been learned up to some day, as one lesson per sensor.
+MEMORY = replace(LESSONS, name="anomaly_memory", key=("serial_number",))
+
 MODEL = TableSpec(
     "anomaly_model",
     {"serial_number": STRING, "level": DOUBLE, "sine": DOUBLE, "cosine": DOUBLE, "spread": DOUBLE},
@@ -64,44 +69,61 @@ SCORES = TableSpec(
 )
 
 _HALF_LIFE_DAYS = 2
-_MEMORY_DAYS = 10 * _HALF_LIFE_DAYS
 # A sensor's type counts as this many readings of its own.
 _TYPE_WEIGHT = 1.0
 _LEAST_SPREAD = 1e-3
+# The model of the whole fleet is stored under a name that no sensor can have.
+_FLEET = ""
 
 
-def fit_model(lessons: DataFrame, meta: DataFrame, day: date) -> DataFrame:
-    """The model for ``day``, of the sensors that are registered or were heard in the days before.
+def remember(lessons: DataFrame) -> DataFrame:
+    """Fold the lessons into one per sensor, faded as of the newest day among them.
 
     Anomalies are not learned, unless they were most of a sensor's day. So spikes do not move the
     model, while a lasting shift becomes the new normal.
     """
-    same_day = Window.partitionBy("serial_number").orderBy("age").rangeBetween(0, 0)
+    days = materialize(lessons.groupBy("serial_number", "day", "is_anomaly").agg(*totals()))
+    newest = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    same_day = Window.partitionBy("serial_number").orderBy("day").rangeBetween(0, 0)
     is_learned = ~F.col("is_anomaly") | (2 * F.col("w") > F.sum("w").over(same_day))
-    kinds = meta.select("serial_number", folded("sensor_type").alias("kind"))
-    own = materialize(
-        lessons.groupBy("serial_number", F.datediff(F.lit(day), "day").alias("age"), "is_anomaly")
-        .agg(*totals())
-        .where(F.col("age").between(1, _MEMORY_DAYS))
-        .withColumn("fading", F.when(is_learned, F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)))
+    fading = F.when(is_learned, F.pow(0.5, F.datediff(newest, "day") / _HALF_LIFE_DAYS))
+    return (
+        days.withColumn("fading", fading)
         .groupBy("serial_number")
-        .agg(*totals("fading"))
-        .join(kinds, "serial_number", "full")
-        .fillna({"kind": "unknown"})
+        .agg(newest.alias("day"), F.lit(False).alias("is_anomaly"), *totals("fading"))
+        .where("w > 0")
     )
+
+
+def fit_model(memory: DataFrame, meta: DataFrame) -> DataFrame:
+    """The model of the fleet, and of the sensors that are registered or remembered."""
+    fleet = memory.agg(*(F.expr(f"sum({name}) / sum(w) AS {name}") for name in SUMS)).first()
+    kinds = meta.select("serial_number", folded("sensor_type").alias("kind"))
+    own = materialize(memory.join(kinds, "serial_number", "full").fillna({"kind": "unknown"}))
     typical = (F.expr(f"sum({name}) / sum(w) AS typical_{name}") for name in SUMS)
-    blended = (f"zeroifnull({name}) + {_TYPE_WEIGHT} * typical_{name} AS {name}" for name in SUMS)
-    with_type = skew_join(own, own.groupBy("kind").agg(*typical), ["kind"])
-    return solve(with_type.selectExpr("serial_number", *blended))
+    stranger = memory.sparkSession.range(1).select(F.lit(_FLEET).alias("serial_number"))
+    sensors = skew_join(own, own.groupBy("kind").agg(*typical), ["kind"]).unionByName(stranger, True)
+
+    def blended(name: str) -> Column:
+        prior = F.coalesce(f"typical_{name}", F.lit(fleet[name]))
+        return (F.zeroifnull(name) + _TYPE_WEIGHT * prior).alias(name)
+
+    return solve(sensors.select("serial_number", *map(blended, SUMS)).where("w > 0"))
 
 
 def score(readings: DataFrame, model: DataFrame, max_score: float) -> DataFrame:
-    """Add how many spreads each value lies from the expected one; null if nothing is known yet."""
+    """Add how many spreads each value lies from the expected one, and whether that is too many.
+
+    Both are null only as long as nothing has been learned about any sensor.
+    """
+    fleet = model.where(F.col("serial_number") == _FLEET).select(*MODEL.attributes).first()
+    known = skew_join(readings, model, MODEL.key, "left")
+    fallback = {name: F.coalesce(name, F.lit(fleet and fleet[name])) for name in MODEL.attributes}
     return (
-        skew_join(readings, model, MODEL.key, "left")
+        known.withColumns(fallback)
         .withColumn("expected", predict("ts"))
         .withColumn("score", F.expr(f"(value - expected) / greatest(spread, {_LEAST_SPREAD})"))
-        .withColumn("is_anomaly", (F.abs("score") > max_score).eqNullSafe(True))
+        .withColumn("is_anomaly", F.abs("score") > max_score)
     )
 
 
@@ -118,15 +140,25 @@ def score_adaptively(
     unscored = _by_arrival(archived).withColumn("is_anomaly", F.lit(False))
     BatchFolder(spark, f"{lessons}/archive").add(_lessons(unscored), tag="once")
 
+    def dated(spec: TableSpec, day: date | str) -> KeyedTable:
+        return KeyedTable(spark, app.location(f"{spec.name}/{day}"), spec)
+
+    def learned_before(day: date) -> DataFrame:
+        """The newest earlier memory, and the lessons since then."""
+        memories = reversed(folders.children(spark, app.location(MEMORY.name)))
+        usable = (name for name in memories if name < str(day) and dated(MEMORY, name).is_written())
+        since = next(usable, str(date.min))
+        names = [name for name in folders.children(spark, lessons) if since <= name < str(day)]
+        stores = (BatchFolder(spark, f"{lessons}/{name}") for name in ("archive", *names))
+        stored = reduce(DataFrame.union, (store.read(LESSONS.columns) for store in stores))
+        new = stored.where(f"day >= '{since}' AND day < '{day}'").drop(BATCH)
+        return new.unionByName(dated(MEMORY, since).read())
+
     def model_for(day: date) -> DataFrame:
-        model = KeyedTable(spark, app.location(f"{MODEL.name}/{day}"), MODEL)
+        memory, model = dated(MEMORY, day), dated(MODEL, day)
         if not model.is_written():
-            recent = (str(day - timedelta(age)) for age in range(1, _MEMORY_DAYS + 1))
-            names = {"archive", *recent}.intersection(folders.children(spark, lessons))
-            stores = (BatchFolder(spark, f"{lessons}/{name}") for name in sorted(names))
-            learned = reduce(DataFrame.union, (store.read(LESSONS.columns) for store in stores))
-            meta = open_table(spark, registry, META).read_checked()
-            model.replace(fit_model(learned, meta, day))
+            memory.replace(remember(learned_before(day)))
+            model.replace(fit_model(memory.read(), open_table(spark, registry, META).read_checked()))
         return model.read()
 
     def score_and_learn(batch: DataFrame, tag: str) -> None:
@@ -141,7 +173,8 @@ def score_adaptively(
 
 
 def _lessons(scored: DataFrame) -> DataFrame:
-    return with_terms(scored).groupBy("serial_number", "day", "is_anomaly").agg(*totals())
+    terms = with_terms(scored.fillna({"is_anomaly": False}))
+    return terms.groupBy("serial_number", "day", "is_anomaly").agg(*totals())
 
 
 def _by_arrival(readings: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sensorloom.functions.clock import SECOND, period_index, shifted
+from sensorloom.functions.arrival import arrival
+from sensorloom.functions.clock import SECOND, days_around, period_index, shifted
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.operators.frames import valid_readings
 from sensorloom.operators.keyed import top_rows
 from sensorloom.operators.messages import parse_json, to_messages
 from sensorloom.operators.ordered import Series, look_back, running, with_quantile_blocks
-from sensorloom.operators.readings import instant_of
 from sensorloom.operators.runs import as_spans, merge_spans
 from sensorloom.operators.skew import lookup_join, skew_join
+from sensorloom.operators.summaries import entries_for
 from sensorloom.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -58,15 +59,12 @@ ALARM_STATE = TableSpec(
     "alarm_state",
     {"serial_number": STRING, "recent": ArrayType(struct_of({"ts": TIMESTAMP, "value": DOUBLE}))},
     key=("serial_number",),
-    compact_after=32,
 )
 
-GATEWAY_ALARMS = TableSpec(
-    "gateway_alarms", _ALARM_COLUMNS, key=("seq",), newest_first=("ts",), compact_after=128
-)
+GATEWAY_ALARMS = TableSpec("gateway_alarms", _ALARM_COLUMNS, key=("seq",), by_day="ts")
 
 CONFIRMATIONS = TableSpec(
-    "alarm_confirmations", {**_ALARM_COLUMNS, "confirming_sensors": LONG}, key=("seq",)
+    "alarm_confirmations", {**_ALARM_COLUMNS, "confirming_sensors": LONG}, key=("seq",), by_day="ts"
 )
 
 
@@ -78,7 +76,7 @@ def publish_alarms(app: StreamApp, frames: DataFrame, registry: str, topic: str)
     meta = open_table(app.spark, registry, META)
 
     def send(alarms: DataFrame, tag: str) -> None:
-        sensors = meta.read_checked().withColumn("known", F.lit(True))
+        sensors = entries_for(alarms, meta.read_checked()).withColumn("known", F.lit(True))
         located = skew_join(alarms, sensors, META.key, "left").fillna({"known": False})
         publish(to_messages(located.select(*ALARM_MESSAGE.columns), "json"), topic, tag)
 
@@ -121,11 +119,11 @@ def track_transitions(app: StreamApp, frames: DataFrame, clear_after: int = 3) -
             state.read()
             .join(batch.select(*sensor).distinct(), *sensor, "left_semi")
             .select(*sensor, F.posexplode("recent"))
-            .selectExpr(*sensor, "pos AS seq", "col.*", "-1 AS block")
+            .selectExpr(*sensor, "pos AS seq", "pos AS arrival", "col.*", "-1 AS block")
         )
-        arrivals = with_quantile_blocks(batch, "seq", batch).unionByName(remembered)
+        arrivals = with_quantile_blocks(batch, "arrival", batch).unionByName(remembered)
         accepted = materialize(
-            running(arrivals, Series(sensor, "seq", "block"), before={"newest": (F.max, "ts")})
+            running(arrivals, Series(sensor, "arrival", "block"), before={"newest": (F.max, "ts")})
             .where("newest IS NULL OR ts > newest")
             .drop("newest")
         )
@@ -140,8 +138,9 @@ def track_transitions(app: StreamApp, frames: DataFrame, clear_after: int = 3) -
         transitions.add(changes.select(*TRANSITIONS.columns), tag)
         state.upsert(last.groupBy(*sensor).agg(recent), tag)
 
-    readings = valid_readings(frames).where(is_finite()).select(*sensor, "seq", "ts", "value")
-    app.for_each_batch(TRANSITIONS.name, readings, advance)
+    readings = valid_readings(frames).where(is_finite())
+    ordered = readings.select(*sensor, "seq", arrival().alias("arrival"), "ts", "value")
+    app.for_each_batch(TRANSITIONS.name, ordered, advance)
     return transitions
 
 
@@ -192,8 +191,7 @@ def confirm_alarms(app: StreamApp, frames: DataFrame, within_seconds: int = 60)
             .groupBy("edge_id", F.expr("period + step AS period"))
             .agg(F.expr("min(abs(step)) <= 1 AS is_affected"))
         )
-        horizon = instant_of(batch, shifted(F.min("ts"), -3 * within))
-        recent = seen.read().where(F.col("ts") >= horizon)
+        recent = seen.read(days_around(batch, "ts", 3 * within))
         nearby = materialize(lookup_join(recent.select("*", period), around, ["edge_id", "period"]))
         counted = count_confirming(nearby, within)
         confirmations.upsert(counted.where("is_affected AND confirming_sensors > 0"), tag)

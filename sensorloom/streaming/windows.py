@@ -13,7 +13,7 @@ from sensorloom.operators.frames import valid_readings
 from sensorloom.operators.keyed import keep_latest
 from sensorloom.operators.messages import parse_json, to_messages
 from sensorloom.operators.readings import distinct_messages
-from sensorloom.operators.summaries import enrich, summarize
+from sensorloom.operators.summaries import enrich, entries_for, pool, summarize
 from sensorloom.schemas import (
     ARCHIVE,
     DATE,
@@ -31,11 +31,16 @@ from sensorloom.schemas import (
 )
 from sensorloom.sources.batches import BATCH
 from sensorloom.sources.datasets import location_of, read_parquet, stream_frames
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import KeyedTable, open_table
 from sensorloom.sources.topics import SUMMARY_TOPIC, publish, read_published
 from sensorloom.streaming.app import StreamApp
 
-TIMELY_SUMMARY = replace(SUMMARY, name="timely_summary")
+TIMELY_SUMMARY = replace(
+    SUMMARY,
+    name="timely_summary",
+    columns={**SUMMARY.columns, **{f"count_{measure}": LONG for measure in MEASURES}},
+)
 UNTIMELY_READINGS = "untimely_readings"
 
 SLIDING_SUMMARY = TableSpec(
@@ -51,6 +56,7 @@ SLIDING_SUMMARY = TableSpec(
         "stddev_value": DOUBLE,
     },
     key=("serial_number", "window_start"),
+    by_day="window_start",
 )
 
 DAILY_TOTALS = TableSpec(
@@ -67,21 +73,16 @@ DAILY_TOTALS = TableSpec(
         "value_sum": DOUBLE,
     },
     key=("serial_number", "day"),
-    newest_first=("day",),
-    compact_after=128,
+    by_day="day",
 )
 
 
-def summarize_timely(
-    app: StreamApp, frames: DataFrame, tolerance_minutes: int = 10, lag_minutes: int = 10
-) -> KeyedTable:
+def summarize_timely(app: StreamApp, frames: DataFrame, tolerance_minutes: int = 10) -> KeyedTable:
     """Keep minute summaries of finite measures with state that does not grow over time.
 
     Only readings whose ``ts`` is within the tolerance of their arrival count; the others go to a
-    side output, so that no wrong clock moves the watermark. Two timely readings that arrive
-    together can differ by twice the tolerance. The watermark waits that long, plus
-    ``lag_minutes`` for partitions of the topic that are read behind the others. Rows that lag
-    further find their minute closed, which the application logs as a warning.
+    side output. The stream itself holds no minute open: each batch is pooled with the stored
+    minutes that it touches. So a partition of the topic can lag by any time and lose nothing.
     """
     readings = valid_readings(frames)
     delay = elapsed("ts", "broker_ts")
@@ -90,9 +91,23 @@ def summarize_timely(
     untimely = readings.where(~is_timely).select(*STORED_READING_COLUMNS, reason)
     app.append(UNTIMELY_READINGS, untimely)
 
-    timely = readings.where(is_timely).withColumns({name: finite(name) for name in MEASURES})
-    watermark = f"{2 * tolerance_minutes + lag_minutes} minutes"
-    return app.upsert(app.table(TIMELY_SUMMARY), summarize(timely, watermark=watermark))
+    summary = app.table(TIMELY_SUMMARY)
+    counts = [F.count(measure).alias(f"count_{measure}") for measure in MEASURES]
+
+    def add(batch: DataFrame, tag: str) -> None:
+        fresh = summarize(batch, further=counts)
+        summary.upsert(pool(fresh.unionByName(_touched(summary, batch))), tag)
+
+    measures = (finite(name).alias(name) for name in MEASURES)
+    timely = readings.where(is_timely).select(*SUMMARY.key, "ts", *measures)
+    app.for_each_batch(TIMELY_SUMMARY.name, timely, add)
+    return summary
+
+
+def _touched(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows with a key of the batch, from the files of the batch's days alone."""
+    key = list(table.spec.key)
+    return table.read(table.days_of(batch)).join(batch.select(key).distinct(), key, "left_semi")
 
 
 def stream_summary_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +152,7 @@ def publish_summaries(app: StreamApp, frames: DataFrame, registry: str, topic: s
     full_summary, meta = app.table(FULL_SUMMARY), open_table(app.spark, registry, META)
 
     def store_and_send(changed: DataFrame, tag: str) -> None:
-        enriched = enrich(changed, meta.read_checked())
+        enriched = materialize(enrich(changed, entries_for(changed, meta.read_checked())))
         full_summary.upsert(enriched, tag)
         publish(to_messages(enriched, "json"), topic, tag)
 
@@ -169,14 +184,14 @@ def continue_totals(app: StreamApp, frames: DataFrame, archive: str) -> KeyedTab
     The backfill is the table's first snapshot, so it runs once. Each batch is stored together
     with its tag, so none is added twice.
     """
-    totals, key = app.table(DAILY_TOTALS), list(DAILY_TOTALS.key)
+    totals = app.table(DAILY_TOTALS)
     if not totals.is_written():
         rows = read_parquet(app.spark, archive, ARCHIVE)
         archived = distinct_messages(rows, "serial_number", "ts", "value")
         totals.replace(_add_up(_as_totals(archived, archived=True)))
 
     def add(batch: DataFrame, tag: str) -> None:
-        stored = totals.read().join(batch.select(key).distinct(), key, "left_semi")
+        stored = _touched(totals, batch)
         totals.upsert(_add_up(batch.unionByName(stored.drop("avg_value"))), tag)
 
     app.for_each_batch(DAILY_TOTALS.name, _as_totals(valid_readings(frames), archived=False), add)

@@ -53,6 +53,8 @@ def set_option(spark):
 @pytest.fixture(scope="session")
 def fleet() -> str:
     """A realistic fleet of some 150 sensors."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

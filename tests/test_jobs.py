@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorloom import cli
 from sensorloom.jobs import archive, copies, end_to_end, enrichment, frames, registry, write_back
+from sensorloom.jobs.decommission import KEYED_ARCHIVE, decommission_sensors
+from sensorloom.jobs.repair import repair_archive
+from sensorloom.models.forecast import backtest_forecast
 from sensorloom.schemas import (
     ARCHIVE,
     DETAIL,
@@ -23,7 +26,7 @@ from sensorloom.schemas import (
 )
 from sensorloom.sources.datasets import load, location_of
 from sensorloom.sources.deliveries import read_lines
-from sensorloom.sources.tables import KeyedTable
+from sensorloom.sources.tables import KeyedTable, location_in
 from sensorloom.sources.topics import read_published
 from sensorloom.sqltext import statement
 from sensorloom.streaming.ingest import ingest
@@ -129,8 +132,10 @@ def test_a_failed_send_fails_the_write_back(spark, awkward, tmp_path):
 
 
 def test_validation_puts_each_frame_in_exactly_one_output(spark, awkward, tmp_path):
-    frames.validate_frames(spark, location_of(awkward, FRAMES), f"{tmp_path}/out")
-    readings, quarantine = (f"{tmp_path}/out/outcome={name}" for name in ("readings", "quarantine"))
+    for _ in range(2):
+        frames.validate_frames(spark, location_of(awkward, FRAMES), str(tmp_path))
+    newest = max(tmp_path.glob("batch=*"))
+    readings, quarantine = (f"{newest}/outcome={name}" for name in ("readings", "quarantine"))
     stored = spark.read.parquet(readings).select("seq")
     valid = run_sql(f"SELECT seq FROM ({statement('valid_readings')})", awkward)
     assert_same_rows(tuples(stored), tuples(valid))
@@ -140,7 +145,8 @@ def test_validation_puts_each_frame_in_exactly_one_output(spark, awkward, tmp_pa
 
 def test_a_replayed_archive_can_be_ingested(spark, awkward, tmp_path):
     topic, quarantine, output = (f"{tmp_path}/{name}" for name in ("topic", "quarantine", "output"))
-    frames.replay_archive(spark, location_of(awkward, ARCHIVE), topic, quarantine)
+    for _ in range(2):
+        frames.replay_archive(spark, location_of(awkward, ARCHIVE), topic, quarantine)
     ingest(spark, topic, output, f"{tmp_path}/checkpoints")
     set_aside = spark.read.parquet(quarantine)
     both = set_aside.union(spark.read.parquet(f"{output}/{ARCHIVE.name}").select(set_aside.columns))
@@ -180,7 +186,7 @@ def test_backfilling_twice_equals_backfilling_once(spark, awkward, copy_of):
 def test_detail_is_written_newest_first_and_survives_a_failed_expiry(spark, awkward, tmp_path):
     detail = KeyedTable(spark, str(tmp_path), DETAIL)
     archive.rebuild_detail(spark, location_of(awkward, ARCHIVE), detail.location)
-    for file in Path(detail.location).glob("*/*.parquet"):
+    for file in Path(detail.location).glob("*/*/*.parquet"):
         order = tuples(pq.read_table(file, columns=list(DETAIL.newest_first)))
         assert order == sorted(order, reverse=True)
     with pytest.raises(Exception, match="no clock"):
@@ -190,11 +196,48 @@ def test_detail_is_written_newest_first_and_survives_a_failed_expiry(spark, awkw
     assert detail.read().isEmpty()
 
 
+def test_repairing_and_backtesting_can_be_run_again(spark, awkward, tmp_path):
+    source, meta = (location_of(awkward, spec) for spec in (ARCHIVE, META))
+    for _ in range(2):
+        repaired = repair_archive(spark, source, meta, f"{tmp_path}/repair")
+        backtest_forecast(spark, source, f"{tmp_path}/forecast")
+    assert_matches_sql(repaired, "archive_repair_job", awkward)
+    assert len(list(tmp_path.glob("forecast/run=*/metrics"))) == 2
+
+
+def test_a_stopped_decommissioning_is_finished_by_the_next_run(
+    spark, awkward, tmp_path, monkeypatch
+):
+    def table(store: str, spec) -> KeyedTable:
+        return KeyedTable(spark, location_in(f"{tmp_path}/{store}", spec), spec)
+
+    def only_into_cold(target, rows, upsert=KeyedTable.upsert):
+        if "/live/" in target.location:
+            raise InterruptedError
+        upsert(target, rows)
+
+    for spec in (KEYED_ARCHIVE, SUMMARY, FULL_SUMMARY):
+        table("live", spec).replace(load(spark, awkward, spec))
+    places = (spark, location_of(awkward, META), f"{tmp_path}/live", f"{tmp_path}/cold")
+    with pytest.raises(copies.ConfirmationRequired):
+        decommission_sensors(*places)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", only_into_cold)
+        decommission_sensors(*places, confirm=True)
+    decommission_sensors(*places, confirm=True)
+    files = set(tmp_path.rglob("*.parquet"))
+    decommission_sensors(*places, confirm=True)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    kept, moved = (tuples(table(store, KEYED_ARCHIVE).read()) for store in ("live", "cold"))
+    assert kept and moved
+    assert_same_rows(kept + moved, tuples(load(spark, awkward, ARCHIVE)))
+
+
 @pytest.mark.parametrize("stage", ["ingest", "enrich_summaries", "write_back"])
 def test_the_whole_sequence_can_be_rerun_after_a_stop(
     spark, awkward, csv_folder, tmp_path, monkeypatch, stage
 ):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
     output, topic = f"{tmp_path}/output", f"{tmp_path}/topic"

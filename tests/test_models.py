@@ -11,8 +11,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from sensorloom.models import alarm_risk, behaviour, forecast, joint, sensor_type
-from sensorloom.models.evaluation import held_out_day
+from sensorloom.models import alarm_risk, behaviour, forecast, joint, sensor_type, virtual_sensor
+from sensorloom.models.evaluation import held_out_day, latest_run
 from sensorloom.plans.alarms.together import alarm_root_cause
 from sensorloom.schemas import ARCHIVE, FRAMES, META
 from sensorloom.sources.datasets import load, load_history, location_of
@@ -50,7 +50,8 @@ def test_behaviour_clusters_are_tight_and_saved(spark, fleet, tmp_path):
     assert (distances(clusters).argmin(axis=1) == clusters).mean() >= 0.95
     cost, plain_cost = (distances(labels)[rows, labels].sum() for labels in (clusters, quarters))
     assert cost <= 0.8 * plain_cost
-    assigned = PipelineModel.load(f"{tmp_path}/model").transform(found.drop("cluster"))
+    saved = PipelineModel.load(f"{latest_run(spark, str(tmp_path))}/model")
+    assigned = saved.transform(found.drop("cluster"))
     assert_same_rows(tuples(assigned.select(found.columns)), tuples(found))
 
 
@@ -62,13 +63,28 @@ def test_behaviour_features_equal_the_sql(spark, awkward):
     assert_same_rows(tuples(found), tuples(run_sql(sql, awkward)))
 
 
+def test_extreme_behaviour_is_reported_as_it_is_and_a_rerun_is_saved_apart(spark, tmp_path):
+    depths = {"vast": [1e150] * 20, "wild": [1e300, -1e300] * 10, "calm": [1.0, 3.0] * 10}
+    readings = [(name, i, depth) for name in depths for i, depth in enumerate(depths[name])]
+    rows = [(n, "g", name, at(i), depth, 1.0, at(i)) for n, (name, i, depth) in enumerate(readings)]
+    archive = location_of(write_tables(tmp_path, {ARCHIVE.name: rows}), ARCHIVE)
+    for _ in range(2):
+        found = behaviour.cluster_sensors(spark, archive, f"{tmp_path}/out", starts=1)
+    spread = math.sqrt(20 / 19)
+    assert_same_rows(
+        tuples(found.select("serial_number", "avg_depth", "stddev_depth")),
+        [("vast", 1e150, 0.0), ("wild", 0.0, 1e300 * spread), ("calm", 2.0, spread)],
+    )
+    assert latest_run(spark, f"{tmp_path}/out").endswith("run=000001")
+
+
 def test_types_are_predicted_far_better_than_by_guessing(spark, fleet, tmp_path):
     found = sensor_type.classify_sensors(spark, *inputs(fleet), str(tmp_path)).toPandas().dropna()
     accuracy = (found.recorded_type == found.predicted_type).mean()
     assert accuracy >= found.recorded_type.value_counts(normalize=True).max() + 0.2
-    reported = spark.read.json(f"{tmp_path}/metrics").first()
+    reported = spark.read.json(f"{latest_run(spark, str(tmp_path))}/metrics").first()
     assert reported.held_out_accuracy == pytest.approx(accuracy)
-    saved = PipelineModel.load(f"{tmp_path}/model")
+    saved = PipelineModel.load(f"{latest_run(spark, str(tmp_path))}/model")
     labelled = saved.transform(sensor_type.type_features(load_history(spark, fleet)))
     assert {row.predicted_type for row in labelled.collect()} == set(found.recorded_type)
 
@@ -100,15 +116,19 @@ def test_alarm_risk_beats_the_base_rate_without_seeing_the_day(spark, fleet, tmp
     found = result.toPandas()
     error = ((found.risk - found.alarmed) ** 2).mean()
     assert error <= 0.9 * ((found.base_rate - found.alarmed) ** 2).mean()
-    reported = spark.read.json(f"{tmp_path}/metrics").first()
+    reported = spark.read.json(f"{latest_run(spark, str(tmp_path))}/metrics").first()
     assert reported.risk_mean_squared_error == pytest.approx(error)
 
     ((day,),) = tuples(run_sql(f"SELECT {LAST_DAY}", fleet))
     before = load_history(spark, fleet).where(f"ts < '{day} 00:00:00Z'")
-    saved = PipelineModel.load(f"{tmp_path}/model")
+    saved = PipelineModel.load(f"{latest_run(spark, str(tmp_path))}/model")
     scored = dict(tuples(alarm_risk.score_day(saved, before, load(spark, fleet, META), F.lit(day))))
     known = found[found.serial_number.isin(scored)]
     assert len(known) > 100 and np.allclose(known.serial_number.map(scored), known.risk)
+    for _ in range(2):
+        places = (*inputs(fleet), str(tmp_path), str(day), f"{tmp_path}/risks")
+        stored = alarm_risk.score_alarm_risk(spark, *places)
+    assert_same_rows(tuples(stored.drop("day")), scored.items())
 
 
 def test_alarm_outcomes_and_base_rate_equal_the_sql(spark, awkward):
@@ -136,7 +156,7 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_day(spark, fleet, tm
     found = result.toPandas()
     error = (found.forecast - found.actual).abs().mean()
     assert error <= 0.8 * (found.baseline - found.actual).abs().mean()
-    reported = spark.read.json(f"{tmp_path}/metrics").first()
+    reported = spark.read.json(f"{latest_run(spark, str(tmp_path))}/metrics").first()
     assert reported.forecast_mean_absolute_error == pytest.approx(error)
 
     day = held_out_day(load(spark, fleet, ARCHIVE))
@@ -161,6 +181,20 @@ def test_actual_and_baseline_equal_the_sql(spark, awkward):
     assert found and all(math.isfinite(row[4]) for row in found)
 
 
+def test_virtual_sensors_beat_the_baseline_without_their_own_readings(spark, fleet):
+    result = virtual_sensor.virtual_sensor_estimates(spark, fleet)
+    found = result.toPandas()
+    error = (found.estimate - found.actual).abs().mean()
+    assert error <= 0.65 * (found.baseline - found.actual).abs().mean()
+    assert found.actual.isna().any() and np.isfinite(found.estimate).all()
+
+    day = held_out_day(load(spark, fleet, ARCHIVE))
+    is_chosen = F.col("serial_number") == found.dropna().serial_number.iloc[0]
+    silenced = load_history(spark, fleet).where(~is_chosen | (F.col("ts") < day))
+    blind = virtual_sensor.estimate_day(silenced, load(spark, fleet, META), day)
+    assert_same_rows(*(tuples(rows.where(is_chosen).drop("actual")) for rows in (blind, result)))
+
+
 def test_stored_joint_models_score_new_readings(spark, fleet, tmp_path):
     anomalies = joint.find_joint_anomalies(spark, inputs(fleet)[0], str(tmp_path))
     models = KeyedTable(spark, str(tmp_path), joint.JOINT_MODELS).read()
@@ -222,3 +256,14 @@ def test_the_adaptive_model_flags_spikes_and_adopts_a_lasting_shift(spark, tmp_p
     flagged = {(row.serial_number, row.seq // 4) for row in scores.where("is_anomaly").collect()}
     spikes = {("spiky", step) for step in range(7, 3 * per_day, 40)}
     assert flagged == spikes | {("shifted", step) for step in range(per_day)}
+
+
+@pytest.mark.parametrize(("age_days", "verdicts"), [(4_000, [False, True]), (None, [None, None])])
+def test_old_history_still_scores_known_and_unknown_sensors(spark, tmp_path, age_days, verdicts):
+    steps = range(200 if age_days else 0)
+    past = [("g", "known", at(1_800 * i - 86_400 * age_days), 40.0 + i % 3) for i in steps]
+    live = [f"g;{name};0;{at(0):%F %T};1;{value}" for name in ("known", "new") for value in (41, 99)]
+    frames = [(seq, 0, seq, at(0), None, frame) for seq, frame in enumerate(live)]
+    tables = {ARCHIVE.name: archive_of(past), META.name: [], FRAMES.name: frames}
+    scores = stream_adaptive_anomalies(spark, write_tables(tmp_path, tables))
+    assert [row.is_anomaly for row in scores.orderBy("seq").collect()] == verdicts * 2

@@ -7,10 +7,12 @@ from collections import defaultdict
 
 import pytest
 
+from sensorloom.operators import coincidence, components
 from sensorloom.operators.components import connected_components
 from sensorloom.plans.alarms.together import co_alarm_groups
 from sensorloom.plans.geo.places import geo_clusters, nearest_sensors
 from sensorloom.schemas import ARCHIVE, META
+from sensorloom.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, tuples
 from tests.fleets import at, frame_of, registry_row, write_tables
 
@@ -63,7 +65,8 @@ def test_clusters_in_crowded_places(spark, crowded):
     assert_matches_sql(geo_clusters(spark, crowded), "geo_clusters", crowded)
 
 
-def test_components_that_span_many_batches(spark, set_option):
+def test_components_that_span_many_batches(spark, set_option, monkeypatch):
+    monkeypatch.setattr(components, "BATCH_EDGES", 40)
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     edges = [(f"chain{number}", f"chain{number + 1}") for number in range(200)]
     edges += [("star", f"star{number}") for number in range(100)] + [("loop", "loop")]
@@ -80,6 +83,7 @@ def test_co_alarm_groups_in_a_large_hive(spark, tmp_path):
     minutes = {f"random{number}": rng.sample(range(0, 400, 20), 3) for number in range(250)}
     minutes |= {f"twin{number}": [1_000, 1_100] for number in range(40)}
     minutes |= {f"same_hour{number}": [2_040, 2_041, 3_000 + 60 * number] for number in range(5)}
+    minutes |= {f"sparse{n}": [5_000, *rng.sample(range(4_990, 5_200), 3)] for n in range(150)}
     alarms = [(sensor, at(60 * minute)) for sensor in minutes for minute in minutes[sensor]]
     hives = [1] * 6 + [2, None]
     tables = {
@@ -88,3 +92,18 @@ def test_co_alarm_groups_in_a_large_hive(spark, tmp_path):
     }
     data_dir = write_tables(tmp_path, tables)
     assert assert_matches_sql(co_alarm_groups(spark, data_dir), "co_alarm_groups", data_dir) > 200
+
+
+def test_the_work_on_two_storms_grows_in_proportion_to_the_hive(spark, monkeypatch):
+    def intermediate_rows(size: int) -> int:
+        stored = []
+        monkeypatch.setattr(
+            coincidence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+        )
+        minutes = "explode(array(0, 60, 120 + id, -120 - id div 2)) AS minute"
+        marks = spark.range(size).selectExpr("1 AS hive_num", "string(id) AS serial_number", minutes)
+        groups = coincidence.link_sensors(marks).groupBy("component", "links").count()
+        assert [row[1:] for row in tuples(groups)] == [(size - 1, size)]
+        return sum(rows.count() for rows in stored)
+
+    assert intermediate_rows(8_000) < 2.1 * intermediate_rows(4_000)

@@ -65,6 +65,7 @@ def test_rounding_differences_of_a_retry_move_no_row(spark, nothing_is_small, se
         "nearest_sensors",
         "readings_meta_as_of",
         "registry_mismatches",
+        "reporting_gaps",
         "stream_alarm_confirmation",
         "stream_start_from_latest",
     ],
@@ -73,27 +74,23 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward, nothing_is_small, n
     assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
 
 
-def test_a_stuck_clock_makes_an_hour_crowded(spark, fleet):
+def test_the_copies_of_a_stuck_clock_are_combined_before_the_shuffle(spark, fleet):
     archive = load(spark, fleet, ARCHIVE)
     resends = spark.range(200_000).selectExpr("id", "'g'", "'s'", "now()", "1D", "2D", "now()")
-    assert not readings.has_crowded_hour(archive)
-    assert readings.has_crowded_hour(archive.union(resends))
-    assert "partial_max_by" in plan_of(readings.history_of(archive.union(resends)))
-
-
-@pytest.mark.parametrize(
-    "name", ["detail_rebuild", "summary_detail_reconcile", "time_weighted_average", "value_jumps"]
-)
-def test_results_do_not_depend_on_the_plan_for_crowded_hours(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(readings, "has_crowded_hour", lambda archive: True)
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+    history = readings.history_of(archive.union(resends))
+    assert "partial_max_by" in plan_of(history)
+    assert tuples(history.where("serial_number = 's'").select("seq")) == [(199_999,)]
 
 
 @pytest.mark.parametrize(
     "name", ["chart_downsample", "rolling_zscore_anomalies", "time_weighted_average", "value_jumps"]
 )
-def test_history_and_the_work_on_it_share_one_shuffle(spark, awkward, name):
-    assert plan_of(QUERIES[name](spark, awkward)).count(") Exchange") == 1
+def test_the_archive_is_scanned_once(spark, awkward, name):
+    started_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(started_jobs())
+    plan = plan_of(QUERIES[name](spark, awkward))
+    assert set(started_jobs()) <= before
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 2)
 
 
 @pytest.mark.parametrize(

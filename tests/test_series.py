@@ -19,6 +19,7 @@ from sensorloom.operators.asof import as_of_join
 from sensorloom.operators.calibration import fit_offsets
 from sensorloom.operators.clipping import sigma_clip
 from sensorloom.operators.deadband import compress
+from sensorloom.operators.moving import with_smoothing
 from sensorloom.operators.ordered import Series, look_back, running
 from sensorloom.operators.percentiles import exact_percentiles
 from sensorloom.plans.fleet.peers import calibration_offsets, compare_with_peers, peer_cells
@@ -128,6 +129,24 @@ def test_smoothing_equals_the_recurrence(spark, data_dir):
     assert_same_rows(tuples(smoothed_values(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("spike", [1e100, -1e308])
+def test_a_spike_fades_from_the_smoothing_however_long_it_takes(spark, spike):
+    values, expected = [1e-30] * 5 + [spike] + [1e-30] * 8_000, [1e-30]
+    for value in values[1:]:
+        expected.append(0.2 * value + 0.8 * expected[-1])
+    history = history_frame(spark, {"s": [(at(9 * i), value) for i, value in enumerate(values)]})
+    found = tuples(with_smoothing(history, 6, 0.2).orderBy("ts").select("ewma"))
+    assert [ewma for (ewma,) in found] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+def test_both_ways_work_with_large_arrow_types(spark, awkward, set_option):
+    set_option("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    series = {"few": [(at(0), 1.0)], "many": [(at(7 * step), step / 16) for step in range(900)]}
+    kept = compress(history_frame(spark, series), 2.0, 10 * MINUTE, limit=500)
+    assert_same_rows(tuples(kept), deadband_by_loop(series))
+    assert_same_rows(tuples(calibration_offsets(spark, awkward)), offsets_by_loop(awkward))
+
+
 def test_deadband_equals_the_loop(spark, data_dir):
     expected = deadband_by_loop(finite_series(data_dir))
     assert_same_rows(tuples(deadband_compression(spark, data_dir)), expected)

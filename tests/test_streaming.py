@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -11,10 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from sensorloom.jobs.copies import compact_table
+from sensorloom.operators.frames import valid_readings
 from sensorloom.operators.keyed import keep_latest
 from sensorloom.operators.messages import parse_json
+from sensorloom.operators.readings import history_of
+from sensorloom.operators.summaries import summarize
 from sensorloom.schemas import (
     ALARM,
     ARCHIVE,
@@ -23,22 +28,25 @@ from sensorloom.schemas import (
     FULL_SUMMARY,
     LAST,
     META,
+    META_LINES,
     READING_COLUMNS,
     REJECTED_FRAMES,
     SUMMARY,
 )
-from sensorloom.sources.batches import BATCH
+from sensorloom.sources.batches import BATCH, BatchFolder
 from sensorloom.sources.datasets import load, location_of
 from sensorloom.sources.scratch import materialize
-from sensorloom.sources.topics import read_frames, read_published
+from sensorloom.sources.topics import KAFKA_DUMP, read_frames, read_published
 from sensorloom.sqltext import statement
 from sensorloom.streaming import activity, adaptive, alarms, ingest, traffic, windows
 from sensorloom.streaming.app import StreamApp
+from sensorloom.streaming.fleet import apply_deliveries, keep_dashboard
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.fleets import arrow_table, at, awkward_tables
 
 SHUFFLED = awkward_tables()[FRAMES.name]
 IN_ORDER = sorted(SHUFFLED)
+BY_PARTITION = sorted(SHUFFLED, key=lambda frame: frame[1:3])
 
 
 class Deployment:
@@ -155,9 +163,9 @@ def test_a_backlog_is_worked_off_in_batches_that_compaction_folds(spark, awkward
     ingest.ingest(spark, str(deployment.topic), app.output, app.checkpoints, batch_limit=1)
     for spec, name in [(SUMMARY, "stream_summary_upsert"), (DETAIL, "stream_detail_upsert")]:
         superseded = compact_table(spark, spec.name, app.location(spec.name))
-        assert len(superseded) == 2
+        assert len({re.search(r"batch=\d+-change", path)[0] for path in superseded}) == 3
         rows = app.table(spec).read().drop("seq", "written_at")
-        assert all("-snapshot-" in file for file in rows.inputFiles())
+        assert all("-tidied-" in file for file in rows.inputFiles())
         assert_matches_sql(rows, name, awkward)
 
 
@@ -172,7 +180,7 @@ def test_a_backlog_is_worked_off_in_batches_that_compaction_folds(spark, awkward
 )
 @pytest.mark.parametrize("frames", [IN_ORDER, SHUFFLED], ids=["in_order", "shuffled"])
 def test_kept_tables_do_not_depend_on_batches(awkward, deployment, frames, job, name):
-    assert_matches_sql(deployment.feed(frames, job).read(), name, awkward)
+    assert_matches_sql(deployment.feed(frames, job).read().drop("shelf"), name, awkward)
 
 
 def test_resends_are_dropped_across_batches(awkward, deployment):
@@ -234,26 +242,113 @@ def test_a_silence_is_reported_before_the_sensor_returns(deployment):
         assert tuples(deployment.drain(activity.alert_on_silence).read()) == expected
 
 
-def test_timely_summary_frees_state_and_sets_the_rest_aside(spark, awkward, deployment):
-    summary = deployment.feed(IN_ORDER, windows.summarize_timely).read()
+@pytest.mark.parametrize("frames", [BY_PARTITION, SHUFFLED], ids=["by_partition", "shuffled"])
+def test_timely_summary_keeps_no_state_and_sets_the_rest_aside(spark, awkward, deployment, frames):
+    summary = deployment.feed(frames, windows.summarize_timely).read()
     shown = summary.select(*SUMMARY.key, "row_count", "min_value", "max_value", "avg_value")
-    minutes = assert_matches_sql(shown, "stream_summary_bounded_lateness", awkward)
-    state = deployment.last_app.queries[-1].lastProgress.stateOperators[0]
-    assert 0 < state.numRowsTotal < minutes / 10
+    assert_matches_sql(shown, "stream_summary_bounded_lateness", awkward)
+    assert not deployment.last_app.queries[-1].lastProgress.stateOperators
     untimely = spark.read.parquet(deployment.app().location(windows.UNTIMELY_READINGS))
     counted = sum(row.row_count for row in summary.collect())
     assert counted + untimely.count() == run_sql(statement("valid_readings"), awkward).num_rows
     assert set(tuples(untimely.select("reason"))) == {("too_late",), ("too_early",)}
 
 
-@pytest.mark.parametrize(("lag_minutes", "is_lost"), [(10, True), (120, False)])
-def test_a_lagging_partition_is_waited_for_or_reported(deployment, caplog, lag_minutes, is_lost):
-    for seq, arrival in enumerate([7_200, 0]):
-        frame = f"g;s;0;{at(arrival):%F %T};1;2"
-        deployment.deliver(frames_of(frame, first_seq=seq, arrival=arrival))
-        summary = deployment.drain(windows.summarize_timely, 10, lag_minutes)
-    assert summary.read().count() == 2 - is_lost
-    assert ("too late for 1 windows" in caplog.text) == is_lost
+def test_a_lagging_partition_loses_nothing(deployment):
+    for number, (arrival, values) in enumerate([(0, [1, 2]), (10**6, [9]), (0, [6, "NaN"])]):
+        payloads = (f"g;s;0;{at(arrival):%F %T};;{value}" for value in values)
+        deployment.deliver(frames_of(*payloads, first_seq=10 * number, arrival=arrival))
+        summary = deployment.drain(windows.summarize_timely).read()
+    found = summary.select("row_count", "avg_value", "stddev_value", "avg_depth")
+    assert_same_rows(tuples(found), [(4, 3.0, 7**0.5, None), (1, 9.0, None, None)])
+
+
+def test_rows_behind_a_chosen_watermark_are_reported(deployment, caplog):
+    def job(app, frames):
+        app.upsert(app.table(SUMMARY), summarize(valid_readings(frames), watermark="10 minutes"))
+
+    for seq, second in enumerate([7_200, 0]):
+        deployment.deliver(frames_of(f"g;s;0;{at(second):%F %T};1;2", first_seq=seq))
+        deployment.drain(job)
+    assert "too late for 1 windows" in caplog.text
+
+
+def test_the_newest_arrival_wins_however_far_the_offsets_lie_apart(spark, deployment):
+    source, app = f"{KAFKA_DUMP}{deployment.topic}", deployment.app()
+    places = {200: (1, 10**9, at(0)), 201: (0, 5, at(1)), 203: (3, 6, at(1)), 202: (2, 6, at(1))}
+    frames = [(0, *place, None, f"g;s;0;{at(0):%F %T};1;{value}") for value, place in places.items()]
+    for batch in (frames[1:3], frames[::3]):
+        deployment.deliver(batch)
+        ingest.ingest(spark, source, app.output, app.checkpoints, start="earliest")
+    history = history_of(spark.read.parquet(app.location(ARCHIVE.name)))
+    for rows in (history, *(app.table(spec).read() for spec in (DETAIL, LAST, ALARM))):
+        assert tuples(rows.select("value")) == [(203,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        activity.track_sessions,
+        activity.alert_on_silence,
+        alarms.confirm_alarms,
+        windows.continue_totals,
+        windows.summarize_timely,
+    ],
+)
+def test_a_batch_reads_little_of_a_long_history(deployment, empty, monkeypatch, job):
+    def frame(day: int, ts: str = "") -> tuple:
+        arrival = at(86_400 * day)
+        return day, 0, day, arrival, None, f"g;s;0;{ts or format(arrival, '%F %T')};1;200"
+
+    def recording(folder, columns, paths=None, read=BatchFolder.read):
+        opened.update(paths)
+        return read(folder, columns, paths)
+
+    arguments = [location_of(empty, ARCHIVE)] if job is windows.continue_totals else []
+    deployment.deliver([frame(day) for day in range(40)])
+    deployment.drain(job, *arguments)
+    opened = set()
+    monkeypatch.setattr(BatchFolder, "read", recording)
+    deployment.deliver([frame(40), frame(41, "2000-01-01 00:00:00")])
+    deployment.drain(job, *arguments)
+    assert len(opened) <= 3
+
+
+def test_a_reading_finds_a_session_that_began_many_days_before(deployment):
+    for days in (range(20), [13.5, 20]):
+        deployment.deliver(frames_of(*(f"g;s;0;{at(86_400 * day):%F %T};1;2" for day in days)))
+        sessions = deployment.drain(activity.track_sessions, 86_400).read()
+    assert tuples(sessions.select("start_ts", "end_ts", "readings")) == [(at(0), at(1_728_000), 22)]
+
+
+def test_a_live_archive_is_flushed_every_four_minutes(spark, deployment, monkeypatch):
+    def recording(writer, trigger=DataStreamWriter.trigger, **chosen):
+        triggers.append(chosen)
+        return trigger(writer, availableNow=True)
+
+    triggers = []
+    monkeypatch.setattr(DataStreamWriter, "trigger", recording)
+    app = deployment.app()
+    ingest.ingest(spark, str(deployment.topic), app.output, app.checkpoints, live=True)
+    assert [each["processingTime"] for each in triggers] == ["0 seconds"] * 2 + ["240 seconds"]
+
+
+def test_the_dashboard_does_not_depend_on_batches(awkward, deployment):
+    dashboard = deployment.feed(SHUFFLED, keep_dashboard, location_of(awkward, META))
+    assert_matches_sql(dashboard.read().drop("panel"), "stream_hive_dashboard", awkward)
+
+
+def test_deliveries_can_arrive_in_any_order(spark, awkward, deployment):
+    app, lines = deployment.app(), sorted(awkward_tables()[META_LINES.name], reverse=True)
+    for spec in (META, FULL_SUMMARY):
+        app.table(spec).replace(load(spark, awkward, spec))
+    places = (str(deployment.topic), location_of(awkward, SUMMARY), app.output, app.checkpoints)
+    for number, part in enumerate((lines[: len(lines) // 2], lines[len(lines) // 2 :])):
+        pq.write_table(arrow_table(part, META_LINES.schema), deployment.topic / f"{number}.parquet")
+        apply_deliveries(spark, *places)
+        deployment.crash_before_commit()
+    assert_matches_sql(app.table(META).read(), "meta_load_job", awkward)
+    assert_matches_sql(app.table(FULL_SUMMARY).read(), "stream_registry_changes", awkward)
 
 
 def test_a_restart_does_not_skip_to_the_newest_offsets(spark, awkward, deployment):

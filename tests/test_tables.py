@@ -9,15 +9,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from sensorloom.schemas import FRAMES, LONG, STRING, SchemaMismatch, TableSpec
+from sensorloom.functions.clock import DAY
+from sensorloom.schemas import FRAMES, LONG, STRING, TIMESTAMP, SchemaMismatch, TableSpec
 from sensorloom.sources import topics
+from sensorloom.sources.batches import BatchFolder
 from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import KeyedTable
 from tests.comparison import tuples
-from tests.fleets import START, frame_of
+from tests.fleets import START, at, frame_of
 
 NOTES = TableSpec("notes", {"id": LONG, "note": STRING}, key=("id",))
 
+DIARY = TableSpec(
+    "diary",
+    {"label": STRING, "written_at": TIMESTAMP},
+    key=("label",),
+    by_day="label",
+    lifetime=DAY,
+)
+
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
@@ -29,6 +39,18 @@ def notes(spark):
     return lambda *rows: frame_of(spark, list(rows), NOTES.schema)
 
 
+@pytest.fixture
+def entries(spark):
+    return lambda second, *labels: frame_of(spark, [(x, at(second)) for x in labels], DIARY.schema)
+
+
+@pytest.fixture
+def diary(spark, tmp_path, entries) -> KeyedTable:
+    table = KeyedTable(spark, str(tmp_path / "diary"), DIARY)
+    table.replace(entries(0, "19700102a", "19700103a").union(entries(9, "19700103b", "19700104a")))
+    return table
+
+
 def content(table: KeyedTable) -> list[tuple]:
     return sorted(tuples(table.read()))
 
@@ -104,6 +126,43 @@ def test_a_table_works_on_after_its_superseded_folders_are_deleted(table, notes)
         assert content(table) == [(number, "a") for number in range(least, 5)]
 
 
+def test_one_day_is_read_and_compacted_without_the_files_of_the_others(diary, entries):
+    others = sorted(diary.read({1, 3}).inputFiles())
+    diary.upsert(entries(20, "19700103a", "19700103c"))
+    before = content(diary)
+    diary.compact()
+    assert content(diary) == before and sorted(diary.read({1, 3}).inputFiles()) == others
+    assert diary.read({2}).count() == 3
+    assert all("-tidied-000000/stored_day=2/" in file for file in diary.read({2}).inputFiles())
+
+
+def test_expired_rows_are_hidden_at_once_and_cleaned_up_day_by_day(diary):
+    now, alive = F.lit(at(86_400)), [("19700103b", at(9)), ("19700104a", at(9))]
+    assert sorted(tuples(diary.read(now=now))) == alive
+    untouched = diary.read({3}).inputFiles()
+    diary.expire(now)
+    assert content(diary) == alive and diary.clean_up() == []
+    stored = diary.spark.read.parquet(diary.location).select("label").dropna()
+    assert sorted(tuples(stored)) == [row[:1] for row in alive]
+    assert content(diary) == alive and diary.read({3}).inputFiles() == untouched
+
+
+def test_folders_of_earlier_runs_are_listed_but_never_removed(diary, entries, monkeypatch):
+    monkeypatch.setattr(BatchFolder, "_written_in_this_run", set())
+    diary.replace(entries(0))
+    (left,) = diary.clean_up()
+    assert list(Path(left).rglob("*.parquet")) and content(diary) == []
+
+
+def test_the_folders_stay_few_over_many_batches(spark, tmp_path, entries):
+    table, most = KeyedTable(spark, str(tmp_path), replace(DIARY, compact_after=3)), 0
+    labels = [f"1970010{2 + number // 12}-{number:02d}" for number in range(24)]
+    for label in labels:
+        table.upsert(entries(0, label), tag=label)
+        most = max(most, len(list(tmp_path.glob("batch=*"))))
+    assert most <= 10 and [label for label, _ in content(table)] == labels
+
+
 def test_a_table_cannot_be_rewritten_under_another_key(table, notes):
     table.create()
     assert table.read_checked().isEmpty()
