@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -20,7 +21,6 @@ STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
 
 _N_BLOCKS, _BLOCK_BITS = 4, 16
 _SHORT_WORD_BYTES = 3
-_LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,24 +98,33 @@ def near_fingerprints(probes: DataFrame, indexed: DataFrame, radius: int) -> Dat
     return pairs.where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)
 
 
-def simhash(hashes: str, size: int) -> Column:
-    """The bitwise majority of the ``size`` integers, at most 127, in the array column ``hashes``.
+def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
+    """Replace ``window``, an odd number of 64-bit hashes, by its bitwise majority ``fingerprint``.
 
-    Each of eight sums counts one bit of all eight bytes at once. The counters start so that their
-    bit 6 is set exactly by a majority, and so that none overflows into the next.
+    All 64 bits are counted at once by layers of full adders, each of which turns three votes of one
+    weight into one of that weight and one of twice as much. With the window filled up to one less
+    than a power of two, by as many ayes as noes, the top digit of the count is the majority. The
+    other columns must be integers.
     """
-    low_bits, head_start = f"{_LOW_BIT_OF_EACH_BYTE}L", 64 - (size + 1) // 2
-
-    def total(terms: list[str]) -> str:
-        half = len(terms) // 2
-        return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
-
-    def majorities(bit: int) -> str:
-        votes = [f"(shiftright({hashes}[{i}], {bit}) & {low_bits})" for i in range(size)]
-        counters = f"{total(votes)} + {head_start} * {low_bits}"
-        return f"shiftleft(shiftright({counters}, 6) & {low_bits}, {bit})"
-
-    return F.expr(" | ".join(map(majorities, range(8))))
+    others = windows.drop("window").columns
+
+    def layer(rows: DataFrame, votes: list[tuple[int, str]]) -> DataFrame:
+        # Spark gives a step its own method only if it uses each input twice, hence the ``x | x``.
+        # As one method, all layers together would be too large for the JVM to compile.
+        named = (f"{vote} AS vote_{n}" for n, (_, vote) in enumerate(votes))
+        return rows.selectExpr(*(f"{name} | {name} AS {name}" for name in others), *named)
+
+    slots = range(2 ** longest.bit_length() - 1)
+    votes = [(1, f"coalesce(get(window, {slot}), {-(slot % 2)}L)") for slot in slots]
+    while len(votes) > longest.bit_length():
+        windows, waiting, added = layer(windows, votes), defaultdict(list), []
+        for n, (weight, _) in enumerate(votes):
+            waiting[weight].append(f"vote_{n}")
+            if len(waiting[weight]) == 3:
+                a, b, c = waiting.pop(weight)
+                added += [(weight, f"{a} ^ {b} ^ {c}"), (2 * weight, f"{a} & {b} | {c} & ({a} | {b})")]
+        votes = added + [(weight, f"{x} | {x}") for weight in waiting for x in waiting[weight]]
+    return windows.selectExpr(*others, f"{max(votes)[1]} AS fingerprint")
 
 
 def _words() -> Column:
@@ -152,17 +161,17 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    """Replace the ``words`` by hashes of all but the last, the features of the SimHash.
+    """Replace the ``words`` by hashes, the features of the SimHash. No window includes the last.
 
     A short word is hashed together with the next. Alone, the commonest words would make the
     fingerprints of all windows in a language alike.
     """
 
-    def feature(i: Column) -> Column:
-        word, following = F.col("words")[i], F.col("words")[i + 1]
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+    def feature(word: Column, i: Column) -> Column:
+        is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+        return F.when(is_short, F.xxhash64(word, F.get("words", i + 1))).otherwise(F.xxhash64(word))
 
-    return rows.withColumn("words", F.transform(indexes(F.lit(0), F.size("words") - 1), feature))
+    return rows.withColumn("words", F.transform("words", feature))
 
 
 def _in_each_size(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -172,17 +181,10 @@ def _in_each_size(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _windows(rows: DataFrame, sizes: Sequence[int], key: str) -> DataFrame:
     """The ``fingerprint`` of the ``size`` hashed ``words`` from every ``stride``-th position ``at``."""
-    positions = F.expr("IF(size(words) >= size, sequence(0, size(words) - size, stride), NULL)")
-    windows = rows.withColumn("at", F.explode(positions)).select(
-        key, "size", "at", F.expr("slice(words, at + 1, size) AS window")
-    )
-    by_size = (F.when(F.col("size") == size, simhash("window", size)) for size in sizes)
-    # Were it nullable, a join would compute it a second time only to test it for null.
-    fingerprint = F.coalesce(*by_size, F.lit(0)).alias("fingerprint")
-    # A lambda makes Spark compile this step on its own, as many small methods. Fused with its
-    # neighbours, it would be one method that is too large for the JVM to optimize.
-    apart = let(F.col("at"), lambda at: at).alias("at")
-    return windows.select(key, "size", apart, fingerprint)
+    positions = F.expr("IF(size(words) > size, sequence(0, size(words) - size - 1, stride), NULL)")
+    placed = rows.withColumn("at", F.explode(positions))
+    windows = placed.selectExpr(key, "size", "at", "slice(words, at + 1, size) AS window")
+    return with_simhash(windows, max(sizes))
 
 
 def _each_block() -> Column:

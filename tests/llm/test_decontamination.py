@@ -6,7 +6,12 @@ import re
 
 import pytest
 
-from sensorloom.llm.decontamination import benchmark_leaks, find_leaks, near_fingerprints, simhash
+from sensorloom.llm.decontamination import (
+    benchmark_leaks,
+    find_leaks,
+    near_fingerprints,
+    with_simhash,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, words
 
 
@@ -20,17 +25,18 @@ def signed(bits: int) -> int:
     return bits - 2**64 * (bits >> 63)
 
 
-@pytest.mark.parametrize("size", [3, 63])
+@pytest.mark.parametrize("size", [3, 23, 47])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, size):
     chance = random.Random(size)
     windows = [[chance.getrandbits(64) for _ in range(size)] for _ in range(20)]
     windows += [[0] * size, [2**64 - 1] * size]
-    rows = spark.createDataFrame([(list(map(signed, w)),) for w in windows], "w array<long>")
+    rows = spark.createDataFrame([(list(map(signed, w)),) for w in windows], "window array<long>")
     expected = [
         signed(sum((2 * sum(h >> bit & 1 for h in window) > size) << bit for bit in range(64)))
         for window in windows
     ]
-    assert [row[0] for row in rows.coalesce(1).select(simhash("w", size)).collect()] == expected
+    found = with_simhash(rows, 47)
+    assert [row[0] for row in found.collect()] == expected
 
 
 def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
