@@ -63,7 +63,7 @@ def meta_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, table: str, location: str) -> list[str]:
-    """Rewrite the days of a table that have pending changes, and list the folders no longer needed."""
+    """Rewrite a table's days with pending changes, and list the folders no longer needed."""
     stored = KeyedTable(spark, location, tables()[table])
     stored.compact()
     return stored.superseded()

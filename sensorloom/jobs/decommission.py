@@ -50,7 +50,7 @@ def decommission_sensors(
 
 
 def sensor_decommission_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and day, the rows that stayed in a live copy and those that went to cold storage."""
+    """Per table and day, the rows that stayed in a live copy and those that were moved."""
     live, cold = scratch_location(spark, "live"), scratch_location(spark, "cold")
     copies = (partial(_table(spark, live, s).replace, load(spark, data_dir, s)) for s in _TABLES)
     concurrently(spark, copies)

@@ -21,9 +21,9 @@ def frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_frames(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Sort frames into the folders ``outcome=readings`` and ``outcome=quarantine``.
 
-    Each run fills both by one write, as a new batch under ``output``, so each frame lands in exactly
-    one. The faults are returned; a frame that has only lost a measure is among them, but not
-    ``rejected``.
+    Each run fills both by one write, as a new batch under ``output``, so each frame lands in
+    exactly one. The faults are returned; a frame that has only lost a measure is among them, but
+    not ``rejected``.
     """
     checked = decode(read_parquet(spark, frames, FRAMES)).withColumn("reason", fault())
     sorted_out = checked.withColumns(

@@ -84,7 +84,8 @@ def clock_errors(messages: DataFrame) -> DataFrame:
 def respell_serials(messages: DataFrame, meta: DataFrame) -> DataFrame:
     """Give each message the only registered serial that equals its own but for case and spaces."""
     plain = F.lower(F.trim("serial_number")).alias("plain")
-    spellings = meta.groupBy(plain).agg(F.expr("IF(count(*) = 1, min(serial_number), NULL) AS only"))
+    only = F.expr("IF(count(*) = 1, min(serial_number), NULL) AS only")
+    spellings = meta.groupBy(plain).agg(only)
     matched = lookup_join(messages.select("*", plain), spellings, ["plain"], "left")
     serial = F.coalesce("only", "serial_number")
     fixed = {"serial_number": serial, "serial_fixed": serial != F.col("serial_number")}

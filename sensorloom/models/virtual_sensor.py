@@ -27,7 +27,9 @@ _WIDEST_SWING = 4
 _STEPS_PER_SPREAD = 10**6
 
 
-def estimate_day(history: DataFrame, meta: DataFrame, day: Column, min_cells: int = 10) -> DataFrame:
+def estimate_day(
+    history: DataFrame, meta: DataFrame, day: Column, min_cells: int = 10
+) -> DataFrame:
     """Each sensor's ``estimate`` for the slots of ``day`` in which another of its hive reports.
 
     Only sensors with ``min_cells`` ten-minute means before that day take part. ``baseline`` is the
@@ -81,7 +83,7 @@ def _daily_waves(cells: DataFrame, meta: DataFrame, min_cells: int) -> DataFrame
 def backtest_virtual_sensors(
     spark: SparkSession, archive: str, registry: str, output: str
 ) -> DataFrame:
-    """Estimate every sensor on the archive's last day, and save the errors of estimate and baseline."""
+    """Estimate the archive's last day, and save the errors of estimate and baseline."""
     rows, meta = read_parquet(spark, archive, ARCHIVE), open_table(spark, registry, META)
     estimates = materialize(estimate_day(history_of(rows), meta.read_checked(), held_out_day(rows)))
     report(

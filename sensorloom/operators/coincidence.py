@@ -1,4 +1,4 @@
-"""Which sensors of a hive are repeatedly active in the same minutes, even if a storm hits them all."""
+"""Which sensors of a hive are repeatedly active in the same minutes, even in storms."""
 
 from __future__ import annotations
 
@@ -45,8 +45,9 @@ def link_sensors(marks: DataFrame, few: int = 8) -> DataFrame:
     pattern_links, pattern_edges = _link_patterns(seats, present)
     in_crowds = materialize(lookup_join(sensors, pattern_links, ["pattern"]))
     pairs = materialize(_further_links(sparse, crowded))
+    memberships = in_crowds.selectExpr("hive_num", "pattern", _NODE.format("serial_number"))
     edges = (
-        pattern_edges.union(in_crowds.selectExpr("hive_num", "pattern", _NODE.format("serial_number")))
+        pattern_edges.union(memberships)
         .union(pairs.selectExpr("hive_num", _NODE.format("a"), _NODE.format("b")))
         .orderBy("hive_num", "a")
     )

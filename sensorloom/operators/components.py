@@ -17,7 +17,7 @@ BATCH_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the strings or integers ``a`` and ``b``, find each ``node``'s ``component``.
+    """For edges (a, b) between strings or integers, give every ``node`` its ``component``.
 
     Each batch of edges is first solved where it lies, which settles most of a graph whose related
     edges are stored together. What still spans batches is contracted with joins, in a number of

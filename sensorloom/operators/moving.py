@@ -113,8 +113,5 @@ def _page_starts(pages: DataFrame, decay: float) -> DataFrame:
     later = F.explode(F.sequence(F.col("block") + 1, F.col("block") + _PAGES_TO_ZERO + 1))
     earlier = F.sort_array(F.collect_list("earlier"))
     start = F.aggregate(earlier, F.lit(0.0), lambda average, page: decay * average + page.total)
-    return (
-        pages.select("serial_number", F.struct("block", "total").alias("earlier"), later.alias("block"))
-        .groupBy("serial_number", "block")
-        .agg(start.alias("start"))
-    )
+    lent = pages.withColumn("earlier", F.struct("block", "total")).withColumn("block", later)
+    return lent.groupBy("serial_number", "block").agg(start.alias("start"))

@@ -50,7 +50,7 @@ class KeyedTable:
         return table
 
     def create(self) -> None:
-        """Record the table's columns, key and layout at its location, or check those recorded there.
+        """Record the table's columns, key and layout at its location, or check those recorded.
 
         Every write does this first, so no job can rewrite a table under the wrong key.
         """
@@ -160,7 +160,8 @@ class KeyedTable:
         changes = (batch for batch in self._batches.attempts() if batch.kind == CHANGE)
         overtaken = {batch for batch in changes if finished and batch < max(finished)}
         whole = {(batch, "") for batch in overtaken.union(finished) - needed}
-        return sorted(whole | {(batch, day) for batch in needed for day in finished[batch]} - in_use)
+        single_days = {(batch, day) for batch in needed for day in finished[batch]} - in_use
+        return sorted(whole | single_days)
 
     @staticmethod
     def _base(finished: dict[Batch, list[str]]) -> list[Batch]:
@@ -206,7 +207,7 @@ class KeyedTable:
         return self.days_of(self._stored(parts).where(~keep)) if self.spec.by_day else set(parts)
 
     def _rewrite(self, parts: _Parts, days: set[int | None], keep: Column | None) -> None:
-        """The result takes the number of the last batch it covers, so upserts can go on meanwhile."""
+        """The result takes the number of the last batch it covers, so that upserts can go on."""
         if not days:
             return
         chosen = {day: parts[day] for day in days}

@@ -1,6 +1,6 @@
 """Scoring live readings with a model of the whole fleet that keeps learning from the stream.
 
-The model knows a level, a daily wave and a spread for the fleet, every sensor type and every sensor.
+The model knows a level, a daily wave and a spread for the fleet, each sensor type and each sensor.
 A sensor starts out as its type, or else as the fleet, and grows into its own. Old days fade but are
 never cut off. The model is refitted for each day of arrival from the days before, so no reading is
 scored by a model that has seen it.
@@ -102,7 +102,8 @@ def fit_model(memory: DataFrame, meta: DataFrame) -> DataFrame:
     own = materialize(memory.join(kinds, "serial_number", "full").fillna({"kind": "unknown"}))
     typical = (F.expr(f"sum({name}) / sum(w) AS typical_{name}") for name in SUMS)
     stranger = memory.sparkSession.range(1).select(F.lit(_FLEET).alias("serial_number"))
-    sensors = skew_join(own, own.groupBy("kind").agg(*typical), ["kind"]).unionByName(stranger, True)
+    with_type = skew_join(own, own.groupBy("kind").agg(*typical), ["kind"])
+    sensors = with_type.unionByName(stranger, allowMissingColumns=True)
 
     def blended(name: str) -> Column:
         prior = F.coalesce(f"typical_{name}", F.lit(fleet[name]))
@@ -158,7 +159,8 @@ def score_adaptively(
         memory, model = dated(MEMORY, day), dated(MODEL, day)
         if not model.is_written():
             memory.replace(remember(learned_before(day)))
-            model.replace(fit_model(memory.read(), open_table(spark, registry, META).read_checked()))
+            meta = open_table(spark, registry, META).read_checked()
+            model.replace(fit_model(memory.read(), meta))
         return model.read()
 
     def score_and_learn(batch: DataFrame, tag: str) -> None:

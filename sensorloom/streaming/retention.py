@@ -46,9 +46,10 @@ def live_rows(detail: KeyedTable, now: Column) -> DataFrame:
 
 
 def stream_detail_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reads of the detail table see when the stream ends, and one, three and six days later."""
+    """What reads of the detail table see when the stream ends, and 1, 3 and 6 days later."""
     with StreamApp.temporary(spark) as app:
-        detail = continue_detail(app, stream_frames(spark, data_dir), location_of(data_dir, ARCHIVE))
+        frames = stream_frames(spark, data_dir)
+        detail = continue_detail(app, frames, location_of(data_dir, ARCHIVE))
     archived, streamed = load(spark, data_dir, ARCHIVE), load(spark, data_dir, FRAMES)
     writes = archived.select("written_at").union(streamed.select("broker_ts"))
     end = instant_of(writes, F.max("written_at"))

@@ -262,7 +262,7 @@ def test_the_adaptive_model_flags_spikes_and_adopts_a_lasting_shift(spark, tmp_p
 def test_old_history_still_scores_known_and_unknown_sensors(spark, tmp_path, age_days, verdicts):
     steps = range(200 if age_days else 0)
     past = [("g", "known", at(1_800 * i - 86_400 * age_days), 40.0 + i % 3) for i in steps]
-    live = [f"g;{name};0;{at(0):%F %T};1;{value}" for name in ("known", "new") for value in (41, 99)]
+    live = [f"g;{name};0;{at(0):%F %T};1;{y}" for name in ("known", "new") for y in (41, 99)]
     frames = [(seq, 0, seq, at(0), None, frame) for seq, frame in enumerate(live)]
     tables = {ARCHIVE.name: archive_of(past), META.name: [], FRAMES.name: frames}
     scores = stream_adaptive_anomalies(spark, write_tables(tmp_path, tables))

@@ -101,7 +101,8 @@ def test_the_work_on_two_storms_grows_in_proportion_to_the_hive(spark, monkeypat
             coincidence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
         )
         minutes = "explode(array(0, 60, 120 + id, -120 - id div 2)) AS minute"
-        marks = spark.range(size).selectExpr("1 AS hive_num", "string(id) AS serial_number", minutes)
+        sensors = spark.range(size)
+        marks = sensors.selectExpr("1 AS hive_num", "string(id) AS serial_number", minutes)
         groups = coincidence.link_sensors(marks).groupBy("component", "links").count()
         assert [row[1:] for row in tuples(groups)] == [(size - 1, size)]
         return sum(rows.count() for rows in stored)

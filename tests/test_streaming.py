@@ -276,7 +276,7 @@ def test_rows_behind_a_chosen_watermark_are_reported(deployment, caplog):
 def test_the_newest_arrival_wins_however_far_the_offsets_lie_apart(spark, deployment):
     source, app = f"{KAFKA_DUMP}{deployment.topic}", deployment.app()
     places = {200: (1, 10**9, at(0)), 201: (0, 5, at(1)), 203: (3, 6, at(1)), 202: (2, 6, at(1))}
-    frames = [(0, *place, None, f"g;s;0;{at(0):%F %T};1;{value}") for value, place in places.items()]
+    frames = [(0, *place, None, f"g;s;0;{at(0):%F %T};1;{y}") for y, place in places.items()]
     for batch in (frames[1:3], frames[::3]):
         deployment.deliver(batch)
         ingest.ingest(spark, source, app.output, app.checkpoints, start="earliest")
