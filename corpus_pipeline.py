@@ -42,8 +42,8 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     scanned = redact_secrets(find_secrets(_beside_text(docs)))
     redacted = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-        redacted = redacted.withField("n_chars", length)
+        length = F.when(F.size("secrets") > 0, F.length("text"))
+        redacted = redacted.withField("n_chars", F.coalesce(length, "document.n_chars"))
     return scanned.select(redacted.alias("document")).select("document.*")
 
 
@@ -72,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """The whole row as ``document``, where an operator's results cannot replace any of its columns."""
+    """The whole row as ``document``, where an operator's results cannot replace its columns."""
     return docs.select("text", F.struct("*").alias("document"))
