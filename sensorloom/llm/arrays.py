@@ -19,7 +19,7 @@ def indexes(start: Column, end: Column) -> Column:
 
 
 def between(values: Column, start: Column, end: Column) -> Column:
-    """The elements from ``start`` up to but without ``end``, counted from 0, as far as they exist."""
+    """The elements from ``start`` up to but without ``end``, from 0, as far as they exist."""
     inside = indexes(F.greatest(start, F.lit(0)), F.least(end, F.size(values)))
     return F.transform(inside, lambda index: values[index])
 

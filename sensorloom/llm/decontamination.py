@@ -59,7 +59,8 @@ def find_leaks(
         texts = docs.select(F.xxhash64("text").alias("text_key"), _words().alias("words"))
         text_windows = _windows(_in_each_size(_hashed(texts), sizes), sizes, "text_key")
         item_windows = _windows(_hashed(items).withColumn("stride", F.lit(1)), sizes, "item_key")
-        near = near_fingerprints(text_windows, item_windows.withColumnRenamed("at", "offset"), radius)
+        indexed = item_windows.withColumnRenamed("at", "offset")
+        near = near_fingerprints(text_windows, indexed, radius)
         starts = F.collect_set(F.col("at") - F.col("offset")).alias("starts")
         placed = materialize(near.groupBy("text_key", "item_key").agg(starts))
         candidates = F.collect_list(F.struct("item_id", "n_words", "weights", "starts"))
@@ -122,7 +123,8 @@ def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
             waiting[weight].append(f"vote_{n}")
             if len(waiting[weight]) == 3:
                 a, b, c = waiting.pop(weight)
-                added += [(weight, f"{a} ^ {b} ^ {c}"), (2 * weight, f"{a} & {b} | {c} & ({a} | {b})")]
+                total, carry = f"{a} ^ {b} ^ {c}", f"({a} & {b}) | ({c} & ({a} | {b}))"
+                added += [(weight, total), (2 * weight, carry)]
         votes = added + [(weight, f"{x} | {x}") for weight in waiting for x in waiting[weight]]
     return windows.selectExpr(*others, f"{max(votes)[1]} AS fingerprint")
 
@@ -149,7 +151,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
-    """Each item's ``weights``: a map from its shingles to their inverse frequency among the items."""
+    """Each item's ``weights``: a map from its shingles to their rarity among the items."""
     shingle = F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle")
     occurrences = items.select("item_key", "item_id", F.size("words").alias("n_words"), shingle)
     rarity = F.log1p(F.lit(items.count()) / F.count("*")).alias("weight")
@@ -180,7 +182,7 @@ def _in_each_size(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _windows(rows: DataFrame, sizes: Sequence[int], key: str) -> DataFrame:
-    """The ``fingerprint`` of the ``size`` hashed ``words`` from every ``stride``-th position ``at``."""
+    """The ``fingerprint`` of the ``size`` hashed ``words`` ``at`` every ``stride``-th place."""
     positions = F.expr("IF(size(words) > size, sequence(0, size(words) - size - 1, stride), NULL)")
     placed = rows.withColumn("at", F.explode(positions))
     windows = placed.selectExpr(key, "size", "at", "slice(words, at + 1, size) AS window")

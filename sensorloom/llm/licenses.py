@@ -140,7 +140,7 @@ class _Index:
                         yield text, start + is_shared.argmax(), template, shared
 
     def _windows(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Text and start of all windows but those with too few template shingles to match at all."""
+        """Text and start of all windows but those with too few template shingles to match."""
         slots = shingles.values.view(np.int64) & (_FILTER_SLOTS - 1)
         known = np.flatnonzero(self._may_be_known.take(slots))
         texts = np.searchsorted(shingles.bounds, known, "right") - 1

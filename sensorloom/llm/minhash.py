@@ -28,7 +28,7 @@ _EMPTY_BIN = np.iinfo(np.uint64).max
 class MinHash:
     """What makes two texts near duplicates, and the bands under which they are looked for.
 
-    A pair with similarity ``s`` shares no band with probability ``(1 - s ** band_rows) ** n_bands``:
+    A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_rows) ** n_bands``:
     by default 2 in a million at 0.75, and 5 in a billion at 0.8.
     """
 

@@ -31,7 +31,7 @@ def mix_sources(
     ``weights`` need not add up to one, and a source that they do not name gets nothing. Without
     them, a source weighs its bytes to the power ``1 / temperature``. The mix is expected to be
     ``epochs`` times as large as the input. Each document appears a Poisson number of times whose
-    mean is the ``repetition_rate`` of its source, and the rows come in the order of ``shuffle_key``.
+    mean is the ``repetition_rate`` of its source, and the rows are ordered by ``shuffle_key``.
     Both depend only on ``seed``, ``doc_id`` and ``text``, so reruns and retried tasks agree.
 
     Adds ``target_weight``, ``repetition_rate``, ``copy_no`` (from 0) and ``shuffle_key``. Null is

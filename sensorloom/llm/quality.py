@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructType
 
-from sensorloom.llm.ragged import Ragged, Texts, map_texts, struct_array
+from sensorloom.llm.ragged import Ragged, Texts, Words, map_texts, struct_array
 from sensorloom.llm.tables import load, whole_text, with_fields
 from sensorloom.sources.scratch import materialize, scratch_scope
 
@@ -84,9 +84,10 @@ def judge_quality(
 
     result = map_texts(_valid_text(), measure, f"{_STATISTICS_TYPE}, quality_probability double")
     is_probably_good = F.col("quality_probability") >= thresholds.min_probability
+    breaks_rules = thresholds.break_rules(F.col("n_words"), F.col("n_repeat_words"))
     return (
         with_fields(docs, result, *STATISTICS, "quality_probability")
-        .withColumn("base_failed", thresholds.break_rules(F.col("n_words"), F.col("n_repeat_words")))
+        .withColumn("base_failed", breaks_rules)
         .withColumn("kept", ~F.col("base_failed") & is_probably_good)
     )
 
@@ -125,7 +126,7 @@ def train_quality_model(
 def platt_scaling(scores: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn scores into calibrated log-odds (Platt, 1999).
 
-    The targets lie a little inside 0 and 1, so the slope stays finite if the classes do not overlap.
+    The targets lie a little inside 0 and 1, so the slope stays finite for separable classes.
     """
     n_good, n_bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
@@ -151,9 +152,9 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _statistics(texts: Texts, words: Ragged) -> dict[str, np.ndarray]:
+def _statistics(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     lines = texts.words(texts.values != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = np.less(*np.searchsorted(words.starts, [lines.starts, lines.ends]))
     _, is_spare_line = lines.repeats()
 
     triples = words.ngrams(3)

@@ -65,7 +65,7 @@ ALLOW_LIST = (
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the matches of each rule, a digest of their spans, and the spans of all secrets."""
+    """Per document, the matches of each rule, a digest of their spans, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -131,7 +131,8 @@ def redact_secrets(scanned: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
             return F.array_join(between(characters, start, end), "")
 
         def up_to(span: Column, i: Column) -> Column:
-            return F.when(span.start >= reach[i], F.concat(part(reach[i], span.start), F.lit(marker)))
+            marked = F.concat(part(reach[i], span.start), F.lit(marker))
+            return F.when(span.start >= reach[i], marked)
 
         rest = part(reach[F.size(spans)], F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
@@ -210,7 +211,8 @@ def _matches(text: Column, pattern: str) -> Column:
     """All matches as (text, start, end). Their places follow from the lengths of the gaps."""
 
     def place(match: Column, end: Column) -> Column:
-        return F.struct(match.alias("text"), (end - F.length(match)).alias("start"), end.alias("end"))
+        start = end - F.length(match)
+        return F.struct(match.alias("text"), start.alias("start"), end.alias("end"))
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -224,4 +226,6 @@ def _matches(text: Column, pattern: str) -> Column:
 def _ranked(matches: Column, rank: int) -> Column:
     """The matches as spans that sort by start and then by ``rank``."""
     order = F.lit(rank).alias("rank")
-    return F.transform(matches, lambda m: F.struct(m.start.alias("start"), order, m.end.alias("end")))
+    return F.transform(
+        matches, lambda match: F.struct(match.start.alias("start"), order, match.end.alias("end"))
+    )

@@ -39,7 +39,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, the byte strings proven to be one token, and its special strings."""
+    """A tokenizer's definition, the bytes proven to be one token, and its special strings."""
 
     definition: str
     whole_tokens: tuple[bytes, ...]

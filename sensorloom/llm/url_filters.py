@@ -13,14 +13,17 @@ from sensorloom.sources.scratch import materialize, materialize_steps
 # Of entries for one pattern and second, the last of these wins.
 ACTIONS = ("remove", "allow", "block")
 
-# An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user, if any
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*"  # the host as group 1, and any port
+    r"([^?#]*)"  # the path as group 2
+)
 _SECONDS_PER_DAY = 86_400
 _ALWAYS = -(2**62)
 
 
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to ``captures`` (url, fetched_at) whether they are ``blocked``, and the deciding ``rule``.
+    """Add to ``captures`` (url, fetched_at) whether they are ``blocked``, and by which ``rule``.
 
     ``entries`` are as for ``validity_intervals``. A pattern covers its host, all subdomains, and
     the paths below its own, by whole segments. Scheme, user, port, query and the case of the host
@@ -56,16 +59,15 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn ``entries`` (pattern, action, effective_at) into (pattern, action, valid_from, valid_to).
+    """Turn (pattern, action, effective_at) into (pattern, action, valid_from, valid_to).
 
     A pattern is a host, perhaps with a path. An entry with the action ``block`` or ``allow`` holds
     from its second, included, to that of the pattern's next entry; ``remove`` only ends the one
     before. Null stands for since always or for ever. In a tie, block beats allow, which beats
     remove. Entries without a host or a known action are ignored, and repeated ones count once.
     """
-    return _intervals_by_day(entries).select("pattern", F.inline("intervals")).select(
-        F.inline(F.array(_rule()))
-    )
+    intervals = _intervals_by_day(entries).select("pattern", F.inline("intervals"))
+    return intervals.select(_rule().alias("rule")).select("rule.*")
 
 
 def _seconds(column: str) -> Column:
@@ -115,10 +117,12 @@ def _intervals_by_day(entries: DataFrame) -> DataFrame:
     A row so holds at most one interval per second of a day, and a pattern one row per day.
     """
     written, start = F.col("pattern"), F.coalesce(_seconds("effective_at"), F.lit(_ALWAYS))
+    pattern = _pattern(_labels(written), _segments(written))
+    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     changes = (
         entries.where(F.col("action").isin(*ACTIONS) & (F.size(_labels(written)) > 0))
-        .groupBy(_pattern(_labels(written), _segments(written)).alias("pattern"), start.alias("start"))
-        .agg(F.max_by("action", F.array_position(F.lit(list(ACTIONS)), F.col("action"))).alias("action"))
+        .groupBy(pattern.alias("pattern"), start.alias("start"))
+        .agg(F.max_by("action", strength).alias("action"))
     )
     days = changes.groupBy("pattern", F.floor(F.col("start") / _SECONDS_PER_DAY)).agg(
         F.min("start").alias("since"),

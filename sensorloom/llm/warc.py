@@ -58,9 +58,9 @@ def write_warc(
     is a response, and the others are revisits, which refer to it instead of holding the payload.
     The ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``.
 
-    A null ``html`` is an empty payload, and a null ``url`` or ``page_id`` leaves its field out. Line
-    breaks in a URL are percent-encoded. Rows that tie for the least id are all responses; a row
-    without an id is one only if no equal page has an id. Other columns are ignored.
+    A null ``html`` is an empty payload, and a null ``url`` or ``page_id`` leaves its field out.
+    Line breaks in a URL are percent-encoded. Rows that tie for the least id are all responses; a
+    row without an id is one only if no equal page has an id. Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).alias("payload")
     pages = pages.select("page_id", "url", payload).withColumn("content", F.sha2("payload", 256))
@@ -83,9 +83,9 @@ def read_warc(
 ) -> DataFrame:
     """The records of the WARC files at ``location``, each range of a file read by its own task.
 
-    The columns are ``file``, ``offset``, ``record_type``, ``url``, ``header``, ``http_header`` (null
-    unless the record holds an HTTP message) and the binary ``payload``. What merely looks like a
-    record inside a payload is never returned. A damaged or truncated file raises
+    The columns are ``file``, ``offset``, ``record_type``, ``url``, ``header``, ``http_header``
+    (null unless the record holds an HTTP message) and the binary ``payload``. What merely looks
+    like a record inside a payload is never returned. A damaged or truncated file raises
     ``BrokenArchiveError``, or without ``strict`` yields its records up to the damage.
     """
     ranges = materialize_steps(spark, lambda: verified_ranges(spark, location, range_bytes, strict))
@@ -142,7 +142,8 @@ def _record(captured_at: datetime) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can work out the id of its response."""
     digits = F.md5(F.concat_ws(":", "content", page_id))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _read_records(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ def open_file(path: str) -> pa.NativeFile:
 def verified_ranges(
     spark: SparkSession, location: str, range_bytes: int, strict: bool
 ) -> DataFrame:
-    """Per ``file`` and ``range`` in which a true record begins, the ``boundaries`` of those records."""
+    """Per ``file`` and ``range`` in which true records begin, the ``boundaries`` of these."""
     files = spark.read.format("binaryFile").load(location).selectExpr("path AS file", "length")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where("length > 0").withColumn("range", F.explode(starts))

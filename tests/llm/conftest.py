@@ -1,16 +1,14 @@
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from sensorloom.operators.skew import BROADCAST_SETTING
 
 
 @pytest.fixture(scope="session")
-def corpus() -> str:
+def corpus(fleet) -> str:
     """A thousand documents with copies, junk, secrets and leaks, and the tables beside them."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return fleet
 
 
 @pytest.fixture(params=["broadcast", "salted"])

@@ -78,7 +78,7 @@ def test_wording_that_many_items_share_weighs_less(spark):
     items = [(n, f"{prose(0, 23)} {prose(n, 4)}") for n in range(1, 31)]
     shared, own = 19 * math.log(2), 4 * math.log(31)
     (leaks,) = leaks_of(spark, [prose(0, 23)], items, min_similarity=0.1)
-    assert [similarity for _, similarity, _ in leaks] == pytest.approx([shared / (shared + own)] * 30)
+    assert [leak[1] for leak in leaks] == pytest.approx([shared / (shared + own)] * 30)
 
 
 def test_the_leaks_of_a_stored_corpus_equal_a_search_for_each_item(spark, corpus):

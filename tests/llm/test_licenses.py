@@ -28,7 +28,7 @@ def test_close_relatives_are_told_apart(spark):
         f"{BSD_3_CLAUSE} {prose(1, 600)} {BSD_2_CLAUSE}": ["BSD-2-Clause", "BSD-3-Clause"],
         GPL_HEADER.format(version=2): ["GPL-2.0-or-later"],
         "GNU Lesser General Public License, version 3": ["LGPL-3.0"],
-        "CC BY-NC-SA 4.0. All rights reserved": ["CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"],
+        "CC BY-NC-SA 4.0, or else under the ISC license": ["CC-BY-NC-SA-4.0", "ISC"],
         MIT.replace("free of charge", "gratis").replace("\n", "\n * "): ["MIT"],
         MIT[: len(MIT) // 2]: [],
         f" {prose(1, 300)} ".join(MIT.splitlines()): [],

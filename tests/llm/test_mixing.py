@@ -38,7 +38,8 @@ def test_sources_reach_their_share_of_the_bytes(spark, either_join):
 
 def test_the_number_of_copies_is_poisson_distributed(spark):
     docs = lopsided(spark).withColumn("source", F.lit("web"))
-    counts = mix_sources(docs, epochs=1.5).groupBy("doc_id").agg(F.collect_list("copy_no")).collect()
+    mix = mix_sources(docs, epochs=1.5)
+    counts = mix.groupBy("doc_id").agg(F.collect_list("copy_no")).collect()
     assert all(sorted(numbers) == list(range(len(numbers))) for _, numbers in counts)
     histogram = Counter(len(numbers) for _, numbers in counts)
     for k in (1, 2, 3, 4):

@@ -1,4 +1,4 @@
-"""What all operators promise: other columns pass through, and no odd or empty table is a failure."""
+"""What all operators promise: other columns pass through, and odd or empty tables work."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def odd(spark):
     rows = [(1, prose(1, 12), "a", "http://a.example", 5)] * 2
-    rows += [(1, "other", None, None, 5), (None, prose(1, 12), None, "", None), (2, None, "a", "", 5)]
+    rows += [(1, "other", None, None, 5), (None, prose(1, 12), None, "", None)]
+    rows += [(2, None, "a", "", 5)]
     return (
         spark.createDataFrame(rows, "doc_id long, text string, source string, url string, t long")
         .withColumn("text", F.expr("IF(text = 'other', string(X'6FFF80'), text)"))

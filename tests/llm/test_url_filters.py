@@ -24,9 +24,10 @@ def verdicts(spark, captures, entries) -> list[tuple]:
 
 
 def test_entries_become_intervals(spark):
-    rows = [("A.example.", "block", None), ("a.example", "remove", 10), ("a.example", "block", 10**6)]
+    rows = [("A.example.", "block", None), ("a.example", "remove", 10)]
+    rows += [("a.example", "block", 10**6), ("c.example", "remove", 1)]
     rows += [("b.example/x/", action, 5) for action in ("allow", "allow", "remove")]
-    rows += [(None, "block", 1), ("", "block", 1), ("c.example", None, 1), ("c.example", "remove", 1)]
+    rows += [(None, "block", 1), ("", "block", 1), ("c.example", None, 1)]
     found = validity_intervals(entries_of(spark, rows))
     seconds = found.select("pattern", "action", *map(F.unix_seconds, ("valid_from", "valid_to")))
     expected = [("a.example", "block", None, 10), ("a.example", "block", 10**6, None)]

@@ -32,7 +32,8 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, range_bytes):
     archive_in_archive = record("one") + record(record("two")) + record("three")
     ends_like_its_host = "\r\n\r\n" + record("tail").removesuffix("\r\n\r\n")
     skips_true_records = record("", stated_length=4 + len(record("é")))
-    blocks = ["", archive_in_archive, ends_like_its_host, skips_true_records, "é", record("", 99_999)]
+    blocks = ["", archive_in_archive, ends_like_its_host, skips_true_records, "é"]
+    blocks.append(record("", stated_length=99_999))
     folder = tmp_path / "crawl #1 100%"
     folder.mkdir()
     for name, content in (("a", blocks), ("b", []), ("c", blocks[::-1])):
@@ -62,7 +63,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
 def test_small_payloads_are_stored_again_and_revisits_name_their_response(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (4, "u", "large"), (3, "u", "large")]
     write_warc(spark.createDataFrame(rows, PAGES), str(tmp_path / "out"), min_revisit_bytes=5)
-    fields = (header_field("header", name) for name in ("Page-ID", "WARC-Record-ID", "WARC-Refers-To"))
+    names = ("Page-ID", "WARC-Record-ID", "WARC-Refers-To")
+    fields = (header_field("header", name) for name in names)
     found = sorted(tuples(read_warc(spark, str(tmp_path / "out")).select(*fields, "payload")))
     expected = [(None, b"tiny"), (None, b"tiny"), (None, b"large"), (found[2][1], b"")]
     assert [row[2:] for row in found] == expected
@@ -71,10 +73,12 @@ def test_small_payloads_are_stored_again_and_revisits_name_their_response(spark,
 def test_equal_payloads_revisit_the_least_id(spark, tmp_path, either_join):
     def row(page_id, html, refers_to=None):
         digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
-        return page_id, len(html.encode()), digest, "revisit" if refers_to else "response", refers_to
+        kind = "revisit" if refers_to else "response"
+        return page_id, len(html.encode()), digest, kind, refers_to
 
     pages = [(5, "é"), (3, "é"), (3, "é"), (None, "é"), (7, None), (8, ""), (9, "alone")]
-    stored = spark.createDataFrame([(n, "u", html, "x") for n, html in pages], f"{PAGES}, payload string")
+    rows = [(page_id, "u", html, "not the payload") for page_id, html in pages]
+    stored = spark.createDataFrame(rows, f"{PAGES}, payload string")
     stored.write.parquet(str(tmp_path / "pages.parquet"))
     expected = [row(5, "é", 3), row(3, "é"), row(3, "é"), row(None, "é", 3)]
     expected += [row(7, ""), row(8, "", 7), row(9, "alone")]
@@ -91,5 +95,6 @@ def test_the_round_trip_of_stored_pages_matches_its_sql(spark, corpus):
         connection.execute(f"CREATE VIEW pages AS FROM '{corpus}/pages.parquet'")
         expected = connection.sql(statement("warc_round_trip")).to_arrow_table()
     found = warc_round_trip(spark, corpus).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(tuples(found), tuples(expected))
