@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.llm.minhash import MinHash
 from sensorloom.llm.tables import load, text_digest, with_fields, with_lookup
 from sensorloom.operators.components import BATCH_EDGES, connected_components
-from sensorloom.operators.skew import lookup_join, skew_join
+from sensorloom.operators.skew import lookup_join, salted_join, skew_join
 from sensorloom.sources.scratch import materialize, materialize_steps
 
 # By this factor the number of stars in an unsettled bucket grows from one pass to the next.
@@ -31,8 +31,9 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     documents are linked if the Jaccard similarity of their whole sets reaches the threshold.
 
     Equal texts are first folded into one. In each bucket one text, the centre, is compared with the
-    others. Where these still lie in different groups, further centres follow until no pair of the
-    bucket could join two groups; so only a pair that shares no band at all can be missed.
+    others. Where these still lie in different groups, they are dealt into exact buckets, in which
+    further centres follow until no pair could join two groups. So no bucket is capped, and only a
+    pair that shares no band at all can be missed.
 
     A text without words, or null, has no shingles and no links. A row without ``doc_id`` links
     like any other, but is kept only if no row of its group has an id. Repeated rows share their
@@ -133,7 +134,7 @@ def _link(members: DataFrame, bodies: DataFrame, minhash: MinHash) -> DataFrame:
     components = _components(links)
     waiting = _unsettled(members.withColumn("n_shared", F.col("size")), components, minhash)
     if not waiting.isEmpty():
-        waiting = _unsettled(_with_overlap_bound(waiting, bodies, minhash), components, minhash)
+        waiting = _unsettled(_by_rare_shingles(waiting, bodies, minhash), components, minhash)
 
     for step in count(1):
         if waiting.isEmpty():
@@ -191,20 +192,24 @@ def _unsettled(members: DataFrame, components: DataFrame, minhash: MinHash) -> D
     return materialize(lookup_join(labelled, buckets, ["bucket"]).where(could_link))
 
 
-def _with_overlap_bound(waiting: DataFrame, bodies: DataFrame, minhash: MinHash) -> DataFrame:
-    """Set ``n_shared`` to the number of a node's shingles that any other component has too.
+def _by_rare_shingles(waiting: DataFrame, bodies: DataFrame, minhash: MinHash) -> DataFrame:
+    """Deal the waiting nodes anew, into one bucket for each of their rarest shingles.
 
-    No overlap with another component can be larger. This clears, without any pairs, the buckets of
-    many texts that have no more in common than a passage.
+    With all shingles ordered from rare to common, two similar sets meet in the bucket of the first
+    that they share, and share at most the ``n_shared`` from there on (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008). Texts that have only a passage or an
+    ancestor in common so part company without ever being paired.
     """
-    nodes = lookup_join(bodies, waiting.select("node", "component").distinct(), ["node"])
-    shingle = F.explode(minhash.shingle_set(F.col("text"))).alias("shingle")
-    shingles = materialize(nodes.select("node", "component", shingle))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS shared"))
-    shared = lookup_join(shingles, spread.where("shared").select("shingle"), ["shingle"])
-    bounds = shared.groupBy("node").agg(F.count("*").alias("n_shared"))
-    bounded = lookup_join(waiting.drop("n_shared"), bounds, ["node"])
-    return bounded.where(minhash.is_similar(bounded.n_shared, bounded["size"], bounded.least_size))
+    nodes = bodies.join(waiting.select("node").distinct(), "node")
+    shingle = F.explode(minhash.shingle_set(F.col("text"))).alias("bucket")
+    shingles = materialize(nodes.select("node", "size", shingle))
+    counts = materialize(shingles.groupBy("bucket").count().where("count > 1"))
+    from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    return materialize(
+        salted_join(shingles, counts, ["bucket"])
+        .withColumn("n_shared", F.row_number().over(from_commonest).cast("long"))
+        .where(minhash.is_similar(F.col("n_shared"), F.col("size"), F.col("n_shared")))
+    )
 
 
 def _stars(waiting: DataFrame, is_centre: Column, minhash: MinHash) -> DataFrame:
