@@ -112,7 +112,7 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
         .agg(F.min_by("node", "rank").alias("centre"), F.count("*").alias("n_members"))
         .where("n_members > 1")
     )
-    members = lookup_join(entries.drop("rank"), centres.drop("n_members"), ["bucket"])
+    members = salted_join(entries.drop("rank"), materialize(centres.drop("n_members")), ["bucket"])
     return members.where("node != centre")
 
 
@@ -155,7 +155,7 @@ def _verified(pairs: DataFrame, bodies: DataFrame, minhash: MinHash) -> DataFram
     pairs = materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     for end in "ab":
         side = bodies.selectExpr(f"node AS {end}", f"size AS size_{end}", f"text AS text_{end}")
-        pairs = skew_join(pairs, side, [end])
+        pairs = salted_join(pairs, side, [end])
     n_common = pairs.size_a + pairs.size_b - minhash.union_size(pairs.text_a, pairs.text_b)
     similar = pairs.where(minhash.is_similar(n_common, pairs.size_a, pairs.size_b))
     return materialize(similar.select("a", "b"))
