@@ -99,7 +99,7 @@ def test_the_archive_is_scanned_once(spark, awkward, name):
         ("alarm_events", "GreaterThan(value,101.0)"),
         ("snapshot_enrich", "StringStartsWith(time_bucket,"),
         ("newest_summaries", "row_number(), 10, Partial"),
-        ("value_jumps", "struct<seq:bigint,serial_number:string,ts:timestamp,value:double>"),
+        ("value_jumps", "<seq:bigint,serial_number:string,ts:timestamp,value:double,written_at:"),
     ],
 )
 def test_work_is_cut_down_before_the_shuffle(spark, awkward, name, step):
