@@ -45,10 +45,11 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of each group: that with the least ``doc_id``, and any one of them if that repeats."""
+    """One row of each group: that with the least ``doc_id``, or any of them if that repeats."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("whole"))
     kept = _with_group(packed, "found", minhash).where("doc_id <=> found.component_id")
-    one_each = kept.where("found.n_rows > 1").groupBy("found.key").agg(F.first("whole").alias("whole"))
+    groups = kept.where("found.n_rows > 1").groupBy("found.key")
+    one_each = groups.agg(F.first("whole").alias("whole"))
     return kept.where("found.n_rows = 1").select("whole.*").union(one_each.select("whole.*"))
 
 

@@ -2,8 +2,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from sensorloom.llm.license_templates import BSD_2_CLAUSE, BSD_3_CLAUSE, GPL_HEADER, MIT, TEMPLATES
 from sensorloom.llm.licenses import bands_needed, document_licenses, find_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
