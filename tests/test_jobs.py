@@ -205,6 +205,25 @@ def test_repairing_and_backtesting_can_be_run_again(spark, awkward, tmp_path):
     assert len(list(tmp_path.glob("forecast/run=*/metrics"))) == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        ("rebuild_detail", [ARCHIVE]),
+        ("count_ingest", [ARCHIVE]),
+        ("sketch_sensors", [ARCHIVE]),
+        ("compress_history", [ARCHIVE]),
+        ("find_joint_anomalies", [ARCHIVE]),
+        ("classify_sensors", [ARCHIVE, META]),
+        ("train_alarm_risk", [ARCHIVE, META]),
+    ],
+)
+def test_a_job_can_write_to_the_same_location_twice(spark, awkward, tmp_path, job, inputs):
+    (run,) = (function for function in cli.JOBS if function.__name__ == job)
+    for _ in range(2):
+        run(spark, *(location_of(awkward, spec) for spec in inputs), str(tmp_path))
+    assert len([*tmp_path.glob("batch=*/_SUCCESS"), *tmp_path.glob("run=*/metrics")]) == 2
+
+
 def test_a_stopped_decommissioning_is_finished_by_the_next_run(
     spark, awkward, tmp_path, monkeypatch
 ):

@@ -254,6 +254,15 @@ def test_timely_summary_keeps_no_state_and_sets_the_rest_aside(spark, awkward, d
     assert set(tuples(untimely.select("reason"))) == {("too_late",), ("too_early",)}
 
 
+def test_timely_summary_of_a_fleet_read_one_partition_at_a_time(spark, fleet, deployment):
+    by_partition = load(spark, fleet, FRAMES).repartitionByRange(4, "topic_partition")
+    by_partition.write.parquet(str(deployment.topic), mode="append")
+    with deployment.app() as app:
+        summary = windows.summarize_timely(app, read_frames(spark, str(deployment.topic), 1))
+    shown = summary.read().select(*SUMMARY.key, "row_count", "min_value", "max_value", "avg_value")
+    assert_matches_sql(shown, "stream_summary_bounded_lateness", fleet)
+
+
 def test_a_lagging_partition_loses_nothing(deployment):
     for number, (arrival, values) in enumerate([(0, [1, 2]), (10**6, [9]), (0, [6, "NaN"])]):
         payloads = (f"g;s;0;{at(arrival):%F %T};;{value}" for value in values)
