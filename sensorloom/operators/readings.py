@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sensorloom.functions.arrival import arrival
+from sensorloom.functions.arrival import ARRIVAL
 from sensorloom.functions.clock import HOUR, MILLISECOND, SLOT, period_index, period_start
+from sensorloom.operators.keyed import keep_latest
 from sensorloom.operators.ordered import Series, with_overlap
 
 # History has one row per sensor and millisecond, so no such block exceeds 3.6 million rows.
@@ -40,12 +41,9 @@ def distinct_messages(archive: DataFrame, *columns: str) -> DataFrame:
 def last_writes(rows: DataFrame) -> DataFrame:
     """Per sensor and ``ts``, the row that arrived last, chosen partly before the shuffle.
 
-    Each column has an aggregate of its own, so that Spark drops the unused ones and keeps to a hash
-    aggregate while only numbers are left.
+    The time leads the key, since times tell rows apart at once and serial numbers only slowly.
     """
-    key = ["serial_number", "ts"]
-    winners = (F.max_by(name, "arrival").alias(name) for name in rows.columns if name not in key)
-    return rows.withColumn("arrival", arrival()).groupBy(key).agg(*winners).select(rows.columns)
+    return keep_latest(rows, ["ts", "serial_number"], ARRIVAL)
 
 
 def history_of(archive: DataFrame, overlap: int = 0) -> DataFrame:

@@ -78,7 +78,7 @@ def test_the_copies_of_a_stuck_clock_are_combined_before_the_shuffle(spark, flee
     archive = load(spark, fleet, ARCHIVE)
     resends = spark.range(200_000).selectExpr("id", "'g'", "'s'", "now()", "1D", "2D", "now()")
     history = readings.history_of(archive.union(resends))
-    assert "partial_max_by" in plan_of(history)
+    assert "row_number(), 1, Partial" in plan_of(history)
     assert tuples(history.where("serial_number = 's'").select("seq")) == [(199_999,)]
 
 
