@@ -212,10 +212,11 @@ def _best_passage(words: Column, candidate: Column) -> Column:
 
         def compare(passage: Column) -> Column:
             shared = F.array_intersect(shingles, passage)
+            earliest = F.get(F.array_intersect(passage, shingles), 0)
             return F.struct(
                 candidate.item_id.alias("item_id"),
                 (weight_of(shared) / weight_of(shingles)).alias("similarity"),
-                (first + F.array_position(passage, F.get(shared, 0)) - 1).alias("first_word"),
+                (first + F.array_position(passage, earliest) - 1).alias("first_word"),
             )
 
         return let(let(between(words, first, end), _shingles), compare)
