@@ -7,6 +7,7 @@ the ranks back to their blocks. Equal records of a block travel once, so no valu
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,12 +16,16 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from sensorloom.operators.groups import with_plain_types
+
 # A row of a table of blocks gives a matrix with one column per record.
 Records = Callable[[dict], np.ndarray]
-# For each record, a number below their count that orders them. Equal records get equal numbers.
+# For each record, the number of smaller ones.
 Order = Callable[[np.ndarray], np.ndarray]
 
 _SAMPLES_PER_BLOCK = 32
+# Records are worth ranking where they repeat, so a block sends about half of its own, or fewer.
+_BLOCKS_PER_RANGE = 2
 _SLICES = "block long, range long, is_recipe boolean, data binary"
 
 
@@ -28,7 +33,7 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress a matrix or vector of non-negative integers, bytes of like weight side by side."""
     matrix = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
     n_rows, width = len(matrix), max(1, (int(matrix.max(initial=0)).bit_length() + 7) // 8)
-    planes = matrix.view(np.uint8).reshape(n_rows, -1, 8)[:, :, :width].transpose(0, 2, 1)
+    planes = matrix.view(np.uint8).reshape(*matrix.shape, 8)[:, :, :width].transpose(0, 2, 1)
     return bytes([n_rows, width]) + zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
 
 
@@ -52,25 +57,29 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def lexicographic(fields: Iterable[np.ndarray]) -> np.ndarray:
     """The ``Order`` by the first field, then the second, and so on.
 
-    As many fields as fit are combined into one integer, since that sorts fastest.
+    The leading fields that fit are sorted as one integer. Each further one sorts only the ties
+    that it breaks.
     """
-    key, n_keys = 0, 1
-    for field in map(_narrowed, fields):
-        n_values = int(field.max(initial=0)) + 1
-        if n_keys * n_values >= 2**63:
-            key, n_keys = _dense(key), len(field)
-        if n_keys * n_values >= 2**63:
-            field, n_values = _dense(field), len(field)
-        key, n_keys = key * n_values + field, n_keys * n_values
-    return _dense(key)
+    fields, key, n_keys = deque(map(_narrowed, fields)), 0, 1
+    while fields and n_keys * (n_values := int(fields[0].max(initial=0)) + 1) < 2**63:
+        key, n_keys = key * n_values + fields.popleft(), n_keys * n_values
+    places = _count_smaller(key)
+    for field in fields:
+        one_value, is_broken = np.empty_like(field), np.zeros(len(field), bool)
+        one_value[places] = field
+        is_broken[places[one_value[places] != field]] = True
+        tied = np.flatnonzero(is_broken[places])
+        ties, values = places[tied], _count_smaller(field[tied])
+        places[tied] += _count_smaller(ties * len(tied) + values) - _count_smaller(ties)
+    return places
 
 
 def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFrame:
     """For each ``block``, the packed ``ranks`` of its records among those of all blocks.
 
     Ranks keep order and equality but are not consecutive. A rank is odd if its record equals a
-    neighbour in the sorted order. There are as many ranges as blocks, so a task holds about one
-    block's worth of records at a time.
+    neighbour in the sorted order. A record with a zero in any field is void, and gets the rank 0.
+    A task holds no more than about two blocks' worth of records at a time.
     """
     splitters = blocks.sparkSession.sparkContext.broadcast(_splitters(blocks, records_of, order))
 
@@ -85,15 +94,17 @@ def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFr
         matrices = list(map(unpack, parts["data"].to_pylist()))
         ends = np.cumsum([matrix.shape[1] for matrix in matrices])
         places = order(np.hstack(matrices))
-        ranks = parts["range"][0].as_py() << 32 | places << 1 | _equals_neighbour(places)
+        ranks = parts["range"][0].as_py() << 32 | (places + 1) << 1 | _equals_neighbour(places)
         answers = pa.array(map(pack, np.split(ranks, ends[:-1])), parts["data"].type)
         return pa.concat_tables([recipes, parts.set_column(3, parts.field(3), answers)])
 
     def assemble(slices: pa.Table) -> pa.Table:
         recipes, parts = _recipes_and_parts(slices)
         recipe = unpack(recipes["data"][0].as_py())[0]
-        distinct = np.hstack(list(map(unpack, parts.sort_by("range")["data"].to_pylist())))[0]
-        ranks = pack(distinct[recipe] | _equals_neighbour(recipe))
+        answers = map(unpack, parts.sort_by("range")["data"].to_pylist())
+        distinct = np.hstack([[[0]], *answers])[0]
+        distinct[1:] |= np.bincount(recipe)[1:] > 1
+        ranks = pack(distinct[recipe])
         return recipes.set_column(3, recipes.field(3), pa.array([ranks], recipes["data"].type))
 
     ranked = blocks.mapInArrow(cut, _SLICES).groupBy("range").applyInArrow(rank_range, _SLICES)
@@ -104,30 +115,36 @@ def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFr
 def _splitters(blocks: DataFrame, records_of: Records, order: Order) -> np.ndarray:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            chance = np.random.default_rng(row["block"])
-            chosen = chance.choice(records_of(row), _SAMPLES_PER_BLOCK, axis=1)
-            yield pa.record_batch({"data": [pack(chosen)]})
+            records, chance = records_of(row), np.random.default_rng(row["block"])
+            usable = np.flatnonzero(records.all(axis=0))
+            chosen = chance.choice(usable, _SAMPLES_PER_BLOCK) if len(usable) else usable
+            yield pa.record_batch({"data": [pack(records[:, chosen])]})
 
-    rows = blocks.mapInArrow(sample, "data binary").collect()
-    samples = np.hstack([unpack(row.data) for row in rows])
-    return samples[:, np.argsort(order(samples))[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
+    rows, step = blocks.mapInArrow(sample, "data binary"), _SAMPLES_PER_BLOCK * _BLOCKS_PER_RANGE
+    samples = np.hstack([unpack(row.data) for row in rows.collect()])
+    return samples[:, np.argsort(order(samples))[step::step]]
 
 
 def _slices(block: int, records: np.ndarray, splitters: np.ndarray, order: Order) -> pa.RecordBatch:
-    """A block's distinct records by range, and the recipe that maps its records onto those."""
-    places, limits = np.split(order(np.hstack([records, splitters])), [records.shape[1]])
-    holder = np.full(len(places) + len(limits), -1)
+    """A block's distinct records by range, and the recipe: which of them, from 1, each record is."""
+    usable, recipe = np.flatnonzero(records.all(axis=0)), np.zeros(records.shape[1], np.int64)
+    records = np.hstack([records.take(usable, axis=1), splitters])
+    places, limits = np.split(order(records), [len(usable)])
+    holder = np.full(records.shape[1], -1)
     holder[places] = np.arange(len(places))
-    n_before = np.cumsum(holder >= 0) - (holder >= 0)
-    parts = np.split(holder[holder >= 0], n_before[limits])
+    is_held = holder >= 0
+    n_before = np.cumsum(is_held) - is_held
+    recipe[usable] = n_before[places] + 1
+    parts = np.split(records.take(holder[is_held], axis=1), n_before[limits], axis=1)
 
-    rows = [(number, False, records[:, part]) for number, part in enumerate(parts) if len(part)]
-    ranges, is_recipe, matrices = zip(*rows, (block, True, n_before[places]))
+    rows = [(number, False, part) for number, part in enumerate(parts) if part.size]
+    ranges, is_recipe, matrices = zip(*rows, (block, True, recipe))
     columns = [[block] * len(ranges), ranges, is_recipe, list(map(pack, matrices))]
     return pa.record_batch(columns, ["block", "range", "is_recipe", "data"])
 
 
 def _recipes_and_parts(slices: pa.Table) -> tuple[pa.Table, pa.Table]:
+    slices = with_plain_types(slices)
     return slices.filter(slices["is_recipe"]), slices.filter(pc.invert(slices["is_recipe"]))
 
 
@@ -135,17 +152,24 @@ def _equals_neighbour(places: np.ndarray) -> np.ndarray:
     return np.bincount(places)[places] > 1
 
 
-def _dense(keys: np.ndarray) -> np.ndarray:
-    """Sort, and give each key the number of changes between adjacent keys up to it."""
-    by_key = np.argsort(keys)
-    places = np.zeros(len(keys), np.int64)
-    places[by_key[1:]] = np.cumsum(np.diff(keys[by_key]) != 0)
+def _count_smaller(keys: np.ndarray) -> np.ndarray:
+    """Sort and compare adjacent keys: each gets the place of the first that equals it."""
+    places, index_bits = np.zeros(len(keys), np.int64), len(keys).bit_length()
+    if keys.max(initial=0) < 2 ** (63 - index_bits):
+        # Sorting keys that carry their index is several times faster than sorting indirectly.
+        tagged = np.sort(keys << index_bits | np.arange(len(keys)))
+        by_key, ordered = tagged & (2**index_bits - 1), tagged >> index_bits
+    else:
+        by_key = np.argsort(keys)
+        ordered = keys.take(by_key)
+    firsts = np.arange(1, len(keys)) * (ordered[1:] != ordered[:-1])
+    places[by_key[1:]] = np.maximum.accumulate(firsts)
     return places
 
 
 def _narrowed(field: np.ndarray) -> np.ndarray:
     """Smaller numbers in the same order: ranks leave most of their lower 32 bits unused."""
-    if not len(field):
+    if field.max(initial=0) < 2**32:
         return field
     high, low = field >> 32, field & 0xFFFFFFFF
     return (high - high.min()) * (low.max() + 1) + low

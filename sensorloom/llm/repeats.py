@@ -20,7 +20,6 @@ from sensorloom.llm.ragged import (
     eight_bytes,
     map_texts,
     mix,
-    ramps,
 )
 from sensorloom.llm.suffix_array import rank_suffixes
 from sensorloom.llm.tables import load, text_digest, whole_text, with_lookup
@@ -92,7 +91,7 @@ def _copied_texts(texts: DataFrame) -> DataFrame:
 
 
 def _possible_repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``text_key``, the ``regions`` outside which no string of ``min_bytes`` can repeat.
+    """Per ``text_key``, the ``regions`` outside which no repeated string of ``min_bytes`` starts.
 
     Each such string has an anchor of half its length, chosen by its content alone, and neighbouring
     strings mostly share it. If an anchor occurs in one place only, so do its strings. Colliding
@@ -132,7 +131,7 @@ def _chunks(
 
 
 def _anchors(texts: Texts, min_bytes: int) -> tuple[Words, np.ndarray]:
-    """The hash of each anchor with the bytes that its strings cover together, and where it is.
+    """The hash of each anchor with the range in which its strings start, and where it is.
 
     Of the places in a string where an anchor fits, that with the least hash of eight bytes wins.
     """
@@ -150,7 +149,7 @@ def _anchors(texts: Texts, min_bytes: int) -> tuple[Words, np.ndarray]:
     edges = np.flatnonzero(changes)
     owners = np.searchsorted(texts.bounds, edges[:-1], "right") - 1
     inside = edges[:-1] < stops[owners]
-    firsts, ends, owners = edges[:-1][inside], edges[1:][inside] + min_bytes - 1, owners[inside]
+    firsts, ends, owners = edges[:-1][inside], edges[1:][inside], owners[inside]
 
     at = least[firsts].astype(np.uint32).astype(np.int64)
     hashes = texts.hashes(at, at + anchor_bytes)
@@ -162,10 +161,10 @@ def _passages(texts: DataFrame, min_bytes: int, step: int) -> DataFrame:
 
     def cut(data: Column, region: Column) -> Column:
         def passage(start: Column) -> Column:
-            size = F.least(region.end - start, F.lit(step + min_bytes - 1))
+            size = F.least(region.end - start, F.lit(step)) + min_bytes - 1
             return F.struct(start.alias("start"), F.substring(data, start + 1, size).alias("data"))
 
-        return F.transform(F.sequence(region.start, region.end - min_bytes, F.lit(step)), passage)
+        return F.transform(F.sequence(region.start, region.end - 1, F.lit(step)), passage)
 
     regions = materialize_steps(texts.sparkSession, lambda: _possible_repeats(texts, min_bytes))
     nested = let(
@@ -212,7 +211,7 @@ def _blocks(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
 
 
 def _tied_spans(ranks: DataFrame, origins: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes covered by prefixes that equal their neighbour's and end within their passage."""
+    """The bytes covered by the prefixes that equal their neighbour's in the suffix array."""
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,8 +219,7 @@ def _tied_spans(ranks: DataFrame, origins: DataFrame, min_bytes: int) -> DataFra
                 digests, starts, sizes = passages.values.flatten()
                 starts, sizes = starts.to_numpy(), sizes.to_numpy() + 1
                 suffixes = Ragged(unpack(ranks_of_block.as_py())[0], bounds_of(sizes))
-                fits = ramps(sizes) + min_bytes < np.repeat(sizes, sizes)
-                firsts, ends = suffixes.runs(fits & (suffixes.values & 1 == 1))
+                firsts, ends = suffixes.runs(suffixes.values & 1 == 1)
                 owners = np.searchsorted(suffixes.bounds, firsts, "right") - 1
                 moved = starts[owners] - suffixes.bounds[owners]
                 places = np.array([firsts + moved, ends + moved + min_bytes - 1], np.int32)

@@ -23,18 +23,19 @@ _DIRECT_DEPTH = 7
 def rank_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
     """The inverse suffix array of the stored strings (block, symbols), of which there must be one.
 
-    Returns per ``block`` the packed ``ranks`` of all its suffixes among those of all blocks, each
-    read on with zeros beyond its block's end. A rank is odd if the suffix shares its first
-    ``depth`` symbols with a neighbour in the suffix array.
+    Returns per ``block`` the packed ``ranks`` of all its suffixes among those of all blocks. A rank
+    is odd if the suffix shares its first ``depth`` symbols with a neighbour in the suffix array.
+    The symbol 0 ends a string, and a suffix that ends before ``depth`` symbols has the rank 0.
     """
     if depth <= _DIRECT_DEPTH:
         return rank_records(blocks, partial(_prefixes, depth), lexicographic)
 
     def rank_sample() -> DataFrame:
         names = rank_records(blocks, partial(_sampled_triples, depth), lexicographic)
-        return rank_suffixes(materialize(names.toDF("block", "symbols")), _inner_depth(depth))
+        reduced = materialize(names.toDF("block", "symbols"))
+        return blocks.join(materialize(rank_suffixes(reduced, _inner_depth(depth))), "block")
 
-    with_sample = blocks.join(materialize_steps(blocks.sparkSession, rank_sample), "block")
+    with_sample = materialize_steps(blocks.sparkSession, rank_sample)
     return rank_records(with_sample, partial(_suffix_records, depth), _merged_order)
 
 
@@ -56,10 +57,10 @@ def _prefixes(depth: int, row: dict) -> np.ndarray:
 def _sampled_triples(depth: int, row: dict) -> np.ndarray:
     """The triples at positions 1, 4, 7, ... and then those at 2, 5, 8, ...
 
-    Both halves run on into the padding, so that no prefix of the first reaches the second.
+    Both halves run on into the padding, so that each ends with the name 0.
     """
     symbols, length = _padded(row, depth)
-    multiples = np.arange(0, length + depth, 3)
+    multiples = np.arange(0, length + 1, 3)
     sample = np.concatenate([multiples + 1, multiples + 2])
     return np.stack([symbols[sample + step] for step in range(3)])
 
@@ -67,14 +68,14 @@ def _sampled_triples(depth: int, row: dict) -> np.ndarray:
 def _suffix_records(depth: int, row: dict) -> np.ndarray:
     """What it takes to compare a suffix with any other.
 
-    The fields are its position modulo 3, its first two symbols, the ranks of the next sampled
+    The fields are its residue from 1 to 3, its first two symbols, the ranks of the next sampled
     suffixes at 1 and at 2 modulo 3, and the last symbols of its prefix, which those may not cover.
     """
     symbols, length = _padded(row, depth)
     at_one, at_two = (np.repeat(half, 3) for half in np.split(unpack(row["ranks"])[0], 2))
     steps = (0, 1, *range(3 * _inner_depth(depth), depth))
     first, second, *last = (symbols[step : step + length] for step in steps)
-    residues = np.arange(length) % 3
+    residues = np.tile([3, 1, 2], length // 3 + 1)[:length]
     return np.stack([residues, first, second, at_one[1 : length + 1], at_two[:length], *last])
 
 
@@ -85,18 +86,14 @@ def _merged_order(records: np.ndarray) -> np.ndarray:
     the ranks of the sample decide. Merging each pair of residues so counts all smaller suffixes.
     """
     residues, heads, at_one, at_two, tails = records[0], records[1:3], *records[3:5], records[5:]
+    classes = [np.flatnonzero(residues == residue) for residue in (3, 1, 2)]
     n_smaller = np.zeros(len(residues), np.int64)
     for shift in range(3):
-        ones, twos = (np.flatnonzero(residues == (target - shift) % 3) for target in (1, 2))
+        ones, twos = classes[1 - shift], classes[2 - shift]
         both, ranks = np.concatenate([ones, twos]), np.concatenate([at_one[ones], at_two[twos]])
-        before, after = ([field[both] for field in part] for part in (heads[:shift], tails[shift:]))
-        places = lexicographic([*before, ranks, *after])
-        of_ones, of_twos = np.split(places, [len(ones)])
-        n_smaller[ones] += _count_below(places, len(both))[of_ones]
-        n_smaller[twos] += _count_below(of_ones, len(both))[of_twos]
+        before, after = (part.take(both, axis=1) for part in (heads[:shift], tails[shift:]))
+        of_ones, of_twos = np.split(lexicographic([*before, ranks, *after]), [len(ones)])
+        ones_below = np.cumsum(np.bincount(of_ones + 1, minlength=len(both)))
+        n_smaller[ones] += of_ones
+        n_smaller[twos] += ones_below[of_twos]
     return n_smaller
-
-
-def _count_below(places: np.ndarray, n_places: int) -> np.ndarray:
-    counts = np.bincount(places, minlength=n_places)
-    return np.cumsum(counts) - counts

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from itertools import compress
 
@@ -39,8 +40,9 @@ def cleaned(spark, texts, *settings) -> list[tuple[list, bytes]]:
 
 
 def places(values: list) -> list[int]:
-    place_of = {value: place for place, value in enumerate(sorted(set(values)))}
-    return [place_of[value] for value in values]
+    """For each value, the number of smaller ones."""
+    ordered = sorted(values)
+    return [bisect_left(ordered, value) for value in values]
 
 
 def test_wide_records_survive_packing_and_sort_field_by_field():
@@ -52,7 +54,7 @@ def test_wide_records_survive_packing_and_sort_field_by_field():
 @pytest.mark.parametrize("depth", [8, 10, 27])
 def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     chance = random.Random(depth)
-    strings = [chance.choices([0, 1, 255], [1, 12, 1], k=size) for size in (1, 2, 300, 301, 302)]
+    strings = [chance.choices([0, 1, 2, 256], [1, 120, 4, 4], k=size) for size in (1, 2, 300, 301, 302)]
     blocks = spark.createDataFrame(
         [(block, pack(np.array(string))) for block, string in enumerate(strings)],
         "block long, symbols binary",
@@ -60,8 +62,9 @@ def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     found = sorted(rank_suffixes(blocks, depth).collect())
     ranks = [int(rank) for row in found for rank in unpack(row.ranks)[0]]
     prefixes = [tuple((s + [0] * depth)[i : i + depth]) for s in strings for i in range(len(s))]
-    counts = Counter(prefixes)
-    assert places(ranks) == places(prefixes)
+    prefixes = [() if 0 in prefix else prefix for prefix in prefixes]
+    counts = Counter(filter(None, prefixes))
+    assert min(ranks) == 0 and places(ranks) == places(prefixes)
     assert [rank % 2 == 1 for rank in ranks] == [counts[prefix] > 1 for prefix in prefixes]
 
 
