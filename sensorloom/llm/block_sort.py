@@ -3,12 +3,14 @@
 A row holds a whole block of records as a compressed integer matrix. Each block is ordered where it
 lies and cut at sampled splitters; Spark brings the slices of each range together to be ranked, and
 the ranks back to their blocks. Equal records of a block travel once, so no value makes a range hot.
+Each shard of the blocks is ranked apart from the others, though all in the same jobs.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,17 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from sensorloom.operators.groups import with_plain_types
+from sensorloom.operators.skew import lookup_join
 
-# A row of a table of blocks gives a matrix with one column per record.
-Records = Callable[[dict], np.ndarray]
-# For each record, the number of smaller ones.
+# A row of a table of blocks gives the fields of its records, one array each.
+Records = Callable[[dict], list[np.ndarray]]
+# For each record, which is a column of the matrix, the number of smaller ones.
 Order = Callable[[np.ndarray], np.ndarray]
 
 _SAMPLES_PER_BLOCK = 32
-# Records are worth ranking where they repeat, so a block sends about half of its own, or fewer.
-_BLOCKS_PER_RANGE = 2
-_SLICES = "block long, range long, is_recipe boolean, data binary"
+# Records are worth ranking where they repeat, so only a part of each block travels.
+_BLOCKS_PER_RANGE = 3
+_SLICES = "shard long, block long, range long, is_recipe boolean, data binary"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -62,7 +65,9 @@ def lexicographic(fields: Iterable[np.ndarray]) -> np.ndarray:
     """
     fields, key, n_keys = deque(map(_narrowed, fields)), 0, 1
     while fields and n_keys * (n_values := int(fields[0].max(initial=0)) + 1) < 2**63:
-        key, n_keys = key * n_values + fields.popleft(), n_keys * n_values
+        key *= n_values
+        key += fields.popleft()
+        n_keys *= n_values
     places = _count_smaller(key)
     for field in fields:
         one_value, is_broken = np.empty_like(field), np.zeros(len(field), bool)
@@ -75,17 +80,16 @@ def lexicographic(fields: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFrame:
-    """For each ``block``, the packed ``ranks`` of its records among those of all blocks.
+    """For each ``block``, the packed ``ranks`` of its records among those of its ``shard``.
 
     Ranks keep order and equality but are not consecutive. A rank is odd if its record equals a
     neighbour in the sorted order. A record with a zero in any field is void, and gets the rank 0.
-    A task holds no more than about two blocks' worth of records at a time.
+    A task holds no more than about three blocks' worth of records at a time.
     """
-    splitters = blocks.sparkSession.sparkContext.broadcast(_splitters(blocks, records_of, order))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            yield _slices(row["block"], records_of(row), splitters.value, order)
+            yield _slices(row, records_of(row), order)
 
     def rank_range(slices: pa.Table) -> pa.Table:
         recipes, parts = _recipes_and_parts(slices)
@@ -95,8 +99,7 @@ def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFr
         ends = np.cumsum([matrix.shape[1] for matrix in matrices])
         places = order(np.hstack(matrices))
         ranks = parts["range"][0].as_py() << 32 | (places + 1) << 1 | _equals_neighbour(places)
-        answers = pa.array(map(pack, np.split(ranks, ends[:-1])), parts["data"].type)
-        return pa.concat_tables([recipes, parts.set_column(3, parts.field(3), answers)])
+        return pa.concat_tables([recipes, _with_data(parts, np.split(ranks, ends[:-1]))])
 
     def assemble(slices: pa.Table) -> pa.Table:
         recipes, parts = _recipes_and_parts(slices)
@@ -104,43 +107,63 @@ def rank_records(blocks: DataFrame, records_of: Records, order: Order) -> DataFr
         answers = map(unpack, parts.sort_by("range")["data"].to_pylist())
         distinct = np.hstack([[[0]], *answers])[0]
         distinct[1:] |= np.bincount(recipe)[1:] > 1
-        ranks = pack(distinct[recipe])
-        return recipes.set_column(3, recipes.field(3), pa.array([ranks], recipes["data"].type))
+        return _with_data(recipes, [distinct[recipe]])
 
-    ranked = blocks.mapInArrow(cut, _SLICES).groupBy("range").applyInArrow(rank_range, _SLICES)
-    assembled = ranked.groupBy("block").applyInArrow(assemble, _SLICES)
-    return assembled.selectExpr("block", "data AS ranks")
+    with_splitters = lookup_join(blocks, _splitters(blocks, records_of, order), ["shard"])
+    ranges = with_splitters.mapInArrow(cut, _SLICES).groupBy("shard", "range")
+    answers = ranges.applyInArrow(rank_range, _SLICES).groupBy("block")
+    return answers.applyInArrow(assemble, _SLICES).selectExpr("shard", "block", "data AS ranks")
 
 
-def _splitters(blocks: DataFrame, records_of: Records, order: Order) -> np.ndarray:
+def _splitters(blocks: DataFrame, records_of: Records, order: Order) -> DataFrame:
+    """Per ``shard``, the packed records at which its ranges begin."""
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            records, chance = records_of(row), np.random.default_rng(row["block"])
-            usable = np.flatnonzero(records.all(axis=0))
+            fields, chance = records_of(row), np.random.default_rng(row["block"])
+            usable = _usable(fields)
             chosen = chance.choice(usable, _SAMPLES_PER_BLOCK) if len(usable) else usable
-            yield pa.record_batch({"data": [pack(records[:, chosen])]})
+            data = pack(np.array([field[chosen] for field in fields]))
+            yield pa.record_batch({"shard": [row["shard"]], "data": [data]})
+
+    def choose(rows: pa.Table) -> pa.Table:
+        samples = np.hstack(list(map(unpack, rows["data"].to_pylist())))
+        step = _SAMPLES_PER_BLOCK * _BLOCKS_PER_RANGE
+        return _with_data(rows[:1], [samples[:, np.argsort(order(samples))[step::step]]])
+
+    schema = "shard long, data binary"
+    chosen = blocks.mapInArrow(sample, schema).groupBy("shard").applyInArrow(choose, schema)
+    return chosen.withColumnRenamed("data", "splitters")
 
-    rows, step = blocks.mapInArrow(sample, "data binary"), _SAMPLES_PER_BLOCK * _BLOCKS_PER_RANGE
-    samples = np.hstack([unpack(row.data) for row in rows.collect()])
-    return samples[:, np.argsort(order(samples))[step::step]]
 
+def _usable(fields: list[np.ndarray]) -> np.ndarray:
+    return np.flatnonzero(reduce(np.logical_and, (field != 0 for field in fields)))
 
-def _slices(block: int, records: np.ndarray, splitters: np.ndarray, order: Order) -> pa.RecordBatch:
-    """A block's distinct records by range, and the recipe: which of them, from 1, each record is."""
-    usable, recipe = np.flatnonzero(records.all(axis=0)), np.zeros(records.shape[1], np.int64)
-    records = np.hstack([records.take(usable, axis=1), splitters])
+
+def _slices(row: dict, fields: list[np.ndarray], order: Order) -> pa.RecordBatch:
+    """A block's distinct records by range, and the recipe: which of them, from 1, each one is."""
+    usable, splitters = _usable(fields), unpack(row["splitters"])
+    records = np.pad(splitters, ((0, 0), (len(usable), 0)), "empty")
+    for field, into in zip(fields, records):
+        field.take(usable, out=into[: len(usable)], mode="clip")
     places, limits = np.split(order(records), [len(usable)])
     holder = np.full(records.shape[1], -1)
     holder[places] = np.arange(len(places))
     is_held = holder >= 0
     n_before = np.cumsum(is_held) - is_held
+    recipe = np.zeros_like(fields[0])
     recipe[usable] = n_before[places] + 1
     parts = np.split(records.take(holder[is_held], axis=1), n_before[limits], axis=1)
 
-    rows = [(number, False, part) for number, part in enumerate(parts) if part.size]
-    ranges, is_recipe, matrices = zip(*rows, (block, True, recipe))
-    columns = [[block] * len(ranges), ranges, is_recipe, list(map(pack, matrices))]
-    return pa.record_batch(columns, ["block", "range", "is_recipe", "data"])
+    slices = [(number, False, part) for number, part in enumerate(parts) if part.size]
+    ranges, is_recipe, matrices = zip(*slices, (row["block"], True, recipe))
+    owner = {name: [row[name]] * len(ranges) for name in ("shard", "block")}
+    data = list(map(pack, matrices))
+    return pa.record_batch({**owner, "range": ranges, "is_recipe": is_recipe, "data": data})
+
+
+def _with_data(rows: pa.Table, matrices: Iterable[np.ndarray]) -> pa.Table:
+    return rows.drop_columns("data").append_column("data", [list(map(pack, matrices))])
 
 
 def _recipes_and_parts(slices: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -171,5 +194,8 @@ def _narrowed(field: np.ndarray) -> np.ndarray:
     """Smaller numbers in the same order: ranks leave most of their lower 32 bits unused."""
     if field.max(initial=0) < 2**32:
         return field
-    high, low = field >> 32, field & 0xFFFFFFFF
-    return (high - high.min()) * (low.max() + 1) + low
+    narrow, low = field >> 32, field.astype(np.uint32)
+    narrow -= narrow.min()
+    narrow *= int(low.max()) + 1
+    narrow += low
+    return narrow

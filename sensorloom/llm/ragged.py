@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Texts are worked on in chunks of about this size, so that temporary arrays stay small.
 CHUNK_BYTES = 2**18
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -100,7 +101,7 @@ class Ragged:
         padded = np.concatenate([self.values, np.zeros(n, np.uint64)])
         hashes, whole = np.full(total, n, np.uint64), np.ones(total, bool)
         for step in range(n):
-            hashes *= _MULTIPLIER
+            hashes *= MULTIPLIER
             hashes += padded[step : step + total]
         for step in range(1, n):
             whole[self.bounds[1:][sizes >= step] - step] = False
@@ -157,7 +158,7 @@ class Texts(Ragged):
         parts, steps = bounds_of(n_parts), ramps(n_parts)
         values = eight_bytes(self.values)[np.repeat(starts, n_parts) + 8 * steps]
         values[parts[1:] - 1] <<= (8 * (-sizes & 7)).astype(np.uint64)
-        mixed = mix(values + steps.astype(np.uint64) * _MULTIPLIER)
+        mixed = mix(values + steps.astype(np.uint64) * MULTIPLIER)
         return mix(np.add.reduceat(mixed, parts[:-1]) + sizes.astype(np.uint64))
 
 

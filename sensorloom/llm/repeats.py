@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import let, merge_spans, span
+from sensorloom.llm.arrays import let, merge_spans
 from sensorloom.llm.block_sort import pack, unpack
 from sensorloom.llm.ragged import (
     CHUNK_BYTES,
+    MULTIPLIER,
     Ragged,
     Texts,
     Words,
     bounds_of,
     eight_bytes,
     map_texts,
-    mix,
 )
 from sensorloom.llm.suffix_array import rank_suffixes
 from sensorloom.llm.tables import load, text_digest, whole_text, with_lookup
@@ -43,7 +44,9 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 2**19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, block_bytes: int = 2**19, shard_strings: int = 2**29
+) -> DataFrame:
     """Add ``removed_spans`` (start, end) and the ``kept_bytes`` that remain of each ``text``.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
@@ -52,7 +55,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 2**
 
     Two exact steps keep the suffix array small. Equal texts enter it once, and count as repeated.
     And strings that provably occur nowhere else stay out; see ``_possible_repeats``. A task sorts
-    about ``block_bytes`` suffixes at a time, with some 300 bytes of memory for each.
+    about ``block_bytes`` suffixes at a time, with some 300 bytes of memory for each. One array
+    holds about ``shard_strings`` of them; a larger corpus has several, built side by side.
 
     A null text is empty, and one shorter than ``min_bytes`` loses nothing. Repeated rows are copies
     of each other. No other column is looked at.
@@ -62,12 +66,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 2**
     spark = docs.sparkSession
     texts = docs.select("text").where(F.octet_length("text") >= min_bytes)
 
+    def screen() -> DataFrame:
+        return _possible_repeats(texts, min_bytes, shard_strings)
+
     def find_spans() -> DataFrame:
         spans = _copied_texts(texts)
-        blocks = materialize_steps(spark, lambda: _blocks(texts, min_bytes, block_bytes))
-        if not blocks.isEmpty():
-            ranks = rank_suffixes(blocks.select("block", "symbols"), min_bytes)
-            spans = spans.union(_tied_spans(ranks, blocks.drop("symbols"), min_bytes))
+        regions = materialize_steps(spark, screen)
+        if not regions.isEmpty():
+            step = max(block_bytes // _PASSAGES_PER_BLOCK, min_bytes)
+            passages = _passages(texts, regions, min_bytes, step)
+            blocks = materialize_steps(spark, lambda: _blocks(passages, min_bytes, block_bytes))
+            ranks = rank_suffixes(blocks.drop("origins"), min_bytes)
+            spans = spans.union(_tied_spans(ranks, blocks.select("block", "origins"), min_bytes))
         merged = merge_spans(F.collect_list(F.struct("start", "end")))
         return spans.groupBy("digest").agg(merged.alias("spans"))
 
@@ -90,12 +100,13 @@ def _copied_texts(texts: DataFrame) -> DataFrame:
     return copied.selectExpr("digest", "0 AS start", "end")
 
 
-def _possible_repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``text_key``, the ``regions`` outside which no repeated string of ``min_bytes`` starts.
+def _possible_repeats(texts: DataFrame, min_bytes: int, shard_strings: int) -> DataFrame:
+    """Per ``text_key`` and ``shard``, the ``regions`` outside which no repeated string starts.
 
-    Each such string has an anchor of half its length, chosen by its content alone, and neighbouring
+    Each string has an anchor of half its length, chosen by its content alone, and neighbouring
     strings mostly share it. If an anchor occurs in one place only, so do its strings. Colliding
-    hashes of anchors only add to the regions.
+    hashes of anchors only add to the regions. The anchor also names the shard, so that equal
+    strings are sure to be in the same one.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +121,13 @@ def _possible_repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
     schema = "anchor long, text_key long, at int, start int, end int"
     anchors = materialize(_keyed(texts).mapInArrow(find_anchors, schema))
     is_shared = F.expr("min(text_key ^ at) != max(text_key ^ at) AS is_shared")
-    shared = anchors.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
+    n_strings = F.expr("sum(end - start) AS n_strings")
+    shared = materialize(anchors.groupBy("anchor").agg(is_shared, n_strings).where("is_shared"))
     regions = merge_spans(F.collect_set(F.struct("start", "end"))).alias("regions")
-    anchored = salted_join(anchors.drop("at"), materialize(shared), ["anchor"])
-    return anchored.groupBy("text_key").agg(regions)
+    n_shards = (shared.agg(F.sum("n_strings")).first()[0] or 0) // shard_strings + 1
+    shard = F.pmod("anchor", F.lit(n_shards)).alias("shard")
+    anchored = salted_join(anchors.drop("at"), shared.select("anchor"), ["anchor"])
+    return anchored.groupBy("text_key", shard).agg(regions)
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
@@ -137,8 +151,10 @@ def _anchors(texts: Texts, min_bytes: int) -> tuple[Words, np.ndarray]:
     """
     anchor_bytes = min_bytes // 2 + 1
     n_places, reach = min_bytes - anchor_bytes + 1, 1
-    heads = eight_bytes(texts.values) << np.uint64(8 * max(8 - anchor_bytes, 0))
-    least = mix(heads) << np.uint64(32) | np.arange(len(heads), dtype=np.uint64)
+    least = eight_bytes(texts.values) << np.uint64(8 * max(8 - anchor_bytes, 0))
+    least *= MULTIPLIER
+    # The hash keeps the upper half, and the lower half takes the position.
+    least.view("<u4")[::2] = np.arange(len(least), dtype=np.uint32)
     while reach < n_places:
         step = min(reach, n_places - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -156,7 +172,7 @@ def _anchors(texts: Texts, min_bytes: int) -> tuple[Words, np.ndarray]:
     return Words(hashes, np.searchsorted(firsts, texts.bounds), firsts, ends), at
 
 
-def _passages(texts: DataFrame, min_bytes: int, step: int) -> DataFrame:
+def _passages(texts: DataFrame, regions: DataFrame, min_bytes: int, step: int) -> DataFrame:
     """The ``data`` of the regions of each distinct text, cut anew after every ``step`` strings."""
 
     def cut(data: Column, region: Column) -> Column:
@@ -166,20 +182,19 @@ def _passages(texts: DataFrame, min_bytes: int, step: int) -> DataFrame:
 
         return F.transform(F.sequence(region.start, region.end - 1, F.lit(step)), passage)
 
-    regions = materialize_steps(texts.sparkSession, lambda: _possible_repeats(texts, min_bytes))
     nested = let(
         F.col("text").cast("binary"),
         lambda data: F.transform("regions", lambda region: cut(data, region)),
     )
     return (
         skew_join(_keyed(texts), regions, ["text_key"])
-        .select(text_digest().alias("digest"), F.flatten(nested).alias("passages"))
-        .select("digest", F.inline_outer("passages"))
+        .select("shard", text_digest().alias("digest"), F.flatten(nested).alias("passages"))
+        .select("shard", "digest", F.inline_outer("passages"))
         .distinct()
     )
 
 
-def _blocks(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+def _blocks(passages: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     """The passages strung together as ``symbols``, and their ``origins``.
 
     A byte becomes its value plus one, and a zero ends each passage, so no match runs past an end.
@@ -192,24 +207,30 @@ def _blocks(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
         return pa.array(np.minimum.reduceat(anchors.values.view(np.int64), anchors.bounds[:-1]))
 
     def string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunk in _chunks(batches, "data", block_bytes):
+        for rows, chunk in _chunks(_by_shard(batches), "data", block_bytes):
             symbols = pack(np.insert(chunk.values + np.int16(1), chunk.bounds[1:], 0))
-            origins = pa.ListArray.from_arrays([0, len(rows)], rows["origin"])
-            yield pa.record_batch({"symbols": [symbols], "origins": origins})
+            held = pa.ListArray.from_arrays([0, len(rows)], rows["origin"])
+            block = {"shard": rows["shard"][:1], "symbols": [symbols], "origins": held}
+            yield pa.record_batch(block)
 
-    passages = _passages(texts, min_bytes, max(block_bytes // _PASSAGES_PER_BLOCK, min_bytes))
     anchored = passages.withColumn("anchor", map_texts(F.col("data"), least_anchor, "long"))
     origin = F.struct("digest", "start", F.length("data").alias("size")).alias("origin")
-    schema = "symbols binary, origins array<struct<digest: binary, start: int, size: int>>"
+    origins = "origins array<struct<digest: binary, start: int, size: int>>"
     return (
         materialize(anchored)
-        .orderBy("anchor", "digest", "start")
-        .select(origin, "data")
-        .mapInArrow(string_together, schema)
+        .orderBy("shard", "anchor", "digest", "start")
+        .select("shard", origin, "data")
+        .mapInArrow(string_together, f"shard long, symbols binary, {origins}")
         .withColumn("block", F.monotonically_increasing_id())
     )
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        changes = np.flatnonzero(np.diff(rows["shard"].to_numpy())) + 1
+        yield from (rows[first:end] for first, end in pairwise([0, *changes.tolist(), len(rows)]))
+
+
 def _tied_spans(ranks: DataFrame, origins: DataFrame, min_bytes: int) -> DataFrame:
     """The bytes covered by the prefixes that equal their neighbour's in the suffix array."""
 

@@ -21,9 +21,9 @@ _DIRECT_DEPTH = 7
 
 
 def rank_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
-    """The inverse suffix array of the stored strings (block, symbols), of which there must be one.
+    """The inverse suffix array of each shard of the stored strings (shard, block, symbols).
 
-    Returns per ``block`` the packed ``ranks`` of all its suffixes among those of all blocks. A rank
+    Returns per ``block`` the packed ``ranks`` of all its suffixes among those of its shard. A rank
     is odd if the suffix shares its first ``depth`` symbols with a neighbour in the suffix array.
     The symbol 0 ends a string, and a suffix that ends before ``depth`` symbols has the rank 0.
     """
@@ -32,8 +32,9 @@ def rank_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
 
     def rank_sample() -> DataFrame:
         names = rank_records(blocks, partial(_sampled_triples, depth), lexicographic)
-        reduced = materialize(names.toDF("block", "symbols"))
-        return blocks.join(materialize(rank_suffixes(reduced, _inner_depth(depth))), "block")
+        reduced = materialize(names.withColumnRenamed("ranks", "symbols"))
+        ranks = materialize(rank_suffixes(reduced, _inner_depth(depth)))
+        return blocks.join(ranks.drop("shard"), "block")
 
     with_sample = materialize_steps(blocks.sparkSession, rank_sample)
     return rank_records(with_sample, partial(_suffix_records, depth), _merged_order)
@@ -49,23 +50,22 @@ def _padded(row: dict, depth: int) -> tuple[np.ndarray, int]:
     return np.pad(symbols, (0, depth + 5)), len(symbols)
 
 
-def _prefixes(depth: int, row: dict) -> np.ndarray:
+def _prefixes(depth: int, row: dict) -> list[np.ndarray]:
     symbols, length = _padded(row, depth)
-    return np.stack([symbols[step : step + length] for step in range(depth)])
+    return [symbols[step : step + length] for step in range(depth)]
 
 
-def _sampled_triples(depth: int, row: dict) -> np.ndarray:
+def _sampled_triples(depth: int, row: dict) -> list[np.ndarray]:
     """The triples at positions 1, 4, 7, ... and then those at 2, 5, 8, ...
 
     Both halves run on into the padding, so that each ends with the name 0.
     """
     symbols, length = _padded(row, depth)
-    multiples = np.arange(0, length + 1, 3)
-    sample = np.concatenate([multiples + 1, multiples + 2])
-    return np.stack([symbols[sample + step] for step in range(3)])
+    every_third = [symbols[first : first + length + 1 : 3] for first in range(1, 5)]
+    return [np.concatenate(every_third[step : step + 2]) for step in range(3)]
 
 
-def _suffix_records(depth: int, row: dict) -> np.ndarray:
+def _suffix_records(depth: int, row: dict) -> list[np.ndarray]:
     """What it takes to compare a suffix with any other.
 
     The fields are its residue from 1 to 3, its first two symbols, the ranks of the next sampled
@@ -76,14 +76,14 @@ def _suffix_records(depth: int, row: dict) -> np.ndarray:
     steps = (0, 1, *range(3 * _inner_depth(depth), depth))
     first, second, *last = (symbols[step : step + length] for step in steps)
     residues = np.tile([3, 1, 2], length // 3 + 1)[:length]
-    return np.stack([residues, first, second, at_one[1 : length + 1], at_two[:length], *last])
+    return [residues, first, second, at_one[1 : length + 1], at_two[:length], *last]
 
 
 def _merged_order(records: np.ndarray) -> np.ndarray:
     """For each suffix, the number of smaller ones.
 
-    For any two residues, some shift of at most two takes one to 1 and the other to 2 modulo 3, where
-    the ranks of the sample decide. Merging each pair of residues so counts all smaller suffixes.
+    For any two residues, some shift of at most two takes one to 1 and the other to 2 modulo 3,
+    where the sample's ranks decide. Merging each pair of residues so counts all smaller suffixes.
     """
     residues, heads, at_one, at_two, tails = records[0], records[1:3], *records[3:5], records[5:]
     classes = [np.flatnonzero(residues == residue) for residue in (3, 1, 2)]

@@ -30,7 +30,8 @@ def by_counting(texts: list[str | None], length: int) -> list[tuple[list, bytes]
         for i, string in enumerate(strings(data)):
             if counts[string] > 1:
                 stays[i : i + length] = bytes(length)
-        results.append(([m.span() for m in re.finditer(b"\0+", stays)], bytes(compress(data, stays))))
+        spans = [removed.span() for removed in re.finditer(b"\0+", stays)]
+        results.append((spans, bytes(compress(data, stays))))
     return results
 
 
@@ -54,10 +55,11 @@ def test_wide_records_survive_packing_and_sort_field_by_field():
 @pytest.mark.parametrize("depth", [8, 10, 27])
 def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     chance = random.Random(depth)
-    strings = [chance.choices([0, 1, 2, 256], [1, 120, 4, 4], k=size) for size in (1, 2, 300, 301, 302)]
+    sizes = (1, 2, 300, 301, 302, 303, 304)
+    strings = [chance.choices([0, 1, 2, 256], [1, 120, 4, 4], k=size) for size in sizes]
     blocks = spark.createDataFrame(
-        [(block, pack(np.array(string))) for block, string in enumerate(strings)],
-        "block long, symbols binary",
+        [(0, block, pack(np.array(string))) for block, string in enumerate(strings)],
+        "shard long, block long, symbols binary",
     )
     found = sorted(rank_suffixes(blocks, depth).collect())
     ranks = [int(rank) for row in found for rank in unpack(row.ranks)[0]]
@@ -84,7 +86,7 @@ def test_strings_of_exactly_the_length_go_and_shorter_ones_stay(spark):
         *(f"{prose(seed, 20)} {prose(9, 60)} {prose(-seed, 5)}" for seed in range(10, 110)),
         *ODD_TEXTS,
     ]
-    found = cleaned(spark, texts, 200, 20_000)
+    found = cleaned(spark, texts, 200, 20_000, 30_000)
     assert found[:3] == [([(1, 201)], b"12"), ([(1, 201)], b"34"), ([], texts[2].encode())]
     assert found == by_counting(texts, 200)
 
@@ -92,7 +94,7 @@ def test_strings_of_exactly_the_length_go_and_shorter_ones_stay(spark):
 def test_a_corpus_full_of_near_misses_equals_counting(spark, either_join):
     chance = random.Random(2)
     texts = ["".join(chance.choices("a\0é", k=chance.randint(0, 80))) for _ in range(150)]
-    assert cleaned(spark, texts, 12, 1_000) == by_counting(texts, 12)
+    assert cleaned(spark, texts, 12, 500, 1_500) == by_counting(texts, 12)
 
 
 def test_the_report_on_a_stored_corpus(spark, corpus):
