@@ -7,16 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructType
 
-from sensorloom.llm.ragged import Ragged, Texts, Words, map_texts, struct_array
+from sensorloom.llm.logistic import fit_elastic_net, platt_scaling, sigmoid
+from sensorloom.llm.ragged import Ragged, Texts, Words, bounds_of, map_texts, struct_array
 from sensorloom.llm.tables import load, whole_text, with_fields
-from sensorloom.sources.scratch import materialize, scratch_scope
 
 WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (2, 3)
@@ -25,7 +21,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _STATISTICS_TYPE = ", ".join(f"{name} long" for name in STATISTICS)
 _SYMBOLS = b"#*$%&|<>"
-_TRAINING_ROWS_PER_TASK = 1_000
+# This share of the penalty is L1, which keeps rare n-grams from memorizing single examples.
+_L1_SHARE = 0.3
 _CALIBRATION_SHARE = 4
 
 
@@ -63,6 +60,9 @@ class QualityModel:
         return total
 
 
+_UNDECIDED = QualityModel(np.zeros(N_FEATURES), 0.0)
+
+
 def judge_quality(
     docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
@@ -79,7 +79,7 @@ def judge_quality(
 
     def measure(texts: Texts) -> pa.Array:
         words = texts.words(texts.not_blank())
-        probability = _sigmoid(model.log_odds(texts, words))
+        probability = sigmoid(model.log_odds(texts, words))
         return struct_array(**_statistics(texts, words), quality_probability=probability)
 
     result = map_texts(_valid_text(), measure, f"{_STATISTICS_TYPE}, quality_probability double")
@@ -102,56 +102,30 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a logistic regression to ``labels`` (doc_id, quality 0 or 1), and calibrate it.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Those that break
-    the fixed rules are left out, as the model never decides on their like. A quarter of the texts
-    is held out of the fit for Platt scaling. Null labels are ignored, and so are ids with
-    conflicting labels. Without examples of both classes, every text gets the probability one half.
-    """
-    undecided = QualityModel(np.zeros(N_FEATURES), 0.0)
-    with scratch_scope(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, max_rows, thresholds))
-        fitting = examples.where("NOT held_out")
-        if fitting.agg(F.min("label") == F.max("label")).first()[0] is not False:
-            return undecided
-        schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
-        n_tasks = -(-max_rows // _TRAINING_ROWS_PER_TASK)
-        vectors = fitting.coalesce(n_tasks).mapInArrow(_vectorize, schema)
-        # The L1 share keeps rare n-grams from memorizing single examples.
-        learner = LogisticRegression(regParam=regularization, elasticNetParam=0.3, maxIter=20)
-        fit = learner.fit(vectors)
-        model = QualityModel(fit.coefficients.toArray(), fit.intercept)
-        return _calibrated(model, examples.where("held_out"))
-
-
-def platt_scaling(scores: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn scores into calibrated log-odds (Platt, 1999).
-
-    The targets lie a little inside 0 and 1, so the slope stays finite for separable classes.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and one task
+    fits the model to their features. Those that break the fixed rules are left out, as the model
+    never decides on their like. A quarter of the texts is held out of the fit for Platt scaling.
+
+    Null labels are ignored, and so are ids with conflicting labels. Without examples of both
+    classes, every text gets the probability one half.
     """
-    n_good, n_bad = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design = np.column_stack([scores, np.ones(len(scores))])
 
-    def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            model = _fit(pa.Table.from_batches(held).sort_by("doc_id"), regularization)
+            yield pa.record_batch({"weights": [model.weights], "intercept": [model.intercept]})
 
-    line = np.zeros(2)
-    for _ in range(50):
-        predicted = _sigmoid(design @ line)
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - predicted))
-        line = min((line + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0]), float(line[1])
+    vector = map_texts(F.col("text"), _sparse_vectors, "features array<int>, shares array<float>")
+    examples = _examples(docs, labels, max_rows, thresholds)
+    sample = with_fields(examples, vector, "features", "shares").drop("text").repartition(1)
+    fitted = sample.mapInArrow(fit, "weights array<double>, intercept double").first()
+    return QualityModel(np.array(fitted.weights), fitted.intercept) if fitted else _UNDECIDED
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _statistics(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     lines = texts.words(texts.values != ord("\n"))
     has_word = np.less(*np.searchsorted(words.starts, [lines.starts, lines.ends]))
@@ -200,39 +174,37 @@ def _examples(
     measured = map_texts(F.col("text"), measure, _STATISTICS_TYPE)
     held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
     passing = one_per_id.where(~thresholds.break_rules(measured.n_words, measured.n_repeat_words))
-    return passing.select("text", "label", held_out.alias("held_out"))
-
-
-def _vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = pa.concat_arrays([*map(_sparse_vectors, Texts.of(batch["text"]).chunks())])
-        yield pa.record_batch({"label": batch["label"], "features": vectors})
+    return passing.select("doc_id", "text", "label", held_out.alias("held_out"))
 
 
 def _sparse_vectors(texts: Texts) -> pa.Array:
-    """The relative frequencies of each text's features, in the layout of Spark's sparse vectors."""
+    """The relative frequencies of the features that occur in each text."""
     families = list(_feature_families(texts, texts.words(texts.not_blank())))
     occurrences = np.concatenate([each.owners * N_FEATURES + each.values for each in families])
     shares = np.concatenate([1 / each.sizes[each.owners] for each in families])
     cells, cell_of = np.unique(occurrences, return_inverse=True)
     bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * N_FEATURES).astype(np.int32)
-    parts = [
-        np.zeros(len(texts), np.int8),
-        np.full(len(texts), N_FEATURES, np.int32),
-        pa.ListArray.from_arrays(bounds, (cells % N_FEATURES).astype(np.int32)),
-        pa.ListArray.from_arrays(bounds, np.bincount(cell_of, shares).astype(np.float64)),
-    ]
-    layout = to_arrow_type(VectorUDT.sqlType())
-    return pa.StructArray.from_arrays(parts, layout.names).cast(layout)
-
-
-def _calibrated(model: QualityModel, held_out: DataFrame) -> QualityModel:
-    def score(texts: Texts) -> pa.Array:
-        return pa.array(model.log_odds(texts, texts.words(texts.not_blank())))
-
-    scored = held_out.select(map_texts(F.col("text"), score, "double"), "label").collect()
-    scores, labels = np.array(scored).reshape(-1, 2).T
-    if len(np.unique(labels)) < 2:
-        return model
-    slope, offset = platt_scaling(scores, labels == 1)
-    return QualityModel(slope * model.weights, slope * model.intercept + offset)
+    return struct_array(
+        features=pa.ListArray.from_arrays(bounds, (cells % N_FEATURES).astype(np.int32)),
+        shares=pa.ListArray.from_arrays(bounds, np.bincount(cell_of, shares).astype(np.float32)),
+    )
+
+
+def _fit(examples: pa.Table, regularization: float) -> QualityModel:
+    def part(held_out: bool) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        rows = examples.filter(examples["held_out"].to_numpy() == held_out)
+        features, shares = (rows[name].combine_chunks() for name in ("features", "shares"))
+        listed = Ragged(features.flatten().to_numpy(), bounds_of(features.value_lengths()))
+        return listed, shares.flatten().to_numpy(), rows["label"].to_numpy() == 1
+
+    features, shares, is_good = part(held_out=False)
+    if len(np.unique(is_good)) < 2:
+        return _UNDECIDED
+    penalties = _L1_SHARE * regularization, (1 - _L1_SHARE) * regularization
+    weights, intercept = fit_elastic_net(features, shares, is_good, N_FEATURES, *penalties)
+
+    features, shares, is_good = part(held_out=True)
+    scores = np.bincount(features.owners, shares * weights[features.values], len(features))
+    has_both = len(np.unique(is_good)) == 2
+    slope, offset = platt_scaling(scores, is_good) if has_both else (1.0, intercept)
+    return QualityModel(slope * weights, offset)

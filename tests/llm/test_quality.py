@@ -7,13 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.llm.logistic import platt_scaling
 from sensorloom.llm.quality import (
     N_FEATURES,
     STATISTICS,
     QualityModel,
     document_quality,
     judge_quality,
-    platt_scaling,
     train_quality_model,
 )
 from sensorloom.llm.tables import load
