@@ -1,7 +1,8 @@
-"""Writing web pages as WARC 1.1 files, and reading uncompressed WARC files in parallel."""
+"""Writing web pages as WARC 1.1 files, and reading plain or gzipped WARC files in parallel."""
 
 from __future__ import annotations
 
+import gzip
 import string
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorloom.llm.tables import load, with_lookup
 from sensorloom.llm.warc_chains import (
     BLANK_LINE,
+    GZIP_START,
     BrokenArchiveError,
     open_file,
     spread,
@@ -24,6 +26,8 @@ from sensorloom.sources.scratch import materialize, materialize_steps, scratch_l
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+_GZIP_LEVEL = 6
+_BATCH_BYTES = 2**23
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +55,14 @@ def write_warc(
     *,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
+    compress: bool = False,
 ) -> None:
     """Write a record for each of the ``pages`` (page_id, url, html) to files in a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least ``page_id``
     is a response, and the others are revisits, which refer to it instead of holding the payload.
-    The ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``.
+    The ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``. With ``compress``, each
+    record is a gzip member of its own, as in a ``.warc.gz`` file.
 
     A null ``html`` is an empty payload, and a null ``url`` or ``page_id`` leaves its field out.
     Line breaks in a URL are percent-encoded. Rows that tie for the least id are all responses; a
@@ -74,8 +80,11 @@ def write_warc(
     described = pages.withColumns(
         {"original": F.nullif("original", "page_id"), "sha1": F.sha1("payload")}
     )
-    records = described.select(_record(captured_at or datetime.now(timezone.utc)))
-    records.write.text(location, lineSep=BLANK_LINE.decode(), compression="none")
+    record = _record(captured_at or datetime.now(timezone.utc))
+    if compress:
+        record = F.arrow_udf(_gzip_members, "binary")(record.cast("binary")).cast("string")
+    ending = "\0" if compress else BLANK_LINE.decode()
+    described.select(record).write.text(location, lineSep=ending, compression="none")
 
 
 def read_warc(
@@ -87,6 +96,9 @@ def read_warc(
     (null unless the record holds an HTTP message) and the binary ``payload``. What merely looks
     like a record inside a payload is never returned. A damaged or truncated file raises
     ``BrokenArchiveError``, or without ``strict`` yields its records up to the damage.
+
+    A file may be plain or gzipped record by record, whatever its name; ``offset`` counts stored
+    bytes. Several records gzipped as one stream cannot be split, and count as damage.
     """
     ranges = materialize_steps(spark, lambda: verified_ranges(spark, location, range_bytes, strict))
     schema = "file string, offset long, header binary, block binary, first_blank int"
@@ -146,22 +158,48 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its last byte, a zero that the text writer adds.
+
+    That writer insists on a separator, but commits the files safely when tasks are retried. A
+    member ends in the top byte of its size; where that is not zero, an empty member follows.
+    """
+
+    def member(record: pa.Scalar) -> bytes:
+        packed = gzip.compress(record.as_py() + BLANK_LINE, _GZIP_LEVEL, mtime=0)
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    return pa.array(map(member, records), pa.binary())
+
+
 def _read_records(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ("file", "offset", "header", "block", "first_blank")
+    schema = pa.schema(zip(names, (pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.int32())))
+    records, n_bytes = [], 0
     for row in (row for batch in batches for row in batch.to_pylist()):
-        records = []
-        with open_file(row["file"]) as file:
-            first, last = row["boundaries"][0], row["boundaries"][-1]
-            data = file.read_at(last - first, first)
-        for start, end in pairwise(row["boundaries"]):
-            record = data[start - first : end - first]
-            if not record.endswith(BLANK_LINE):
-                if strict:
-                    raise BrokenArchiveError(f"{row['file']} has no whole record at byte {start}")
-                break
-            header, _, block = record.removesuffix(BLANK_LINE).partition(BLANK_LINE)
+        for start, record in _records_of(row["file"], row["boundaries"], strict):
+            header, _, block = record.partition(BLANK_LINE)
             first_blank = block.find(BLANK_LINE) % (len(block) + 1)
             records.append((row["file"], start, header, block, first_blank))
-        names = ("file", "offset", "header", "block", "first_blank")
-        kinds = (pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.int32())
-        if records:
-            yield pa.record_batch(list(zip(*records)), pa.schema(zip(names, kinds)))
+            n_bytes += len(record)
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*records)), schema)
+                records, n_bytes = [], 0
+    if records:
+        yield pa.record_batch(list(zip(*records)), schema)
+
+
+def _records_of(path: str, boundaries: list[int], strict: bool) -> Iterator[tuple[int, bytes]]:
+    """Offset and bytes of the records between the boundaries, without their closing blank line."""
+    first = boundaries[0]
+    with open_file(path) as file:
+        data = file.read_at(boundaries[-1] - first, first)
+    for start, end in pairwise(boundaries):
+        stored = data[start - first : end - first]
+        record = gzip.decompress(stored) if stored.startswith(GZIP_START) else stored
+        if record.endswith(BLANK_LINE):
+            yield start, record.removesuffix(BLANK_LINE)
+        elif record and strict:
+            raise BrokenArchiveError(f"{path} has no whole record at byte {start}")
+        elif record:
+            return

@@ -2,12 +2,14 @@
 
 A range that begins inside a file cannot tell a record from a payload that looks like one, such as
 an archived archive. But every record states its length, and so where its successor begins. The
-true records are exactly those that this chain reaches from the start of the file.
+true records are exactly those that this chain reaches from the start of the file. In a compressed
+file each record is a gzip member, and its successor begins where inflating it stops.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 from sensorloom.sources.scratch import materialize
 
 BLANK_LINE = b"\r\n\r\n"
+GZIP_START = b"\x1f\x8b\x08"
 
 _RECORD_START = re.compile(rb"\r\n\r\n(WARC/1\.[01])(?=\r\n)")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _READ_AHEAD = 2**14
+_READ_BEYOND = 2**20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 class BrokenArchiveError(ValueError):
@@ -67,7 +72,9 @@ def _scan(files: pa.Array, lengths: pa.Array, starts: pa.Array, sizes: pa.Array)
 
     def links_of(path: str, length: int, start: int, size: int) -> list[tuple]:
         with open_file(path) as file:
-            found = [link for link in _candidates(file, start, size) if link[1] <= length]
+            is_compressed = file.read(len(GZIP_START)) == GZIP_START
+            candidates = _compressed_candidates if is_compressed else _plain_candidates
+            found = [link for link in candidates(file, start, size) if link[1] <= length]
         offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
         jump = _next_candidate(offsets, successors)
         for _ in range(len(jump).bit_length()):
@@ -79,7 +86,7 @@ def _scan(files: pa.Array, lengths: pa.Array, starts: pa.Array, sizes: pa.Array)
     return pa.array(map(links_of, *ranges), pa.list_(link))
 
 
-def _candidates(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
+def _plain_candidates(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
     """Offset and stated end of each header in the range that follows a blank line or nothing."""
     base = start - len(BLANK_LINE)
     file.seek(max(base, 0))
@@ -88,10 +95,55 @@ def _candidates(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[in
         at = match.start(1)
         if base + at >= start + size:
             return
-        while (blank := data.find(BLANK_LINE, at)) < 0 and (more := file.read(len(data))):
+        while data.find(BLANK_LINE, at) < 0 and (more := file.read(len(data))):
             data += more
-        if stated := _CONTENT_LENGTH.search(data, at, blank + 2):
-            yield base + at, base + blank + int(stated[1]) + 2 * len(BLANK_LINE)
+        if end := _stated_end(data, at):
+            yield base + at, base + end
+
+
+def _stated_end(data: bytes, at: int) -> int:
+    """Where the record that begins ``at`` says it ends, or 0 without a whole header that does."""
+    blank = data.find(BLANK_LINE, at)
+    stated = _CONTENT_LENGTH.search(data, at, blank + 2)
+    return blank + int(stated[1]) + 2 * len(BLANK_LINE) if stated else 0
+
+
+def _compressed_candidates(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """Offset and end of each gzip member in the range that holds one record, or nothing."""
+    data = file.read_at(size + _READ_AHEAD, start)
+
+    def chunks_from(at: int) -> Iterator[memoryview]:
+        held = memoryview(data)[at:]
+        while held:
+            yield from (held[n : n + _READ_AHEAD] for n in range(0, len(held), _READ_AHEAD))
+            at += len(held)
+            held = memoryview(file.read_at(_READ_BEYOND, start + at))
+
+    for match in re.finditer(GZIP_START, data):
+        if match.start() < size and (n_bytes := _member_size(chunks_from(match.start()))):
+            yield start + match.start(), start + match.start() + n_bytes
+
+
+def _member_size(chunks: Iterator[memoryview]) -> int:
+    """The bytes of the member that the chunks begin with; 0 if it is damaged or not one record.
+
+    Only the header is kept, so memory does not depend on what the member inflates to.
+    """
+    inflater, head, stated, n_read, n_inflated = zlib.decompressobj(_GZIP_FORMAT), b"", 0, 0, 0
+    for chunk in chunks:
+        try:
+            inflated = inflater.decompress(chunk)
+        except zlib.error:
+            break
+        n_read, n_inflated = n_read + len(chunk), n_inflated + len(inflated)
+        if BLANK_LINE not in head:
+            head += inflated
+            stated = _stated_end(head, 0)
+        if not b"WARC/1.".startswith(head[:7]) or (BLANK_LINE in head and n_inflated > stated):
+            break
+        if inflater.eof:
+            return n_read - len(inflater.unused_data) if n_inflated == stated else 0
+    return 0
 
 
 def _next_candidate(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -22,6 +24,12 @@ def record(block: str, stated_length: int | None = None) -> str:
     return f"WARC/1.0\r\nwarc-type: resource\r\ncontent-length:{length:6}\r\n\r\n{block}\r\n\r\n"
 
 
+def stored_member(block: bytes) -> bytes:
+    """A record gzipped without compression, so that its block lies in the file byte for byte."""
+    plain = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    return gzip.compress(plain, compresslevel=0)
+
+
 def payloads(spark, location, **settings) -> list[str]:
     rows = read_warc(spark, str(location), **settings).orderBy("file", "offset").collect()
     return [row.payload.decode() for row in rows]
@@ -49,11 +57,45 @@ def test_a_damaged_file_fails_or_gives_the_records_before_the_damage(spark, tmp_
     assert payloads(spark, tmp_path, strict=False) == ["one", "1"]
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [997, 2**20])
+def test_gzip_members_inside_payloads_are_rejected(spark, tmp_path, range_bytes):
+    archive_in_archive = stored_member(b"one") * 30 + stored_member(stored_member(b"two"))
+    blocks = [b"", archive_in_archive, b"\x1f\x8b\x08" * 50, prose(1, 4_000).encode(), b"last"]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(stored_member, blocks)))
+    (tmp_path / "b.warc").write_bytes(record("plain").encode())
+    rows = read_warc(spark, str(tmp_path), range_bytes=range_bytes).collect()
+    assert [row.payload for row in sorted(rows)] == [*blocks, b"plain"]
+
+
+def test_damaged_and_unsplittable_gzip_files_are_noticed(spark, tmp_path):
+    one, two = stored_member(b"one"), stored_member(b"two")
+    (tmp_path / "cut.warc.gz").write_bytes(one + two[:-1])
+    (tmp_path / "flipped.warc.gz").write_bytes(two + one.replace(b"one", b"eno") + two)
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(2 * record("three").encode()))
+    with pytest.raises(BrokenArchiveError, match="no whole record at byte 0"):
+        payloads(spark, tmp_path / "whole.warc.gz")
+    assert payloads(spark, tmp_path, strict=False) == ["one", "two"]
+
+
+def test_a_compressed_file_inflates_to_the_plain_one(spark, tmp_path):
+    sizes = [1, 2**24, 5]
+    pages = spark.createDataFrame(enumerate(sizes), "page_id long, size int").coalesce(1)
+    pages = pages.selectExpr("page_id", "'u' AS url", "repeat('x', size) AS html")
+    for name, compress in (("plain", False), ("packed", True)):
+        write_warc(pages, str(tmp_path / name), captured_at=datetime(2024, 1, 1), compress=compress)
+    packed, plain = (file.read_bytes() for file in sorted(tmp_path.glob("*/part-*")))
+    assert hashlib.sha1(gzip.decompress(packed)).digest() == hashlib.sha1(plain).digest()
+    read = read_warc(spark, str(tmp_path / "packed")).selectExpr("offset", "length(payload)")
+    assert [size for _, size in sorted(read.collect())] == sizes
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_odd_pages_survive_the_round_trip(spark, tmp_path, compress):
     htmls = [*ODD_TEXTS[1:], record("inner") * 2, "\r\n\r\n", prose(1, 30_000)]
     rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
     rows += [(None, None, "anonymous"), (-1, "a\r\n\r\nWARC/1.1", "b"), (-2, "x" * 70_000, "c")]
-    write_warc(spark.createDataFrame(rows, PAGES).coalesce(2), str(tmp_path / "out"))
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    write_warc(pages, str(tmp_path / "out"), compress=compress)
     read = read_warc(spark, str(tmp_path / "out"), range_bytes=30_000)
     page_id = header_field("header", "Page-ID").cast("long")
     rows[-2] = (-1, "a%0D%0A%0D%0AWARC/1.1", "b")
