@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,11 @@ SHINGLE_WORDS = 5
 # The sizes of windows in words, each with the stride at which it moves over a document.
 STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
 
+# The most rows of the index in one broadcast. They hold only numbers, some 60 MB in all.
+INDEX_ROWS = 2**20
+
 _N_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCK_NUMBER = f"shiftright(block, {_BLOCK_BITS}) % {_N_BLOCKS}"
 _SHORT_WORD_BYTES = 3
 
 
@@ -36,31 +42,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, *, radius: int = 7, min_similarity: float = 0.75
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    radius: int = 7,
+    min_similarity: float = 0.75,
+    index_rows: int = INDEX_ROWS,
 ) -> DataFrame:
     """Add ``leaks``: the ``benchmark`` rows (item_id, text) that occur in each document's ``text``.
 
     Words are runs of letters and digits, in any case. Each item gets the largest window size of
     ``STRIDES`` of which a whole window is sure to fall inside any copy of it, and all its windows
     are indexed by their SimHash. Every window of a document within ``radius`` bits of one of them
-    is found, and so every verbatim copy. A candidate is a leak if the passage around it holds at
-    least ``min_similarity`` of the item's five-word shingles, weighted by their rarity among the
-    items. Leaks are listed as (item_id, similarity, first_word), ordered by item.
+    is found, and so every verbatim copy. Edits can move all those windows too far, so the item is
+    also indexed in a size that fits between the edits of any copy that keeps ``min_similarity`` of
+    its shingles. A candidate is a leak if the passage around it holds at least ``min_similarity``
+    of the item's five-word shingles, weighted by their rarity among the items. Leaks are listed as
+    (item_id, similarity, first_word), ordered by item.
 
     Texts and items of fewer than five words, null included, match nothing. Repeated items count
-    once. The documents are read twice, and shuffled only if the index or the candidates measure
-    too large for a broadcast.
+    once. The windows of the documents are never shuffled. The documents are read twice, and once
+    more for every further ``index_rows``, which by default hold some 13,000 items of 40 words.
+    They are shuffled only if the candidates measure too large for a broadcast.
     """
 
     def find_candidates() -> DataFrame:
         items = materialize(_items(benchmark))
-        sizes = sorted(row.size for row in items.select("size").distinct().collect())
+        sized = _in_own_sizes(_hashed(items), radius, min_similarity)
+        sizes = sorted(row.size for row in sized.select("size").distinct().collect())
         sizes = sizes or [min(STRIDES)]
         texts = docs.select(F.xxhash64("text").alias("text_key"), _words().alias("words"))
         text_windows = _windows(_in_each_size(_hashed(texts), sizes), sizes, "text_key")
-        item_windows = _windows(_hashed(items).withColumn("stride", F.lit(1)), sizes, "item_key")
-        indexed = item_windows.withColumnRenamed("at", "offset")
-        near = near_fingerprints(text_windows, indexed, radius)
+        indexed = _windows(sized, sizes, "item_key", "radius").withColumnRenamed("at", "offset")
+        near = near_fingerprints(text_windows, indexed, F.col("radius"), index_rows)
         starts = F.collect_set(F.col("at") - F.col("offset")).alias("starts")
         placed = materialize(near.groupBy("text_key", "item_key").agg(starts))
         candidates = F.collect_list(F.struct("item_id", "n_words", "weights", "starts"))
@@ -76,27 +90,46 @@ def find_leaks(
     return with_lookup(docs, "leaks", F.xxhash64("text"), candidates).withColumn("leaks", verified)
 
 
-def near_fingerprints(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+def near_fingerprints(
+    probes: DataFrame, indexed: DataFrame, radius: int | Column, index_rows: int = INDEX_ROWS
+) -> DataFrame:
     """All pairs with the same ``size`` whose ``fingerprint`` differs in at most ``radius`` bits.
 
-    Such a pair differs in at most ``radius // 4`` bits in one of the four blocks, so each block is
-    indexed under all values that near to it (Norouzi, Punjani and Fleet, 2012). A pair is returned
-    once for each block that finds it.
+    The radius may be a column of ``indexed``. Of the four blocks of such a pair, some ``n``-th from
+    0 differs in at most ``(radius - n) // 4`` bits, so one side is listed under all values that
+    near to its blocks (Norouzi, Punjani and Fleet, 2012). That is the index if it stays within
+    ``index_rows``. Otherwise it is the probes, which then meet the index in parts of about that
+    many rows, one after the other. A pair is returned once for each block that finds it.
     """
+    entries = materialize(
+        indexed.withColumn("radius", F.lit(radius))
+        .withColumn("block", _each_block())
+        .where(f"{_BLOCK_NUMBER} <= radius")
+        .withColumnRenamed("fingerprint", "indexed_fingerprint")
+        .drop("size")
+    )
+    n_entries, widest = entries.agg(F.count("*"), F.zeroifnull(F.max("radius"))).first()
     flips = [
         sum(1 << bit for bit in bits)
-        for n_bits in range(radius // _N_BLOCKS + 1)
+        for n_bits in range(widest // _N_BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), n_bits)
     ]
-    index = (
-        indexed.withColumn("block", _each_block())
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .withColumn("block", F.expr("block ^ flip"))
-        .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("flip", "size")
-    )
-    pairs = lookup_join(probes.withColumn("block", _each_block()), index, ["block"])
-    return pairs.where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)
+
+    def flipped(rows: DataFrame) -> DataFrame:
+        listed = rows.withColumn("flip", F.explode(F.lit(flips)))
+        return listed.withColumn("block", F.expr("block ^ flip"))
+
+    def pairs(rows: DataFrame, index: DataFrame) -> DataFrame:
+        joined = rows.join(F.broadcast(index), "block").drop("flip")
+        return joined.where("bit_count(fingerprint ^ indexed_fingerprint) <= radius")
+
+    probes = probes.withColumn("block", _each_block())
+    widened = flipped(entries).where(f"{_N_BLOCKS} * bit_count(flip) + {_BLOCK_NUMBER} <= radius")
+    if widened.count() <= index_rows:
+        return pairs(probes, widened)
+    n_parts = math.ceil(n_entries / index_rows)
+    parts = (entries.where(f"pmod(xxhash64(*), {n_parts}) = {n}") for n in range(n_parts))
+    return reduce(DataFrame.union, (materialize(pairs(flipped(probes), part)) for part in parts))
 
 
 def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
@@ -140,16 +173,35 @@ def _shingles(words: Column) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items that have a shingle, with their words and window size."""
-    fitting = (F.when(F.size("words") >= size + step, size) for size, step in STRIDES.items())
+    """The distinct items that have a shingle, with their words."""
     return (
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
-        .withColumns({"item_key": F.xxhash64("item_id", "words"), "size": F.greatest(*fitting)})
+        .withColumn("item_key", F.xxhash64("item_id", "words"))
         .where(F.size("words") >= SHINGLE_WORDS)
     )
 
 
+def _in_own_sizes(items: DataFrame, radius: int, min_similarity: float) -> DataFrame:
+    """Each item in the window ``size`` of a whole copy, and in that of a stretch between edits.
+
+    An edit costs at least four shingles, which limits the number of stretches in a leak and so
+    gives the least length of its longest. That one is unchanged, so its ``radius`` is 0.
+    """
+
+    def shape(n_words: Column, bits: int) -> Column:
+        fitting = (F.when(n_words >= size + step, size) for size, step in STRIDES.items())
+        return F.struct(F.greatest(*fitting).alias("size"), F.lit(bits).alias("radius"))
+
+    n_shingles = F.size("words") - (SHINGLE_WORDS - 1)
+    n_kept = F.ceil(F.round(n_shingles * min_similarity, 9))
+    n_stretches = F.floor((n_shingles - n_kept) / (SHINGLE_WORDS - 1)) + 1
+    whole = shape(F.size("words"), radius)
+    stretch = shape(F.ceil(F.try_divide(n_kept, n_stretches)) + SHINGLE_WORDS - 1, 0)
+    shapes = F.when(stretch.size < whole.size, F.array(whole, stretch)).otherwise(F.array(whole))
+    return items.select("*", F.inline(shapes), F.lit(1).alias("stride"))
+
+
 def _shingle_weights(items: DataFrame) -> DataFrame:
     """Each item's ``weights``: a map from its shingles to their rarity among the items."""
     shingle = F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle")
@@ -181,11 +233,11 @@ def _in_each_size(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return texts.select("*", F.inline(F.array(*shapes)))
 
 
-def _windows(rows: DataFrame, sizes: Sequence[int], key: str) -> DataFrame:
+def _windows(rows: DataFrame, sizes: Sequence[int], *keys: str) -> DataFrame:
     """The ``fingerprint`` of the ``size`` hashed ``words`` ``at`` every ``stride``-th place."""
     positions = F.expr("IF(size(words) > size, sequence(0, size(words) - size - 1, stride), NULL)")
     placed = rows.withColumn("at", F.explode(positions))
-    windows = placed.selectExpr(key, "size", "at", "slice(words, at + 1, size) AS window")
+    windows = placed.selectExpr(*keys, "size", "at", "slice(words, at + 1, size) AS window")
     return with_simhash(windows, max(sizes))
 
 
@@ -215,7 +267,8 @@ def _best_passage(words: Column, candidate: Column) -> Column:
             earliest = F.get(F.array_intersect(passage, shingles), 0)
             return F.struct(
                 candidate.item_id.alias("item_id"),
-                (weight_of(shared) / weight_of(shingles)).alias("similarity"),
+                # Rounded, or the error of the sums could put a tie just below the threshold.
+                F.round(weight_of(shared) / weight_of(shingles), 12).alias("similarity"),
                 (first + F.array_position(passage, earliest) - 1).alias("first_word"),
             )
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sensorloom.llm.decontamination import (
+    INDEX_ROWS,
     benchmark_leaks,
     find_leaks,
     near_fingerprints,
@@ -14,6 +15,9 @@ from sensorloom.llm.decontamination import (
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, words
 
+# Words removed and added by a substitution, an insertion and a deletion.
+EDITS = ((1, 1), (0, 1), (1, 0))
+
 
 def leaks_of(spark, texts, items, **settings) -> list[list[tuple]]:
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -39,7 +43,8 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark, size):
     assert [row[0] for row in found.collect()] == expected
 
 
-def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("radius, index_rows", [(7, INDEX_ROWS), (7, 2), (0, 1), (9, 999), (9, 4)])
+def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radius, index_rows):
     chance = random.Random(1)
     centre = chance.getrandbits(64)
     flips = [sum(1 << bit for bit in chance.sample(range(64), n % 12)) for n in range(3_000)]
@@ -47,9 +52,11 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
     found = near_fingerprints(
         spark.createDataFrame(probes, "n int, size int, fingerprint long"),
         spark.createDataFrame([(7, signed(centre))], "size int, fingerprint long"),
-        radius=7,
+        radius,
+        index_rows,
     )
-    assert {row.n for row in found.collect()} == {n for n in range(3_000) if n % 12 <= 7 and n % 7}
+    expected = {n for n in range(3_000) if n % 12 <= radius and n % 7}
+    assert {row.n for row in found.collect()} == expected
 
 
 def test_verbatim_items_of_any_length_are_found_at_any_alignment(spark):
@@ -74,6 +81,27 @@ def test_respelled_and_lightly_edited_items_are_leaks_but_fragments_are_not(spar
     assert leaks_of(spark, cases, items) == list(cases.values())
 
 
+@pytest.mark.parametrize("index_rows", [INDEX_ROWS, 4_000])
+def test_edited_copies_are_found_exactly_as_by_comparing_shingles(spark, index_rows):
+    def shingles(sequence: list[str]) -> set[tuple]:
+        return set(zip(*(sequence[step:] for step in range(5))))
+
+    chance, texts, expected = random.Random(1), [], []
+    items = [(length, prose(length, length)) for length in (*range(12, 70), 150, 400)]
+    for item_id, item in items * 25:
+        original, copy = item.split(), item.split()
+        for _ in range(chance.randint(1, len(original) // 18 + 1)):
+            at, (n_removed, n_added) = chance.randrange(len(copy)), chance.choice(EDITS)
+            copy[at : at + n_removed] = ["edited"] * n_added
+        similarity = len(shingles(original) & shingles(copy)) / len(shingles(original))
+        texts.append(" ".join(["lead"] * chance.randrange(17) + copy))
+        expected.append([(item_id, round(similarity, 9))] * (similarity >= 0.75))
+    listed = leaks_of(spark, texts, items, index_rows=index_rows)
+    found = [[(item_id, round(share, 9)) for item_id, share, _ in leaks] for leaks in listed]
+    assert sum(map(len, found)) == sum(map(len, expected)) == 997
+    assert found == expected
+
+
 def test_wording_that_many_items_share_weighs_less(spark):
     items = [(n, f"{prose(0, 23)} {prose(n, 4)}") for n in range(1, 31)]
     shared, own = 19 * math.log(2), 4 * math.log(31)
