@@ -6,6 +6,7 @@ tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from sensorloom.llm.near_duplicates import drop_near_duplicates
 from sensorloom.llm.quality import judge_quality, train_quality_model
 from sensorloom.llm.secrets import find_secrets, redact_secrets
 from sensorloom.llm.tables import load
-from sensorloom.sources.scratch import materialize_steps
+from sensorloom.session import build_session
+from sensorloom.sources import folders
+from sensorloom.sources.scratch import materialize_steps, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +74,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix(spark, docs, sf_dir)
 
 
+def write_stages(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Keep what every stage returns under ``output``, and give the location of each by its name.
+
+    A run that was stopped goes on after its last finished stage, so other inputs need another
+    ``output``. Every attempt at a stage has a folder of its own, and nothing is overwritten. The
+    files of the mix hold its shuffled order if they are read by name.
+    """
+    docs, locations, is_resuming = load(spark, data_dir, "documents"), {}, True
+    for name, stage in STAGES:
+        home = f"{output}/{name}"
+        attempts = folders.matches(spark, home, "attempt=*")
+        last = max((int(attempt.partition("=")[2]) for (attempt,) in attempts), default=0)
+        is_resuming = is_resuming and folders.exists(spark, f"{home}/attempt={last}/_SUCCESS")
+        locations[name] = f"{home}/attempt={last if is_resuming else last + 1}"
+        if not is_resuming:
+            with scratch_scope(spark):
+                stage(spark, docs, data_dir).write.parquet(locations[name])
+        docs = spark.read.parquet(locations[name])
+    return locations
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled training mix.")
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages, to resume from")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    for name, location in write_stages(spark, options.data_dir, options.output).items():
+        print(f"{name}: {spark.read.parquet(location).count()} rows in {location}")
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The whole row as ``document``, where an operator's results cannot replace its columns."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
