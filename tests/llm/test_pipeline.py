@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
@@ -55,5 +57,23 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, write_table
     assert mix and set(mix) <= set(docs.collect())
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, write_tables, monkeypatch):
+    def run_with(*conditions: str) -> list[int]:
+        stages = [(f"stage_{n}", partial(keep, rule)) for n, rule in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        *_, last = corpus_pipeline.write_stages(spark, folder, f"{folder}/out").values()
+        return sorted(row.doc_id for row in spark.read.parquet(last).collect())
+
+    def keep(condition, session, docs, data_dir):
+        return docs.where(condition)
+
+    folder = write_tables([(n, "text", "s", 4, "", "") for n in range(6)], [], [])
+    failing = "raise_error('stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id > 0", failing, "doc_id < 5")
+    assert run_with(failing, "doc_id != 2", "doc_id < 5") == [1, 3, 4]
+    assert run_with(failing, failing, failing) == [1, 3, 4]
+
+
 def test_empty_tables_give_an_empty_mix(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [], [])).collect() == []
