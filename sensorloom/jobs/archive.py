@@ -9,7 +9,7 @@ from sensorloom.functions.clock import clock_at, minute_label, shifted, utc_day
 from sensorloom.operators.readings import (
     archive_clock,
     distinct_messages,
-    history_of,
+    history_by_sensor,
     without_copies,
 )
 from sensorloom.operators.summaries import summarize
@@ -89,7 +89,7 @@ def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_detail(spark: SparkSession, archive: str, detail: str) -> None:
     """Replace the detail table with the archive's last write of every sensor and millisecond."""
-    rows = history_of(read_parquet(spark, archive, ARCHIVE))
+    rows = history_by_sensor(read_parquet(spark, archive, ARCHIVE))
     open_table(spark, detail, DETAIL).replace(rows.withColumn("time_bucket", minute_label("ts")))
 
 

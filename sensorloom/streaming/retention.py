@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import HOUR, minute_label, shifted
 from sensorloom.jobs.archive import expire_detail, expiry
 from sensorloom.operators.frames import decode
-from sensorloom.operators.readings import history_of, instant_of, stored_form
+from sensorloom.operators.readings import history_by_sensor, instant_of, stored_form
 from sensorloom.schemas import ARCHIVE, DETAIL, FRAMES
 from sensorloom.sources.datasets import load, location_of, read_parquet, stream_frames
 from sensorloom.sources.scratch import materialize
@@ -25,7 +25,7 @@ def continue_detail(app: StreamApp, frames: DataFrame, archive: str) -> KeyedTab
     """
     detail = app.table(DETAIL)
     if not detail.is_written():
-        history = history_of(read_parquet(app.spark, archive, ARCHIVE))
+        history = history_by_sensor(read_parquet(app.spark, archive, ARCHIVE))
         labels = {"time_bucket": minute_label("ts"), "seq": F.lit(None).cast("long")}
         detail.replace(history.withColumns(labels))
     return app.upsert(detail, stored_form(decode(frames)))
