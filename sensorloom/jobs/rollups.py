@@ -12,7 +12,7 @@ from sensorloom.functions.clock import DAY, HOUR, MINUTE, minute_label, period_i
 from sensorloom.functions.measures import is_finite
 from sensorloom.operators.deadband import compress
 from sensorloom.operators.ordered import Series, look_back
-from sensorloom.operators.readings import distinct_messages, history_of, is_valid
+from sensorloom.operators.readings import distinct_messages, history_by_sensor, is_valid
 from sensorloom.schemas import (
     ARCHIVE,
     DOUBLE,
@@ -180,7 +180,7 @@ def compress_history(
     spark: SparkSession, archive: str, target: str, band: float = 2.0, heartbeat_minutes: int = 10
 ) -> None:
     """Store only the readings that bring a change beyond ``band``, or a heartbeat."""
-    readings = history_of(read_parquet(spark, archive, ARCHIVE)).where(is_finite())
+    readings = history_by_sensor(read_parquet(spark, archive, ARCHIVE)).where(is_finite())
     kept = compress(readings, band, heartbeat_minutes * MINUTE)
     KeyedTable(spark, target, COMPRESSED_HISTORY).replace(kept)
 

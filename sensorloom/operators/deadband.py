@@ -39,16 +39,16 @@ def compress(
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_keep_in_one_pass(batch, band, heartbeat) for batch in batches)
+        return _keep_in_one_pass(batches, band, heartbeat)
 
     def block_hops(readings: pa.Table) -> pa.Table:
         hops = _with_hops(with_plain_types(readings).sort_by("at"), band, heartbeat)
         return hops.filter(pc.invert(hops["borrowed"])).drop_columns(["block", "borrowed"])
 
     def in_one_pass(sensors: DataFrame) -> DataFrame:
-        points = F.collect_list(F.struct("at", "value")).alias("points")
+        ordered = sensors.repartition("serial_number").sortWithinPartitions("serial_number", "at")
         schema = "serial_number string, at long, value double, represents long"
-        return sensors.groupBy("serial_number").agg(points).mapInArrow(keep, schema)
+        return ordered.mapInArrow(keep, schema)
 
     def in_blocks(sensors: DataFrame) -> DataFrame:
         span = _FAN_OUT * heartbeat
@@ -62,27 +62,32 @@ def compress(
     return kept.select("serial_number", F.timestamp_micros("at").alias("ts"), "value", "represents")
 
 
-def _keep_in_one_pass(sensors: pa.RecordBatch, band: float, heartbeat: int) -> pa.RecordBatch:
-    """Follow the chain through the ``points`` of whole sensors.
+def _keep_in_one_pass(
+    batches: Iterator[pa.RecordBatch], band: float, heartbeat: int
+) -> Iterator[pa.RecordBatch]:
+    """Follow the chain through readings sorted by sensor and time, holding one batch at a time.
 
-    The sensors are laid end to end on one clock, a heartbeat apart, so that one chain serves all.
+    The last kept reading is carried into the next batch, where it may come to represent more.
     """
-    owner = sensors["points"].value_parent_indices().to_numpy()
-    at, value = (field.to_numpy() for field in sensors["points"].flatten().flatten())
-    order = np.lexsort((at, owner))
-    pauses = np.where(np.diff(owner[order]), heartbeat, np.minimum(np.diff(at[order]), heartbeat))
+    carried: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        counted = batch.append_column("represents", pa.array(np.ones(len(batch), np.int64)))
+        kept = _keep(pa.Table.from_batches([*carried, counted]), band, heartbeat)
+        yield from kept.slice(0, len(kept) - 1).to_batches()
+        carried = kept.slice(len(kept) - 1).to_batches()
+    yield from carried
+
+
+def _keep(readings: pa.Table, band: float, heartbeat: int) -> pa.Table:
+    """Sensors are laid end to end on one clock, a heartbeat apart, so that one chain serves all."""
+    sensor = readings["serial_number"]
+    is_new = pc.not_equal(sensor[1:], sensor[:-1]).to_numpy()
+    pauses = np.where(is_new, heartbeat, np.minimum(np.diff(readings["at"].to_numpy()), heartbeat))
     clock = np.append(0, np.cumsum(pauses))
     due = np.searchsorted(clock, clock + heartbeat)
-    kept = _reached(np.minimum(due, _next_change(value[order], band)), 0)
-    rows = order[kept]
-    return pa.record_batch(
-        {
-            "serial_number": sensors["serial_number"].take(owner[rows]),
-            "at": at[rows],
-            "value": value[rows],
-            "represents": np.diff(kept, append=len(order)),
-        }
-    )
+    kept = _reached(np.minimum(due, _next_change(readings["value"].to_numpy(), band)), 0)
+    represents = np.add.reduceat(readings["represents"].to_numpy(), kept)
+    return readings.take(kept).drop_columns("represents").append_column("represents", [represents])
 
 
 def _reached(following: np.ndarray, first: int) -> np.ndarray:

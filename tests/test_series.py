@@ -152,6 +152,25 @@ def test_deadband_equals_the_loop(spark, data_dir):
     assert_same_rows(tuples(deadband_compression(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 50])
+def test_deadband_holds_one_batch_of_readings_at_a_time(spark, set_option, monkeypatch, batch_rows):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    series = {f"s{n}": [(at(7 * step), n * step / 16) for step in range(400)] for n in range(3)}
+    history = history_frame(spark, series)
+    map_in_arrow = type(history).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 64 * batch_rows:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def with_small_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(history), "mapInArrow", with_small_batches)
+    assert_same_rows(tuples(compress(history, 2.0, 10 * MINUTE)), deadband_by_loop(series))
+
+
 def test_deadband_in_blocks_equals_the_loop(spark, awkward):
     rng = random.Random(3)
     # Chains through a flat line or a ramp never merge, so every block depends on all before it.
