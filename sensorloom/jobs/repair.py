@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import DAY, MINUTE, elapsed, floor_div
 from sensorloom.operators.readings import without_copies
-from sensorloom.operators.skew import lookup_join, skew_join
+from sensorloom.operators.skew import in_one_shuffle, lookup_join, skew_join
 from sensorloom.schemas import ARCHIVE, BOOLEAN, LONG, META, STRING, TIMESTAMP, TableSpec
 from sensorloom.sources.datasets import location_of, read_parquet
-from sensorloom.sources.scratch import materialize, scratch_location
+from sensorloom.sources.scratch import scratch_location
 from sensorloom.sources.tables import KeyedTable, location_in, open_table
 
 UNOWNED_MESSAGES = replace(ARCHIVE, name="unowned_messages", key=("seq",), by_day="written_at")
@@ -48,15 +48,16 @@ def repair_archive(spark: SparkSession, archive: str, registry: str, output: str
         for spec in (REPAIRED_ARCHIVE, CLOCK_ERRORS, UNOWNED_MESSAGES)
     )
     source = read_parquet(spark, archive, ARCHIVE)
-    messages = materialize(without_copies(source))
-    owned, meta = messages.where("serial_number != ''"), open_table(spark, registry, META)
-    unowned.replace(messages.where("serial_number IS NULL OR serial_number = ''"))
+    owned, meta = source.where("serial_number != ''"), open_table(spark, registry, META)
+    unowned.replace(without_copies(source.where("serial_number IS NULL OR serial_number = ''")))
     errors.replace(clock_errors(owned))
-    repaired.replace(correct_times(respell_serials(owned, meta.read_checked()), errors.read()))
+    messages = without_copies(respell_serials(owned, meta.read_checked()), by="serial_number")
+    repaired.replace(correct_times(messages, errors.read()))
 
     written = repaired.read().select("seq").union(unowned.read().select("seq"))
     both = source.selectExpr("seq", "1 AS before").union(written.selectExpr("seq", "0"))
-    tally = both.groupBy("seq").agg(F.expr("max(before) = 1 AND count_if(before = 0) = 1 AS once"))
+    once = F.expr("max(before) = 1 AND count_if(before = 0) = 1 AS once")
+    tally = in_one_shuffle(both, ["seq"], lambda rows: rows.groupBy("seq").agg(once))
     if faulty := tally.where("NOT once").first():
         raise RepairError(f"Message {faulty.seq} was lost, repeated or added.")
     return repaired.read()
@@ -65,14 +66,15 @@ def repair_archive(spark: SparkSession, archive: str, registry: str, output: str
 def clock_errors(messages: DataFrame) -> DataFrame:
     """How many minutes each gateway's clock is ahead: the lower median over its messages.
 
-    Rounding keeps the order, so the median is read off a count per rounded minute.
+    Copies count once. Rounding keeps the order, so the median is read off a count per minute.
     """
     ahead = floor_div(elapsed("written_at", "ts") + MINUTE // 2, MINUTE).alias("error_minutes")
     gateway = Window.partitionBy("edge_id")
     so_far, total = (F.sum("count").over(w) for w in (gateway.orderBy("error_minutes"), gateway))
+    timed = messages.where(_has_usable_time() & (F.col("edge_id") != ""))
     return (
-        messages.where(_has_usable_time() & (F.col("edge_id") != ""))
-        .groupBy("edge_id", ahead)
+        without_copies(timed.select("seq", "edge_id", ahead), by="edge_id")
+        .groupBy("edge_id", "error_minutes")
         .count()
         .withColumn("reaches_middle", 2 * so_far >= total)
         .where("reaches_middle")
@@ -86,10 +88,12 @@ def respell_serials(messages: DataFrame, meta: DataFrame) -> DataFrame:
     plain = F.lower(F.trim("serial_number")).alias("plain")
     only = F.expr("IF(count(*) = 1, min(serial_number), NULL) AS only")
     spellings = meta.groupBy(plain).agg(only)
-    matched = lookup_join(messages.select("*", plain), spellings, ["plain"], "left")
+    serials = messages.select("serial_number").distinct().select("*", plain)
+    misspelt = serials.join(spellings, "plain").where(F.col("only") != F.col("serial_number"))
+    matched = lookup_join(messages, misspelt.drop("plain"), ["serial_number"], "left")
     serial = F.coalesce("only", "serial_number")
     fixed = {"serial_number": serial, "serial_fixed": serial != F.col("serial_number")}
-    return matched.withColumns(fixed).drop("plain", "only")
+    return matched.withColumns(fixed).select(*messages.columns, "serial_fixed")
 
 
 def correct_times(messages: DataFrame, errors: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import minute_label
-from sensorloom.operators import readings
+from sensorloom.jobs.repair import clock_errors, respell_serials
+from sensorloom.operators import readings, skew
 from sensorloom.schemas import ARCHIVE, DETAIL
 from sensorloom.sources import tables
 from sensorloom.sources.datasets import load, location_of, stream_frames
@@ -79,3 +80,23 @@ def test_a_crowded_sensor_is_combined_before_the_shuffle(spark, steady):
     history = readings.history_by_sensor(rows, limit=1_000)
     assert shuffled_rows(history) < READINGS + 1_000
     assert_same_rows(tuples(history), tuples(readings.history_of(rows)))
+
+
+def test_respelling_shuffles_no_messages_however_large_the_registry(spark, steady, set_option):
+    set_option(skew.BROADCAST_SETTING, "1000")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    meta = spark.range(1_000).selectExpr("concat(IF(id = 3, 'S', 's'), id) AS serial_number")
+    respelt = respell_serials(load(spark, steady, ARCHIVE), meta)
+    assert shuffled_rows(respelt) == 0
+    fixed = respelt.where("serial_fixed").groupBy("serial_number").count()
+    assert tuples(fixed) == [("S3", READINGS // SENSORS)]
+
+
+def test_copies_do_not_move_a_clock_error(spark):
+    messages = spark.sql("SELECT explode(array(1, 2, 9, 9, 9, 9)) AS seq").selectExpr(
+        "seq",
+        "'g' AS edge_id",
+        "timestamp_seconds(60 * seq) AS ts",
+        "timestamp_seconds(0) AS written_at",
+    )
+    assert tuples(clock_errors(messages)) == [("g", 2)]
