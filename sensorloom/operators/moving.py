@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import floor_div
 from sensorloom.operators.ordered import running, with_overlap
 from sensorloom.operators.readings import SENSOR_HOURS
+from sensorloom.operators.skew import GROUP_ROW_LIMIT, by_group_size, task_count
 from sensorloom.sources.scratch import materialize
 
 # What is left of a value after one page of rows; little enough for few pages, far from underflow.
@@ -76,11 +77,14 @@ def _pooled(near: Column, far: Column) -> Column:
     )
 
 
-def with_smoothing(history: DataFrame, points: int, alpha: float) -> DataFrame:
+def with_smoothing(
+    history: DataFrame, points: int, alpha: float, limit: int = GROUP_ROW_LIMIT
+) -> DataFrame:
     """Add ``moving_avg`` of the last ``points`` values, and ``ewma`` with weight ``alpha``.
 
     Rows are numbered and cut into pages. Within a page, the exponential average is a running sum
     of geometrically weighted values, plus what is left of the average with which the page began.
+    Only sensors with more than ``limit`` rows have their pages spread over several tasks.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
@@ -88,24 +92,48 @@ def with_smoothing(history: DataFrame, points: int, alpha: float) -> DataFrame:
         raise ValueError("points must be positive")
     page = math.ceil(math.log(_PAGE_DECAY, 1 - alpha))
     position, value = F.col("position"), F.col("value")
-    numbered = materialize(running(history, SENSOR_HOURS, before={"position": (F.sum, F.lit(1))}))
-    weight = F.pow(1 - alpha, page - 1 - position % page)
+    weight, decay = F.pow(1 - alpha, page - 1 - position % page), (1 - alpha) ** page
     weighted = F.when(position == 0, value).otherwise(alpha * value) * weight
-    totals = numbered.groupBy("serial_number", floor_div(position, page).alias("block"))
-    starts = _page_starts(totals.agg(F.sum(weighted).alias("total")), (1 - alpha) ** page)
-
+    carried = F.zeroifnull("start") * F.pow(1 - alpha, position % page + 1)
     window = Window.partitionBy("serial_number", "block").orderBy("position")
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    own = F.sum(F.when(~F.col("borrowed"), weighted)).over(so_far) / weight
-    carried = F.zeroifnull("start") * F.pow(1 - alpha, position % page + 1)
-    moving_avg = F.avg(value).over(window.rowsBetween(1 - points, 0))
-    return (
-        with_overlap(numbered, position, page, points - 1)
-        .join(starts, ["serial_number", "block"], "left")
-        .withColumns({"moving_avg": moving_avg, "ewma": own + carried})
-        .where("NOT borrowed")
-        .select(*history.columns, "moving_avg", "ewma")
-    )
+
+    def whole_sensors(rows: DataFrame) -> DataFrame:
+        series = Window.partitionBy("serial_number").orderBy("ts")
+        # Seen from a page's first row, these are the last rows of the pages before.
+        folded = F.lit(0.0)
+        for back in range(min(_PAGES_TO_ZERO, limit // page), -1, -1):
+            folded = decay * folded + F.lag("total", back * page + 1, 0.0).over(series)
+        start = F.last(F.when(position % page == 0, F.col("start")), ignorenulls=True)
+        moving_avg = F.avg(value).over(series.rowsBetween(1 - points, 0))
+        return (
+            rows.repartition(task_count(rows, rows.count()), "serial_number")
+            .withColumns({"position": F.row_number().over(series) - 1, "moving_avg": moving_avg})
+            .withColumn("block", floor_div(position, page))
+            .withColumn("total", F.sum(weighted).over(so_far))
+            .withColumn("start", folded)
+            .withColumn("start", start.over(series.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("ewma", F.col("total") / weight + carried)
+            .select(*history.columns, "moving_avg", "ewma")
+        )
+
+    def page_by_page(rows: DataFrame) -> DataFrame:
+        numbered = materialize(running(rows, SENSOR_HOURS, before={"position": (F.sum, F.lit(1))}))
+        totals = numbered.groupBy("serial_number", floor_div(position, page).alias("block"))
+        starts = _page_starts(totals.agg(F.sum(weighted).alias("total")), decay)
+        own = F.sum(F.when(~F.col("borrowed"), weighted)).over(so_far) / weight
+        moving_avg = F.avg(value).over(window.rowsBetween(1 - points, 0))
+        return (
+            with_overlap(numbered, position, page, points - 1)
+            .join(starts, ["serial_number", "block"], "left")
+            .withColumns({"moving_avg": moving_avg, "ewma": own + carried})
+            .where("NOT borrowed")
+            .select(*history.columns, "moving_avg", "ewma")
+        )
+
+    # In this order, serial numbers take next to no room in files and shuffles.
+    ordered = history.sortWithinPartitions("serial_number", "ts")
+    return by_group_size(ordered, ["serial_number"], whole_sensors, page_by_page, limit)
 
 
 def _page_starts(pages: DataFrame, decay: float) -> DataFrame:

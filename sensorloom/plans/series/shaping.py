@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import HOUR, MILLISECOND, MINUTE, floor_div
 from sensorloom.functions.measures import is_alarm, is_finite
 from sensorloom.operators.moving import with_smoothing
-from sensorloom.operators.readings import SENSOR_HOURS, history_of
+from sensorloom.operators.readings import SENSOR_HOURS, history_by_sensor, history_of
 from sensorloom.schemas import ARCHIVE
 from sensorloom.sources.datasets import load, load_history
 
@@ -102,6 +102,7 @@ def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite reading with the mean of the last six and an exponentially weighted mean."""
-    readings = load_history(spark, data_dir).where(is_finite())
+    history = history_by_sensor(load(spark, data_dir, ARCHIVE))
+    readings = history.where(is_finite()).select("serial_number", "hour", "ts", "value")
     smoothed = with_smoothing(readings, points=6, alpha=0.2)
     return smoothed.select("serial_number", "ts", "value", "moving_avg", "ewma")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import minute_label
 from sensorloom.jobs.repair import clock_errors, respell_serials
 from sensorloom.operators import readings, skew
+from sensorloom.operators.moving import with_smoothing
+from sensorloom.plans.series.shaping import smoothed_values
 from sensorloom.schemas import ARCHIVE, DETAIL
 from sensorloom.sources import tables
 from sensorloom.sources.datasets import load, location_of, stream_frames
@@ -100,3 +102,14 @@ def test_copies_do_not_move_a_clock_error(spark):
         "timestamp_seconds(0) AS written_at",
     )
     assert tuples(clock_errors(messages)) == [("g", 2)]
+
+
+def test_smoothing_moves_a_stored_reading_only_once(spark, steady):
+    assert shuffled_rows(smoothed_values(spark, steady)) == READINGS
+
+
+def test_smoothing_is_the_same_on_both_sides_of_the_limit(spark, steady):
+    serial = F.expr("IF(seq % 3 = 0, 'quiet', 'chatty')")
+    history = readings.history_of(load(spark, steady, ARCHIVE).withColumn("serial_number", serial))
+    split, whole = (with_smoothing(history, 6, 0.2, limit) for limit in (READINGS // 2, READINGS))
+    assert_same_rows(tuples(split), tuples(whole))
