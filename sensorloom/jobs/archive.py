@@ -76,8 +76,9 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_summary(spark: SparkSession, archive: str, summary: str) -> None:
     """Recompute the archive's minutes and let them replace the stored ones. Other minutes stay."""
     rows = read_parquet(spark, archive, ARCHIVE)
-    readings = distinct_messages(rows, "serial_number", "ts", "depth", "value")
-    open_table(spark, summary, SUMMARY).upsert(summarize(readings))
+    columns = ("serial_number", "ts", "depth", "value")
+    minutes = distinct_messages(rows, *columns, by="serial_number", then=summarize)
+    open_table(spark, summary, SUMMARY).upsert(minutes)
 
 
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

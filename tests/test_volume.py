@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import minute_label
+from sensorloom.jobs.archive import backfill_summary
 from sensorloom.jobs.repair import clock_errors, respell_serials
 from sensorloom.operators import readings, skew
 from sensorloom.operators.moving import with_smoothing
@@ -113,3 +114,10 @@ def test_smoothing_is_the_same_on_both_sides_of_the_limit(spark, steady):
     history = readings.history_of(load(spark, steady, ARCHIVE).withColumn("serial_number", serial))
     split, whole = (with_smoothing(history, 6, 0.2, limit) for limit in (READINGS // 2, READINGS))
     assert_same_rows(tuples(split), tuples(whole))
+
+
+def test_a_backfill_shuffles_each_message_once(spark, steady, tmp_path, monkeypatch):
+    moved = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: moved.append(shuffled_rows(rows)))
+    backfill_summary(spark, location_of(steady, ARCHIVE), str(tmp_path))
+    assert moved == [READINGS]
