@@ -12,6 +12,7 @@ from sensorloom.operators.readings import (
     history_by_sensor,
     without_copies,
 )
+from sensorloom.operators.skew import in_one_shuffle
 from sensorloom.operators.summaries import summarize
 from sensorloom.schemas import ARCHIVE, DETAIL, READING_COLUMNS, STRING, SUMMARY, TableSpec
 from sensorloom.sources import folders
@@ -48,9 +49,9 @@ def check_compaction(source: DataFrame, compacted: DataFrame) -> DataFrame:
         compacted.selectExpr("event_day", "seq", "0", "1")
     )
     sensors = F.count_distinct(F.nullif("serial_number", F.lit(""))).alias("sensors")
+    counts = F.sum("before").alias("before"), F.sum("after").alias("after")
     report = materialize(
-        both.groupBy("event_day", "seq")
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        in_one_shuffle(both, ["seq"], lambda rows: rows.groupBy("event_day", "seq").agg(*counts))
         .groupBy("event_day")
         .agg(
             F.sum("before").alias("rows_before"),

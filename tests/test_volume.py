@@ -121,3 +121,11 @@ def test_a_backfill_shuffles_each_message_once(spark, steady, tmp_path, monkeypa
     monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: moved.append(shuffled_rows(rows)))
     backfill_summary(spark, location_of(steady, ARCHIVE), str(tmp_path))
     assert moved == [READINGS]
+
+
+def test_more_messages_make_more_tasks_and_not_larger_ones(spark, steady, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 400)
+    messages = load(spark, steady, ARCHIVE)
+    once = readings.without_copies(messages.union(messages))
+    sizes = [size for _, size in tuples(once.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == READINGS and max(sizes) < 400
