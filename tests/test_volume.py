@@ -10,9 +10,10 @@ from sensorloom.functions.clock import minute_label
 from sensorloom.jobs.archive import backfill_summary
 from sensorloom.jobs.repair import clock_errors, respell_serials
 from sensorloom.operators import readings, skew
+from sensorloom.operators.messages import to_messages
 from sensorloom.operators.moving import with_smoothing
 from sensorloom.plans.series.shaping import smoothed_values
-from sensorloom.schemas import ARCHIVE, DETAIL
+from sensorloom.schemas import ARCHIVE, DETAIL, FULL_SUMMARY
 from sensorloom.sources import tables
 from sensorloom.sources.datasets import load, location_of, stream_frames
 from sensorloom.sources.tables import KeyedTable
@@ -129,3 +130,10 @@ def test_more_messages_make_more_tasks_and_not_larger_ones(spark, steady, monkey
     once = readings.without_copies(messages.union(messages))
     sizes = [size for _, size in tuples(once.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == READINGS and max(sizes) < 400
+
+
+def test_messages_are_spelled_by_methods_short_enough_to_compile(spark, awkward):
+    messages = to_messages(load(spark, awkward, FULL_SUMMARY), "row")
+    stages = messages._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())]
+    assert 0 < max(sizes) < 8_000
